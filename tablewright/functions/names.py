@@ -1,0 +1,16 @@
+"""Referring to columns safely, whatever characters their names hold."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def quoted(name: str) -> str:
+    """Quote a column name for use in SQL text, so that dots and spaces are taken literally."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column(value: ColumnOrName) -> Column:
+    """Accept either a column or its name."""
+    return F.col(value) if isinstance(value, str) else value
