@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-AREAS = ("dating", "pricing", "rentals", "stores")
+AREAS = ("destinations", "dating", "stores", "posts", "rentals", "pricing", "music")
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -4,10 +4,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, column
+from tablewright.functions.numeric import is_finite
 
 SMALLEST_SINE = 1e-6
 
 
+def is_usable_vector(values: ColumnOrName) -> Column:
+    """Whether an array has elements and all of them are finite numbers."""
+    return (F.size(values) > 0) & F.forall(values, is_finite)
+
+
 def dot(a: ColumnOrName, b: ColumnOrName) -> Column:
     """Inner product in double precision."""
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)

@@ -1,0 +1,103 @@
+"""The arithmetic of the text classifier: averaged word embeddings, ReLU layers and one sigmoid output."""
+
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+
+class Bags(NamedTuple):
+    """Texts as the distinct ``ids`` that they use and, per text, each id's share of its words."""
+
+    ids: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, sequences: pa.ListArray) -> "Bags":
+        """From unpadded id sequences. Padding carries no meaning, so it stays out of the average."""
+        lengths = sequences.value_lengths().to_numpy()
+        ids, columns = np.unique(sequences.flatten().to_numpy(), return_inverse=True)
+        cells = np.repeat(np.arange(len(lengths)) * len(ids), lengths) + columns
+        counts = np.bincount(cells, minlength=len(lengths) * len(ids)).reshape(len(lengths), len(ids))
+        return cls(ids, counts.astype(np.float32) / np.maximum(lengths, 1).astype(np.float32)[:, None])
+
+
+@dataclass(frozen=True)
+class Network:
+    """A network's shape. Its weights are one flat vector, so that averaging them is a plain sum."""
+
+    hidden: tuple[int, ...]
+    dropout: float = 0.0
+    vocabulary_size: int = 1000
+    embedding_width: int = 64
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Small embeddings, zero biases, and layers scaled for ReLU (He et al., 2015)."""
+        random = np.random.default_rng(seed)
+        weights = np.zeros(sum(map(math.prod, self._shapes())), np.float32)
+        embedding, *layers = self._split(weights)
+        embedding[:] = random.uniform(-0.05, 0.05, embedding.shape)
+        for layer in layers:
+            layer[:-1] = random.normal(0, math.sqrt(2 / len(layer[:-1])), layer[:-1].shape)
+        return weights
+
+    def probabilities(self, weights: np.ndarray, bags: Bags) -> np.ndarray:
+        """Each text's chance of class 1."""
+        return _sigmoid(self._activations(self._split(weights), bags)[-1][:, 0].astype(np.float64))
+
+    def gradient(self, weights: np.ndarray, bags: Bags, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """The gradient of a batch's mean cross-entropy, with dropout."""
+        parts, gradient = self._split(weights), np.zeros_like(weights)
+        slopes = self._split(gradient)
+        *inputs, logits = self._activations(parts, bags, random)
+        error = ((_sigmoid(logits) - labels[:, None]) / len(labels)).astype(weights.dtype)
+        for depth in reversed(range(len(inputs))):
+            slopes[depth + 1][:-1], slopes[depth + 1][-1] = inputs[depth].T @ error, error.sum(axis=0)
+            error = error @ parts[depth + 1][:-1].T
+            if depth:
+                error *= (inputs[depth] > 0) * weights.dtype.type(1 / (1 - self.dropout))
+        slopes[0][bags.ids] = bags.shares.T @ error
+        return gradient
+
+    def descend(
+        self, weights: np.ndarray, batches: Iterable[tuple[Bags, np.ndarray]], rate: float, random: np.random.Generator
+    ) -> np.ndarray:
+        """New weights after one Adam step (Kingma and Ba, 2015) per batch of bags and labels."""
+        weights, momentum, energy = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
+        for step, (bags, labels) in enumerate(batches, 1):
+            gradient = self.gradient(weights, bags, labels, random)
+            momentum += 0.1 * (gradient - momentum)
+            energy += 0.001 * (gradient * gradient - energy)
+            weights -= rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * momentum / (np.sqrt(energy) + 1e-7)
+        return weights
+
+    def _activations(self, parts: list[np.ndarray], bags: Bags, random=None) -> list[np.ndarray]:
+        embedding, *hidden, last = parts
+        values = [bags.shares @ embedding[bags.ids]]
+        for layer in hidden:
+            active = np.maximum(values[-1] @ layer[:-1] + layer[-1], 0)
+            if random and self.dropout:
+                kept = random.random(active.shape, np.float32) >= self.dropout
+                active *= kept * active.dtype.type(1 / (1 - self.dropout))
+            values.append(active)
+        return [*values, values[-1] @ last[:-1] + last[-1]]
+
+    def _shapes(self) -> list[tuple[int, int]]:
+        """The embedding table, then each layer's matrix with its bias as the last row."""
+        widths = (self.embedding_width, *self.hidden, 1)
+        return [(self.vocabulary_size, self.embedding_width), *[(into + 1, out) for into, out in pairwise(widths)]]
+
+    def _split(self, weights: np.ndarray) -> list[np.ndarray]:
+        parts, start = [], 0
+        for rows, columns in self._shapes():
+            parts.append(weights[start : start + rows * columns].reshape(rows, columns))
+            start += rows * columns
+        return parts
+
+
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, MapType, NumericType, StructType
 
 from tablewright.functions.names import ColumnOrName, column, quoted
 
@@ -32,6 +32,12 @@ def without_nan(df: DataFrame) -> DataFrame:
     )
 
 
+def nested_as_json(df: DataFrame) -> DataFrame:
+    """Write arrays, maps and structs as JSON text, for formats that only have plain cells."""
+    nested = [field.name for field in df.schema if isinstance(field.dataType, (ArrayType, MapType, StructType))]
+    return df.withColumns({name: F.to_json(quoted(name)) for name in nested})
+
+
 def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row, however often it is used afterwards.
 

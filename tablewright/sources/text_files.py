@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import StructType
 
 from tablewright.functions.names import quoted
-from tablewright.operators.columns import without_nan
+from tablewright.operators.columns import nested_as_json, without_nan
 from tablewright.operators.ordering import with_rows_before
 from tablewright.workspace import checkpoint
 
@@ -27,13 +27,7 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     Characters that the encoding lacks become ``?``. Files are kept moderate in size, because one
     with quoted line breaks cannot be split between tasks when it is read.
     """
-    cells = [
-        f"to_json({quoted(field.name)}) AS {quoted(field.name)}"
-        if isinstance(field.dataType, (ArrayType, MapType, StructType))
-        else quoted(field.name)
-        for field in df.schema
-    ]
-    writer = without_nan(df).selectExpr(*cells).write.mode("overwrite")
+    writer = nested_as_json(without_nan(df)).write.mode("overwrite")
     writer.options(**CSV_DIALECT, encoding=encoding, emptyValue="", maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
 
 

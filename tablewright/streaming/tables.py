@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewright.operators.joins import prefixed
 from tablewright.sources.folders import Location
 from tablewright.sources.tables import small_table
 
@@ -70,11 +71,12 @@ class ChangeTable:
             write_batch(self.spark, self._apply(snapshot, changes), self._snapshots, batch_id)
         return written.where(~F.col(DELETED)).drop(DELETED)
 
-    def only_newer(self, rows: DataFrame, order: Sequence[str], before: int) -> DataFrame:
-        """Drop the rows whose key is already stored with the same or greater ``order`` values."""
-        stored = self.read(before).select(*self.keys, F.struct(*order).alias("_order")).alias("stored")
-        same_key = [F.col(f"arrived.{key}") == F.col(f"stored.{key}") for key in self.keys]
-        return rows.alias("arrived").join(stored, [*same_key, F.struct(*order) <= F.col("_order")], "left_anti")
+    def merge_newer(self, rows: DataFrame, order: Sequence[str], batch_id: int) -> DataFrame:
+        """``merge`` only the rows whose key is not yet stored with the same or greater ``order`` values."""
+        stored = prefixed(self.read(batch_id).select(*self.keys, F.struct(*order).alias("order")), "_stored_")
+        same_key = [F.col(key) == F.col(f"_stored_{key}") for key in self.keys]
+        newer = rows.join(stored, [*same_key, F.struct(*order) <= F.col("_stored_order")], "left_anti")
+        return self.merge(newer, batch_id)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The batch of the last snapshot, if any, and those of the changes after it."""
