@@ -1,71 +1,66 @@
-"""Strict JSON parsing, with access to the JSON type of each value.
+"""Strict JSON parsing that keeps each value's JSON type and exact spelling.
 
-``from_json`` stops after the first value and ignores whatever follows it. To notice trailing
-text, a document is parsed as the first element of a two-element list whose second element is the
-document's own hash: the list only comes out that way if the document was exactly one value.
+Left alone, ``from_json`` ignores text after the first value, cannot tell ``7`` from ``"7"`` or an
+explicit null from an absent key, and rewrites numbers. So every scalar is first *tagged*: it becomes
+the string ``<bare token>_<string content>``, turning ``7.10`` into ``"7.10_"`` and ``"7"`` into ``"_7"``.
+Valid documents stay valid and broken ones broken. The document is then parsed as the first element
+of a list that ends with an untagged seal, which no document can forge.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, column, quoted
+from tablewright.functions.names import ColumnOrName, quoted
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
-_SEAL = "__seal__"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_SCALAR = rf'(?s)"((?:[^"\\]++|\\.)*+)"?+|({_NUMBER}|true|false|null)(?!\s*+:)'
 
 
-def parse_value(text: ColumnOrName) -> Column:
-    """Parse exactly one JSON value into a variant; null if the text is anything else."""
-    seal = F.xxhash64(text).cast("string")
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<variant>", STRICT_OPTIONS)
-    return _sealed_first(pair, lambda second: second.cast("string") == seal)
+def parse_object(text: ColumnOrName, fields: Mapping[str, str]) -> Column:
+    """Parse exactly one JSON object into a struct of tagged values; null if the text is anything else.
 
+    ``fields`` gives each wanted key the type ``string``, for any value, or ``array<string>``, for a
+    list. An absent key is null, and a repeated key keeps its last value.
+    """
 
-def parse_object(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """Parse exactly one JSON object into a struct with a variant per key; null if it is anything else.
+    def struct_type(prefix: str) -> str:
+        return f"struct<{''.join(f'{quoted(prefix + key)}: {kind}, ' for key, kind in fields.items())}`#`: boolean>"
 
-    An absent key is SQL null, an explicit ``null`` is a variant null, and a repeated key keeps its
-    last value.
-    """
-    seal = F.xxhash64(text).cast("string")
-    fields = ", ".join(f"{quoted(key)}: variant" for key in (*keys, _SEAL))
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
-    pair = F.from_json(sealed, f"array<struct<{fields}>>", STRICT_OPTIONS)
-    return _sealed_first(pair, lambda second: second[_SEAL].cast("string") == seal)
+    parsed = _sealed(text, struct_type("_"), '{"#":true}', lambda last: last["#"])
+    return parsed.cast(struct_type(""))
 
 
-def _sealed_first(pair: Column, is_seal) -> Column:
-    """The first element of an intact pair. Passing the pair through a lambda parses it only once."""
-    intact = F.filter(F.array(pair), lambda parsed: (F.size(parsed) == 2) & is_seal(F.get(parsed, 1)))
-    return F.get(F.get(intact, 0), 0)
+def parse_list(text: ColumnOrName) -> Column:
+    """Parse exactly one JSON list into an array of tagged values; null if the text is anything else."""
+    return _sealed(text, "array<string>", '["#"]', lambda last: F.get(last, 0) == "#")
 
 
-def quote_numbers(text: ColumnOrName, keys: Sequence[str]) -> Column:
-    """Put quotes around the numbers stored under ``keys``, so that parsing keeps every digit as written."""
-    names = "|".join(rf"\Q{key}\E" for key in keys)
-    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({JSON_NUMBER})', '$1"$2"')
+def member(tagged: ColumnOrName, path: str) -> Column:
+    """The tagged value at a path such as ``weather[0].description`` inside a tagged object."""
+    return F.get_json_object(tagged, f"$.{path}".replace(".", "._"))
 
 
-def is_string(value: ColumnOrName) -> Column:
-    """Whether a variant is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+def as_string(tagged: ColumnOrName) -> Column:
+    """The value if it is a JSON string, else null."""
+    return F.get(F.split(tagged, r"\A_", 2), 1)
 
 
-def is_number(value: ColumnOrName) -> Column:
-    """Whether a variant is a JSON number."""
-    return F.substring(F.schema_of_variant(value), 1, 7).isin("BIGINT", "DOUBLE", "DECIMAL")
+def as_number(tagged: ColumnOrName) -> Column:
+    """The value if it is a JSON number, else null."""
+    return F.substring_index(tagged, "_", 1).try_cast("double")
 
 
-def string_at(value: ColumnOrName, path: str) -> Column:
-    """The string at a JSON path of a variant; null if it is absent or of another type."""
-    found = F.try_variant_get(column(value), path, "variant")
-    return F.when(is_string(found), found.cast("string"))
+def as_written(tagged: ColumnOrName) -> Column:
+    """A string's content, or any other scalar exactly as the document spells it."""
+    return F.coalesce(as_string(tagged), F.substring_index(tagged, "_", 1))
 
 
-def number_at(value: ColumnOrName, path: str) -> Column:
-    """The number at a JSON path of a variant; null if it is absent or of another type."""
-    found = F.try_variant_get(column(value), path, "variant")
-    return F.when(is_number(found), found.try_cast("double"))
+def _sealed(text: ColumnOrName, sql_type: str, seal: str, is_seal: Callable[[Column], Column]) -> Column:
+    tagged = F.regexp_replace(text, _SCALAR, '"$2_$1"')
+    pair = F.from_json(F.concat(F.lit("["), tagged, F.lit(f",{seal}]")), f"array<{sql_type}>", _STRICT)
+    # Passing the pair through a lambda lets it be checked and used with a single parse.
+    intact = F.filter(F.array(pair), lambda parsed: (F.size(parsed) == 2) & is_seal(F.get(parsed, 1)))
+    return F.get(F.get(intact, 0), 0)

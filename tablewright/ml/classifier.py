@@ -97,7 +97,7 @@ def train_classifiers(
     shards, history = _shards(examples, key, label, shard_count, schedule.seed), []
     try:
         # Each job scores the weights of the epoch before and trains the next one.
-        for done in range(schedule.epochs + schedule.keep_history):
+        for done in range(schedule.epochs + schedule.keep_history if rows else 0):
             shared = context.broadcast(weights)
             work = partial(_run_epoch, networks=networks, weights=shared, done=done, rate=rate, schedule=schedule)
             totals = _tree_sum(shards.mapPartitionsWithIndex(work))

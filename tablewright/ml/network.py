@@ -45,9 +45,9 @@ class Network:
             layer[:-1] = random.normal(0, math.sqrt(2 / len(layer[:-1])), layer[:-1].shape)
         return weights
 
-    def probabilities(self, weights: np.ndarray, bags: Bags) -> np.ndarray:
-        """Each text's chance of class 1."""
-        return _sigmoid(self._activations(self._split(weights), bags)[-1][:, 0].astype(np.float64))
+    def probabilities(self, weights: np.ndarray, bags: Bags, random: np.random.Generator | None = None) -> np.ndarray:
+        """Each text's chance of class 1; with ``random``, under dropout as in training."""
+        return _sigmoid(self._activations(self._split(weights), bags, random)[-1][:, 0].astype(np.float64))
 
     def gradient(self, weights: np.ndarray, bags: Bags, labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """The gradient of a batch's mean cross-entropy, with dropout."""

@@ -9,22 +9,9 @@ from tablewright.functions.json import parse_object
 from tablewright.functions.names import quoted
 from tablewright.operators.columns import with_column_once
 
-# The spellings of a flag that requests may use, in any case.
-TRUE_WORDS = "true|t|yes|y|on|1"
-FALSE_WORDS = "false|f|no|n|off|0"
-
-# Per Python type of a default: SQL that reads the variant {0} as that type, or gives null. As text, a
-# variant number has no trailing zeros, so 7.0 reads as 7; only exponent notation gives a DOUBLE.
-_READERS = {
-    str: "if(schema_of_variant({0}) = 'STRING', string({0}), NULL)",
-    int: r"""
-        CASE WHEN schema_of_variant({0}) = 'DOUBLE'
-             THEN if(double({0}) % 1 = 0, try_cast(try_cast({0} AS decimal(38, 0)) AS bigint), NULL)
-             ELSE try_cast(regexp_extract(string({0}), r'\A[+-]?[0-9]+\z', 0) AS bigint) END""",
-    bool: rf"""
-        CASE WHEN string({{0}}) RLIKE r'(?i)\A(?:{TRUE_WORDS})\z' THEN true
-             WHEN string({{0}}) RLIKE r'(?i)\A(?:{FALSE_WORDS})\z' THEN false END""",
-}
+# The spellings of a flag that a record may use, in any case.
+TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
+FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 
 def conform_records(df: DataFrame, body: str, defaults: Mapping[str, str | int | bool]) -> DataFrame:
@@ -35,12 +22,13 @@ def conform_records(df: DataFrame, body: str, defaults: Mapping[str, str | int |
     ``errors`` lists the failed fields alphabetically, or names ``body`` if that is not one JSON
     object. An invalid record has all its fields null.
     """
-    parsed = with_column_once(df, "_record", parse_object(body, list(defaults)))
+    parsed = with_column_once(df, "_record", parse_object(body, dict.fromkeys(defaults, "string")))
+    readers = {str: _text, int: _integer, bool: _flag}
     values = []
     for name, default in defaults.items():
         given = f"_record.{quoted(name)}"
-        typed = _READERS[type(default)].format(given)
-        values.append(F.when(F.expr(f"{given} IS NULL"), default).otherwise(F.expr(typed)).alias(name))
+        typed = F.expr(readers[type(default)](given))
+        values.append(F.when(F.expr(f"{given} IS NULL"), default).otherwise(typed).alias(name))
     failed = [F.when(F.expr(f"_values.{quoted(name)} IS NULL"), name) for name in sorted(defaults)]
     errors = F.when(F.isnull("_record"), body).otherwise(F.nullif(F.concat_ws(",", *failed), F.lit("")))
     return (
@@ -53,3 +41,26 @@ def conform_records(df: DataFrame, body: str, defaults: Mapping[str, str | int |
             *[f"if(errors IS NULL, _values.{quoted(name)}, NULL) AS {quoted(name)}" for name in defaults],
         )
     )
+
+
+def _text(tagged: str) -> str:
+    return f"if(startswith({tagged}, '_'), substring({tagged}, 2), NULL)"
+
+
+def _integer(tagged: str) -> str:
+    """Digits with an optional sign, quoted or not, or any other spelling of a whole number, such as 7.0."""
+    token = f"substring_index({tagged}, '_', 1)"
+    exact = f"try_cast({token} AS decimal(38, 18))"
+    return rf"""CASE
+        WHEN {tagged} RLIKE r'\A(_[+-]?[0-9]+|-?[0-9]+_)\z' THEN try_cast(replace({tagged}, '_') AS bigint)
+        WHEN try_cast({token} AS double) = 0 THEN 0L
+        WHEN try_cast({token} AS double) % 1 = 0 AND {exact} % 1 = 0 THEN try_cast({exact} AS bigint) END"""
+
+
+def _flag(tagged: str) -> str:
+    """A JSON boolean, one of the accepted words, or the number 0 or 1."""
+    return rf"""CASE
+        WHEN {tagged} IN ('true_', 'false_') THEN {tagged} = 'true_'
+        WHEN {tagged} RLIKE r'(?i)\A_({"|".join(TRUE_WORDS)})\z' THEN true
+        WHEN {tagged} RLIKE r'(?i)\A_({"|".join(FALSE_WORDS)})\z' THEN false
+        ELSE CASE try_cast(substring_index({tagged}, '_', 1) AS double) WHEN 1 THEN true WHEN 0 THEN false END END"""

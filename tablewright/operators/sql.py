@@ -22,10 +22,11 @@ def cells(table: str, columns: Sequence[str], sql_type: str) -> str:
 def describe(table: str, numbers: Sequence[str], texts: Sequence[str]) -> str:
     """Summary statistics of numeric and text columns."""
     return f"""
-SELECT column_name, count(value) AS present, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS minimum,
+SELECT column_name, count(value) AS present, avg(value) AS mean, stddev_samp(shifted) AS sd, min(value) AS minimum,
        quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
        max(value) AS maximum
-FROM ({cells(table, numbers, "DOUBLE")}) GROUP BY column_name
+FROM (SELECT *, value - min(value) OVER (PARTITION BY column_name) AS shifted FROM ({cells(table, numbers, "DOUBLE")}))
+GROUP BY column_name
 UNION ALL BY NAME
 SELECT column_name, sum(n)::BIGINT AS present, nullif(count(value), 0) AS distinct_values,
        first(value ORDER BY n DESC, value) AS top_value, nullif(max(n), 0) AS top_count

@@ -3,6 +3,7 @@
 _ANSWERS = "SELECT *, if(json_valid(body), body, NULL) AS document FROM api_responses WHERE status = 200"
 _LATEST = "QUALIFY row_number() OVER (PARTITION BY city ORDER BY fetched_at DESC, response_id DESC) = 1"
 _DECIMAL = r"'[+-]?(\d+\.?\d*|\.\d+)'"
+_BARE_COORDINATE = r""" '("(?:lat|lon)"\s*:\s*)(-?\d[\d.eE+-]*)', '\1"\2"' """
 
 
 def _number(path: str) -> str:
@@ -10,7 +11,8 @@ def _number(path: str) -> str:
 
 
 _FIRST_HITS = f"""
-SELECT city, response_id, document ->> '$[0].lat' AS lat, document ->> '$[0].lon' AS lon,
+SELECT city, response_id, regexp_replace(document, {_BARE_COORDINATE}, 'g') AS hits,
+       hits ->> '$[0].lat' AS lat, hits ->> '$[0].lon' AS lon,
        if(regexp_full_match(lat, {_DECIMAL}), try_cast(lat AS DOUBLE), NULL) AS city_lat,
        if(regexp_full_match(lon, {_DECIMAL}), try_cast(lon AS DOUBLE), NULL) AS city_lon
 FROM ({_ANSWERS} AND service = 'geocode' {_LATEST})

@@ -10,7 +10,11 @@ from tablewright.streaming.runner import CATCH_UP, Pace, first_arrivals, read_st
 from tablewright.streaming.tables import ChangeTable, read_batches, write_batch
 
 ANSWER_SCHEMA = "request_id bigint, is_valid boolean, errors string, prediction double"
-DAILY_SCHEMA = "request_day date, requests bigint, rejected bigint, priced bigint, price_total double"
+DAILY_SCHEMA = "request_day date, requests bigint, rejected bigint, priced bigint, price_high double, price_low double"
+
+# Prices are summed in two parts, split here, so that an absurd request cannot swallow the digits of the
+# ordinary ones and make the mean depend on the order of arrival.
+_PRICE_SPLIT = 2**20
 
 
 def answer_requests(spark: SparkSession, source: str, model: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -44,14 +48,15 @@ def track_daily_requests(spark: SparkSession, source: str, model: str, output: s
             "1L AS requests",
             "bigint(NOT is_valid) AS rejected",
             "bigint(prediction IS NOT NULL) AS priced",
-            "prediction AS price_total",
+            f"prediction - prediction % {_PRICE_SPLIT} AS price_high",
+            f"prediction % {_PRICE_SPLIT} AS price_low",
         )
         sums = [F.sum(name).alias(name) for name in daily.columns[1:]]
         daily.merge(added.unionByName(daily.read(before=batch_id)).groupBy("request_day").agg(*sums), batch_id)
 
     run_batches(first_arrivals(replies, "request_id"), handle, f"{output}/checkpoint", pace, large_state=True)
     return daily.read().selectExpr(
-        "request_day", "requests", "rejected", "try_divide(price_total, priced) AS mean_prediction"
+        "request_day", "requests", "rejected", "try_divide(price_high + price_low, priced) AS mean_prediction"
     )
 
 

@@ -59,6 +59,7 @@ class Folder:
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each ``content`` under its relative ``path`` now, and return the table of written paths."""
+    Location(files.sparkSession, folder).make_folder()
     target = Folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

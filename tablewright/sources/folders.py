@@ -29,6 +29,10 @@ class Location:
         """Whether a single file is here."""
         return self._files.isFile(self._path)
 
+    def make_folder(self) -> None:
+        """Create this folder and its parents, if they are not there yet."""
+        self._files.mkdirs(self._path)
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
