@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import seeded_hash
 from tablewright.ml.metrics import PROBABILITY_MARGIN
-from tablewright.ml.network import Bags, Network
+from tablewright.ml.network import Adam, Bags, Network
 from tablewright.operators.sampling import TRAIN
 from tablewright.workspace import checkpoint
 
@@ -30,7 +30,7 @@ VALIDATION = "validation"
 SPLITS = (TRAIN, VALIDATION)
 MIN_SHARD_ROWS = 1024
 MAX_SHARD_IDS = 4_000_000
-_SCORING_ROWS = 256
+_SCORING_ROWS = 128
 _MERGE_FAN_IN = 64
 
 
@@ -39,7 +39,7 @@ class Schedule:
     """How to train. ``shards`` defaults to what suits the data and the cluster; fix it to reproduce weights."""
 
     epochs: int = 50
-    batch_size: int = 64
+    batch_size: int = 128
     learning_rate: float | None = None
     shards: int | None = None
     seed: int = 0
@@ -67,12 +67,13 @@ class Classifier:
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``predicted`` class, from unpadded ``ids``."""
-        network, weights = self.network, self.weights
+        network, weights = self.network, self.weights.astype(np.float64)
 
         @F.arrow_udf("double")
         def probability(sequences: pa.Array) -> pa.Array:
+            parts = [sequences.slice(start, _SCORING_ROWS) for start in range(0, len(sequences) + 1, _SCORING_ROWS)]
             # Rounding hides the last bits, which can depend on a row's place in its batch.
-            return pa.array(_probabilities(network, weights.astype(np.float64), sequences).round(9))
+            return pa.array(np.concatenate([network.probabilities(weights, Bags.of(part)) for part in parts]).round(9))
 
         scored = df.withColumn("probability", probability("ids"))
         return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
@@ -150,42 +151,41 @@ def _run_epoch(
 ) -> Iterator[dict[tuple[str, str], np.ndarray]]:
     """One shard's score sums for the incoming weights, and its trained weights times its training rows."""
     totals = {(name, split): np.zeros(4) for name in networks for split in SPLITS}
-    batches = list(batches)
-    if batches:
-        examples = pa.concat_batches(batches)
-        is_training = examples["is_training"].to_numpy(zero_copy_only=False)
-        random = np.random.default_rng([schedule.seed, done, shard])
-        training = examples.take(random.permutation(np.flatnonzero(is_training)))
-        for name, network in networks.items():
-            if done and schedule.keep_history:
-                totals[name, TRAIN] = _score_sums(network, weights.value[name], training)
-                totals[name, VALIDATION] = _score_sums(network, weights.value[name], examples.filter(~is_training))
-            if done < schedule.epochs:
-                dropout_random = np.random.default_rng([schedule.seed, done, shard, 1])
-                steps = _mini_batches(training, schedule.batch_size)
-                trained = network.descend(weights.value[name], steps, rate, dropout_random)
-                totals[name, "weights"] = trained * training.num_rows
-    yield totals
-
-
-def _mini_batches(examples: pa.RecordBatch, size: int) -> Iterator[tuple[Bags, np.ndarray]]:
+    incoming, batches = weights.value, list(batches)
+    is_scored, is_trained = done > 0 and schedule.keep_history, done < schedule.epochs
+    optimizers = {name: Adam(incoming[name], rate) for name in networks}
+    dropouts = {name: np.random.default_rng([schedule.seed, done, shard, 1]) for name in networks}
+    training_rows = 0
+    for split in SPLITS if is_scored else [TRAIN]:
+        shuffle = np.random.default_rng([schedule.seed, done, shard, 2])
+        for bags, labels in _mini_batches(batches, split, schedule.batch_size, shuffle):
+            training_rows += len(labels) if split == TRAIN else 0
+            for name, network in networks.items():
+                if is_scored:
+                    totals[name, split] += _score_sums(network.probabilities(incoming[name], bags), labels == 1)
+                if is_trained and split == TRAIN:
+                    optimizers[name].step(network.gradient(optimizers[name].weights, bags, labels, dropouts[name]))
+    yield totals | {(name, "weights"): optimizer.weights * training_rows for name, optimizer in optimizers.items()}
+
+
+def _mini_batches(
+    batches: list[pa.RecordBatch], split: str, size: int, shuffle: np.random.Generator
+) -> Iterator[tuple[Bags, np.ndarray]]:
+    if not batches:
+        return
+    examples = pa.concat_batches(batches)
+    in_split = examples["is_training"].to_numpy(zero_copy_only=False) == (split == TRAIN)
+    examples = examples.take(shuffle.permutation(np.flatnonzero(in_split)))
     sequences, labels = examples["ids"], examples["label"].to_numpy()
     for start in range(0, len(labels), size):
         yield Bags.of(sequences.slice(start, size)), labels[start : start + size]
 
 
-def _probabilities(network: Network, weights: np.ndarray, sequences: pa.ListArray) -> np.ndarray:
-    starts = range(0, len(sequences), _SCORING_ROWS)
-    parts = [network.probabilities(weights, Bags.of(sequences.slice(start, _SCORING_ROWS))) for start in starts]
-    return np.concatenate([np.zeros(0), *parts])
-
-
-def _score_sums(network: Network, weights: np.ndarray, examples: pa.RecordBatch) -> np.ndarray:
+def _score_sums(chances: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
     """Rows, rows of class 1, summed cross-entropy and correct predictions."""
-    is_positive = examples["label"].to_numpy() == 1
-    chances = _probabilities(network, weights, examples["ids"])
     likelihood = np.where(is_positive, chances, 1 - chances).clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
-    return np.array([len(chances), is_positive.sum(), -np.log(likelihood).sum(), ((chances > 0.5) == is_positive).sum()])
+    is_right = (chances > 0.5) == is_positive
+    return np.array([len(chances), is_positive.sum(), -np.log(likelihood).sum(), is_right.sum()])
 
 
 def _tree_sum(parts: RDD) -> dict:

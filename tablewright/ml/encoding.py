@@ -152,14 +152,14 @@ class Encoder:
         return ranked.selectExpr(*map(quoted, df.columns), *added, f"{unseen} AS unseen_fields")
 
     def vector(self) -> Column:
-        """The MLlib feature vector of a transformed row."""
-        entries = [
-            f"double({quoted(feature.column + '_slot')} <=> {feature.slot})"
-            if feature.is_indicator
-            else quoted(feature.column + "_scaled")
-            for feature in self.features
-        ]
-        return array_to_vector(F.expr(f"array({', '.join(entries)})"))
+        """A transformed row's sparse feature vector: a struct of its ``size``, ``indices`` and ``values``."""
+        indices, values = [], []
+        for code, start in self._placed():
+            slot = quoted(f"{code.name}_slot")
+            indices.append(str(start) if code.levels is None else slot)
+            values.append(quoted(f"{code.name}_scaled") if code.levels is None else f"if({slot} IS NULL, NULL, 1D)")
+        arrays = [f"array_compact(array({', '.join(entries)}))" for entries in (indices, values)]
+        return F.expr(f"named_struct('size', {self.width}, 'indices', {arrays[0]}, 'values', {arrays[1]})")
 
     def feature_table(self, spark: SparkSession) -> DataFrame:
         """The name, input column and level behind each position of the feature vector."""
@@ -170,6 +170,13 @@ class Encoder:
         return list(zip(self.columns, accumulate((code.width for code in self.columns), initial=0)))
 
 
+def to_mllib_vector(sparse: str) -> Column:
+    """Turn a column written by ``Encoder.vector`` into the vector type that MLlib's estimators take."""
+    entries = F.map_from_arrays(f"{sparse}.indices", f"{sparse}.values")
+    positions = F.sequence(F.lit(0), F.col(f"{sparse}.size") - 1)
+    return array_to_vector(F.transform(positions, lambda position: F.coalesce(entries[position], F.lit(0.0))))
+
+
 def array_literal(values: Sequence, sql_type: str) -> Column:
     """A constant array that reaches the plan as one literal, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{sql_type}>")

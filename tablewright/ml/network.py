@@ -1,7 +1,6 @@
 """The arithmetic of the text classifier: averaged word embeddings, ReLU layers and one sigmoid output."""
 
 import math
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -19,11 +18,12 @@ class Bags(NamedTuple):
     @classmethod
     def of(cls, sequences: pa.ListArray) -> "Bags":
         """From unpadded id sequences. Padding carries no meaning, so it stays out of the average."""
-        lengths = sequences.value_lengths().to_numpy()
+        lengths = np.diff(sequences.offsets.to_numpy())
         ids, columns = np.unique(sequences.flatten().to_numpy(), return_inverse=True)
-        cells = np.repeat(np.arange(len(lengths)) * len(ids), lengths) + columns
-        counts = np.bincount(cells, minlength=len(lengths) * len(ids)).reshape(len(lengths), len(ids))
-        return cls(ids, counts.astype(np.float32) / np.maximum(lengths, 1).astype(np.float32)[:, None])
+        rows = np.repeat(np.arange(len(lengths)), lengths)
+        shares = np.zeros((len(lengths), len(ids)), np.float32)
+        np.add.at(shares.reshape(-1), rows * len(ids) + columns, 1 / lengths[rows].astype(np.float32))
+        return cls(ids, shares)
 
 
 @dataclass(frozen=True)
@@ -63,27 +63,16 @@ class Network:
         slopes[0][bags.ids] = bags.shares.T @ error
         return gradient
 
-    def descend(
-        self, weights: np.ndarray, batches: Iterable[tuple[Bags, np.ndarray]], rate: float, random: np.random.Generator
-    ) -> np.ndarray:
-        """New weights after one Adam step (Kingma and Ba, 2015) per batch of bags and labels."""
-        weights, momentum, energy = weights.copy(), np.zeros_like(weights), np.zeros_like(weights)
-        for step, (bags, labels) in enumerate(batches, 1):
-            gradient = self.gradient(weights, bags, labels, random)
-            momentum += 0.1 * (gradient - momentum)
-            energy += 0.001 * (gradient * gradient - energy)
-            weights -= rate * math.sqrt(1 - 0.999**step) / (1 - 0.9**step) * momentum / (np.sqrt(energy) + 1e-7)
-        return weights
-
     def _activations(self, parts: list[np.ndarray], bags: Bags, random=None) -> list[np.ndarray]:
         embedding, *hidden, last = parts
         values = [bags.shares @ embedding[bags.ids]]
         for layer in hidden:
-            active = np.maximum(values[-1] @ layer[:-1] + layer[-1], 0)
+            active = values[-1] @ layer[:-1]
+            active += layer[-1]
             if random and self.dropout:
-                kept = random.random(active.shape, np.float32) >= self.dropout
-                active *= kept * active.dtype.type(1 / (1 - self.dropout))
-            values.append(active)
+                active *= random.random(active.shape, np.float32) >= self.dropout
+                active *= 1 / (1 - self.dropout)
+            values.append(np.maximum(active, 0, out=active))
         return [*values, values[-1] @ last[:-1] + last[-1]]
 
     def _shapes(self) -> list[tuple[int, int]]:
@@ -99,5 +88,32 @@ class Network:
         return parts
 
 
+class Adam:
+    """Weights under the Adam optimizer (Kingma and Ba, 2015). Updates are in place, to spare allocations."""
+
+    MOMENTUM_DECAY, ENERGY_DECAY, EPSILON = 0.9, 0.999, 3e-6
+
+    def __init__(self, weights: np.ndarray, rate: float):
+        self.weights, self._rate, self._steps = weights.copy(), rate, 0
+        self._momentum, self._energy = np.zeros_like(weights), np.zeros_like(weights)
+
+    def step(self, gradient: np.ndarray) -> None:
+        """Move against a gradient, whose memory is used up."""
+        self._steps += 1
+        self._momentum *= self.MOMENTUM_DECAY
+        self._momentum += gradient
+        self._energy *= self.ENERGY_DECAY
+        self._energy += np.square(gradient, out=gradient)
+        update = np.sqrt(self._energy, out=gradient)
+        update += self.EPSILON
+        np.divide(self._momentum, update, out=update)
+        update *= self._rate * math.sqrt(self._span(self.ENERGY_DECAY)) / self._span(self.MOMENTUM_DECAY)
+        self.weights -= update
+
+    def _span(self, decay: float) -> float:
+        """The total weight of the steps in a decaying sum; dividing by it gives their mean."""
+        return (1 - decay**self._steps) / (1 - decay)
+
+
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

@@ -69,7 +69,7 @@ def exact_quantiles(
     """
     if not all(0 <= p <= 1 for p in probabilities.values()):
         raise ValueError(f"Probabilities must lie between 0 and 1, got {dict(probabilities)}.")
-    counts = checkpoint(counts.select(*by, F.col(value).cast("double"), "n"))
+    counts = checkpoint(counts).select(*by, F.col(value).cast("double"), "n")
     if counts.groupBy(*by).count().where(F.col("count") > in_memory_values).isEmpty():
         quantiles = [F.percentile(value, p, F.col("n")).alias(name) for name, p in probabilities.items()]
     else:

@@ -10,6 +10,7 @@ from tablewright.functions.numeric import equal_width_bin, is_finite
 from tablewright.operators.columns import stack_measures
 from tablewright.operators.counts import count_moments
 from tablewright.operators.joins import lookup_join
+from tablewright.workspace import checkpoint
 
 NEGLIGIBLE_DENSITY = 1e-12
 
@@ -22,6 +23,7 @@ def histogram(
     Returns ``bin_no``, ``bin_start``, ``bin_end`` and ``n``. With ``keep_empty`` every bin gets a
     row, and a group with a single value gets a range of width 1 around it.
     """
+    counts = checkpoint(counts)
     low, high = F.min(value).cast("double"), F.max(value).cast("double")
     margin = F.when(low == high, 0.5 if keep_empty else 0.0).otherwise(0.0)
     ranges = counts.groupBy(*by).agg((low - margin).alias("_low"), (high + margin).alias("_high"))
@@ -45,6 +47,7 @@ def histogram(
 
 def density_histogram(counts: DataFrame, value: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """A complete histogram with a ``density`` column that gives each group's bars an area of 1."""
+    counts = checkpoint(counts)
     bars = histogram(counts, value, bins, by, keep_empty=True)
     totals = counts.groupBy(*by).agg(F.sum("n").alias("_total"))
     density = F.expr("try_divide(n, _total * (bin_end - bin_start))")
@@ -59,6 +62,7 @@ def density_curve(
     Each group gets evenly spaced points that extend ``reach`` bandwidths beyond its values. A
     group whose values are all equal has no bandwidth and gives no rows.
     """
+    counts = checkpoint(counts)
     grids = (
         count_moments(counts, value, by)
         .where("minimum < maximum")

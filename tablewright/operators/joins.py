@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.names import quoted
 
-BROADCAST_BYTES = 64 * 2**20
-_FIELD_BYTES = 24
+_FIELD_BYTES = 12
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,11 +31,12 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup_join(rows, keys.dropna().distinct(), keys.columns, "left_semi")
 
 
-def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether a table of plain values is small enough to send to every executor."""
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure whether a table of plain values is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    max_bytes = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     texts = [f"ifnull(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([f"{_FIELD_BYTES * len(df.columns)}L", *texts])
-    return df.selectExpr(f"ifnull(sum({row_bytes}), 0)").first()[0] <= max_bytes
+    return max_bytes >= 0 and df.selectExpr(f"ifnull(sum({row_bytes}), 0)").first()[0] <= max_bytes
 
 
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:

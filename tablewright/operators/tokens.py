@@ -1,13 +1,11 @@
-"""From texts to lemmas, a vocabulary and id sequences.
-
-Texts are exploded into a token table, looked up by joins and put together again per text. A text
-without tokens keeps one row with nulls, so it is never lost on the way.
-"""
-
-from collections.abc import Sequence
+"""From texts to lemmas, a vocabulary and id sequences. A text stays one row with an array throughout."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablewright.operators.joins import fits_broadcast
 from tablewright.operators.ordering import top_ranked
@@ -15,70 +13,71 @@ from tablewright.operators.ordering import top_ranked
 PADDING_ID = 0
 
 
-def lemmatize(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
-    """Replace the text column by one row per ``token``, with its ``position`` and ``lemma``.
+def tokens_of(text: str) -> Column:
+    """The non-empty pieces between spaces."""
+    return F.array_remove(F.split(text, " "), "")
+
+
+def translate_tokens(df: DataFrame, tokens: str, dictionary: DataFrame, keep_unknown: bool) -> DataFrame:
+    """Replace the elements of an array column by their entries in a ``(token, translation)`` table.
 
-    ``lexicon`` has ``word``, ``lemma`` and ``is_stop``. A token that it lacks is its own lemma. The
-    lemma is null if the token or its lemma is a stop word.
+    A token whose translation is null is dropped, and so is an unknown one unless ``keep_unknown``.
+    A dictionary that fits a broadcast is sent to the tasks, so the texts are never shuffled. A
+    larger one is joined to the exploded tokens; the other columns must then tell the rows apart.
     """
-    stop_words = lexicon.where("is_stop").selectExpr("word AS lemma", "true AS _lemma_is_stop")
-    entries = lexicon.join(stop_words, "lemma", "left").selectExpr(
-        "word AS token", "lemma", "is_stop OR _lemma_is_stop AS _is_dropped"
-    )
-    if fits_broadcast(lexicon):
-        entries = F.broadcast(entries)
-    others = [name for name in texts.columns if name != text]
-    pieces = F.array_remove(F.split(text, " "), "")
+    if fits_broadcast(dictionary):
+        return df.withColumn(tokens, _looked_up(tokens, dictionary, keep_unknown))
+    others = [name for name in df.columns if name != tokens]
+    entries = dictionary.selectExpr("token AS _token", "struct(translation) AS _entry")
+    value = F.expr("if(_entry IS NULL, _token, _entry.translation)" if keep_unknown else "_entry.translation")
+    placed = F.when(value.isNotNull(), F.struct("_position", value.alias("value")))
     return (
-        texts.select(*others, F.posexplode_outer(pieces).alias("position", "token"))
-        .join(entries, "token", "left")
-        .select(*others, "position", "token", F.expr("if(_is_dropped, NULL, ifnull(lemma, token)) AS lemma"))
+        df.select(*others, F.posexplode_outer(tokens).alias("_position", "_token"))
+        .join(entries, "_token", "left")
+        .groupBy(*others)
+        .agg(F.sort_array(F.collect_list(placed))["value"].alias(tokens))
+        .select(*df.columns)
     )
 
 
-def in_order(value: str) -> Column:
-    """Aggregate one text's non-null values into an array, by ``position``."""
-    placed = F.when(F.col(value).isNotNull(), F.struct("position", value))
-    return F.sort_array(F.collect_list(placed))[value]
-
+def lemmatize(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
+    """Replace a text column by ``lemma_text``, without stop words, and count ``kept_tokens`` and ``dropped_tokens``.
 
-def lemma_texts(tokens: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Join each text's lemmas into ``lemma_text`` and count its kept and dropped tokens."""
-    return tokens.groupBy(*by).agg(
-        F.array_join(in_order("lemma"), " ").alias("lemma_text"),
-        F.expr("int(count(lemma)) AS kept_tokens"),
-        F.expr("int(count(token) - count(lemma)) AS dropped_tokens"),
+    ``lexicon`` has ``word``, ``lemma`` and ``is_stop``. A token that it lacks is its own lemma. A
+    token is dropped if it or its lemma is a stop word.
+    """
+    stop_words = lexicon.where("is_stop").selectExpr("word AS lemma", "true AS lemma_is_stop")
+    dictionary = lexicon.join(stop_words, "lemma", "left").selectExpr(
+        "word AS token", "if(is_stop OR lemma_is_stop, NULL, lemma) AS translation"
+    )
+    tokenized = texts.withColumn("_tokens", tokens_of(text)).withColumn("_count", F.size("_tokens")).drop(text)
+    counts = {"kept_tokens": F.size("_tokens"), "dropped_tokens": F.col("_count") - F.size("_tokens")}
+    return (
+        translate_tokens(tokenized, "_tokens", dictionary, keep_unknown=True)
+        .withColumns({"lemma_text": F.array_join("_tokens", " "), **counts})
+        .drop("_tokens", "_count")
     )
 
 
-def lemma_words(tokens: DataFrame) -> DataFrame:
-    """One row per ``word`` of the lemmas, since a lemma may consist of several."""
-    pieces = tokens.select("*", F.posexplode_outer(F.split("lemma", " ")).alias("_piece", "word"))
-    return pieces.withColumns(
-        {"position": F.expr("shiftleft(bigint(position), 31) + _piece"), "word": F.expr("nullif(word, '')")}
-    ).drop("token", "lemma", "_piece")
-
-
-def fit_vocabulary(words: DataFrame, key: str, size: int) -> DataFrame:
+def fit_vocabulary(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
     """Number the most used words from 1, ties by first appearance; ``size`` includes the padding id."""
     # One number instead of a (key, position) struct lets Spark aggregate by hashing rather than sorting.
-    appearance = f"CAST({key} AS decimal(19, 0)) * {2**62}BD + position"
+    text_start = F.expr(f"CAST({key} AS decimal(19, 0)) * {2**31}BD AS _start")
     counts = (
-        words.where("word IS NOT NULL")
+        texts.select(text_start, text)
+        .select("_start", F.posexplode_outer(tokens_of(text)).alias("_position", "word"))
+        .where("word IS NOT NULL")
         .groupBy("word")
-        .agg(F.count("*").alias("occurrences"), F.expr(f"min({appearance}) AS _first"))
+        .agg(F.count("*").alias("occurrences"), F.expr("min(_start + _position) AS _first"))
     )
     ranked = top_ranked(counts, [F.desc("occurrences"), "_first"], size - 1, "word_id")
     return ranked.select("word_id", "word", "occurrences")
 
 
-def encode(words: DataFrame, by: Sequence[str], vocabulary: DataFrame) -> DataFrame:
-    """Each text's array of vocabulary ``ids``, without the words that the vocabulary lacks.
-
-    Pass a stored vocabulary: Spark then knows its size and broadcasts it if it is small.
-    """
-    known = words.join(vocabulary.select("word", "word_id"), "word", "left")
-    return known.groupBy(*by).agg(in_order("word_id").alias("ids"))
+def encode(texts: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
+    """Replace a text column by the array of its words' ``ids``, without the words that the vocabulary lacks."""
+    dictionary = vocabulary.selectExpr("word AS token", "word_id AS translation")
+    return translate_tokens(texts.withColumn("ids", tokens_of(text)).drop(text), "ids", dictionary, keep_unknown=False)
 
 
 def padded(ids: str, length: int) -> Column:
@@ -86,3 +85,21 @@ def padded(ids: str, length: int) -> Column:
     surplus = F.size(ids) - length
     kept = F.slice(ids, F.greatest(surplus, F.lit(0)) + 1, length)
     return F.concat(kept, F.array_repeat(F.lit(PADDING_ID), -surplus))
+
+
+def _looked_up(tokens: str, dictionary: DataFrame, keep_unknown: bool) -> Column:
+    """Spark searches a map literal entry by entry, so the hash lookup is done by Arrow, a batch at a time."""
+    shared = dictionary.sparkSession.sparkContext.broadcast(dictionary.toArrow())
+
+    @F.arrow_udf(ArrayType(dictionary.schema["translation"].dataType))
+    def translated(lists: pa.Array) -> pa.Array:
+        flat = lists.flatten()
+        entries = pc.index_in(flat, shared.value["token"].combine_chunks())
+        values = shared.value["translation"].combine_chunks().take(entries)
+        if keep_unknown:
+            values = pc.if_else(entries.is_null(), flat, values)
+        rows = pc.list_parent_indices(lists).filter(values.is_valid()).to_numpy()
+        offsets = np.searchsorted(rows, np.arange(len(lists) + 1))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.drop_null())
+
+    return translated(tokens)

@@ -28,12 +28,11 @@ def decode_library(spark: SparkSession, files: str, output: str) -> DataFrame:
 
 
 def build_segments(spark: SparkSession, notes: str, output: str) -> DataFrame:
-    """Write each song's distinct segments to ``<output>/segments``, and their notes by theme to ``segment_notes``."""
+    """Write each song's distinct segments with their notes to ``<output>/segments``, one folder per theme."""
     distinct = checkpoint(segments.distinct_notes(SONG_NOTES.read(spark, notes)))
-    unique = write_table(segments.unique_segments(distinct), f"{output}/segments")
-    contents = segments.segment_notes(unique.select(*segments.SEGMENT), distinct)
-    write_table(contents, f"{output}/segment_notes", partition_by=["theme"])
-    return unique
+    complete = segments.with_note_lists(segments.unique_segments(distinct), distinct)
+    # A folder name cannot tell an empty theme from a missing one, and a theme is never missing.
+    return write_table(complete, f"{output}/segments", partition_by=["theme"]).fillna("", ["theme"])
 
 
 def draw_segment_pairs(spark: SparkSession, notes: str, output: str, seed: int = 0) -> DataFrame:

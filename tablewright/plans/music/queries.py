@@ -45,7 +45,7 @@ def trio_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def theme_unique_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment library: trios for dance and melodies otherwise, without repeats inside a song."""
     unique = jobs.build_segments(spark, SONG_NOTES.path_in(data_dir), scratch_folder(spark, "segments"))
-    return unique.withColumnRenamed("part", "track")
+    return unique.drop("notes").withColumnRenamed("part", "track")
 
 
 def segment_concatenation(spark: SparkSession, data_dir: str) -> DataFrame:

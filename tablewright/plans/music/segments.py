@@ -118,6 +118,25 @@ def unique_segments(distinct: DataFrame) -> DataFrame:
     )
 
 
+def with_note_lists(segments: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Add each segment's ``notes`` as an array in playing order, with times as in the song.
+
+    Segments are joined to their first bar and then take the following ones by a window, so the
+    16-fold overlap arises only after the last shuffle.
+    """
+    bar_key = [*SONG, "part", "bar"]
+    details = F.struct("start_bar", *[name for name in segments.columns if name not in SEGMENT])
+    note = F.struct("start_sec", "track", "pitch", "velocity", "end_sec")
+    bars = distinct.groupBy(*bar_key).agg(F.sort_array(F.collect_list(note)).alias("notes"))
+    starts = segments.select(*SONG, "part", F.col("start_bar").alias("bar"), details.alias("opens"))
+    return (
+        unbroken_windows(bars.join(starts, bar_key, "left"), [*SONG, "part"], "bar", SEGMENT_BARS)
+        .where("steps[0].opens IS NOT NULL")
+        .select(*SONG, "part", F.expr("steps[0].opens AS opens"), F.flatten("steps.notes").alias("notes"))
+        .select(*SONG, "part", "opens.*", "notes")
+    )
+
+
 def segment_notes(segments: DataFrame, distinct: DataFrame) -> DataFrame:
     """One row per segment and note in it, with ``start_sec`` and ``end_sec`` counted from the segment's start.
 

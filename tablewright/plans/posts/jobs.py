@@ -40,7 +40,7 @@ def build_vocabulary(
     spark: SparkSession, source: str, lexicon: str, output: str, source_format: str = "csv"
 ) -> DataFrame:
     """Write the most used lemmas of all posts, labelled or not, with their ids to ``<output>/vocabulary``."""
-    return _store_vocabulary(_words(spark, source, lexicon, source_format), output)
+    return _store_vocabulary(_lemma_texts(spark, source, lexicon, source_format), output)
 
 
 def encode_posts(
@@ -48,9 +48,9 @@ def encode_posts(
 ) -> tuple[DataFrame, DataFrame]:
     """Return the vocabulary and each post's unpadded ``ids``, both held in shared scratch storage."""
     folder = scratch_folder(spark, "encoded-posts")
-    words = _words(spark, source, lexicon, source_format)
-    vocabulary = _store_vocabulary(words, folder)
-    return vocabulary, write_table(tokens.encode(words, ["post_id", "target"], vocabulary), f"{folder}/sequences")
+    texts = write_table(_lemma_texts(spark, source, lexicon, source_format), f"{folder}/lemmas")
+    vocabulary = _store_vocabulary(texts, folder)
+    return vocabulary, write_table(tokens.encode(texts, "lemma_text", vocabulary), f"{folder}/sequences")
 
 
 def build_sequences(
@@ -118,7 +118,7 @@ def classify_posts(
     """Score posts into ``<output>/predictions`` with a model from the output folder of ``compare_classifiers``."""
     classifier = models.stored_classifier(spark.read.parquet(f"{trained}/models"), model)
     vocabulary = spark.read.parquet(f"{trained}/vocabulary")
-    sequences = tokens.encode(_words(spark, source, lexicon, source_format), ["post_id", "target"], vocabulary)
+    sequences = tokens.encode(_lemma_texts(spark, source, lexicon, source_format), "lemma_text", vocabulary)
     return write_table(classifier.predict(sequences).drop("ids"), f"{output}/predictions")
 
 
@@ -126,9 +126,11 @@ def _read(spark: SparkSession, source: str, source_format: str) -> DataFrame:
     return read_source(spark, SHORT_POSTS, source, source_format, csv=read_export)
 
 
-def _words(spark: SparkSession, source: str, lexicon: str, source_format: str) -> DataFrame:
-    return preparation.post_words(_read(spark, source, source_format), WORD_LEXICON.read(spark, lexicon))
+def _lemma_texts(spark: SparkSession, source: str, lexicon: str, source_format: str) -> DataFrame:
+    posts = preparation.lemmatized_posts(_read(spark, source, source_format), WORD_LEXICON.read(spark, lexicon))
+    return posts.select("post_id", "target", "lemma_text")
 
 
-def _store_vocabulary(words: DataFrame, folder: str) -> DataFrame:
-    return write_table(tokens.fit_vocabulary(words, "post_id", preparation.VOCABULARY_SIZE), f"{folder}/vocabulary")
+def _store_vocabulary(texts: DataFrame, folder: str) -> DataFrame:
+    vocabulary = tokens.fit_vocabulary(texts, "post_id", "lemma_text", preparation.VOCABULARY_SIZE)
+    return write_table(vocabulary, f"{folder}/vocabulary")

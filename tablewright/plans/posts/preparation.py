@@ -20,19 +20,9 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     return posts.where("text IS NOT NULL").withColumn("clean_text", clean_text("text")).drop("text")
 
 
-def post_tokens(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The tokens of the cleaned posts with their lemmas."""
-    return tokens.lemmatize(clean_posts(spread(posts, "post_id")), "clean_text", lexicon)
-
-
 def lemmatized_posts(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Each post as its lemmas without stop words."""
-    return tokens.lemma_texts(post_tokens(posts, lexicon), ["post_id"])
-
-
-def post_words(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """The words that remain of the posts after cleaning, lemmatizing and dropping stop words."""
-    return tokens.lemma_words(post_tokens(posts, lexicon))
+    """Each cleaned post as its lemmas without stop words."""
+    return tokens.lemmatize(clean_posts(spread(posts, "post_id")), "clean_text", lexicon)
 
 
 def longest_sequence(sequences: DataFrame) -> int:

@@ -1,6 +1,7 @@
 """Named results about short posts over a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewright.functions.text import spaced
 from tablewright.ml.classifier import Schedule
@@ -8,16 +9,13 @@ from tablewright.operators.counts import value_counts
 from tablewright.operators.frequent import frequent_values
 from tablewright.operators.partitions import spread
 from tablewright.operators.profile import describe
+from tablewright.operators.tokens import tokens_of
 from tablewright.plans.posts import exploration, jobs, models, preparation
 from tablewright.plans.posts.tables import SHORT_POSTS, WORD_LEXICON
 from tablewright.sources.text_files import write_csv
 from tablewright.workspace import scratch_folder
 
 
-def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return SHORT_POSTS.load(spark, data_dir), WORD_LEXICON.load(spark, data_dir)
-
-
 def _inputs(data_dir: str) -> dict[str, str]:
     paths = {"source": SHORT_POSTS.path_in(data_dir), "lexicon": WORD_LEXICON.path_in(data_dir)}
     return {**paths, "source_format": "parquet"}
@@ -74,7 +72,8 @@ def post_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned posts as lemmas, without stop words."""
-    return preparation.lemmatized_posts(*_tables(spark, data_dir))
+    posts = SHORT_POSTS.load(spark, data_dir).drop("target")
+    return preparation.lemmatized_posts(posts, WORD_LEXICON.load(spark, data_dir))
 
 
 def post_text_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,8 @@ def post_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_vocabulary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemmas that make up at least a thousandth of all words, found without counting the rare ones."""
-    frequent = frequent_values(preparation.post_words(*_tables(spark, data_dir)), "word", share=0.001)
+    words = post_lemmas(spark, data_dir).select(F.explode_outer(tokens_of("lemma_text")).alias("word"))
+    frequent = frequent_values(words, "word", share=0.001)
     return frequent.withColumnsRenamed({"n": "occurrences", "total": "total_words"})
 
 

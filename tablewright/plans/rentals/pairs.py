@@ -9,7 +9,7 @@ from tablewright.functions.numeric import is_finite, percent, sign_label
 from tablewright.operators.columns import stack_measures
 from tablewright.operators.counts import exact_quantiles, value_counts, value_shares
 from tablewright.operators.distributions import histogram
-from tablewright.operators.joins import predecessor_join, semi_join
+from tablewright.operators.joins import fits_broadcast, predecessor_join, semi_join
 from tablewright.operators.keys import collapse_copies
 from tablewright.plans.rentals.tables import (
     CANCELED,
@@ -22,6 +22,7 @@ from tablewright.plans.rentals.tables import (
     with_every_scope,
 )
 from tablewright.sources.tables import small_table
+from tablewright.workspace import checkpoint
 
 COVERED_SHARE = 0.75
 
@@ -50,11 +51,17 @@ def before_cancellation(rentals: DataFrame) -> DataFrame:
 def pair_counts(rentals: DataFrame, next_states: Sequence[str] = (CANCELED, ENDED)) -> DataFrame:
     """The number ``n`` of pairs by ``prev_checkin_type``, ``prev_delay``, ``next_state`` and ``next_gap``.
 
-    Both sides are counted before the join and the counts are multiplied. A rental with a million
-    copies or a million successors thus crosses the shuffle as a handful of rows.
+    Successors are counted before the join. If their counts are few enough to broadcast, the rentals
+    are not shuffled at all. Otherwise copies of a rental are counted too and the counts multiplied, so
+    a rental with a million copies or successors crosses the shuffle as a handful of rows.
     """
-    previous = collapse_copies(rentals.select("rental_id", "checkin_type", "delay"), "rental_id")
-    following = rentals.where(F.col("state").isin(*next_states)).groupBy("previous_id", "state", "gap").count()
+    linked = rentals.where(F.col("state").isin(*next_states) & F.isnotnull("previous_id"))
+    following = checkpoint(linked.groupBy("previous_id", "state", "gap").count())
+    previous = rentals.select("rental_id", "checkin_type", "delay")
+    if fits_broadcast(following):
+        previous, following = previous.withColumn("copies", F.lit(1)), F.broadcast(following)
+    else:
+        previous = collapse_copies(previous, "rental_id")
     return (
         predecessor_join(previous, following, "rental_id", "previous_id")
         .groupBy("prev_checkin_type", "prev_delay", "next_state", "next_gap")

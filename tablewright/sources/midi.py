@@ -21,7 +21,7 @@ DEFAULT_MICROSECONDS_PER_QUARTER = 500_000
 
 TICKS_PER_QUARTER = 480
 TICKS_PER_SECOND = TICKS_PER_QUARTER * 1_000_000 // DEFAULT_MICROSECONDS_PER_QUARTER
-_TICKS_PER_PIECE = 16 * TICKS_PER_SECOND
+_TICKS_PER_PIECE = 64 * TICKS_PER_SECOND
 
 _NOTE = pa.struct(
     [(name, pa.int32()) for name in ("track_no", "channel", "pitch", "velocity")]
@@ -152,39 +152,39 @@ def _read_quantity(chunk: bytes, at: int) -> tuple[int, int]:
 def encode(notes: DataFrame, song: Sequence[str]) -> DataFrame:
     """One format 1 file ``content`` per song, from ``track``, ``channel``, ``pitch``, ``velocity`` and times.
 
-    Events are sorted and encoded in pieces of a few seconds, in parallel. Only finished bytes, about
+    Events are sorted and encoded in pieces of about a minute, in parallel. Only finished bytes, about
     eight per note, are gathered per song. Times must stay below 77 hours, the longest pause that
     the format can state at this resolution.
     """
     start = f"floor(start_sec * {TICKS_PER_SECOND} + 0.5)"
     end = f"greatest(floor(end_sec * {TICKS_PER_SECOND} + 0.5), {start} + 1)"
-    # A message is its three bytes as one number; at equal ticks, releases thus sort before strikes.
-    events = notes.selectExpr(
-        *song,
-        "track",
-        f"""inline(array(
-            struct({start} AS tick, (({NOTE_ON} + channel) * 256 + pitch) * 256 + velocity AS message),
-            struct({end} AS tick, (({NOTE_OFF} + channel) * 256 + pitch) * 256 AS message)))""",
-    ).withColumn("piece", F.expr(f"tick div {_TICKS_PER_PIECE}"))
-    in_piece = Window.partitionBy(*song, "track", "piece").orderBy("tick", "message")
+    # An event is its tick and its three bytes in one number; at equal ticks, releases sort before strikes.
+    strike = f"shiftleft({start}, 24) + shiftleft({NOTE_ON} + channel, 16) + shiftleft(pitch, 8) + velocity"
+    release = f"shiftleft({end}, 24) + shiftleft({NOTE_OFF} + channel, 16) + shiftleft(pitch, 8)"
     # A piece's first event gets its pause later, when the end of the piece before is known.
-    pause = F.coalesce(_quantity("pause"), F.lit(b""))
+    pauses = "transform(sorted, (event, i) -> (event >> 24) - (get(sorted, i - 1) >> 24))"
+    digits = f"(event, pause) -> ifnull({_quantity_digits('pause')}, '') || hex(event & {0xFFFFFF})"
     pieces = (
-        events.withColumns({"pause": F.col("tick") - F.lag("tick").over(in_piece), "place": F.row_number().over(in_piece)})
-        .groupBy(*song, "track", "piece")
-        .agg(
-            F.min("tick").alias("first_tick"),
-            F.max("tick").alias("last_tick"),
-            _joined(F.concat(pause, F.unhex(F.hex("message"))), "place").alias("events"),
+        notes.selectExpr(*song, "track", f"explode(array({strike}, {release})) AS event")
+        .groupBy(*song, "track", F.expr(f"(event >> 24) div {_TICKS_PER_PIECE} AS piece"))
+        .agg(F.sort_array(F.collect_list("event")).alias("sorted"))
+        .selectExpr(
+            *song,
+            "track",
+            "piece",
+            "element_at(sorted, 1) >> 24 AS first_tick",
+            "element_at(sorted, -1) >> 24 AS last_tick",
+            f"unhex(array_join(zip_with(sorted, {pauses}, {digits}), '')) AS events",
         )
     )
+    pause = F.unhex(F.expr(_quantity_digits("pause")))
     in_track = Window.partitionBy(*song, "track").orderBy("piece")
     end_of_track = bytes([0, META, END_OF_TRACK, 0])
     tracks = (
         pieces.repartition(*song)
         .withColumn("pause", F.col("first_tick") - F.lag("last_tick", default=0).over(in_track))
         .groupBy(*song, "track")
-        .agg(F.concat(_joined(F.concat(_quantity("pause"), "events"), "piece"), F.lit(end_of_track)).alias("events"))
+        .agg(F.concat(_joined(F.concat(pause, "events"), "piece"), F.lit(end_of_track)).alias("events"))
     )
     tempo = bytes([0, META, SET_TEMPO, 3]) + DEFAULT_MICROSECONDS_PER_QUARTER.to_bytes(3) + end_of_track
     header = F.concat(F.lit((1).to_bytes(2)), _big_endian(F.count("*") + 1, 2), F.lit(TICKS_PER_QUARTER.to_bytes(2)))
@@ -207,7 +207,7 @@ def _big_endian(number: Column, size: int) -> Column:
     return F.unhex(F.lpad(F.hex(fitting), 2 * size, "0"))
 
 
-def _quantity(name: str) -> Column:
-    """A number in groups of seven bits, all but the last with the high bit set."""
+def _quantity_digits(name: str) -> str:
+    """SQL for the hexadecimal digits of a number in groups of seven bits, all but the last with the high bit set."""
     groups = [f"if({name} >> {7 * i} > 0, ({name} >> {7 * i} & 127 | 128) << {8 * i}, 0)" for i in (3, 2, 1)]
-    return F.unhex(F.hex(F.expr(" + ".join([*groups, f"({name} & 127)"]))))
+    return f"if({name} < 128, lpad(hex({name}), 2, '0'), hex({' + '.join(groups)} + ({name} & 127)))"

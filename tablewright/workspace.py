@@ -3,11 +3,14 @@
 import tempfile
 import uuid
 from functools import partial
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import run_together
 
+_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``.
@@ -31,9 +34,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into shared storage and continue from there, without its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into shared storage and continue from there, without its lineage.
+
+    A result of this function is returned as it is, so an operator may checkpoint any input that it reads twice.
+    """
+    if df not in _CHECKPOINTS:
+        shared_folder(df.sparkSession)
+        df = df.checkpoint()
+        _CHECKPOINTS.add(df)
+    return df
 
 
 def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.regression import LinearRegression
 
+from tablewright.ml.encoding import to_mllib_vector
 from tablewright.plans.stores import jobs, queries, sql
 from tablewright.plans.stores.tables import CATEGORIES, LABEL, NUMBERS, STORE_WEEKS
 from tablewright.sources.text_files import write_csv
@@ -107,7 +108,8 @@ def test_model_comparison_from_csv(spark, data_dir, dense, tmp_path):
 
 def test_mllib_finds_the_same_fit_from_the_written_vectors(spark, supplied_dir, tmp_path):
     features = jobs.build_features(spark, STORE_WEEKS.path_in(supplied_dir), str(tmp_path), source_format="parquet")
-    fitted = LinearRegression(solver="normal").fit(features.where("split = 'train'"))
+    training = features.where("split = 'train'").withColumn("features", to_mllib_vector("features"))
+    fitted = LinearRegression(solver="normal").fit(training)
     names = spark.read.parquet(f"{tmp_path}/feature_names").collect()
     ranking = queries.store_coefficient_ranking(spark, supplied_dir).select("feature", "coefficient")
     assert_same_rows(ranking, [(row.feature, fitted.coefficients[row.slot]) for row in names], 1e-7)
