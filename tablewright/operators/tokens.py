@@ -1,11 +1,11 @@
-"""From texts to lemmas, a vocabulary and id sequences. A text stays one row with an array throughout."""
+"""From texts to lemmas, a vocabulary and id sequences. A text stays one row throughout."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import StringType
 
 from tablewright.operators.joins import fits_broadcast
 from tablewright.operators.ordering import top_ranked
@@ -18,25 +18,32 @@ def tokens_of(text: str) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
-def translate_tokens(df: DataFrame, tokens: str, dictionary: DataFrame, keep_unknown: bool) -> DataFrame:
-    """Replace the elements of an array column by their entries in a ``(token, translation)`` table.
+def translate_tokens(df: DataFrame, text: str, dictionary: DataFrame) -> DataFrame:
+    """Replace a text column by its tokens' entries in a ``(token, translation)`` table.
 
-    A token whose translation is null is dropped, and so is an unknown one unless ``keep_unknown``.
-    A dictionary that fits a broadcast is sent to the tasks, so the texts are never shuffled. A
-    larger one is joined to the exploded tokens; the other columns must then tell the rows apart.
+    If the translations are texts, ``translated`` is a text again and unknown tokens stay as they are;
+    otherwise it is an array without them. A token whose translation is null is dropped.
+    ``kept_tokens`` and ``dropped_tokens`` count the outcome.
+
+    A dictionary that fits a broadcast is sent to the tasks, so the texts are never shuffled. A larger
+    one is joined to the exploded tokens; the other columns must then tell the rows apart.
     """
+    others = [name for name in df.columns if name != text]
+    is_text = dictionary.schema["translation"].dataType == StringType()
     if fits_broadcast(dictionary):
-        return df.withColumn(tokens, _looked_up(tokens, dictionary, keep_unknown))
-    others = [name for name in df.columns if name != tokens]
+        return df.select(*others, _looked_up(text, dictionary, is_text).alias("_result")).select(*others, "_result.*")
     entries = dictionary.selectExpr("token AS _token", "struct(translation) AS _entry")
-    value = F.expr("if(_entry IS NULL, _token, _entry.translation)" if keep_unknown else "_entry.translation")
-    placed = F.when(value.isNotNull(), F.struct("_position", value.alias("value")))
+    value = F.expr("if(_entry IS NULL, _token, _entry.translation)" if is_text else "_entry.translation")
+    in_order = F.sort_array(F.collect_list(F.when(value.isNotNull(), F.struct("_position", value.alias("value")))))
     return (
-        df.select(*others, F.posexplode_outer(tokens).alias("_position", "_token"))
+        df.select(*others, F.posexplode_outer(tokens_of(text)).alias("_position", "_token"))
         .join(entries, "_token", "left")
         .groupBy(*others)
-        .agg(F.sort_array(F.collect_list(placed))["value"].alias(tokens))
-        .select(*df.columns)
+        .agg(
+            (F.array_join(in_order["value"], " ") if is_text else in_order["value"]).alias("translated"),
+            F.count(value).cast("int").alias("kept_tokens"),
+            (F.count("_token") - F.count(value)).cast("int").alias("dropped_tokens"),
+        )
     )
 
 
@@ -50,13 +57,7 @@ def lemmatize(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
     dictionary = lexicon.join(stop_words, "lemma", "left").selectExpr(
         "word AS token", "if(is_stop OR lemma_is_stop, NULL, lemma) AS translation"
     )
-    tokenized = texts.withColumn("_tokens", tokens_of(text)).withColumn("_count", F.size("_tokens")).drop(text)
-    counts = {"kept_tokens": F.size("_tokens"), "dropped_tokens": F.col("_count") - F.size("_tokens")}
-    return (
-        translate_tokens(tokenized, "_tokens", dictionary, keep_unknown=True)
-        .withColumns({"lemma_text": F.array_join("_tokens", " "), **counts})
-        .drop("_tokens", "_count")
-    )
+    return translate_tokens(texts, text, dictionary).withColumnRenamed("translated", "lemma_text")
 
 
 def fit_vocabulary(texts: DataFrame, key: str, text: str, size: int) -> DataFrame:
@@ -77,7 +78,8 @@ def fit_vocabulary(texts: DataFrame, key: str, text: str, size: int) -> DataFram
 def encode(texts: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
     """Replace a text column by the array of its words' ``ids``, without the words that the vocabulary lacks."""
     dictionary = vocabulary.selectExpr("word AS token", "word_id AS translation")
-    return translate_tokens(texts.withColumn("ids", tokens_of(text)).drop(text), "ids", dictionary, keep_unknown=False)
+    encoded = translate_tokens(texts, text, dictionary)
+    return encoded.withColumnRenamed("translated", "ids").drop("kept_tokens", "dropped_tokens")
 
 
 def padded(ids: str, length: int) -> Column:
@@ -87,19 +89,24 @@ def padded(ids: str, length: int) -> Column:
     return F.concat(kept, F.array_repeat(F.lit(PADDING_ID), -surplus))
 
 
-def _looked_up(tokens: str, dictionary: DataFrame, keep_unknown: bool) -> Column:
+def _looked_up(text: str, dictionary: DataFrame, is_text: bool) -> Column:
     """Spark searches a map literal entry by entry, so the hash lookup is done by Arrow, a batch at a time."""
     shared = dictionary.sparkSession.sparkContext.broadcast(dictionary.toArrow())
-
-    @F.arrow_udf(ArrayType(dictionary.schema["translation"].dataType))
-    def translated(lists: pa.Array) -> pa.Array:
-        flat = lists.flatten()
-        entries = pc.index_in(flat, shared.value["token"].combine_chunks())
+    result_type = "string" if is_text else f"array<{dict(dictionary.dtypes)['translation']}>"
+
+    @F.arrow_udf(f"translated {result_type}, kept_tokens int, dropped_tokens int")
+    def translate(texts: pa.Array) -> pa.Array:
+        pieces = pc.split_pattern(texts, " ")
+        is_token = pc.not_equal(pieces.flatten(), "")
+        tokens, rows = pieces.flatten().filter(is_token), pc.list_parent_indices(pieces).filter(is_token)
+        entries = pc.index_in(tokens, shared.value["token"].combine_chunks())
         values = shared.value["translation"].combine_chunks().take(entries)
-        if keep_unknown:
-            values = pc.if_else(entries.is_null(), flat, values)
-        rows = pc.list_parent_indices(lists).filter(values.is_valid()).to_numpy()
-        offsets = np.searchsorted(rows, np.arange(len(lists) + 1))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values.drop_null())
-
-    return translated(tokens)
+        if is_text:
+            values = pc.if_else(entries.is_null(), tokens, values)
+        total = np.bincount(rows, minlength=len(texts)).astype(np.int32)
+        kept = np.bincount(rows.filter(values.is_valid()), minlength=len(texts)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(np.append(0, kept.cumsum()).astype(np.int32), values.drop_null())
+        columns = [pc.binary_join(lists, " ") if is_text else lists, kept, total - kept]
+        return pa.StructArray.from_arrays(columns, ["translated", "kept_tokens", "dropped_tokens"])
+
+    return translate(text)

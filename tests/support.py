@@ -68,7 +68,7 @@ def assert_matches_sql(df: DataFrame, connection: duckdb.DuckDBPyConnection, sql
 def final_plan(df: DataFrame) -> str:
     """Run a query and return the physical plan that it ended up with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return df._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
 
 
 def _sorted_tuples(rows) -> list[tuple]:
