@@ -62,6 +62,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "rentals-threshold": rentals.assess_threshold,
     "rentals-figures-stream": rental_streams.track_figures,
     "rentals-cancellations-stream": rental_streams.report_late_cancellations,
+    "pricing-ingest": pricing.ingest_export,
     "pricing-features": pricing.build_features,
     "pricing-train": pricing.train_and_register,
     "pricing-runs": pricing.list_runs,

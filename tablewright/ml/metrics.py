@@ -20,10 +20,13 @@ def regression_metrics(scored: DataFrame, label: str, by: Sequence[str]) -> Data
     )
 
 
-def confusion_counts(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
-    """Rows and their mean cross-entropy for each combination of a 0/1 label and the ``predicted`` class."""
-    chance_of_label = F.when(F.col(label) == 1, F.col("probability")).otherwise(1 - F.col("probability"))
+def binary_metrics(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
+    """``row_count``, mean cross-entropy ``loss`` and ``accuracy`` of the ``probability`` of a 0/1 label."""
+    is_positive, probability = F.col(label) == 1, F.col("probability")
+    chance_of_label = F.when(is_positive, probability).otherwise(1 - probability)
     clipped = F.least(F.greatest(chance_of_label, F.lit(PROBABILITY_MARGIN)), F.lit(1 - PROBABILITY_MARGIN))
-    return scored.groupBy(*by, label, "predicted").agg(
-        F.count("*").alias("row_count"), F.avg(-F.log(clipped)).alias("loss")
+    return scored.groupBy(*by).agg(
+        F.count("*").alias("row_count"),
+        F.avg(-F.log(clipped)).alias("loss"),
+        F.avg(((probability > 0.5) == is_positive).cast("int")).alias("accuracy"),
     )

@@ -46,6 +46,11 @@ def city_weather_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return weeks.drop("response_id", *cities.WEEK_LISTS)
 
 
+def city_weather_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's current outlook, day by day."""
+    return cities.week_days(cities.weather_weeks(API_RESPONSES.load(spark, data_dir)))
+
+
 def city_weather_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current forecast per city, kept by a stream."""
     return streams.track_weather(spark, API_RESPONSES.path_in(data_dir), scratch_folder(spark, "weather-stream"))

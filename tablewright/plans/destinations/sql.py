@@ -49,6 +49,11 @@ GROUP BY city, response_id
 
 CITY_WEATHER_WEEK = f"SELECT * EXCLUDE (response_id) FROM ({_WEEKS})"
 
+CITY_WEATHER_DAYS = f"""
+SELECT city, day_no, temperature, pop, description, wind_speed
+FROM ({FORECAST_DAYS}) WHERE response_id IN (SELECT response_id FROM ({_WEEKS}))
+"""
+
 CITY_WEATHER_STREAM_UPSERT = f"SELECT * EXCLUDE (conditions) FROM ({_WEEKS})"
 
 SEARCH_PAGE_FRONTIER = """

@@ -52,7 +52,7 @@ def draw_segment_pairs(spark: SparkSession, notes: str, output: str, seed: int =
 def export_songs(spark: SparkSession, notes: str, output: str) -> DataFrame:
     """Write each song to ``<output>/<theme>/<seq_id>.mid``, in place of an earlier file; return what the files hold."""
     written = write_files(library.song_files(SONG_NOTES.read(spark, notes)), output)
-    return library.measure_song_files(read_files(written, output))
+    return library.measure_song_files(written, output)
 
 
 def generate_music(spark: SparkSession, files: str, output: str, seed: int = 0) -> DataFrame:

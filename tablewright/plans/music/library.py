@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.sampling import draw_with_replacement
 from tablewright.plans.music.tables import DRUMS, SONG, SONGS_PER_DRAW
 from tablewright.sources import midi
+from tablewright.sources.files import map_files
 
 LONGEST_SONG_SECONDS = 86_400
 
@@ -40,7 +41,7 @@ def decoded_notes(decoded: DataFrame) -> DataFrame:
 
 
 def song_files(notes: DataFrame) -> DataFrame:
-    """The ``path`` and ``content`` of one MIDI file per song that has playable notes."""
+    """The ``path`` and the pieces of ``content`` of one MIDI file per song that has playable notes."""
     playable = notes.select(*SONG, "track", "start_sec", "end_sec", "pitch", "velocity").where(
         f"0 <= start_sec AND start_sec < end_sec AND end_sec <= {LONGEST_SONG_SECONDS} "
         "AND pitch BETWEEN 0 AND 127 AND velocity BETWEEN 1 AND 127"
@@ -53,11 +54,8 @@ def song_files(notes: DataFrame) -> DataFrame:
     )
 
 
-def measure_song_files(files: DataFrame) -> DataFrame:
-    """What the files of ``song_files`` hold, judged by their paths and bytes alone."""
-    return files.withColumn("tally", midi.tally("content")).selectExpr(
-        "if(startswith(path, '%/'), '', url_decode(substring_index(path, '/', 1))) AS theme",
-        "bigint(replace(substring_index(path, '/', -1), '.mid')) AS seq_id",
-        "tally.*",
-        "bigint(length(content)) AS size_bytes",
-    )
+def measure_song_files(paths: DataFrame, folder: str) -> DataFrame:
+    """What the written files of ``song_files`` hold, judged by their paths and bytes alone."""
+    theme = "if(startswith(path, '%/'), '', url_decode(substring_index(path, '/', 1))) AS theme"
+    seq_id = "bigint(replace(substring_index(path, '/', -1), '.mid')) AS seq_id"
+    return map_files(paths, folder, midi.tally, midi.TALLY_SCHEMA).selectExpr(theme, seq_id, "* EXCEPT (path)")

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml.classifier import Schedule
+from tablewright.ml.metrics import binary_metrics
 from tablewright.operators import tokens
 from tablewright.operators.distributions import density_curve
 from tablewright.plans.posts import exploration, models, preparation
-from tablewright.plans.posts.tables import SHORT_POSTS, WORD_LEXICON
+from tablewright.plans.posts.tables import IS_LABELLED, SHORT_POSTS, WORD_LEXICON
 from tablewright.sources.tables import read_source, write_table, write_tables
 from tablewright.sources.text_files import read_csv
 from tablewright.workspace import scratch_folder
@@ -115,11 +116,16 @@ def classify_posts(
     model: str = "small",
     source_format: str = "csv",
 ) -> DataFrame:
-    """Score posts into ``<output>/predictions`` with a model from the output folder of ``compare_classifiers``."""
+    """Score posts into ``<output>/predictions`` with a model from the output folder of ``compare_classifiers``.
+
+    Loss and accuracy on those of the posts that have a label go to ``<output>/metrics``.
+    """
     classifier = models.stored_classifier(spark.read.parquet(f"{trained}/models"), model)
     vocabulary = spark.read.parquet(f"{trained}/vocabulary")
     sequences = tokens.encode(_lemma_texts(spark, source, lexicon, source_format), "lemma_text", vocabulary)
-    return write_table(classifier.predict(sequences).drop("ids"), f"{output}/predictions")
+    predictions = write_table(classifier.predict(sequences).drop("ids"), f"{output}/predictions")
+    write_table(binary_metrics(predictions.where(IS_LABELLED), "target", []), f"{output}/metrics")
+    return predictions
 
 
 def _read(spark: SparkSession, source: str, source_format: str) -> DataFrame:

@@ -25,6 +25,11 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, CAR_PRICES.schema, line_number="listing_id")
 
 
+def ingest_export(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Write the CSV export as a typed table to ``<output>/car_prices``."""
+    return write_table(read_export(spark, source), f"{output}/car_prices")
+
+
 def build_features(
     spark: SparkSession, source: str, output: str, seed: int = training.DEFAULT_SEED, source_format: str = "csv"
 ) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewright.operators.partitions import spread
 from tablewright.plans.pricing import jobs, streams, training
 from tablewright.plans.pricing.tables import CAR_PRICES, PRICE_REQUESTS
+from tablewright.sources.text_files import write_csv
 from tablewright.workspace import scratch_folder
 
 COMPARED_SEEDS = (20, 21, 22)
@@ -20,6 +22,13 @@ def _with_model(spark: SparkSession, data_dir: str, purpose: str) -> dict[str, s
     return {"model": f"{folder}/{jobs.MODEL_NAME}", "output": folder}
 
 
+def car_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the cars as CSV and load them into a typed table."""
+    folder = scratch_folder(spark, "car-csv")
+    write_csv(spread(CAR_PRICES.load(spark, data_dir)), f"{folder}/export")
+    return jobs.ingest_export(spark, f"{folder}/export", folder)
+
+
 def car_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cars, split 70/30 and encoded for the price model."""
     output = scratch_folder(spark, "car-features")

@@ -1,8 +1,16 @@
 """The pricing results that need no fitting, in DuckDB SQL, for cross-checking."""
 
-from tablewright.operators.sql import portable_hash
+from tablewright.operators.sql import portable_hash, present
 from tablewright.plans.pricing.tables import CATEGORIES
 
+CAR_CSV_INGEST = f"""
+SELECT * REPLACE (
+    nullif(model_key, '') AS model_key, nullif(fuel, '') AS fuel, nullif(paint_color, '') AS paint_color,
+    nullif(car_type, '') AS car_type, {present("rental_price_per_day")} AS rental_price_per_day
+)
+FROM car_prices
+"""
+
 CAR_FEATURE_MATRIX = f"""
 WITH cars AS (
     SELECT *, if({portable_hash(20, "listing_id")} < 0.3 * 2 ** 32, 'test', 'train') AS split

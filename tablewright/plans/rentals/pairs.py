@@ -9,7 +9,7 @@ from tablewright.functions.numeric import is_finite, percent, sign_label
 from tablewright.operators.columns import stack_measures
 from tablewright.operators.counts import exact_quantiles, value_counts, value_shares
 from tablewright.operators.distributions import histogram
-from tablewright.operators.joins import fits_broadcast, predecessor_join, semi_join
+from tablewright.operators.joins import fits_broadcast, lookup_join, predecessor_join, semi_join
 from tablewright.operators.keys import collapse_copies
 from tablewright.plans.rentals.tables import (
     CANCELED,
@@ -74,6 +74,18 @@ def late_cancellation_counts(rentals: DataFrame) -> DataFrame:
     return pair_counts(rentals.where((F.col("delay") > 0) | (F.col("state") == CANCELED)), [CANCELED])
 
 
+def with_siblings_canceled(rentals: DataFrame) -> DataFrame:
+    """Mark a rental as cancelled if any rental with the same predecessor was: the widest view of a late return's harm."""
+    harmed = rentals.where((F.col("state") == CANCELED) & F.isnotnull("previous_id"))
+    marks = harmed.selectExpr("previous_id", "state AS sibling_state").distinct()
+    marked = lookup_join(rentals.where(F.isnotnull("previous_id")), marks, ["previous_id"])
+    return (
+        marked.withColumn("state", F.coalesce("sibling_state", "state"))
+        .drop("sibling_state")
+        .unionByName(rentals.where(F.isnull("previous_id")))
+    )
+
+
 def cancellation_breakdown(pairs: DataFrame) -> DataFrame:
     """Cancellations by the previous rental's check-in type and lateness; no delay counts as in time."""
     measures = {

@@ -80,6 +80,12 @@ def rental_delay_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.delay_threshold(pairs.late_cancellation_counts(_rentals(spark, data_dir)))
 
 
+def rental_delay_threshold_all_successors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay threshold when a late return before a cancellation counts once for each of its successors."""
+    widened = pairs.with_siblings_canceled(_rentals(spark, data_dir))
+    return pairs.delay_threshold(pairs.late_cancellation_counts(widened))
+
+
 def rental_delay_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass estimate of the overall 75% delay threshold."""
     return pairs.approximate_delay_threshold(_rentals(spark, data_dir))

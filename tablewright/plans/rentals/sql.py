@@ -113,6 +113,13 @@ SELECT scope, count(prev_delay) AS pairs, quantile_cont(prev_delay, 0.75) AS thr
 FROM scopes LEFT JOIN late_pairs ON scope IN ('all', prev_checkin_type) GROUP BY scope
 """
 
+RENTAL_DELAY_THRESHOLD_ALL_SUCCESSORS = f"""{_WITH}
+SELECT scope, count(prev_delay) AS pairs, quantile_cont(prev_delay, 0.75) AS threshold_minutes
+FROM scopes LEFT JOIN (FROM pairs WHERE prev_rental_id IN (SELECT prev_rental_id FROM late_pairs))
+    ON scope IN ('all', prev_checkin_type)
+GROUP BY scope
+"""
+
 RENTAL_THRESHOLD_IMPACT = f"""{_WITH}
 SELECT *, 100 * affected / nullif(ended_pairs, 0) AS affected_pct
 FROM (

@@ -5,19 +5,24 @@ an underscore, so the tasks here use Arrow's file systems (local, HDFS, S3, GCS,
 """
 
 import posixpath
+import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablewright.sources.folders import Location
 from tablewright.sources.tables import small_table
 from tablewright.workspace import checkpoint
 
-BATCH_BYTES = 32 * 2**20
+BLOCK_BYTES = 8 * 2**20
 
 
 class Folder:
@@ -30,19 +35,22 @@ class Folder:
         else:
             self._files, self._root = fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
 
-    def read(self, path: str) -> bytes:
-        """A file's bytes, as stored."""
-        with self._files.open_input_stream(self._resolve(path), compression=None) as stream:
-            return stream.read()
+    def read(self, path: str) -> Iterator[bytes]:
+        """A file's bytes as stored, a block at a time."""
+        with self._files.open_input_file(self._resolve(path)) as stream:
+            size = stream.size()
+            for start in range(0, size, BLOCK_BYTES):
+                yield stream.read(min(BLOCK_BYTES, size - start))
 
-    def write(self, path: str, content: bytes) -> None:
+    def write(self, path: str, pieces: Iterable[bytes]) -> None:
         """Store a file under a hidden name, then move it into place, so a lost task leaves no cut file."""
         target = self._resolve(path)
         parent = posixpath.dirname(target)
         draft = f"{parent}/.draft-{uuid.uuid4().hex}"
         self._files.create_dir(parent)
         with self._files.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+            for piece in pieces:
+                stream.write(piece)
         self._files.move(draft, target)
 
     def visible(self, kind: fs.FileType, subfolder: str | None = None) -> list[str]:
@@ -58,15 +66,20 @@ class Folder:
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each ``content`` under its relative ``path`` now, and return the table of written paths."""
+    """Write each ``content`` under its relative ``path`` now, and return the table of written paths.
+
+    Consecutive rows of a partition that share a path are the pieces of one file, which is never held whole.
+    """
     Location(files.sparkSession, folder).make_folder()
     target = Folder(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                target.write(path.as_py(), content.as_py())
-            yield batch.select(["path"])
+        rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+        written = []
+        for path, pieces in groupby(rows, key=itemgetter(0)):
+            target.write(path, (content.as_py() for _, content in pieces))
+            written.append(path)
+        yield pa.record_batch({"path": pa.array(written, pa.string())})
 
     return checkpoint(files.select("path", "content").mapInArrow(write, "path string"))
 
@@ -87,18 +100,23 @@ def list_subfolder_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_files(paths: DataFrame, folder: str) -> DataFrame:
     """Read the ``content`` of each relative ``path``."""
+    return map_files(paths, folder, lambda blocks: {"content": b"".join(blocks)}, "content binary")
+
+
+def map_files(paths: DataFrame, folder: str, summarize: Callable[[Iterator[bytes]], dict], schema: str) -> DataFrame:
+    """Stream each relative ``path`` through a function that returns the values of the columns in ``schema``."""
     source = Folder(paths.sparkSession, folder)
+    result = StructType.fromDDL(f"path string, {schema}")
+    arrow_schema = to_arrow_schema(result)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for path in batch["path"].to_pylist():
-                rows.append({"path": path, "content": source.read(path)})
-                size += len(rows[-1]["content"]) + len(path)
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows)
-                    rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    return paths.select("path").mapInArrow(read, "path string, content binary")
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            rows.append({"path": path, **summarize(source.read(path))})
+            size += sum(map(sys.getsizeof, rows[-1].values()))
+            if size >= BLOCK_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return paths.select("path").mapInArrow(read, result)

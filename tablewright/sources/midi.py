@@ -2,8 +2,9 @@
 
 import struct
 from bisect import bisect_right
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import defaultdict, deque
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -28,10 +29,12 @@ _NOTE = pa.struct(
     + [(name, pa.float64()) for name in ("start_sec", "end_sec", "start_beat", "end_beat")]
 )
 _DECODED = pa.struct([("notes", pa.list_(_NOTE)), ("error", pa.string())])
-_TALLY = pa.struct([("tracks", pa.int32())] + [(name, pa.int64()) for name in ("note_count", "pitch_sum", "velocity_sum")])
+TALLY_SCHEMA = "tracks int, note_count bigint, pitch_sum bigint, velocity_sum bigint, size_bytes bigint"
 
-Key = tuple[int, int, int, int]
-Track = tuple[list[Key], list[tuple[int, int]]]
+# (track_no, tick, channel, pitch, velocity), with velocity 0 for a release; or (track_no, tick, None, None, tempo).
+Event = tuple[int, int, int | None, int | None, int]
+# Stands in for a missing byte; it is valid neither as a status nor as data.
+_NO_BYTE = 0xF4
 
 
 def decode(content: ColumnOrName) -> Column:
@@ -50,111 +53,110 @@ def decode(content: ColumnOrName) -> Column:
     return decoded(content)
 
 
-def tally(content: ColumnOrName) -> Column:
-    """A struct that counts a file's tracks with notes and its note-ons, and adds up their pitches and velocities."""
+def tally(blocks: Iterable[bytes]) -> dict[str, int]:
+    """The values of ``TALLY_SCHEMA`` for a file of any size: its tracks with notes, its note-ons and their sums."""
+    sizes, tracks, notes, pitches, velocities = [], set(), 0, 0, 0
 
-    def count(data: bytes) -> tuple[int, int, int, int]:
-        struck = [[key for key in keys if key[3]] for keys, _ in _read_tracks(data)[1]]
-        notes = [key for track in struck for key in track]
-        return sum(map(bool, struck)), len(notes), sum(key[2] for key in notes), sum(key[3] for key in notes)
+    def measured(block: bytes) -> bytes:
+        sizes.append(len(block))
+        return block
 
-    @F.arrow_udf(from_arrow_type(_TALLY))
-    def tallied(files: pa.Array) -> pa.Array:
-        return pa.array([count(data.as_py()) for data in files], _TALLY)
-
-    return tallied(content)
+    for track_no, _, channel, pitch, velocity in _read_file(chain.from_iterable(map(measured, blocks)))[1]:
+        if velocity and channel is not None:
+            tracks.add(track_no)
+            notes, pitches, velocities = notes + 1, pitches + pitch, velocities + velocity
+    counts = {"tracks": len(tracks), "note_count": notes, "pitch_sum": pitches, "velocity_sum": velocities}
+    return counts | {"size_bytes": sum(sizes)}
 
 
 def read_notes(data: bytes) -> list[tuple]:
     """A file's notes. A release ends all open notes of its track, channel and pitch; unended notes are dropped."""
-    resolution, tracks = _read_tracks(data)
+    resolution, events = _read_file(iter(data))
     ticks, tempos, elapsed = [0], [DEFAULT_MICROSECONDS_PER_QUARTER], [0]
-    for tick, tempo in tracks[0][1] if tracks else []:
-        elapsed.append(elapsed[-1] + (tick - ticks[-1]) * tempos[-1])
-        ticks.append(tick)
-        tempos.append(tempo)
+    sounding, ended = defaultdict(list), []
+    for track_no, tick, channel, pitch, value in events:
+        if channel is None:
+            if track_no == 0:
+                elapsed.append(elapsed[-1] + (tick - ticks[-1]) * tempos[-1])
+                ticks.append(tick)
+                tempos.append(value)
+        elif value:
+            sounding[track_no, channel, pitch].append((value, tick))
+        else:
+            for velocity, start in sounding.pop((track_no, channel, pitch), ()):
+                ended.append(((track_no, channel, pitch, velocity), start, tick))
 
     def seconds(tick: int) -> float:
         span = bisect_right(ticks, tick) - 1
         return (elapsed[span] + (tick - ticks[span]) * tempos[span]) / (resolution * 1_000_000)
 
-    notes = []
-    for track_no, (keys, _) in enumerate(tracks):
-        sounding = defaultdict(list)
-        for tick, channel, pitch, velocity in keys:
-            if velocity:
-                sounding[channel, pitch].append((tick, velocity))
-                continue
-            for start, strength in sounding.pop((channel, pitch), ()):
-                times = (seconds(start), seconds(tick), start / resolution, tick / resolution)
-                if times[0] < times[1]:
-                    notes.append((track_no, channel, pitch, strength, *times))
-    return notes
-
-
-def _read_tracks(data: bytes) -> tuple[int, list[Track]]:
-    """The ticks per quarter, and each track chunk's key events and tempo changes."""
-    if not data.startswith(b"MThd"):
+    timed = [(*note, seconds(start), seconds(end), start / resolution, end / resolution) for note, start, end in ended]
+    return [note for note in timed if note[4] < note[5]]
+
+
+def _read_file(data: Iterator[int]) -> tuple[int, Iterator[Event]]:
+    """The ticks per quarter and the events of all track chunks. Malformed bytes raise ``ValueError``."""
+    if bytes(islice(data, 4)) != b"MThd" or (header_size := int.from_bytes(_take(data, 4))) < 6:
         raise ValueError("not a MIDI file")
-    try:
-        header_size, file_format, track_count, resolution = struct.unpack_from(">IHHh", data, 4)
-        if header_size < 6 or resolution <= 0 or file_format > 1 or (file_format == 0 and track_count != 1):
-            raise ValueError("not of format 0 or 1 with ticks per quarter")
-        tracks, at = [], 8 + header_size
-        while len(tracks) < track_count:
-            kind, size = struct.unpack_from(">4sI", data, at)
-            (chunk,) = struct.unpack_from(f"{size}s", data, at + 8)
-            at += 8 + size
-            if kind == b"MTrk":
-                tracks.append(_read_events(chunk))
-    except (IndexError, struct.error):
-        raise ValueError("cut short") from None
-    return resolution, tracks
-
-
-def _read_events(chunk: bytes) -> Track:
-    """``(tick, channel, pitch, velocity)`` per key event, with velocity 0 for a release, and ``(tick, tempo)``."""
-    keys, tempos, tick, at, running = [], [], 0, 0, None
-    while at < len(chunk):
-        delta, at = _read_quantity(chunk, at)
-        tick += delta
-        status, at = (chunk[at], at + 1) if chunk[at] & 0x80 else (running, at)
+    file_format, track_count, resolution = struct.unpack_from(">HHh", _take(data, header_size))
+    if resolution <= 0 or file_format > 1 or (file_format == 0 and track_count != 1):
+        raise ValueError("not of format 0 or 1 with ticks per quarter")
+    return resolution, chain.from_iterable(_read_track(data, track_no) for track_no in range(track_count))
+
+
+def _read_track(data: Iterator[int], track_no: int) -> Iterator[Event]:
+    """The events of the next track chunk, passing over chunks of other kinds."""
+    while _take(data, 4) != b"MTrk":
+        _take(data, int.from_bytes(_take(data, 4)))
+    # Asking for a byte that the chunk promises but the file lacks reaches the second iterator, which raises.
+    chunk = islice(chain(data, map(_take, [data], [1])), int.from_bytes(_take(data, 4)))
+    tick, running = 0, None
+    for byte in chunk:
+        tick += _read_quantity(byte, chunk) if byte & 0x80 else byte
+        status = next(chunk, _NO_BYTE)
         if status in (META, SYSTEM_EXCLUSIVE, ESCAPE):
-            kind, at = (chunk[at], at + 1) if status == META else (None, at)
-            size, at = _read_quantity(chunk, at)
-            (payload,), at = struct.unpack_from(f"{size}s", chunk, at), at + size
-            if kind == END_OF_TRACK:
-                break
-            if kind == SET_TEMPO and size == 3:
-                tempos.append((tick, int.from_bytes(payload)))
+            kind = _take(chunk, 1)[0] if status == META else None
+            payload = _take(chunk, _read_quantity(_take(chunk, 1)[0], chunk))
+            if kind == SET_TEMPO and len(payload) == 3:
+                yield track_no, tick, None, None, int.from_bytes(payload)
+            elif kind == END_OF_TRACK:
+                deque(chunk, maxlen=0)
             continue
-        if status is None or status > SYSTEM_EXCLUSIVE:
-            raise ValueError("unknown event")
-        running, kind = status, status & 0xF0
-        size = 1 if kind in (PROGRAM_CHANGE, CHANNEL_PRESSURE) else 2
-        first, last, at = chunk[at], chunk[at + size - 1], at + size
-        if (first | last) & 0x80:
-            raise ValueError("bad data byte")
-        if kind in (NOTE_ON, NOTE_OFF):
-            keys.append((tick, status & 0x0F, first, last if kind == NOTE_ON else 0))
-    return keys, tempos
-
-
-def _read_quantity(chunk: bytes, at: int) -> tuple[int, int]:
+        running, first = (status, next(chunk, _NO_BYTE)) if status & 0x80 else (running, status)
+        if running is None or running > SYSTEM_EXCLUSIVE:
+            raise ValueError("unknown or cut event")
+        kind = running & 0xF0
+        second = 0 if kind in (PROGRAM_CHANGE, CHANNEL_PRESSURE) else next(chunk, _NO_BYTE)
+        if (first | second) & 0x80:
+            raise ValueError("bad or missing data byte")
+        if kind <= NOTE_ON:
+            yield track_no, tick, running & 0x0F, first, second if kind == NOTE_ON else 0
+
+
+def _read_quantity(byte: int, data: Iterator[int]) -> int:
     value = 0
-    for position in range(at, at + 4):
-        value = value << 7 | chunk[position] & 0x7F
-        if chunk[position] < 0x80:
-            return value, position + 1
-    raise ValueError("overlong number")
+    for _ in range(4):
+        value = value << 7 | byte & 0x7F
+        if byte < 0x80:
+            return value
+        byte = next(data, _NO_BYTE)
+    raise ValueError("overlong or cut number")
+
+
+def _take(data: Iterator[int], count: int) -> bytes:
+    taken = bytes(islice(data, count))
+    if len(taken) < count:
+        raise ValueError("cut short")
+    return taken
 
 
 def encode(notes: DataFrame, song: Sequence[str]) -> DataFrame:
-    """One format 1 file ``content`` per song, from ``track``, ``channel``, ``pitch``, ``velocity`` and times.
+    """Each song's format 1 file as consecutive rows of ``content``, ready for ``write_files``.
 
-    Events are sorted and encoded in pieces of about a minute, in parallel. Only finished bytes, about
-    eight per note, are gathered per song. Times must stay below 77 hours, the longest pause that
-    the format can state at this resolution.
+    ``notes`` has ``track``, ``channel``, ``pitch``, ``velocity``, ``start_sec`` and ``end_sec``. Events
+    are sorted and encoded in pieces of about a minute, in parallel. Only the finished pieces of a song
+    meet in one task, and they are never joined in memory. Times must stay below 77 hours, the longest
+    pause that the format can state at this resolution.
     """
     start = f"floor(start_sec * {TICKS_PER_SECOND} + 0.5)"
     end = f"greatest(floor(end_sec * {TICKS_PER_SECOND} + 0.5), {start} + 1)"
@@ -177,29 +179,32 @@ def encode(notes: DataFrame, song: Sequence[str]) -> DataFrame:
             f"unhex(array_join(zip_with(sorted, {pauses}, {digits}), '')) AS events",
         )
     )
-    pause = F.unhex(F.expr(_quantity_digits("pause")))
     in_track = Window.partitionBy(*song, "track").orderBy("piece")
+    in_song = Window.partitionBy(*song).orderBy("track", "piece")
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     end_of_track = bytes([0, META, END_OF_TRACK, 0])
-    tracks = (
+    tempo = bytes([0, META, SET_TEMPO, 3]) + DEFAULT_MICROSECONDS_PER_QUARTER.to_bytes(3) + end_of_track
+    file_header = F.concat(
+        F.lit(struct.pack(">4sIH", b"MThd", 6, 1)),
+        _big_endian(F.count_if("opens_track").over(in_song.rowsBetween(*whole)) + 1, 2),
+        F.lit(struct.pack(">H4sI", TICKS_PER_QUARTER, b"MTrk", len(tempo)) + tempo),
+    )
+    track_header = F.concat(F.lit(b"MTrk"), _big_endian(F.sum(F.length("events")).over(in_track.rowsBetween(*whole)), 4))
+    ending = _only_if(F.lead("piece").over(in_track).isNull(), F.lit(end_of_track))
+    headers = (_only_if(F.row_number().over(in_song) == 1, file_header), _only_if(F.col("opens_track"), track_header))
+    return (
         pieces.repartition(*song)
         .withColumn("pause", F.col("first_tick") - F.lag("last_tick", default=0).over(in_track))
-        .groupBy(*song, "track")
-        .agg(F.concat(_joined(F.concat(pause, "events"), "piece"), F.lit(end_of_track)).alias("events"))
+        .withColumn("opens_track", F.row_number().over(in_track) == 1)
+        .withColumn("events", F.concat(F.unhex(F.expr(_quantity_digits("pause"))), "events", ending))
+        .withColumn("content", F.concat(*headers, "events"))
+        .sortWithinPartitions(*song, "track", "piece")
+        .select(*song, "content")
     )
-    tempo = bytes([0, META, SET_TEMPO, 3]) + DEFAULT_MICROSECONDS_PER_QUARTER.to_bytes(3) + end_of_track
-    header = F.concat(F.lit((1).to_bytes(2)), _big_endian(F.count("*") + 1, 2), F.lit(TICKS_PER_QUARTER.to_bytes(2)))
-    chunks = (_chunk(b"MThd", header), _chunk(b"MTrk", F.lit(tempo)), _joined(_chunk(b"MTrk", F.col("events")), "track"))
-    return tracks.groupBy(*song).agg(F.concat(*chunks).alias("content"))
-
-
-def _joined(data: Column, order: str) -> Column:
-    """Aggregate byte strings into one, in the order of a column."""
-    ordered = F.sort_array(F.collect_list(F.struct(order, F.hex(data).alias("digits"))))
-    return F.unhex(F.array_join(ordered["digits"], ""))
 
 
-def _chunk(kind: bytes, payload: Column) -> Column:
-    return F.concat(F.lit(kind), _big_endian(F.length(payload), 4), payload)
+def _only_if(condition: Column, data: Column) -> Column:
+    return F.when(condition, data).otherwise(F.lit(b""))
 
 
 def _big_endian(number: Column, size: int) -> Column:

@@ -89,6 +89,9 @@ def test_comparison_from_csv_equals_scoring_with_the_stored_models(spark, suppli
             accuracy, majority = ((p > 0.5) == y).mean(), max(y.mean(), 1 - y.mean())
             expected.append((model, split, len(y), majority, loss, accuracy, model == best))
             assert accuracy > majority + 0.1
+        sizes = [row[2] for row in expected[-2:]]
+        overall = np.average([row[4:6] for row in expected[-2:]], axis=0, weights=sizes)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/metrics"), [(sum(sizes), *overall)])
     assert_same_rows(comparison, expected, 1e-4)
 
 
