@@ -98,7 +98,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     if options["command"] == "queries":
         for name, query in named_queries().items():
-            print(f"{name:34}{_summary(query)}")
+            print(f"{name:38} {_summary(query)}")
         return
     job = JOBS[options["command"]]
     parameters = list(inspect.signature(job).parameters.values())[1:]

@@ -139,7 +139,10 @@ class Encoder:
         ``unseen_fields`` counts the latter.
         """
         categories = [code for code in self.columns if code.levels is not None]
-        ranked = df.withColumns({f"_{code.name}_rank": _level_rank(code) for code in categories})
+        known = {code.name: [level for level in code.levels if level is not None] for code in categories}
+        known_type = f"struct<{', '.join(f'{quoted(code.name)}: array<{code.sql_type}>' for code in categories)}>"
+        with_levels = df.withColumn("_levels", nested_literal(known, known_type))
+        ranked = with_levels.selectExpr("*", *map(_level_rank, categories))
         added = []
         for code, start in self._placed():
             if code.levels is None:
@@ -177,9 +180,9 @@ def to_mllib_vector(sparse: str) -> Column:
     return array_to_vector(F.transform(positions, lambda position: F.coalesce(entries[position], F.lit(0.0))))
 
 
-def array_literal(values: Sequence, sql_type: str) -> Column:
-    """A constant array that reaches the plan as one literal, however long it is."""
-    return F.from_json(F.lit(json.dumps(list(values))), f"array<{sql_type}>")
+def nested_literal(value: list | dict, sql_type: str) -> Column:
+    """A constant array or struct that reaches the plan as one literal, however large it is."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)
 
 
 def _sorted_levels(texts: Sequence[str | None], sql_type: str) -> list[Level]:
@@ -187,8 +190,7 @@ def _sorted_levels(texts: Sequence[str | None], sql_type: str) -> list[Level]:
     return sorted({read(text) for text in texts if text is not None}) + [None] * (None in texts)
 
 
-def _level_rank(code: ColumnCode) -> Column:
-    """A value's place among the levels, from 1; 0 if it is none of them."""
-    known = array_literal([level for level in code.levels if level is not None], code.sql_type)
-    rank_of_missing = len(code.levels) if None in code.levels else 0
-    return F.coalesce(F.array_position(known, F.col(quoted(code.name))), F.lit(rank_of_missing))
+def _level_rank(code: ColumnCode) -> str:
+    """SQL for a value's place among the levels, from 1; 0 if it is none of them."""
+    name, rank_of_missing = quoted(code.name), len(code.levels) if None in code.levels else 0
+    return f"ifnull(array_position(_levels.{name}, {name}), {rank_of_missing}) AS {quoted(f'_{code.name}_rank')}"

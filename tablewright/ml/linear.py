@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import quoted
-from tablewright.ml.encoding import ColumnCode, Encoder, array_literal
+from tablewright.ml.encoding import ColumnCode, Encoder, nested_literal
 
 MAX_FEATURES = 4096
 _BLOCK_CELLS = 2**21
@@ -182,7 +182,7 @@ class LinearModel:
         terms += [f"ifnull(get(_weights, {quoted(name)}), 0D)" for name in self.encoder.slot_columns]
         return (
             self.encoder.transform(df)
-            .withColumn("_weights", array_literal(weights, "double"))
+            .withColumn("_weights", nested_literal(weights, "array<double>"))
             .selectExpr(*map(quoted, df.columns), f"{' + '.join(terms)} AS prediction", "unseen_fields")
         )
 

@@ -50,7 +50,8 @@ class ModelRegistry:
 
     def runs(self, schema: str) -> DataFrame:
         """The run log as a table: one row per version, with the run's fields declared in ``schema``."""
-        return read_json(self.spark, (self._root / "runs").path, f"model_version int, {schema}, registered_at timestamp")
+        columns = f"model_version int, {schema}, registered_at timestamp"
+        return read_json(self.spark, (self._root / "runs").path, columns)
 
     def _record(self, version: int) -> Location:
         return self._root / f"runs/{version:06d}.json"

@@ -80,6 +80,26 @@ def exact_quantiles(
     return counts.groupBy(*by).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"), *quantiles)
 
 
+def approximate_quantile(df: DataFrame, value: str, probability: float, accuracy: int = 1000) -> DataFrame:
+    """The exact ``total`` of the weights ``n`` and a ``quantile`` of the values, within ``2 / accuracy`` in rank.
+
+    Spark's sketch takes no weights, so there is one sketch per binary digit of the weight. Each is
+    reduced to ``accuracy`` evenly spaced points, and these few weighted points give the result.
+    """
+    ranks = f"from_json('{[(point + 0.5) / accuracy for point in range(accuracy)]}', 'array<double>')"
+    return (
+        df.selectExpr(value, "n", "explode(sequence(0, length(bin(n)) - 1)) AS digit")
+        .where(f"getbit(n, digit) = 1 AND {value} IS NOT NULL")
+        .groupBy("digit")
+        .agg(F.count("*").alias("rows"), F.expr(f"percentile_approx({value}, {ranks}, {accuracy}) AS points"))
+        .selectExpr("shiftleft(rows, digit) AS weight", "posexplode(points) AS (place, point)")
+        .agg(
+            F.expr("ifnull(sum(weight) FILTER (WHERE place = 0), 0) AS total"),
+            F.percentile("point", probability, F.col("weight")).alias("quantile"),
+        )
+    )
+
+
 def _ranked_quantile(value: str, probability: float) -> Column:
     """Aggregate ranked counts to the value at position ``probability * (total - 1)``."""
     position = (F.col("_total") - 1) * float(probability)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import quoted
+from tablewright.workspace import checkpoint
 
 _FIELD_BYTES = 12
 
@@ -27,16 +28,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep the rows whose values occur in ``keys``, matching columns by name. Nulls match nothing."""
-    return lookup_join(rows, keys.dropna().distinct(), keys.columns, "left_semi")
+    """Keep the rows whose values occur in ``keys``, matching columns by name. Nulls match nothing.
+
+    The keys are measured first. Their range is pushed into the scan of ``rows``, which lets Parquet
+    skip files outside it, and if they fit a broadcast, ``rows`` is not shuffled.
+    """
+    names = keys.columns
+    keys = checkpoint(keys.dropna().distinct())
+    ranges = [f"array(min({quoted(name)}), max({quoted(name)}))" for name in names]
+    size, *bounds = keys.selectExpr(_total_bytes(keys), *ranges).first()
+    for name, (low, high) in zip(names, bounds):
+        rows = rows.where(F.col(quoted(name)).between(low, high))
+    return lookup_join(rows, F.broadcast(keys) if size <= _broadcast_limit(keys) else keys, names, "left_semi")
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure whether a table of plain values is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    max_bytes = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    texts = [f"ifnull(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(df.columns)}L", *texts])
-    return max_bytes >= 0 and df.selectExpr(f"ifnull(sum({row_bytes}), 0)").first()[0] <= max_bytes
+    return df.selectExpr(_total_bytes(df)).first()[0] <= _broadcast_limit(df)
 
 
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -48,3 +56,12 @@ def predecessor_join(earlier: DataFrame, later: DataFrame, key: str, previous_ke
     """Pair each earlier row (``prev_*``) with every later row (``next_*``) that names it as previous."""
     condition = F.col(f"prev_{key}") == F.col(f"next_{previous_key}")
     return prefixed(earlier, "prev_").join(prefixed(later, "next_"), condition)
+
+
+def _total_bytes(df: DataFrame) -> str:
+    texts = [f"ifnull(octet_length({quoted(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary")]
+    return f"ifnull(sum({' + '.join([f'{_FIELD_BYTES * len(df.columns)}L', *texts])}), 0)"
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

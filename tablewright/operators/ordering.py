@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.names import ColumnOrName, column
+from tablewright.operators.partitions import block_count
 
-BLOCKS_PER_CORE = 4
+MAX_RANGE_BLOCKS = 8192
 
 
 def top_ranked(df: DataFrame, order: Sequence[ColumnOrName], k: int, name: str = "rank_no") -> DataFrame:
@@ -28,7 +29,7 @@ def with_range_block(df: DataFrame, order: str, name: str, blocks: int | None =
     The cut points come from one sketching pass and are then fixed, so a retried task finds the
     same blocks.
     """
-    blocks = blocks or BLOCKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks or min(block_count(df), MAX_RANGE_BLOCKS)
     cuts = df.approxQuantile(order, [step / blocks for step in range(1, blocks + 1)], 0.25 / blocks)
     inner = sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
     return Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=order, outputCol=name).transform(df)

@@ -2,6 +2,15 @@
 
 from pyspark.sql import DataFrame
 
+BLOCKS_PER_TASK = 4
+
+
+def block_count(df: DataFrame) -> int:
+    """Into how many blocks to cut a large group: a few per task of a shuffle, so that tasks get even shares."""
+    spark = df.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return BLOCKS_PER_TASK * tasks
+
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan of only a few files out to all cores, ahead of work that is heavy per row.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import PORTABLE_HASH_RANGE, portable_hash, seeded_hash
-from tablewright.operators.ordering import BLOCKS_PER_CORE, with_rows_before
+from tablewright.operators.ordering import with_rows_before
+from tablewright.operators.partitions import block_count
 
 TRAIN = "train"
 
@@ -50,7 +51,7 @@ def shuffled_batches(df: DataFrame, by: Sequence[str], key: str, batch_size: int
 
     The leading bits of the shuffle hash cut a group into even blocks that are numbered in parallel.
     """
-    bits = (BLOCKS_PER_CORE * df.sparkSession.sparkContext.defaultParallelism).bit_length() + 2
+    bits = block_count(df).bit_length()
     ticket = seeded_hash(seed, "shuffle", key)
     placed = with_rows_before(df, by, F.shiftright(ticket, 64 - bits), [ticket, key], "_place")
     return placed.withColumns(

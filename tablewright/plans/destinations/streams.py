@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import semi_join
 from tablewright.operators.keys import latest_per_key
 from tablewright.plans.destinations import crawl
 from tablewright.plans.destinations.cities import weather_weeks
@@ -52,13 +51,14 @@ def track_hotel_feed(
             lambda: pages.merge_newer(arrived.where("url IS NULL"), PAGE_RECENCY, batch_id),
             lambda: details.merge_newer(arrived.where("url IS NOT NULL"), DETAIL_RECENCY, batch_id),
         )
-        relinked = semi_join(feed.read(before=batch_id), new_details.select("url")).select(*PAGE_KEY)
-        unchanged = pages.read(before=batch_id).join(new_pages, PAGE_KEY, "left_anti")
-        touched = new_pages.unionByName(semi_join(unchanged, relinked))
-        rows = crawl.feed_rows(crawl.card_rows(touched, keep_empty_pages=True), crawl.coordinates(details.read()))
+        relinked = feed.matching(new_details.select("url"), batch_id).select(*PAGE_KEY)
+        older_pages = pages.matching(relinked.join(new_pages, PAGE_KEY, "left_anti"), batch_id)
+        cards = crawl.card_rows(new_pages.unionByName(older_pages), keep_empty_pages=True)
+        older_details = details.matching(cards.select("url").distinct().join(new_details, "url", "left_anti"), batch_id)
+        rows = crawl.feed_rows(cards, crawl.coordinates(new_details.unionByName(older_details)))
         feed.merge(rows.withColumn(DELETED, F.isnull("card_no")), batch_id)
 
-    results = crawl.parse_result_pages(read_stream(spark, SEARCH_PAGES, search_pages, pace))
+    results = crawl.parse_result_pages(read_stream(spark, SEARCH_PAGES, search_pages, pace, spread=True))
     positions = crawl.parse_detail_pages(read_stream(spark, HOTEL_PAGES, hotel_pages, pace))
     run_batches(results.unionByName(positions, allowMissingColumns=True), handle, f"{output}/checkpoint", pace)
     return feed.read()

@@ -3,7 +3,8 @@
 from tablewright.sources.tables import Table
 
 API_RESPONSES = Table(
-    "api_responses", "response_id bigint, service string, city string, fetched_at timestamp_ntz, status int, body string"
+    "api_responses",
+    "response_id bigint, service string, city string, fetched_at timestamp_ntz, status int, body string",
 )
 SEARCH_PAGES = Table(
     "search_pages", "search_id bigint, location string, page_no int, url string, fetched_at timestamp_ntz, html string"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.hashing import seeded_hash
 from tablewright.functions.numeric import is_finite
 from tablewright.functions.text import spaced
-from tablewright.operators.joins import fits_broadcast
+from tablewright.operators.joins import semi_join
 from tablewright.operators.ordering import with_rows_before
 from tablewright.operators.sampling import draw_with_replacement, draw_without_replacement
 from tablewright.operators.sequences import unbroken_windows
@@ -44,10 +44,11 @@ def counted_notes(notes: DataFrame) -> DataFrame:
 
 def distinct_notes(notes: DataFrame) -> DataFrame:
     """``counted_notes`` once per track, start and pitch, with their greatest finite end and velocity."""
+    finite_end = F.when(is_finite("end_sec"), F.col("end_sec"))
     return (
         counted_notes(notes)
         .groupBy(*SONG, "part", "bar", "track", "start_sec", "pitch")
-        .agg(F.max(F.when(is_finite("end_sec"), F.col("end_sec"))).alias("end_sec"), F.max("velocity").alias("velocity"))
+        .agg(F.max(finite_end).alias("end_sec"), F.max("velocity").alias("velocity"))
     )
 
 
@@ -182,9 +183,8 @@ def draw_songs(notes: DataFrame, seed: int) -> DataFrame:
 
 
 def notes_of(notes: DataFrame, songs: DataFrame) -> DataFrame:
-    """The notes of some songs. If these are few, as measured, the other notes are dropped without a shuffle."""
-    wanted = songs.select(*SONG)
-    return notes.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, list(SONG), "left_semi")
+    """The notes of some songs."""
+    return semi_join(notes, songs.select(*SONG))
 
 
 def draw_pairs(pool: DataFrame, seed: int) -> DataFrame:
@@ -214,6 +214,7 @@ def pair_report(songs: DataFrame, pool: DataFrame, pairs: DataFrame, seed: int)
     drawn = songs.groupBy("theme").agg(F.sort_array(F.collect_list("seq_id")).alias("songs"))
     sizes = pool.groupBy("theme").agg(F.count("*").alias("pool_size"))
     fields = {"seq_id": "seq_id", "track": "part", "start_bar": "start_bar"}
+    places = [f"{end}.{field} AS {end}_{name}" for end in ("first", "second") for name, field in fields.items()]
     return (
         drawn.join(sizes, "theme", "left")
         .join(pairs, "theme", "left")
@@ -222,7 +223,7 @@ def pair_report(songs: DataFrame, pool: DataFrame, pairs: DataFrame, seed: int)
             _kind(),
             *[F.expr(f"songs[{index}] AS song_{index + 1}") for index in range(SONGS_PER_DRAW)],
             F.expr("ifnull(pool_size, 0) AS pool_size"),
-            *[F.expr(f"{end}.{field} AS {end}_{name}") for end in ("first", "second") for name, field in fields.items()],
+            *map(F.expr, places),
             temperature(seed),
         )
     )

@@ -49,7 +49,7 @@ def encode_posts(
 ) -> tuple[DataFrame, DataFrame]:
     """Return the vocabulary and each post's unpadded ``ids``, both held in shared scratch storage."""
     folder = scratch_folder(spark, "encoded-posts")
-    texts = write_table(_lemma_texts(spark, source, lexicon, source_format), f"{folder}/lemmas")
+    texts = _lemma_texts(spark, source, lexicon, source_format)
     vocabulary = _store_vocabulary(texts, folder)
     return vocabulary, write_table(tokens.encode(texts, "lemma_text", vocabulary), f"{folder}/sequences")
 
@@ -61,11 +61,10 @@ def build_sequences(
     vocabulary, sequences = encode_posts(spark, source, lexicon, source_format)
     length = preparation.longest_sequence(sequences)
     padded_length = F.lit(length).alias("padded_length")
+    token_ids = tokens.padded("ids", length).alias("token_ids")
     tables = {
         "vocabulary": vocabulary.select("*", padded_length),
-        "sequences": sequences.select(
-            "post_id", F.size("ids").alias("known_tokens"), padded_length, tokens.padded("ids", length).alias("token_ids")
-        ),
+        "sequences": sequences.select("post_id", F.size("ids").alias("known_tokens"), padded_length, token_ids),
     }
     return write_tables(tables, output)["sequences"]
 

@@ -16,6 +16,10 @@ NETWORKS = {
     "small": Network(hidden=(32, 16), vocabulary_size=VOCABULARY_SIZE),
     "deep": Network(hidden=(256, 128, 64, 32, 16), dropout=0.25, vocabulary_size=VOCABULARY_SIZE),
 }
+HISTORY_SCHEMA = "model string, epoch int, split string, posts bigint, loss double, accuracy double"
+COMPARISON_SCHEMA = (
+    "model string, split string, posts bigint, majority_share double, loss double, accuracy double, is_best boolean"
+)
 MODEL_SCHEMA = (
     "model string, hidden array<int>, dropout double, vocabulary_size int, embedding_width int, weights binary"
 )
@@ -31,7 +35,7 @@ def train(
 def history_table(spark: SparkSession, history: Sequence[EpochScore]) -> DataFrame:
     """Loss and accuracy per model, epoch and split."""
     rows = [(score.model, score.epoch, score.split, score.rows, score.loss, score.accuracy) for score in history]
-    return small_table(spark, rows, "model string, epoch int, split string, posts bigint, loss double, accuracy double")
+    return small_table(spark, rows, HISTORY_SCHEMA)
 
 
 def comparison_table(spark: SparkSession, history: Sequence[EpochScore]) -> DataFrame:
@@ -51,11 +55,7 @@ def comparison_table(spark: SparkSession, history: Sequence[EpochScore]) -> Data
         )
         for score in final
     ]
-    return small_table(
-        spark,
-        rows,
-        "model string, split string, posts bigint, majority_share double, loss double, accuracy double, is_best boolean",
-    )
+    return small_table(spark, rows, COMPARISON_SCHEMA)
 
 
 def model_table(spark: SparkSession, classifiers: Mapping[str, Classifier]) -> DataFrame:

@@ -1,7 +1,6 @@
 """From raw posts to id sequences and training batches."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.functions.text import clean_text
 from tablewright.ml.classifier import VALIDATION

@@ -20,14 +20,17 @@ RUN_SCHEMA = "seed int, test_share double, features int, training_seconds double
 )
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read the CSV export of cars and their prices."""
-    return read_csv(spark, path, CAR_PRICES.schema, line_number="listing_id")
+    return read_csv(spark, path, CAR_PRICES.schema, line_breaks=line_breaks, line_number="listing_id")
 
 
-def ingest_export(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the CSV export as a typed table to ``<output>/car_prices``."""
-    return write_table(read_export(spark, source), f"{output}/car_prices")
+def ingest_export(spark: SparkSession, source: str, output: str, line_breaks: bool = True) -> DataFrame:
+    """Write the CSV export as a typed table to ``<output>/car_prices``.
+
+    Turn ``line_breaks`` off if no field has any, so that a very large file is read by many tasks.
+    """
+    return write_table(read_export(spark, source, line_breaks), f"{output}/car_prices")
 
 
 def build_features(

@@ -61,4 +61,4 @@ def track_daily_requests(spark: SparkSession, source: str, model: str, output: s
 
 
 def _replies(spark: SparkSession, source: str, model: str, pace: Pace) -> DataFrame:
-    return answer(read_stream(spark, PRICE_REQUESTS, source, pace), ModelRegistry(spark, model).load())
+    return answer(read_stream(spark, PRICE_REQUESTS, source, pace, spread=True), ModelRegistry(spark, model).load())

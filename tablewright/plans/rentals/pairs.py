@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.numeric import is_finite, percent, sign_label
 from tablewright.operators.columns import stack_measures
-from tablewright.operators.counts import exact_quantiles, value_counts, value_shares
+from tablewright.operators.counts import approximate_quantile, exact_quantiles, value_counts, value_shares
 from tablewright.operators.distributions import histogram
 from tablewright.operators.joins import fits_broadcast, lookup_join, predecessor_join, semi_join
 from tablewright.operators.keys import collapse_copies
@@ -25,6 +25,7 @@ from tablewright.sources.tables import small_table
 from tablewright.workspace import checkpoint
 
 COVERED_SHARE = 0.75
+_PAIR_FACTS = ("prev_checkin_type", "prev_delay", "next_state", "next_gap")
 
 
 def pair_rows(rentals: DataFrame) -> DataFrame:
@@ -48,8 +49,8 @@ def before_cancellation(rentals: DataFrame) -> DataFrame:
     return semi_join(rentals.selectExpr("rental_id", "car_id", "checkin_type", "delay AS delay_minutes"), named)
 
 
-def pair_counts(rentals: DataFrame, next_states: Sequence[str] = (CANCELED, ENDED)) -> DataFrame:
-    """The number ``n`` of pairs by ``prev_checkin_type``, ``prev_delay``, ``next_state`` and ``next_gap``.
+def weighted_pairs(rentals: DataFrame, next_states: Sequence[str] = (CANCELED, ENDED)) -> DataFrame:
+    """Rows of ``prev_checkin_type``, ``prev_delay``, ``next_state`` and ``next_gap`` that each stand for ``n`` pairs.
 
     Successors are counted before the join. If their counts are few enough to broadcast, the rentals
     are not shuffled at all. Otherwise copies of a rental are counted too and the counts multiplied, so
@@ -62,20 +63,22 @@ def pair_counts(rentals: DataFrame, next_states: Sequence[str] = (CANCELED, ENDE
         previous, following = previous.withColumn("copies", F.lit(1)), F.broadcast(following)
     else:
         previous = collapse_copies(previous, "rental_id")
-    return (
-        predecessor_join(previous, following, "rental_id", "previous_id")
-        .groupBy("prev_checkin_type", "prev_delay", "next_state", "next_gap")
-        .agg(F.expr("sum(prev_copies * next_count) AS n"))
-    )
+    joined = predecessor_join(previous, following, "rental_id", "previous_id")
+    return joined.selectExpr(*_PAIR_FACTS, "prev_copies * next_count AS n")
 
 
-def late_cancellation_counts(rentals: DataFrame) -> DataFrame:
-    """``pair_counts`` for analyses of late returns before a cancellation; other rentals are not shuffled."""
-    return pair_counts(rentals.where((F.col("delay") > 0) | (F.col("state") == CANCELED)), [CANCELED])
+def pair_counts(rentals: DataFrame, next_states: Sequence[str] = (CANCELED, ENDED)) -> DataFrame:
+    """``weighted_pairs`` with equal rows added up: a small table that several analyses can share."""
+    return weighted_pairs(rentals, next_states).groupBy(*_PAIR_FACTS).agg(F.sum("n").alias("n"))
+
+
+def late_cancellation_pairs(rentals: DataFrame) -> DataFrame:
+    """``weighted_pairs`` for analyses of late returns before a cancellation; other rentals are not shuffled."""
+    return weighted_pairs(rentals.where((F.col("delay") > 0) | (F.col("state") == CANCELED)), [CANCELED])
 
 
 def with_siblings_canceled(rentals: DataFrame) -> DataFrame:
-    """Mark a rental as cancelled if any rental with the same predecessor was: the widest view of a late return's harm."""
+    """Mark a rental as cancelled if any with the same predecessor was: the widest view of a late return's harm."""
     harmed = rentals.where((F.col("state") == CANCELED) & F.isnotnull("previous_id"))
     marks = harmed.selectExpr("previous_id", "state AS sibling_state").distinct()
     marked = lookup_join(rentals.where(F.isnotnull("previous_id")), marks, ["previous_id"])
@@ -110,12 +113,10 @@ def delay_threshold(pairs: DataFrame, share: float = COVERED_SHARE) -> DataFrame
     return with_every_scope(thresholds.withColumnRenamed("total", "pairs"), "pairs")
 
 
-def approximate_delay_threshold(rentals: DataFrame, share: float = COVERED_SHARE, accuracy: int = 1000) -> DataFrame:
-    """The overall threshold from a sketch of fixed size, within ``1 / accuracy`` in rank."""
-    canceled = rentals.where(F.col("state") == CANCELED)
-    return predecessor_join(rentals.where("delay > 0"), canceled, "rental_id", "previous_id").agg(
-        F.count("*").alias("pairs"), F.percentile_approx("prev_delay", share, accuracy).alias("threshold_minutes")
-    )
+def approximate_delay_threshold(pairs: DataFrame, share: float = COVERED_SHARE) -> DataFrame:
+    """The overall threshold from sketches of fixed size, however many distinct delays there are."""
+    estimate = approximate_quantile(_late_before_cancellation(pairs), "prev_delay", share)
+    return estimate.toDF("pairs", "threshold_minutes")
 
 
 def threshold_impact(pairs: DataFrame, share: float = COVERED_SHARE) -> DataFrame:
@@ -141,7 +142,7 @@ def threshold_tradeoff(pairs: DataFrame, step_minutes: int = 30) -> DataFrame:
     last_step = MAX_GAP_MINUTES // step_minutes
     is_canceled = F.col("next_state") == CANCELED
 
-    def in_steps(minutes: str):
+    def in_steps(minutes: str) -> Column:
         return F.greatest(F.least(F.col(minutes) / step_minutes, F.lit(last_step + 1)), F.lit(-1))
 
     first_step = (

@@ -67,28 +67,28 @@ def rentals_before_cancellation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def cancellation_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellations by the previous rental's check-in type and lateness."""
-    return pairs.cancellation_breakdown(pairs.pair_counts(_rentals(spark, data_dir), [CANCELED]))
+    return pairs.cancellation_breakdown(pairs.weighted_pairs(_rentals(spark, data_dir), [CANCELED]))
 
 
 def cancellation_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late returns that came before a cancellation, in 250 bins."""
-    return pairs.late_delay_histogram(pairs.late_cancellation_counts(_rentals(spark, data_dir)))
+    return pairs.late_delay_histogram(pairs.late_cancellation_pairs(_rentals(spark, data_dir)))
 
 
 def rental_delay_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap that covers 75% of the late returns before a cancellation, overall and per check-in type."""
-    return pairs.delay_threshold(pairs.late_cancellation_counts(_rentals(spark, data_dir)))
+    return pairs.delay_threshold(pairs.late_cancellation_pairs(_rentals(spark, data_dir)))
 
 
 def rental_delay_threshold_all_successors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay threshold when a late return before a cancellation counts once for each of its successors."""
     widened = pairs.with_siblings_canceled(_rentals(spark, data_dir))
-    return pairs.delay_threshold(pairs.late_cancellation_counts(widened))
+    return pairs.delay_threshold(pairs.late_cancellation_pairs(widened))
 
 
 def rental_delay_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-pass estimate of the overall 75% delay threshold."""
-    return pairs.approximate_delay_threshold(_rentals(spark, data_dir))
+    """An estimate of the overall 75% delay threshold that needs no sorting."""
+    return pairs.approximate_delay_threshold(pairs.late_cancellation_pairs(_rentals(spark, data_dir)))
 
 
 def rental_threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def rental_threshold_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rental_threshold_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late returns covered against completed rentals blocked, for each candidate gap and scope."""
-    return pairs.threshold_tradeoff(pairs.pair_counts(_rentals(spark, data_dir)))
+    return pairs.threshold_tradeoff(pairs.weighted_pairs(_rentals(spark, data_dir)))
 
 
 def rental_stream_figures(spark: SparkSession, data_dir: str) -> DataFrame:

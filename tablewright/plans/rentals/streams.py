@@ -37,9 +37,11 @@ def report_late_cancellations(spark: SparkSession, source: str, output: str, pac
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = land(spark, batch.distinct(), f"{output}/arrived")
-        earlier = _near(seen.read(before=batch_id), arrived)
-        new = seen.merge(arrived.join(earlier, "rental_id", "left_anti"), batch_id)
-        found = _late_cancellations(new.unionByName(earlier), new).unionByName(_late_cancellations(new, earlier))
+        repeats = seen.matching(arrived.select("rental_id"), batch_id)
+        new = seen.merge(arrived.join(repeats, "rental_id", "left_anti"), batch_id)
+        returned = seen.matching(new.selectExpr("previous_id AS rental_id"), batch_id)
+        waiting = seen.matching(new.where("delay > 0").selectExpr("rental_id AS previous_id"), batch_id)
+        found = _late_cancellations(new.unionByName(returned), new).unionByName(_late_cancellations(new, waiting))
         write_batch(spark, found, reports, batch_id)
 
     relevant = (
@@ -52,13 +54,7 @@ def report_late_cancellations(spark: SparkSession, source: str, output: str, pac
     return read_batches(spark, reports, REPORT_SCHEMA)
 
 
-def _near(seen: DataFrame, arrived: DataFrame) -> DataFrame:
-    """Narrow the history to the batch's range of ids, which lets Parquet skip the files outside it."""
-    low, high = arrived.selectExpr("min(least(rental_id, previous_id))", "max(greatest(rental_id, previous_id))").first()
-    return seen.where(F.col("rental_id").between(low, high) | F.col("previous_id").between(low, high))
-
-
 def _late_cancellations(returns: DataFrame, cancellations: DataFrame) -> DataFrame:
-    return predecessor_join(returns.where("delay > 0"), cancellations, "rental_id", "previous_id").selectExpr(
-        "next_rental_id AS rental_id", "next_car_id AS car_id", "prev_rental_id", "prev_delay", "next_gap AS gap_minutes"
-    )
+    pairs = predecessor_join(returns.where("delay > 0"), cancellations, "rental_id", "previous_id")
+    report = pairs.select("next_rental_id", "next_car_id", "prev_rental_id", "prev_delay", "next_gap")
+    return report.toDF("rental_id", "car_id", "prev_rental_id", "prev_delay", "gap_minutes")

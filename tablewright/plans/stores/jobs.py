@@ -13,14 +13,19 @@ from tablewright.sources.text_files import read_csv
 HEADER_ALIASES = {"Date": "week_date"}
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read the sales CSV export, whose store numbers and flags are written like ``6.0``."""
-    return read_csv(spark, path, STORE_WEEKS.schema, aliases=HEADER_ALIASES, line_number="row_id")
+    return read_csv(
+        spark, path, STORE_WEEKS.schema, line_breaks=line_breaks, aliases=HEADER_ALIASES, line_number="row_id"
+    )
+
 
+def ingest_export(spark: SparkSession, source: str, output: str, line_breaks: bool = True) -> DataFrame:
+    """Write the CSV export as a typed table to ``<output>/store_weeks``.
 
-def ingest_export(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the CSV export as a typed table to ``<output>/store_weeks``."""
-    return write_table(typed_lines(read_export(spark, source)), f"{output}/store_weeks")
+    Turn ``line_breaks`` off if no field has any, so that a very large file is read by many tasks.
+    """
+    return write_table(typed_lines(read_export(spark, source, line_breaks)), f"{output}/store_weeks")
 
 
 def build_features(

@@ -1,5 +1,6 @@
 """Spark sessions and session-level helpers."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,21 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "4g") -> SparkSession:
+    """A session for short runs on one machine, where compiling code and touching fresh memory are the main costs."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+        ),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix"),
+    }
+    return build_session(f"local[{cores}]", settings)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then restore what was there."""

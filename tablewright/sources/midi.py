@@ -189,7 +189,8 @@ def encode(notes: DataFrame, song: Sequence[str]) -> DataFrame:
         _big_endian(F.count_if("opens_track").over(in_song.rowsBetween(*whole)) + 1, 2),
         F.lit(struct.pack(">H4sI", TICKS_PER_QUARTER, b"MTrk", len(tempo)) + tempo),
     )
-    track_header = F.concat(F.lit(b"MTrk"), _big_endian(F.sum(F.length("events")).over(in_track.rowsBetween(*whole)), 4))
+    track_size = F.sum(F.length("events")).over(in_track.rowsBetween(*whole))
+    track_header = F.concat(F.lit(b"MTrk"), _big_endian(track_size, 4))
     ending = _only_if(F.lead("piece").over(in_track).isNull(), F.lit(end_of_track))
     headers = (_only_if(F.row_number().over(in_song) == 1, file_header), _only_if(F.col("opens_track"), track_header))
     return (

@@ -40,19 +40,24 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_stream(spark: SparkSession, table: Table, path: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder, or a single file, with the declared schema."""
-    reader = spark.readStream.schema(table.schema)
+def read_stream(spark: SparkSession, table: Table, path: str, pace: Pace = CATCH_UP, spread: bool = False) -> DataFrame:
+    """Stream the Parquet files that arrive in a folder, or a single file, with the declared schema.
+
+    With ``spread``, a single file's rows are dealt out to all cores, ahead of work that is heavy per row.
+    """
+    # By default, a file stamped a week before the newest one would be passed over in silence.
+    reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
+    cores = spark.sparkContext.defaultParallelism
     if pace.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     else:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    if Location(spark, path).is_file():
-        # The file source wants a folder or a pattern.
-        parent, name = posixpath.split(path)
-        path = posixpath.join(parent, "{" + name + "}")
-    # By default, a file stamped a week before the newest one would be passed over in silence.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
+    if not Location(spark, path).is_file():
+        return reader.parquet(path)
+    # The file source wants a folder or a pattern.
+    parent, name = posixpath.split(path)
+    stream = reader.parquet(posixpath.join(parent, "{" + name + "}"))
+    return stream.repartition(cores) if spread else stream
 
 
 def run_batches(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators.joins import prefixed
+from tablewright.operators.joins import prefixed, semi_join
 from tablewright.sources.folders import Location
 from tablewright.sources.tables import small_table
 
@@ -57,6 +57,12 @@ class ChangeTable:
         """The current rows, or those from just before a given batch."""
         return self._apply(*self._parts(before))
 
+    def matching(self, values: DataFrame, before: int) -> DataFrame:
+        """The rows from before a batch whose columns match a row of ``values``; the rest is at most scanned."""
+        snapshot, changes = self._parts(before)
+        rows = self._apply(snapshot, changes)
+        return semi_join(rows, values) if snapshot else rows
+
     def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch of inserts, updates and deletes; return the inserted and updated rows as written."""
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
@@ -73,7 +79,8 @@ class ChangeTable:
 
     def merge_newer(self, rows: DataFrame, order: Sequence[str], batch_id: int) -> DataFrame:
         """``merge`` only the rows whose key is not yet stored with the same or greater ``order`` values."""
-        stored = prefixed(self.read(batch_id).select(*self.keys, F.struct(*order).alias("order")), "_stored_")
+        rivals = self.matching(rows.select(*self.keys), batch_id)
+        stored = prefixed(rivals.select(*self.keys, F.struct(*order).alias("order")), "_stored_")
         same_key = [F.col(key) == F.col(f"_stored_{key}") for key in self.keys]
         newer = rows.join(stored, [*same_key, F.struct(*order) <= F.col("_stored_order")], "left_anti")
         return self.merge(newer, batch_id)

@@ -1,13 +1,13 @@
 import pytest
 
-from tablewright.session import build_session
+from tablewright.session import local_session
 from tests import odd_tables
 from tests.support import data_folder, store
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+    session = local_session()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

@@ -77,7 +77,8 @@ def speed_dates() -> list[dict]:
         row |= {"is_match": chance.choice([0, 1, None]), "age": chance.choice([None, nan, 24.9, 25.0, -0.5])}
         row |= {"age_o": chance.choice([None, 21.0, 30.5]), "field": ODD_TEXTS[i % len(ODD_TEXTS)]}
         # Tied modes, a constant column, one that is constant only where another is present, and a lone value.
-        row |= {"career": "aZé"[i % 3], "yoga": 0.1, "tv": 0.3 if i % 2 else i + 0.7, "art": float(i) if i % 2 else None}
+        row |= {"career": "aZé"[i % 3], "yoga": 0.1}
+        row |= {"tv": 0.3, "art": float(i)} if i % 2 else {"tv": i + 0.7, "art": None}
         rows.append(row | {"prob": 5.0 if i == 7 else None})
     return rows + rows[:3]
 
@@ -108,7 +109,8 @@ def car_prices() -> list[tuple]:
         price = 90 - mileage / 5000 + 12 * flags[0] + 20 * (brand == "Zed") + chance.gauss(0, 5)
         colour = f"rare {i}" if i % 25 == 0 else chance.choice(["grey", "black"])
         # Power and one flag are constant, and two flags are equal.
-        rows.append([i, brand, mileage, 100, "diesel", colour, chance.choice(["van", None]), *flags, flags[0], True, price])
+        body = chance.choice(["van", None])
+        rows.append([i, brand, mileage, 100, "diesel", colour, body, *flags, flags[0], True, price])
     for row, (column, value) in zip(rows, [(2, None), (3, None), (14, None), (14, nan), (14, inf), (8, None)]):
         row[column] = value
     return [tuple(row) for row in rows]
@@ -145,7 +147,7 @@ def word_lexicon() -> list[tuple]:
 
 def short_posts() -> list[tuple]:
     texts = [*ODD_TEXTS, "The FIRES was_here ½!", "thee the was", "fire fires uh cannot", "see http://x.example then"]
-    texts += ["aHTTPb", "no break  two", "é ΟΔΟΣ İz", "be be", "日本語 текст", "tie1 tie2", "tie2 tie1"]
+    texts += ["aHTTPb", "no\u00a0break  two", "e\u0301 ΟΔΟΣ İz", "be be", "日本語 текст", "tie1 tie2", "tie2 tie1"]
     texts += [" ".join(f"w{i}" for i in range(1100, 0, -1))]
     rows = [(3 * i - 10, text, [0, 1, 1, 0, None, 2, 1][i % 7]) for i, text in enumerate(texts * 2)]
     return rows + [(2**63 - 1, "fires last", 1)]
@@ -159,13 +161,16 @@ def api_responses() -> list[tuple]:
     odd_days = [{}, None, 5, {"temp": 3, "pop": "0.5", "weather": []}, {"weather": [{"description": ""}], "pop": True}]
     odd_days += [{"temp": {"day": "warm"}, "weather": [{"description": 7}], "wind_speed": 1e2}, {"weather": {"a": 1}}]
     forecasts = [forecast(8, 20), forecast(12, 20), forecast(3, 25.5), forecast(1, 9), json.dumps({"daily": odd_days})]
-    forecasts += [forecast(8, 11, pop=None), None, "", "[]", '{"daily": 3}', forecast(8, 40) + "x", forecast(8, 40)[:-1]]
-    geocodes = ['[{"lat": "47.10", "lon": "-2.5"}, 5]', '[{"lat": 47.10, "lon": 0.00001}]', '[{"lat": "n/a", "lon": "+.5"}]']
+    forecasts += [forecast(8, 11, pop=None), None, "", "[]", '{"daily": 3}']
+    forecasts += [forecast(8, 40) + "x", forecast(8, 40)[:-1]]
+    geocodes = ['[{"lat": "47.10", "lon": "-2.5"}, 5]', '[{"lat": 47.10, "lon": 0.00001}]']
+    geocodes += ['[{"lat": "n/a", "lon": "+.5"}]']
     geocodes += ['[{"lon": "1e2"}, {"lat": "1", "lon": "2"}]', "[]", '{"lat": "1", "lon": "2"}', None, "[null]"]
     geocodes += ['[{"lat": "1", "lon": "2"}] x', "[{'lat': '1', 'lon': '2'}]", '[{"lat": true, "lon": "3."}]']
     rows = [("forecast", CITIES[i], at(10), 200, body) for i, body in enumerate(forecasts)]
     rows += [("geocode", CITIES[i], at(10), 200, body) for i, body in enumerate(geocodes)]
-    rows += [("forecast", CITIES[0], at(5), 200, forecast(8, 99)), ("forecast", CITIES[0], at(50), 502, forecast(8, 98))]
+    rows += [("forecast", CITIES[0], at(5), 200, forecast(8, 99))]
+    rows += [("forecast", CITIES[0], at(50), 502, forecast(8, 98))]
     rows += [("forecast", CITIES[6], at(1), 200, forecast(8, 97)), ("geocode", "only failed", at(1), None, None)]
     rows += [("geocode", CITIES[4], at(10), 200, '[{"lat": "5", "lon": "6"}]')]
     return [(i, *row) for i, row in enumerate(rows)]
@@ -191,7 +196,8 @@ def map_link(position: str) -> str:
 def search_pages() -> list[tuple]:
     odd_markup = [
         f"<!-- {card('no')} --><SCRIPT>if (a<b) x = '{card('no')}'</SCRIPT><ul><li><p>{card('after noise')}",
-        f"<DIV id=x CLASS='extra {CARD_CLASSES}\n'><A HREF=u2 class={LINK}><Div class = '{NAME}'>B&amp;B</DIV></a></div>",
+        f"<DIV id=x CLASS='extra {CARD_CLASSES}\n'><A HREF=u2 class={LINK}>"
+        f"<Div class = '{NAME}'>B&amp;B</DIV></a></div>",
         card("<i>new</i> Villa<br>two", "u3?a=1&amp;b=2", " 9 ", ' 3 &lt; 4, "so"\r\n<b>x</b> more'),
         card("", "", "8,4", "<span>only child</span>") + card("a < b", "never fetched", "New", "cut<!-- c -->off"),
         f'<div class="{CARD_CLASSES}"><p>open<span></div><div class="{NAME}">outside</div>',
@@ -200,8 +206,10 @@ def search_pages() -> list[tuple]:
     ]
     rows = [("odd markup", i % 3, f"s?{i}", at(i), html) for i, html in enumerate(odd_markup)]
     rows += [(f"odd {i}", 0, "s", at(0), html) for i, html in enumerate(odd_markup)]
-    rows += [(city, 0, f"s?{city}", at(9), card(city + "!") + card(url="u2", score=f"{i}")) for i, city in enumerate(CITIES)]
-    rows += [(CITIES[0], 0, "older", at(1), card() * 5), (CITIES[1], 1, "x", at(1), card()), (CITIES[1], 1, "x", at(1), None)]
+    for score, city in enumerate(CITIES):
+        rows.append((city, 0, f"s?{city}", at(9), card(city + "!") + card(url="u2", score=str(score))))
+    rows += [(CITIES[0], 0, "older", at(1), card() * 5)]
+    rows += [(CITIES[1], 1, "x", at(1), card()), (CITIES[1], 1, "x", at(1), None)]
     rows += [("no first page", 2, "x", at(1), card()), (CITIES[2], 7, "x", at(1), card(url="u4") * 30)]
     return [(i, *row) for i, row in enumerate(rows)]
 
@@ -234,7 +242,8 @@ def tune(seq_id: int, theme: str, track: int, bars, period: int = 5) -> list[tup
 
 def song_notes() -> list[tuple]:
     rows = [note for bars in (15, 16, 17) for note in tune(bars, "sad", 0, range(bars))]
-    rows += tune(1, "sad", 0, range(3, 300)) + tune(1, "sad", 3, range(20)) + tune(1, "Dance", -1, range(1015, 1045), 31)
+    rows += tune(1, "sad", 0, range(3, 300)) + tune(1, "sad", 3, range(20))
+    rows += tune(1, "Dance", -1, range(1015, 1045), period=31)
     rows += tune(2, "", 0, [*range(16), *range(17, 34)]) + tune(2, "../up_", 7, range(16))
     rows += [note for track in range(4) for note in tune(1, "dance", track, range(track, 24), 2 + track)]
     rows += tune(3, "dance", 0, range(20)) + tune(3, "dance", 1, range(20)) + tune(-9, "short", 0, range(2))
@@ -264,9 +273,11 @@ def midi_files() -> list[tuple]:
 
 
 def embeddings() -> list[tuple]:
-    vectors = [[1.0, 0.0], [0.0, 2.0], [0.0, 2.0], [0.0, -1.0], [0.0, 0.0], [3.0, 4.0], [1.0, 2.0, 3.0], [3.0, 1.0, 0.5]]
+    vectors = [[1.0, 0.0], [0.0, 2.0], [0.0, 2.0], [0.0, -1.0], [0.0, 0.0], [3.0, 4.0]]
+    vectors += [[1.0, 2.0, 3.0], [3.0, 1.0, 0.5]]
     unusable = [None, [], [1.0, None], [nan, 1.0], [inf, 1.0]]
-    rows = [(10 * i, vector, 0) for i, vector in enumerate(vectors)] + [(10 * i + 5, v, 0) for i, v in enumerate(unusable)]
+    rows = [(10 * i, vector, 0) for i, vector in enumerate(vectors)]
+    rows += [(10 * i + 5, vector, 0) for i, vector in enumerate(unusable)]
     return rows + [(1, [1.0, 1.0], None), (2, [1.0, 1.0], 1), (-(2**62), [0.1, 0.7], 2), (2**62, [0.3, 0.2], 2)]
 
 

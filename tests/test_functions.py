@@ -23,7 +23,8 @@ def test_portable_hash_has_its_documented_value(spark):
 
 
 def test_only_ordinary_numbers_are_finite(spark):
-    assert apply(spark, numeric.is_finite, [0.0, -1e308, nan, inf, -inf, None]) == [True, True, False, False, False, None]
+    values = [0.0, -1e308, nan, inf, -inf, None]
+    assert apply(spark, numeric.is_finite, values) == [True, True, False, False, False, None]
 
 
 def test_decimals_are_digits_with_a_sign_and_a_point(spark):
@@ -39,20 +40,22 @@ def test_whole_numbers_and_their_texts(spark):
 
 
 def test_bin_edges_go_up_and_the_maximum_stays_in_the_last_bin(spark):
-    assert apply(spark, lambda x: numeric.equal_width_bin(x, F.lit(0), F.lit(8), 4), [0.0, 1.9, 2.0, 8.0]) == [0, 0, 1, 3]
+    values = [0.0, 1.9, 2.0, 8.0]
+    assert apply(spark, lambda x: numeric.equal_width_bin(x, F.lit(0), F.lit(8), 4), values) == [0, 0, 1, 3]
     assert apply(spark, lambda x: numeric.equal_width_bin(x, x, x, 4), [5.0]) == [0]
 
 
 def test_nan_is_not_above_zero(spark):
     values = [0.1, 0.0, nan, None]
     assert apply(spark, lambda x: numeric.sign_label(x, "+", "-"), values) == ["+", "-", "-", "-"]
-    assert apply(spark, lambda x: numeric.sign_label(x, "+", "-", label_missing=False), values) == ["+", "-", None, None]
+    unlabelled = apply(spark, lambda x: numeric.sign_label(x, "+", "-", label_missing=False), values)
+    assert unlabelled == ["+", "-", None, None]
 
 
 def test_text_measures_and_cleaning_equal_python(spark):
     # Random strings made up of awkward pieces.
     chance = random.Random(0)
-    pieces = [*"aZ9 _.\n\t  \u0085é½ΣİЖ語😀́\U0001d400", "  ", "http", "HT", "TP"]
+    pieces = [*"aZ9 _.\n\t\u00a0\u2003\u0085é½ΣİЖ語😀\u0301\U0001d400", "  ", "http", "HT", "TP"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(12))) for _ in range(2000)]
     cleaned = ["".join(c for c in t if c.isalnum() or c == " ").lower().strip(" ").split("http")[0] for t in texts]
     assert apply(spark, text.clean_text, texts, "string") == cleaned
@@ -97,7 +100,8 @@ def test_json_values_keep_their_type_and_spelling(spark, reader, expected):
 
 def test_first_attribute_with_one_or_no_class(spark):
     pages = ["<p id=0><p class=big id=1>", "<p class='bigger' id=2>", "<pre class=big id=3>", "<p class=big id='4"]
-    assert apply(spark, lambda x: first_attribute(x, Selector.of("p.big"), "id"), pages, "string") == ["1", None, None, None]
+    with_class = apply(spark, lambda x: first_attribute(x, Selector.of("p.big"), "id"), pages, "string")
+    assert with_class == ["1", None, None, None]
     assert apply(spark, lambda x: first_attribute(x, Selector.of("P"), "id"), pages, "string") == ["0", "2", None, None]
 
 
@@ -105,4 +109,5 @@ def test_records_may_nest_and_links_keep_their_ampersands():
     fields = {"link": Field("a", attribute="href"), "title": Field("b")}
     page = '<li><b><i/>one</b><li><a href="?a=1&region=2&amp;c=&#51;"></a></p><b>two &copy</b></li></li><b>out</b>'
     link = "?a=1&region=2&c=3"
-    assert scan_page(page, Selector.of("li"), fields) == [{"title": "one", "link": link}, {"link": link, "title": "two ©"}]
+    found = scan_page(page, Selector.of("li"), fields)
+    assert found == [{"title": "one", "link": link}, {"link": link, "title": "two ©"}]

@@ -35,9 +35,21 @@ def test_exact_quantiles_equal_numpy(spark, in_memory_values, by):
     assert_same_rows(counts.exact_quantiles(table, "x", levels, by, in_memory_values), expected)
 
 
+@pytest.mark.parametrize("probability", [0.1, 0.5, 0.75, 0.99])
+def test_approximate_quantile_respects_weights(spark, probability):
+    chance = random.Random(2)
+    rows = [(float(x), chance.choice([1, 1, 1, 2, 7, 10**6 + x**2])) for x in range(5000)]
+    table = small_table(spark, rows, "x double, n bigint")
+    total, estimate = counts.approximate_quantile(table, "x", probability).first()
+    assert total == sum(n for _, n in rows)
+    assert sum(n for x, n in rows if x < estimate) / total <= probability + 0.002
+    assert sum(n for x, n in rows if x <= estimate) / total >= probability - 0.002
+
+
 def test_shares_treat_a_missing_group_as_a_group(spark):
-    table = small_table(spark, [(None, "a"), (None, "a"), (None, "b"), (None, "b"), (1, "a"), (1, None)], "g int, x string")
-    assert_same_rows(counts.value_shares(table, "x", ["g"]), [(None, "a", 2, 50.0), (None, "b", 2, 50.0), (1, "a", 1, 100.0)])
+    rows = [(None, "a"), (None, "a"), (None, "b"), (None, "b"), (1, "a"), (1, None)]
+    shares = counts.value_shares(small_table(spark, rows, "g int, x string"), "x", ["g"])
+    assert_same_rows(shares, [(None, "a", 2, 50.0), (None, "b", 2, 50.0), (1, "a", 1, 100.0)])
 
 
 def test_densities_have_an_area_of_one(spark):
@@ -96,7 +108,8 @@ def test_unbroken_windows_do_not_depend_on_the_block_size(spark, block_size):
     present = [step for step in range(60) if step not in (9, 13, 40)]
     table = small_table(spark, [("a", step, -step) for step in present], "g string, step bigint, x int")
     found = sequences.unbroken_windows(table, ["g"], "step", 4, block_size).select("step", "steps.x")
-    assert_same_rows(found, [(s, [-s - i for i in range(4)]) for s in present if all(s + i in present for i in range(4))])
+    starts = [step for step in present if all(step + i in present for i in range(4))]
+    assert_same_rows(found, [(start, [-start - i for i in range(4)]) for start in starts])
 
 
 def test_draws_are_uniform_over_distinct_items_and_independent(spark):
@@ -110,7 +123,8 @@ def test_draws_are_uniform_over_distinct_items_and_independent(spark):
 
 
 def test_frequent_values_survive_a_flood_of_rare_ones(spark):
-    word = "CASE WHEN id % 10 = 0 THEN 'often' WHEN id < 112 THEN 'early' WHEN id % 203 = 1 THEN 'rare' ELSE string(id) END"
+    word = "CASE WHEN id % 10 = 0 THEN 'often' WHEN id < 112 THEN 'early' "
+    word += "WHEN id % 203 = 1 THEN 'rare' ELSE string(id) END"
     with session_settings(spark, TINY_ARROW_BATCHES):
         rows = records(frequent_values(spark.range(0, 10_000, 1, 3).selectExpr(f"{word} AS word"), "word", 0.01))
     assert {row["word"]: row["n"] for row in rows} == pytest.approx({"often": 1000, "early": 100}, abs=50)
@@ -122,7 +136,8 @@ def test_lemmas_and_ids_are_the_same_for_small_and_large_dictionaries(spark, set
     texts = small_table(spark, [(1, " the  fires burn fires"), (2, ""), (3, "thee")], "id int, text string")
     words = [("the", "the", True), ("thee", "the", False), ("fires", "fire", False), ("fire", "flame", False)]
     with session_settings(spark, settings):
-        lemmas = tokens.lemmatize(texts, "text", small_table(spark, words, "word string, lemma string, is_stop boolean"))
+        lexicon = small_table(spark, words, "word string, lemma string, is_stop boolean")
+        lemmas = tokens.lemmatize(texts, "text", lexicon)
         assert_same_rows(lemmas, [(1, "fire burn fire", 3, 1), (2, "", 0, 0), (3, "", 0, 1)])
         lemmas = lemmas.select("id", "lemma_text")
         encoded = tokens.encode(lemmas, "lemma_text", tokens.fit_vocabulary(lemmas, "id", "lemma_text", size=2))

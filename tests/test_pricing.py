@@ -30,7 +30,8 @@ def fit_densely(data_dir, seed=20):
     metrics = {}
     for split, (x, y) in data.items():
         errors = x @ weights + intercept - y
-        metrics[split] = (len(y), regression.r2(x, y, weights, intercept), np.mean(errors**2) ** 0.5, np.abs(errors).mean())
+        r2 = regression.r2(x, y, weights, intercept)
+        metrics[split] = (len(y), r2, np.mean(errors**2) ** 0.5, np.abs(errors).mean())
     return SimpleNamespace(
         cars=cars,
         design=design,
@@ -147,7 +148,8 @@ def test_invalid_requests_are_quarantined_with_their_bodies(spark, odd_dir, regi
 
 def test_one_record_is_priced_directly(spark, odd_dir, registered):
     expected = fit_densely(odd_dir).price([DEFAULT_CAR | {"mileage": 5}])[0]
-    assert jobs.score_requests(spark, registered, record='{"mileage": "5"}').first().prediction == pytest.approx(expected)
+    reply = jobs.score_requests(spark, registered, record='{"mileage": "5"}').first()
+    assert reply.prediction == pytest.approx(expected)
     with pytest.raises(ValueError, match="fuel,mileage"):
         price_car(spark, ModelRegistry(spark, registered).load(), {"mileage": 1.5, "fuel": None})
 

@@ -30,7 +30,8 @@ def test_estimated_counts_are_close_and_ignore_repeats(spark, data_dir):
     assert len(rows) == 3
     for scope, row_count, cars, rentals in (row.values() for row in rows):
         counts = "count(*), count(DISTINCT car_id), count(DISTINCT rental_id)"
-        (exact,) = duck(data_dir).sql(f"SELECT {counts} FROM rentals WHERE '{scope}' IN ('all', checkin_type)").fetchall()
+        query = f"SELECT {counts} FROM rentals WHERE '{scope}' IN ('all', checkin_type)"
+        (exact,) = duck(data_dir).sql(query).fetchall()
         assert row_count == exact[0] and (cars, rentals) == pytest.approx(exact[1:], rel=0.05, abs=2)
     once = tidy(RENTALS.load(spark, data_dir))
     doubled = [(row["scope"], 2 * row["row_count"], row["cars"], row["rentals"]) for row in rows]

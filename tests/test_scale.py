@@ -70,7 +70,11 @@ def test_filtering_validated_requests_does_not_repeat_the_parsing(spark, supplie
 @pytest.mark.parametrize(
     ("name", "columns", "pushed"),
     [
-        ("rental_delay_histogram", "checkin_type:string,delay_at_checkout_in_minutes:double", "IsNotNull(checkin_type)"),
+        (
+            "rental_delay_histogram",
+            "checkin_type:string,delay_at_checkout_in_minutes:double",
+            "IsNotNull(checkin_type)",
+        ),
         ("theme_file_sample", "path:string", "IsNotNull(path)"),
         ("post_class_balance", "target:int", "IsNotNull(target)"),
         ("trio_segments", "seq_id:bigint,theme:string,track:int,start_sec:double,pitch:int", "EqualTo(theme,dance)"),

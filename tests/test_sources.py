@@ -23,10 +23,11 @@ SCHEMA = "first string, id bigint, x double, last string"
 def awkward_rows():
     # Random strings made up of the characters that text formats trip over.
     chance = random.Random(0)
-    pieces = [*"a é\"',;\\\n\r\t#<&\x01﻿ 😀", "\r\n", "_x0041_"]
+    pieces = [*"a é\"',;\\\n\r\t#<&\x01\ufeff\u2028😀", "\r\n", "_x0041_"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(1500))]
     numbers = [None, 0.1, -1e-300, 1e22, float("inf"), 123456789.12345679]
-    return [(text, chance.randrange(-(2**63), 2**63) >> i % 60, numbers[i % 6], texts[-i]) for i, text in enumerate(texts)]
+    ids = [chance.randrange(-(2**63), 2**63) >> i % 60 for i in range(len(texts))]
+    return [(text, ids[i], numbers[i % 6], texts[-i]) for i, text in enumerate(texts)]
 
 
 def blank_as_null(rows):
@@ -50,7 +51,8 @@ def test_workbook_round_trip(spark, awkward_rows, tmp_path):
 
 
 def test_foreign_csv_is_read_by_header_and_numbered_across_files(spark, tmp_path):
-    for name, rows in {"b.csv": [[0, "x", "", "oops"]], "a.csv": [[0, "x", 'Noël "\n', 6.0], [1, "x", "b", ""]]}.items():
+    files = {"b.csv": [[0, "x", "", "oops"]], "a.csv": [[0, "x", 'Noël "\n', 6.0], [1, "x", "b", ""]]}
+    for name, rows in files.items():
         with (tmp_path / name).open("w", encoding="latin-1", newline="") as text:
             csv.writer(text).writerows([["", "Unused", "Title", "STORE"], *rows])
     schema = "line bigint, store double, name string"
@@ -68,7 +70,8 @@ def test_json_files_may_hold_one_list_of_records(spark, tmp_path):
 
 def test_foreign_workbook_with_shared_strings_and_several_sheets(spark, tmp_path):
     main, link = 'xmlns="urn:main" xmlns:r="urn:links"', '<Relationship Id="{}" Type="urn/{}" Target="{}"/>'.format
-    links = link("a", "worksheet", "one.xml") + link("b", "worksheet", "/xl/two.xml") + link("c", "sharedStrings", "s.xml")
+    links = link("a", "worksheet", "one.xml") + link("b", "worksheet", "/xl/two.xml")
+    links += link("c", "sharedStrings", "s.xml")
     parts = {
         "xl/workbook.xml": f'<workbook {main}><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
         "xl/_rels/workbook.xml.rels": f"<Relationships>{links}</Relationships>",
@@ -84,7 +87,8 @@ def test_foreign_workbook_with_shared_strings_and_several_sheets(spark, tmp_path
         for name, xml in parts.items():
             book.writestr(name, xml)
     (tmp_path / "~$Export.xlsx").write_text("a lock file")
-    assert_same_rows(read_workbooks(spark, str(tmp_path), "id bigint, name string"), [(6, "id"), (500_000, None), (None, "made")])
+    table = read_workbooks(spark, str(tmp_path), "id bigint, name string")
+    assert_same_rows(table, [(6, "id"), (500_000, None), (None, "made")])
     with pytest.raises(PythonException, match="lacks the columns"):
         read_workbooks(spark, str(tmp_path), "other int").collect()
 
