@@ -1,4 +1,6 @@
-"""Referring to columns safely, whatever characters their names hold."""
+"""Putting names and constants into expressions safely, whatever characters they hold."""
+
+import json
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,3 +16,8 @@ def quoted(name: str) -> str:
 def column(value: ColumnOrName) -> Column:
     """Accept either a column or its name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def nested_literal(value: list | dict, sql_type: str) -> Column:
+    """A constant array or struct that reaches the plan as one literal, however large it is."""
+    return F.from_json(F.lit(json.dumps(value)), sql_type)

@@ -6,7 +6,7 @@ Unlike ``rand()``, they are the same after a repartition or a retried task.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, column
+from tablewright.functions.expressions import ColumnOrName, column
 
 PORTABLE_HASH_RANGE = 2**32
 

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, column
+from tablewright.functions.expressions import ColumnOrName, column
 
 DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, column
+from tablewright.functions.expressions import ColumnOrName, column
 
 
 def word_count(text: ColumnOrName) -> Column:

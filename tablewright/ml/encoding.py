@@ -5,7 +5,6 @@ models here are defined with the population deviation, levels in their own type'
 for missing values, and the first level dropped. All of it is fitted in one scan.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -15,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quoted
+from tablewright.functions.expressions import nested_literal, quoted
 from tablewright.sources.tables import small_table
 
 MAX_LEVELS = 100_000
@@ -180,11 +179,6 @@ def to_mllib_vector(sparse: str) -> Column:
     return array_to_vector(F.transform(positions, lambda position: F.coalesce(entries[position], F.lit(0.0))))
 
 
-def nested_literal(value: list | dict, sql_type: str) -> Column:
-    """A constant array or struct that reaches the plan as one literal, however large it is."""
-    return F.from_json(F.lit(json.dumps(value)), sql_type)
-
-
 def _sorted_levels(texts: Sequence[str | None], sql_type: str) -> list[Level]:
     read = _LEVEL_READERS.get(sql_type, int)
     return sorted({read(text) for text in texts if text is not None}) + [None] * (None in texts)

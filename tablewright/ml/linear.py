@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quoted
-from tablewright.ml.encoding import ColumnCode, Encoder, nested_literal
+from tablewright.functions.expressions import nested_literal, quoted
+from tablewright.ml.encoding import ColumnCode, Encoder
 
 MAX_FEATURES = 4096
 _BLOCK_CELLS = 2**21

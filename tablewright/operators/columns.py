@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, NumericType, StructType
 
-from tablewright.functions.names import ColumnOrName, column, quoted
+from tablewright.functions.expressions import ColumnOrName, column, quoted
 
 
 def numeric_columns(df: DataFrame) -> list[str]:

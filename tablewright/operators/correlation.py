@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quoted
+from tablewright.functions.expressions import quoted
 from tablewright.operators.columns import numeric_columns
 from tablewright.operators.ordering import top_ranked
 from tablewright.sources.tables import small_table

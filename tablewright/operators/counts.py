@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.expressions import nested_literal
 from tablewright.functions.numeric import percent
 from tablewright.operators.joins import lookup_join
 from tablewright.operators.ordering import with_range_block, with_rows_before
@@ -86,12 +87,12 @@ def approximate_quantile(df: DataFrame, value: str, probability: float, accuracy
     Spark's sketch takes no weights, so there is one sketch per binary digit of the weight. Each is
     reduced to ``accuracy`` evenly spaced points, and these few weighted points give the result.
     """
-    ranks = f"from_json('{[(point + 0.5) / accuracy for point in range(accuracy)]}', 'array<double>')"
+    ranks = nested_literal([(point + 0.5) / accuracy for point in range(accuracy)], "array<double>")
     return (
         df.selectExpr(value, "n", "explode(sequence(0, length(bin(n)) - 1)) AS digit")
         .where(f"getbit(n, digit) = 1 AND {value} IS NOT NULL")
         .groupBy("digit")
-        .agg(F.count("*").alias("rows"), F.expr(f"percentile_approx({value}, {ranks}, {accuracy}) AS points"))
+        .agg(F.count("*").alias("rows"), F.percentile_approx(value, ranks, accuracy).alias("points"))
         .selectExpr("shiftleft(rows, digit) AS weight", "posexplode(points) AS (place, point)")
         .agg(
             F.expr("ifnull(sum(weight) FILTER (WHERE place = 0), 0) AS total"),

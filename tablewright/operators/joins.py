@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quoted
+from tablewright.functions.expressions import quoted
 from tablewright.workspace import checkpoint
 
 _FIELD_BYTES = 12

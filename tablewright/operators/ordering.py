@@ -5,14 +5,12 @@ blocks instead: windows run inside the blocks, and only one or two rows per bloc
 their group.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import ColumnOrName, column
+from tablewright.functions.expressions import ColumnOrName, column, nested_literal
 from tablewright.operators.partitions import block_count
 
 MAX_RANGE_BLOCKS = 8192
@@ -30,9 +28,12 @@ def with_range_block(df: DataFrame, order: str, name: str, blocks: int | None =
     same blocks.
     """
     blocks = blocks or min(block_count(df), MAX_RANGE_BLOCKS)
-    cuts = df.approxQuantile(order, [step / blocks for step in range(1, blocks + 1)], 0.25 / blocks)
-    inner = sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
-    return Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=order, outputCol=name).transform(df)
+    shares = nested_literal([step / blocks for step in range(1, blocks + 1)], "array<double>")
+    (cuts,) = df.agg(F.percentile_approx(F.col(order).cast("double"), shares, 4 * blocks)).first()
+    strides = ", ".join(str(2**bit) for bit in reversed(range(blocks.bit_length())))
+    binary_search = f"aggregate(array({strides}), 0, (n, step) -> if(get(_cuts, n + step - 1) <= {order}, n + step, n))"
+    with_cuts = df.withColumn("_cuts", nested_literal(cuts or [], "array<double>"))
+    return with_cuts.withColumn(name, F.expr(binary_search)).drop("_cuts")
 
 
 def with_rows_before(

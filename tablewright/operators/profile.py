@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.names import quoted
+from tablewright.functions.expressions import quoted
 from tablewright.functions.numeric import is_finite
 from tablewright.operators.columns import numeric_columns, without_nan
 from tablewright.operators.counts import count_moments, exact_quantiles, value_counts

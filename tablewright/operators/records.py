@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.expressions import quoted
 from tablewright.functions.json import parse_object
-from tablewright.functions.names import quoted
 from tablewright.operators.columns import with_column_once
 
 # The spellings of a flag that a record may use, in any case.

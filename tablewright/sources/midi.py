@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tablewright.functions.names import ColumnOrName
+from tablewright.functions.expressions import ColumnOrName
 
 # Values fixed by the MIDI standard.
 NOTE_OFF, NOTE_ON, PROGRAM_CHANGE, CHANNEL_PRESSURE = 0x80, 0x90, 0xC0, 0xD0
@@ -23,6 +23,7 @@ DEFAULT_MICROSECONDS_PER_QUARTER = 500_000
 TICKS_PER_QUARTER = 480
 TICKS_PER_SECOND = TICKS_PER_QUARTER * 1_000_000 // DEFAULT_MICROSECONDS_PER_QUARTER
 _TICKS_PER_PIECE = 64 * TICKS_PER_SECOND
+_FILES_AT_ONCE = 32
 
 _NOTE = pa.struct(
     [(name, pa.int32()) for name in ("track_no", "channel", "pitch", "velocity")]
@@ -48,7 +49,9 @@ def decode(content: ColumnOrName) -> Column:
 
     @F.arrow_udf(from_arrow_type(_DECODED))
     def decoded(files: pa.Array) -> pa.Array:
-        return pa.array([attempt(data.as_py()) for data in files], _DECODED)
+        # Notes take several times more memory as Python objects, so only a few files' worth exist at once.
+        groups = (files.slice(start, _FILES_AT_ONCE) for start in range(0, len(files) + 1, _FILES_AT_ONCE))
+        return pa.concat_arrays([pa.array(list(map(attempt, group.to_pylist())), _DECODED) for group in groups])
 
     return decoded(content)
 

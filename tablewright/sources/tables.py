@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,9 +59,18 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, finished or not, but refuses to wipe anything else."""
+    target = Location(df.sparkSession, path)
+    if target.exists() and not target.matching("{_SUCCESS,_temporary,part-00000*}"):
+        if target.is_file() or target.size():
+            raise FileExistsError(f"{path} holds files that Spark did not write.")
+    return df.write.mode("overwrite")
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of its earlier version, and return the written copy."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing(df, path).partitionBy(*partition_by).option("partitionOverwriteMode", "static").parquet(path)
     written = df.sparkSession.read.schema(df.schema).parquet(path)
     return written.select(*df.columns) if partition_by else written
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.functions.names import quoted
+from tablewright.functions.expressions import quoted
 from tablewright.operators.columns import nested_as_json, without_nan
 from tablewright.operators.ordering import with_rows_before
+from tablewright.sources.tables import replacing
 from tablewright.workspace import checkpoint
 
 # RFC 4180: a header, quotes doubled inside quoted fields, and white space that is part of the value.
@@ -27,7 +28,7 @@ def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
     Characters that the encoding lacks become ``?``. Files are kept moderate in size, because one
     with quoted line breaks cannot be split between tasks when it is read.
     """
-    writer = nested_as_json(without_nan(df)).write.mode("overwrite")
+    writer = replacing(nested_as_json(without_nan(df)), path)
     writer.options(**CSV_DIALECT, encoding=encoding, emptyValue="", maxRecordsPerFile=ROWS_PER_CSV_FILE).csv(path)
 
 
@@ -77,7 +78,7 @@ def _with_line_number(rows: DataFrame, columns: Sequence[str], name: str) -> Dat
 
 def write_json(df: DataFrame, path: str) -> None:
     """Write JSON Lines files in place of earlier ones, spelling out null fields."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    replacing(df, path).option("ignoreNullFields", "false").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: str | StructType, arrays: bool = False) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from tablewright.functions.names import quoted
+from tablewright.functions.expressions import quoted
 from tablewright.operators.columns import without_nan
 from tablewright.sources.files import write_files
 

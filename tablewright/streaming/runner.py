@@ -12,6 +12,7 @@ from tablewright.sources.folders import Location
 from tablewright.sources.tables import Table
 
 BATCH_BYTES_PER_CORE = 512 * 2**20
+_SMALL_FILE_BYTES = 128 * 2**20
 
 # State that grows with the data lives in RocksDB, off the heap; each batch uploads only its changes.
 LARGE_STATE_SETTINGS = {
@@ -43,7 +44,7 @@ CATCH_UP = Pace()
 def read_stream(spark: SparkSession, table: Table, path: str, pace: Pace = CATCH_UP, spread: bool = False) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, or a single file, with the declared schema.
 
-    With ``spread``, a single file's rows are dealt out to all cores, ahead of work that is heavy per row.
+    With ``spread``, a single small file's rows are dealt out to all cores, ahead of work that is heavy per row.
     """
     # By default, a file stamped a week before the newest one would be passed over in silence.
     reader = spark.readStream.schema(table.schema).option("maxFileAge", "36500d")
@@ -52,12 +53,13 @@ def read_stream(spark: SparkSession, table: Table, path: str, pace: Pace = CATCH
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     else:
         reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * cores)
-    if not Location(spark, path).is_file():
+    source = Location(spark, path)
+    if not source.is_file():
         return reader.parquet(path)
     # The file source wants a folder or a pattern.
     parent, name = posixpath.split(path)
     stream = reader.parquet(posixpath.join(parent, "{" + name + "}"))
-    return stream.repartition(cores) if spread else stream
+    return stream.repartition(cores) if spread and source.size() < _SMALL_FILE_BYTES else stream
 
 
 def run_batches(

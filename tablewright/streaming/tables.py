@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators.joins import prefixed, semi_join
 from tablewright.sources.folders import Location
-from tablewright.sources.tables import small_table
+from tablewright.sources.tables import replacing, small_table
 
 DELETED = "_deleted"
 MAX_CHANGE_FOLDERS = 200
@@ -25,7 +25,7 @@ def land(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     The copy has a known size and belongs to ``spark`` rather than to the stream's own session, so
     joins with it are planned adaptively.
     """
-    rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    replacing(rows, folder).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

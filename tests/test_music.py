@@ -82,6 +82,17 @@ def test_exported_files_decode_to_the_same_notes_and_replace_earlier_ones(spark,
         assert found[4:6] == pytest.approx((start, end), abs=0.001)
 
 
+def test_segment_library_holds_each_segment_with_its_notes_by_theme(spark, data_dir, tmp_path):
+    rows = records(jobs.build_segments(spark, SONG_NOTES.path_in(data_dir), str(tmp_path)))
+    connection = duck(data_dir)
+    pitches = {row[:4]: row[-1] for row in connection.sql(sql.MELODY_SEGMENTS).fetchall()}
+    pitches |= {("dance", row[0], -1, row[1]): row[-1] for row in connection.sql(sql.TRIO_SEGMENTS).fetchall()}
+    for row in rows:
+        by_track = sorted(row["notes"], key=lambda note: note["track"])
+        assert " ".join(str(note["pitch"]) for note in by_track) == pitches[tuple(row.values())[:4]]
+    assert {"theme=dance", "theme=sad"} <= {path.name for path in (tmp_path / "segments").iterdir()}
+
+
 def test_file_sample_draws_three_visible_files_per_theme(spark, data_dir):
     rows, files = records(queries.theme_file_sample(spark, data_dir)), visible(data_dir)
     themes = {path.split("/")[0] for path in files}

@@ -99,6 +99,15 @@ def test_files_cannot_be_written_outside_their_folder(spark, tmp_path):
     assert not (tmp_path / "escaped").exists()
 
 
+def test_an_unfinished_output_is_replaced_but_a_foreign_folder_is_not(spark, tmp_path):
+    (tmp_path / "out" / "_temporary").mkdir(parents=True)
+    (tmp_path / "out" / "part-00007.json").write_text('{"id": 7}')
+    write_json(spark.range(1), f"{tmp_path}/out")
+    with pytest.raises(FileExistsError):
+        write_json(spark.range(5), str(tmp_path))
+    assert_same_rows(read_json(spark, f"{tmp_path}/out", "id bigint"), [(0,)])
+
+
 def test_a_published_file_is_never_replaced(spark, tmp_path):
     location = Location(spark, str(tmp_path)) / "note.txt"
     location.publish_text("é")
