@@ -1,14 +1,18 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import quoted
+from tablewright.functions.expressions import nested_literal, quoted
+from tablewright.operators.partitions import block_count
 from tablewright.workspace import checkpoint
 
 _FIELD_BYTES = 12
+_HOT_KEY_QUANTILES = 256
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -39,7 +43,38 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     size, *bounds = keys.selectExpr(_total_bytes(keys), *ranges).first()
     for name, (low, high) in zip(names, bounds):
         rows = rows.where(F.col(quoted(name)).between(low, high))
-    return lookup_join(rows, F.broadcast(keys) if size <= _broadcast_limit(keys) else keys, names, "left_semi")
+    if size <= _broadcast_limit(keys):
+        return lookup_join(rows, F.broadcast(keys), names, "left_semi")
+    rows, keys = salt_hot_keys(rows, names, keys, names, "_salt")
+    return lookup_join(rows, keys, [*names, "_salt"], "left_semi").drop("_salt")
+
+
+def salt_hot_keys(
+    rows: DataFrame, keys: Sequence[str], partner: DataFrame, partner_keys: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add a further join column that deals each hot key of ``rows`` out to tasks in proportion to its share.
+
+    The partner's rows with that key are repeated once per salt value; other keys get 0. Adaptive
+    execution alone can miss a key that is hot through identical rows, because these compress so well.
+    One pass finds the hot keys, as those whose hash fills several quantiles of all the hashes.
+    """
+    digest, partner_digest = F.hash(*keys), F.hash(*partner_keys)
+    ranks = nested_literal([step / _HOT_KEY_QUANTILES for step in range(_HOT_KEY_QUANTILES)], "array<double>")
+    (quantiles,) = rows.agg(F.percentile_approx(digest, ranks, 4 * _HOT_KEY_QUANTILES)).first()
+    hot = {value: filled for value, filled in Counter(quantiles).items() if filled > 1}
+    if not hot:
+        return rows.withColumn(salt, F.lit(0)), partner.withColumn(salt, F.lit(0))
+    blocks = block_count(rows)
+    hot_ways = [math.ceil(filled / _HOT_KEY_QUANTILES * blocks) for filled in hot.values()]
+    ways = nested_literal([1, *hot_ways], "array<int>")
+
+    def ways_for(key_digest: Column) -> Column:
+        return F.get(ways, F.array_position(nested_literal(list(hot), "array<int>"), key_digest).cast("int"))
+
+    # Unlike a random number, this is the same when a task is repeated.
+    scatter = F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
+    every_salt = F.explode(F.sequence(F.lit(0), ways_for(partner_digest) - 1))
+    return rows.withColumn(salt, F.pmod(scatter, ways_for(digest))), partner.withColumn(salt, every_salt)
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -52,10 +87,22 @@ def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.toDF(*[prefix + name for name in df.columns])
 
 
-def predecessor_join(earlier: DataFrame, later: DataFrame, key: str, previous_key: str) -> DataFrame:
-    """Pair each earlier row (``prev_*``) with every later row (``next_*``) that names it as previous."""
-    condition = F.col(f"prev_{key}") == F.col(f"next_{previous_key}")
-    return prefixed(earlier, "prev_").join(prefixed(later, "next_"), condition)
+def predecessor_join(
+    earlier: DataFrame, later: DataFrame, key: str, previous_key: str, salted: bool = False
+) -> DataFrame:
+    """Pair each earlier row (``prev_*``) with every later row (``next_*``) that names it as previous.
+
+    Use ``salted`` if either side may hold a key very often.
+    """
+    salts = ["earlier_salt", "later_salt"] if salted else []
+    if salted:
+        later = later.where(F.isnotnull(previous_key))
+        earlier, later = salt_hot_keys(earlier, [key], later, [previous_key], "earlier_salt")
+        later, earlier = salt_hot_keys(later, [previous_key], earlier, [key], "later_salt")
+    matches = [(key, previous_key), *zip(salts, salts)]
+    condition = [F.col(f"prev_{before}") == F.col(f"next_{after}") for before, after in matches]
+    joined = prefixed(earlier, "prev_").join(prefixed(later, "next_"), condition)
+    return joined.drop(*[side + salt for side in ("prev_", "next_") for salt in salts])
 
 
 def _total_bytes(df: DataFrame) -> str:

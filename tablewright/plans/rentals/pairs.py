@@ -30,7 +30,9 @@ _PAIR_FACTS = ("prev_checkin_type", "prev_delay", "next_state", "next_gap")
 
 def pair_rows(rentals: DataFrame) -> DataFrame:
     """One row for each rental and each rental that names it as the previous one."""
-    return predecessor_join(rentals, rentals, "rental_id", "previous_id").select(
+    earlier = rentals.select("rental_id", "car_id", "checkin_type", "delay")
+    later = rentals.select("rental_id", "previous_id", "checkin_type", "state", "gap")
+    return predecessor_join(earlier, later, "rental_id", "previous_id", salted=True).select(
         "prev_rental_id",
         "next_rental_id",
         "prev_car_id",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.catalog import checking_sql, named_queries
-from tablewright.operators.joins import lookup_join
+from tablewright.operators.joins import lookup_join, predecessor_join, semi_join
 from tablewright.plans.pricing.requests import validate
 from tablewright.plans.pricing.tables import PRICE_REQUESTS
 from tablewright.plans.rentals.pairs import pair_counts
@@ -32,6 +32,19 @@ def test_a_hot_key_is_split_when_joined_to_a_grouped_lookup(spark, how):
         assert "skew=true" in final_plan(lookup_join(rows, lookup, ["key"], how))
 
 
+def test_salting_spreads_hot_keys_of_either_side_without_adaptive_execution(spark):
+    def rows_per_task(df):
+        return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+    numbers = spark.range(0, 60_000, 1, 32)
+    earlier = numbers.selectExpr("if(id % 3 = 0, 3, id) AS id")
+    later = numbers.selectExpr("id", "if(id % 3 = 1, 4, id) AS previous")
+    with session_settings(spark, NO_BROADCAST | SMALL_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
+        paired = rows_per_task(predecessor_join(earlier, later, "id", "previous", salted=True))
+        kept = rows_per_task(semi_join(earlier, numbers))
+    assert sum(paired) == sum(kept) == 60_000 and max(*paired, *kept) < 6000
+
+
 def test_ten_billion_pairs_are_counted_without_being_formed(spark):
     rentals = spark.range(200_000).selectExpr(
         "if(id % 2 = 0, 0, id) AS rental_id",
@@ -48,7 +61,13 @@ def test_ten_billion_pairs_are_counted_without_being_formed(spark):
 
 @pytest.mark.parametrize(
     "name",
-    ["rental_threshold_impact", "rental_threshold_tradeoff", "late_cancellation_stream", "post_padded_sequences"],
+    [
+        "rental_pairs",
+        "rentals_before_cancellation",
+        "rental_threshold_impact",
+        "rental_threshold_tradeoff",
+        "post_padded_sequences",
+    ],
 )
 def test_results_hold_when_nothing_is_small_enough_to_broadcast(spark, data_dir, name):
     with session_settings(spark, NO_BROADCAST):
