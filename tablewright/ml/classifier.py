@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -33,10 +34,17 @@ MAX_SHARD_IDS = 4_000_000
 _SCORING_ROWS = 128
 _MERGE_FAN_IN = 64
 
+# What shards add up, per network: the score sums of each split, and under "weights" the row-weighted weights.
+Totals = dict[tuple[str, str], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Schedule:
-    """How to train. ``shards`` defaults to what suits the data and the cluster; fix it to reproduce weights."""
+    """How to train.
+
+    ``learning_rate`` and ``shards`` default to what suits the data and the cluster; fix ``shards`` to
+    get the same weights on any cluster. Without ``keep_history`` no epoch is scored, which is faster.
+    """
 
     epochs: int = 50
     batch_size: int = 64
@@ -95,23 +103,18 @@ def train_classifiers(
     )
     rate = schedule.learning_rate or _suitable_rate(training_rows / shard_count / schedule.batch_size)
     weights = {name: network.initial_weights(schedule.seed) for name, network in networks.items()}
+    # Each job scores the weights of the epoch before and trains the next, so a history takes one job more.
+    jobs = schedule.epochs + 1 if schedule.keep_history else schedule.epochs
     shards, history = _shards(examples, key, label, shard_count, schedule.seed), []
     try:
-        # Each job scores the weights of the epoch before and trains the next one.
-        for done in range(schedule.epochs + schedule.keep_history if rows else 0):
+        for done in range(jobs if rows else 0):
             shared = context.broadcast(weights)
             work = partial(_run_epoch, networks=networks, weights=shared, done=done, rate=rate, schedule=schedule)
             totals = _tree_sum(shards.mapPartitionsWithIndex(work))
             shared.destroy()
-            for name in networks:
-                for split in SPLITS:
-                    count, positives, loss, right = totals[name, split].tolist()
-                    if count:
-                        history.append(
-                            EpochScore(name, done, split, int(count), int(positives), loss / count, right / count)
-                        )
-                if training_rows and done < schedule.epochs:
-                    weights[name] = totals[name, "weights"] / training_rows
+            history += _epoch_scores(totals, networks, done)
+            if training_rows and done < schedule.epochs:
+                weights = {name: totals[name, "weights"] / training_rows for name in networks}
     finally:
         shards.unpersist()
     return {name: Classifier(networks[name], weights[name]) for name in networks}, history
@@ -148,7 +151,7 @@ def _run_epoch(
     done: int,
     rate: float,
     schedule: Schedule,
-) -> Iterator[dict[tuple[str, str], np.ndarray]]:
+) -> Iterator[Totals]:
     """One shard's score sums for the incoming weights, and its trained weights times its training rows."""
     totals = {(name, split): np.zeros(4) for name in networks for split in SPLITS}
     incoming, batches = weights.value, list(batches)
@@ -188,10 +191,17 @@ def _score_sums(chances: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
     return np.array([len(chances), is_positive.sum(), -np.log(likelihood).sum(), is_right.sum()])
 
 
-def _tree_sum(parts: RDD) -> dict:
+def _epoch_scores(totals: Totals, names: Iterable[str], epoch: int) -> Iterator[EpochScore]:
+    for name, split in product(names, SPLITS):
+        rows, positives, loss, right = totals[name, split].tolist()
+        if rows:
+            yield EpochScore(name, epoch, split, int(rows), int(positives), loss / rows, right / rows)
+
+
+def _tree_sum(parts: RDD) -> Totals:
     """Add up dictionaries of arrays, in several levels once there are too many for one place."""
 
-    def add(left: dict, right: dict) -> dict:
+    def add(left: Totals, right: Totals) -> Totals:
         return {key: left.get(key, 0) + right.get(key, 0) for key in left | right}
 
     depth = math.ceil(math.log(parts.getNumPartitions(), _MERGE_FAN_IN))

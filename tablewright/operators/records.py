@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.expressions import quoted
+from tablewright.functions.expressions import nested_literal, quoted
 from tablewright.functions.json import parse_object
 from tablewright.operators.columns import with_column_once
 
@@ -23,24 +23,30 @@ def conform_records(df: DataFrame, body: str, defaults: Mapping[str, str | int |
     object. An invalid record has all its fields null.
     """
     parsed = with_column_once(df, "_record", parse_object(body, dict.fromkeys(defaults, "string")))
-    readers = {str: _text, int: _integer, bool: _flag}
-    values = []
-    for name, default in defaults.items():
-        given = f"_record.{quoted(name)}"
-        typed = F.expr(readers[type(default)](given))
-        values.append(F.when(F.expr(f"{given} IS NULL"), default).otherwise(typed).alias(name))
-    failed = [F.when(F.expr(f"_values.{quoted(name)} IS NULL"), name) for name in sorted(defaults)]
+    converted, values = _convert_fields(parsed, defaults)
+    failed = [F.when(F.expr(f"{values[name]} IS NULL"), name) for name in sorted(defaults)]
     errors = F.when(F.isnull("_record"), body).otherwise(F.nullif(F.concat_ws(",", *failed), F.lit("")))
-    return (
-        with_column_once(parsed, "_values", F.struct(*values))
-        .withColumn("errors", errors)
-        .selectExpr(
-            *map(quoted, df.columns),
-            "errors IS NULL AS is_valid",
-            "errors",
-            *[f"if(errors IS NULL, _values.{quoted(name)}, NULL) AS {quoted(name)}" for name in defaults],
-        )
-    )
+    fields = ", ".join(f"if(errors IS NULL, {values[name]}, NULL) AS {quoted(name)}" for name in defaults)
+    outcome = f"inline(transform(array(_errors), errors -> struct(errors IS NULL AS is_valid, errors, {fields})))"
+    return converted.withColumn("_errors", errors).selectExpr(*map(quoted, df.columns), outcome)
+
+
+def _convert_fields(parsed: DataFrame, defaults: Mapping[str, str | int | bool]) -> tuple[DataFrame, dict[str, str]]:
+    """Convert the fields of ``_record``; also return, per field, SQL for its value, which is null if it failed.
+
+    All fields of a type go through one lambda. Generated code for each field would be too long for
+    the JVM to compile, and would run at half the speed.
+    """
+    arrays, values = [], {}
+    for kind, sql_type, reader in ((str, "string", _text), (int, "bigint", _integer), (bool, "boolean", _flag)):
+        names = [name for name, default in defaults.items() if type(default) is kind]
+        given = f"CAST(array({', '.join(f'_record.{quoted(name)}' for name in names)}) AS array<string>)"
+        fallbacks = nested_literal([defaults[name] for name in names], f"array<{sql_type}>")
+        parsed = parsed.withColumn(f"_{sql_type}_defaults", fallbacks)
+        convert = f"(given, fallback) -> if(given IS NULL, fallback, {reader('given')})"
+        arrays.append(F.expr(f"zip_with({given}, _{sql_type}_defaults, {convert}) AS {sql_type}s"))
+        values |= {name: f"get(_values.{sql_type}s, {index})" for index, name in enumerate(names)}
+    return with_column_once(parsed, "_values", F.struct(*arrays)), values
 
 
 def _text(tagged: str) -> str:

@@ -22,6 +22,7 @@ from tablewright.sources.files import write_files
 ROWS_PER_WORKBOOK = 200_000
 ROWS_PER_BATCH = 10_000
 LARGEST_EXACT_NUMBER = 10**15 - 1
+_XML_BLOCK_BYTES = 16 * 2**10
 
 # Names fixed by the Office Open XML standard (ECMA-376).
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -113,21 +114,20 @@ def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[dict[str, str]]:
     first = ElementTree.fromstring(book.read("xl/workbook.xml")).find("{*}sheets/{*}sheet")
     sheet_id = next(value for key, value in first.items() if key.endswith("}id"))
     sheet_part = next(part for link, part in parts.items() if link.get("Id") == sheet_id)
-    namespace = first.tag.removesuffix("sheet")
+    value_tag, inline_tag, text_tag = (first.tag.removesuffix("sheet") + name for name in ("v", "is", "t"))
     shared = [
-        _rich_text(item)
+        _rich_text(item, text_tag)
         for link, part in parts.items()
         if link.get("Type").endswith("/sharedStrings")
-        for item in _elements(book, part, f"{namespace}si")
+        for item in _children(book, part, "{*}sst")
     ]
-    value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
-    for row in _elements(book, sheet_part, f"{namespace}row"):
+    for row in _children(book, sheet_part, "*/{*}sheetData"):
         texts, letter = {}, ""
         for cell in row:
             letter = cell.get("r", "").rstrip("0123456789") or _next_letter(letter)
             kind, text = cell.get("t"), cell.findtext(value_tag)
-            if kind == "inlineStr":
-                text = "".join(map(_rich_text, cell.findall(inline_tag)))
+            if kind == "inlineStr" and (inline := cell.find(inline_tag)) is not None:
+                text = _rich_text(inline, text_tag)
             elif kind == "s" and text:
                 text = shared[int(text)]
             if text and kind != "e":
@@ -136,17 +136,22 @@ def _first_sheet_rows(book: zipfile.ZipFile) -> Iterator[dict[str, str]]:
             yield texts
 
 
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _children(book: zipfile.ZipFile, part: str, parent_path: str) -> Iterator[ElementTree.Element]:
+    """Stream the children of one element of an XML part, holding only those of one block at a time."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
     with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while block := stream.read(_XML_BLOCK_BYTES):
+            parser.feed(block)
+            parent = next(document.iterfind(parent_path), [])
+            yield from parent[:-1]
+            del parent[:-1]
+    parser.close()
+    yield from next(document.iterfind(parent_path), [])
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    is_plain = len(item) > 0 and item[0].tag.endswith("}t")
-    text = item[0].text or "" if is_plain else "".join(run.text or "" for run in item.findall("{*}r/{*}t"))
+def _rich_text(item: ElementTree.Element, text_tag: str) -> str:
+    text = item.findtext(text_tag) or "".join(run.text or "" for run in item.findall("{*}r/{*}t"))
     return _ESCAPED.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 

@@ -44,7 +44,8 @@ class ChangeTable:
 
     A batch that mentions a key replaces all rows of that key; a row marked ``_deleted`` replaces
     them by nothing. Without keys, batches only add rows. A new snapshot is written once the changes
-    outweigh the last one, so the cost of writing stays in proportion to what arrives.
+    outweigh the last one, so the cost of writing stays in proportion to what arrives. Folders older
+    than the last two snapshots are never read again and may be expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):

@@ -105,6 +105,13 @@ def test_weights_depend_on_neither_validation_labels_nor_input_order(spark):
     assert np.array_equal(weights(0, 1), weights(1, -1))
 
 
+def test_more_shards_than_one_merge_takes_still_cover_every_row(spark):
+    examples = spark.range(100).selectExpr("id AS post_id", "array(1) AS ids", "'train' AS split", "1 AS target")
+    _, history = models.train(examples, ["small"], Schedule(epochs=2, shards=70))
+    assert [(score.epoch, score.rows) for score in history] == [(1, 100), (2, 100)]
+    assert history[1].loss < history[0].loss
+
+
 @pytest.mark.parametrize("dropout", [0.0, 0.25])
 def test_gradient_equals_finite_differences(dropout):
     network = Network(hidden=(5, 4), dropout=dropout, vocabulary_size=6, embedding_width=3)
