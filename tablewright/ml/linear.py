@@ -213,27 +213,35 @@ class LinearModel:
 def _coordinate_descent(correlations: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray:
     """The lasso on unit-norm features by covariance updates (Friedman, Hastie and Tibshirani, 2010).
 
-    Sweeps soon settle the weights' signs but converge slowly after that, so each sweep is followed
-    by a step towards the exact solution for the current signs.
+    Sweeps soon settle the weights' signs but converge slowly after that, so each is followed by an
+    exact solution for the features that are in.
     """
     weights = np.zeros(len(target))
     tolerance = 1e-11 * np.abs(target).max(initial=penalty)
-
-    def objective(candidate: np.ndarray) -> float:
-        return candidate @ (correlations @ candidate / 2 - target) + penalty * np.abs(candidate).sum()
-
     for _ in range(_LASSO_SWEEPS):
         before = weights.copy()
         for j, row in enumerate(correlations):
             free = target[j] - row @ weights + weights[j]
             weights[j] = free - min(max(free, -penalty), penalty)
         if np.abs(weights - before).max(initial=0.0) <= tolerance:
-            break
-        active = np.flatnonzero(weights)
-        current = weights[active]
-        exact = np.linalg.lstsq(correlations[np.ix_(active, active)], target[active] - penalty * np.sign(current))[0]
-        flips = np.sign(exact) != np.sign(current)
-        stepped = weights.copy()
-        stepped[active] += (current[flips] / (current - exact)[flips]).min(initial=1.0) * (exact - current)
-        weights = min(stepped, weights, key=objective)
-    return weights
+            return np.where(np.abs(weights) > tolerance, weights, 0.0)
+        _settle_active(correlations, target, penalty, weights)
+    raise ArithmeticError(f"The lasso did not converge in {_LASSO_SWEEPS} sweeps.")
+
+
+def _settle_active(correlations: np.ndarray, target: np.ndarray, penalty: float, weights: np.ndarray) -> None:
+    """Move the non-zero weights to their minimum, in place, dropping each one that reaches zero on the way."""
+    while len(active := np.flatnonzero(weights)):
+        block, current = correlations[np.ix_(active, active)], weights[active]
+        values, vectors = np.linalg.eigh(block)
+        solid = values > _NOISE * len(values)
+        # Among redundant features, weight can be shifted without changing the fit until one of them is out.
+        step, reach = -vectors[:, ~solid] @ (vectors[:, ~solid].T @ np.sign(current)), np.inf
+        if np.abs(step).max() < 1e-9:
+            slope = target[active] - penalty * np.sign(current) - block @ current
+            step, reach = vectors[:, solid] @ (vectors[:, solid].T @ slope / values[solid]), 1.0
+        to_zero = np.divide(-current, step, out=np.full(len(step), np.inf), where=current * step < 0)
+        weights[active] += min(to_zero.min(), reach) * step
+        if to_zero.min() > reach:
+            return
+        weights[active[to_zero.argmin()]] = 0.0

@@ -48,7 +48,8 @@ def read_csv(
     counts their rows from 1. Without a schema the types are inferred, at the price of an extra pass.
     Turn ``line_breaks`` off if no field has any, which lets Spark split large files.
     """
-    reader = spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=line_breaks)
+    # Left unset, the last option defaults to NUL, which the parser then drops from quoted fields.
+    reader = spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=line_breaks, charToEscapeQuoteEscaping='"')
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     declared = StructType.fromDDL(schema)

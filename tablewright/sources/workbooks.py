@@ -94,6 +94,8 @@ def _typed(field: StructField) -> str:
 
 
 def _named_cells(content: bytes, names: Sequence[str], source: str) -> Iterator[list[str | None]]:
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        raise ValueError(f"{source} is not a workbook.")
     rows = _first_sheet_rows(zipfile.ZipFile(io.BytesIO(content)))
     header = next(rows, None)
     if header is None:

@@ -21,7 +21,7 @@ def supplied_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd")
     for table, rows in odd_tables.all_tables().items():
         store(table, rows, table.path_in(folder))
@@ -29,7 +29,7 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
+def empty_dir(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     for table in odd_tables.all_tables():
         store(table, [], table.path_in(folder))

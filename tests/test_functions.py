@@ -111,3 +111,8 @@ def test_records_may_nest_and_links_keep_their_ampersands():
     link = "?a=1&region=2&c=3"
     found = scan_page(page, Selector.of("li"), fields)
     assert found == [{"title": "one", "link": link}, {"link": link, "title": "two ©"}]
+
+
+def test_an_absurd_entity_does_not_stop_the_scan():
+    absurd = f"&#{'9' * 5000};"
+    assert scan_page(f"<li><b>{absurd}", Selector.of("li"), {"title": Field("b")}) == [{"title": absurd}]

@@ -1,4 +1,6 @@
+import random
 from collections import Counter, defaultdict
+from contextlib import suppress
 
 import pytest
 
@@ -45,6 +47,20 @@ def test_malformed_files_are_refused():
             read_notes(data)
 
 
+def test_no_damage_makes_decoding_fail_in_any_other_way():
+    # One good file, corrupted at random on purpose.
+    good = midi_file("00 ff51030f4240 00 f0027df7", "00 c005 00 903c40 8140 3c00 00 3e01 60 803e00")
+    chance, readable = random.Random(0), 0
+    for _ in range(20_000):
+        damaged = bytearray(good)
+        for _ in range(chance.randrange(1, 4)):
+            damaged[chance.randrange(len(good))] = chance.randrange(256)
+        with suppress(ValueError):
+            assert all(0 <= note[4] < note[5] and 0 < note[3] < 128 for note in read_notes(bytes(damaged)))
+            readable += 1
+    assert 0 < readable < 20_000
+
+
 def test_library_is_decoded_and_unreadable_files_are_quarantined(spark, data_dir, tmp_path):
     rows, unreadable = [], []
     for path, content in visible(data_dir).items():

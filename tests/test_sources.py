@@ -23,7 +23,7 @@ SCHEMA = "first string, id bigint, x double, last string"
 def awkward_rows():
     # Random strings made up of the characters that text formats trip over.
     chance = random.Random(0)
-    pieces = [*"a é\"',;\\\n\r\t#<&\x01\ufeff\u2028😀", "\r\n", "_x0041_"]
+    pieces = [*"a é\"',;\\\n\r\t#<&\x00\x01\ufeff\u2028😀", "\r\n", "_x0041_"]
     texts = [*ODD_TEXTS, *("".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(1500))]
     numbers = [None, 0.1, -1e-300, 1e22, float("inf"), 123456789.12345679]
     ids = [chance.randrange(-(2**63), 2**63) >> i % 60 for i in range(len(texts))]
