@@ -43,7 +43,8 @@ class Schedule:
     """How to train.
 
     ``learning_rate`` and ``shards`` default to what suits the data and the cluster; fix ``shards`` to
-    get the same weights on any cluster. Without ``keep_history`` no epoch is scored, which is faster.
+    get the same weights on any cluster. With several ``epochs_per_merge``, shards train that long on
+    their own (Stich, 2019): this saves jobs and traffic, but the history has only the merged epochs.
     """
 
     epochs: int = 50
@@ -51,7 +52,7 @@ class Schedule:
     learning_rate: float | None = None
     shards: int | None = None
     seed: int = 0
-    keep_history: bool = True
+    epochs_per_merge: int = 1
 
 
 class EpochScore(NamedTuple):
@@ -103,13 +104,13 @@ def train_classifiers(
     )
     rate = schedule.learning_rate or _suitable_rate(training_rows / shard_count / schedule.batch_size)
     weights = {name: network.initial_weights(schedule.seed) for name, network in networks.items()}
-    # Each job scores the weights of the epoch before and trains the next, so a history takes one job more.
-    jobs = schedule.epochs + 1 if schedule.keep_history else schedule.epochs
+    # Each job scores the weights that it is given and then trains on, so the last one only scores.
+    epochs_done = [*range(0, schedule.epochs, schedule.epochs_per_merge), schedule.epochs] if rows else []
     shards, history = _shards(examples, key, label, shard_count, schedule.seed), []
     try:
-        for done in range(jobs if rows else 0):
+        for done in epochs_done:
             shared = context.broadcast(weights)
-            work = partial(_run_epoch, networks=networks, weights=shared, done=done, rate=rate, schedule=schedule)
+            work = partial(_run_shard, networks=networks, weights=shared, done=done, rate=rate, schedule=schedule)
             totals = _tree_sum(shards.mapPartitionsWithIndex(work))
             shared.destroy()
             history += _epoch_scores(totals, networks, done)
@@ -143,7 +144,7 @@ def _shards(examples: DataFrame, key: str, label: str, count: int, seed: int) ->
     return batches.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _run_epoch(
+def _run_shard(
     shard: int,
     batches: Iterable[pa.RecordBatch],
     networks: Mapping[str, Network],
@@ -155,19 +156,26 @@ def _run_epoch(
     """One shard's score sums for the incoming weights, and its trained weights times its training rows."""
     totals = {(name, split): np.zeros(4) for name in networks for split in SPLITS}
     incoming, batches = weights.value, list(batches)
-    is_scored, is_trained = done > 0 and schedule.keep_history, done < schedule.epochs
     optimizers = {name: Adam(incoming[name], rate) for name in networks}
     dropouts = {name: np.random.default_rng([schedule.seed, done, shard, 1]) for name in networks}
-    training_rows = 0
-    for split in SPLITS if is_scored else [TRAIN]:
-        shuffle = np.random.default_rng([schedule.seed, done, shard, 2])
+    shuffle = np.random.default_rng([schedule.seed, done, shard, 2])
+
+    def visit(split: str, score: bool, train: bool) -> int:
+        rows = 0
         for bags, labels in _mini_batches(batches, split, schedule.batch_size, shuffle):
-            training_rows += len(labels) if split == TRAIN else 0
+            rows += len(labels)
             for name, network in networks.items():
-                if is_scored:
+                if score:
                     totals[name, split] += _score_sums(network.probabilities(incoming[name], bags), labels == 1)
-                if is_trained and split == TRAIN:
+                if train:
                     optimizers[name].step(network.gradient(optimizers[name].weights, bags, labels, dropouts[name]))
+        return rows
+
+    training_rows = visit(TRAIN, score=done > 0, train=done < schedule.epochs)
+    for _ in range(1, min(schedule.epochs_per_merge, schedule.epochs - done)):
+        visit(TRAIN, score=False, train=True)
+    if done > 0:
+        visit(VALIDATION, score=True, train=False)
     yield totals | {(name, "weights"): optimizer.weights * training_rows for name, optimizer in optimizers.items()}
 
 

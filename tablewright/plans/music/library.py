@@ -55,7 +55,7 @@ def song_files(notes: DataFrame) -> DataFrame:
 
 
 def measure_song_files(paths: DataFrame, folder: str) -> DataFrame:
-    """What the written files of ``song_files`` hold, judged by their paths and bytes alone."""
+    """What the written files of ``song_files`` hold, going by their paths and bytes alone."""
     theme = "if(startswith(path, '%/'), '', url_decode(substring_index(path, '/', 1))) AS theme"
     seq_id = "bigint(replace(substring_index(path, '/', -1), '.mid')) AS seq_id"
     return map_files(paths, folder, midi.tally, midi.TALLY_SCHEMA).selectExpr(theme, seq_id, "* EXCEPT (path)")

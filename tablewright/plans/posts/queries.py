@@ -28,7 +28,7 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _train_and_score(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     examples = _examples(spark, data_dir)
-    classifiers, _ = models.train(examples, [model], Schedule(keep_history=False))
+    classifiers, _ = models.train(examples, [model], Schedule(epochs_per_merge=5))
     return classifiers[model].predict(examples).select("post_id", "split", "target", "probability", "predicted")
 
 

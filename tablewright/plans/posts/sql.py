@@ -83,14 +83,14 @@ WITH pieces AS (
     FROM ({POST_CLEAN_TEXT})
 ), stop_words AS (
     SELECT word FROM word_lexicon WHERE is_stop
-), judged AS (
+), marked AS (
     SELECT post_id, place, token, coalesce(lemma, token) AS base,
            token <> '' AND token NOT IN (FROM stop_words) AND coalesce(lemma, token) NOT IN (FROM stop_words) AS kept
     FROM pieces LEFT JOIN word_lexicon ON word = token
 )
 SELECT post_id, coalesce(string_agg(base, ' ' ORDER BY place) FILTER (kept), '') AS lemma_text,
        count(*) FILTER (kept)::INT AS kept_tokens, count(*) FILTER (token <> '' AND NOT kept)::INT AS dropped_tokens
-FROM judged GROUP BY post_id
+FROM marked GROUP BY post_id
 """
 
 POST_TEXT_FREQUENCIES = f"SELECT lemma_text, count(*) AS posts FROM ({POST_LEMMAS}) GROUP BY lemma_text"

@@ -36,7 +36,7 @@ def split_lines(lines: DataFrame, seed: int = 0) -> DataFrame:
 class EncodedLines:
     """Cleaned and split lines, encoded with what was learnt from the training lines alone.
 
-    A test line from a store or with a flag unseen in training cannot be judged, and is ``rejected``.
+    A test line from a store or with a flag unseen in training cannot be encoded, and is ``rejected``.
     """
 
     def __init__(self, lines: DataFrame, seed: int = 0):

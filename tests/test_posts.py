@@ -107,8 +107,8 @@ def test_weights_depend_on_neither_validation_labels_nor_input_order(spark):
 
 def test_more_shards_than_one_merge_takes_still_cover_every_row(spark):
     examples = spark.range(100).selectExpr("id AS post_id", "array(1) AS ids", "'train' AS split", "1 AS target")
-    _, history = models.train(examples, ["small"], Schedule(epochs=2, shards=70))
-    assert [(score.epoch, score.rows) for score in history] == [(1, 100), (2, 100)]
+    _, history = models.train(examples, ["small"], Schedule(epochs=3, shards=70, epochs_per_merge=2))
+    assert [(score.epoch, score.rows) for score in history] == [(2, 100), (3, 100)]
     assert history[1].loss < history[0].loss
 
 
