@@ -58,7 +58,9 @@ def salt_hot_keys(
     execution alone can miss a key that is hot through identical rows, because these compress so well.
     One pass finds the hot keys, as those whose hash fills several quantiles of all the hashes.
     """
-    digest, partner_digest = F.hash(*keys), F.hash(*partner_keys)
+    # Equal values only have equal hashes if they have the same type.
+    alike = [F.col(other).try_cast(rows.schema[key].dataType) for key, other in zip(keys, partner_keys, strict=True)]
+    digest, partner_digest = F.hash(*keys), F.hash(*alike)
     ranks = nested_literal([step / _HOT_KEY_QUANTILES for step in range(_HOT_KEY_QUANTILES)], "array<double>")
     (quantiles,) = rows.agg(F.percentile_approx(digest, ranks, 4 * _HOT_KEY_QUANTILES)).first()
     hot = {value: filled for value, filled in Counter(quantiles).items() if filled > 1}

@@ -44,6 +44,7 @@ def track_hotel_feed(
     feed = ChangeTable(spark, f"{output}/feed", FEED_SCHEMA, PAGE_KEY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # The batch holds both kinds of page; only detail pages have a url of their own.
         latest = latest_per_key(batch, [*PAGE_KEY, "url"], ["fetched_at", "search_id", "fetch_id"])
         arrived = land(spark, latest, f"{output}/arrived")
         new_pages, new_details = run_together(

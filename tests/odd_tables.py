@@ -216,6 +216,7 @@ def search_pages() -> list[tuple]:
 
 def hotel_pages() -> list[tuple]:
     positions = ["1", "1,x", "1,2,3", " -0.1 ,\n+.5 ", ",2", "", "1e2,3", "NaN,1", "1;2"]
+    positions += ["&#45;4&#X2e;5&#x002c;&#160;6", "1&#300;2", "1,2&#;"]
     pages = [map_link(position) + map_link("8,9") for position in positions]
     pages += [
         f"<!-- {map_link('0,0')} --><script>'{map_link('0,0')}'</script>{map_link('3,4')}",

@@ -7,6 +7,7 @@ import pytest
 from tablewright.plans.music import jobs, library, queries, sql
 from tablewright.plans.music.tables import MIDI_FILES, SONG_NOTES
 from tablewright.sources.midi import read_notes
+from tests.brute_force import midi
 from tests.odd_tables import midi_file, tune
 from tests.support import assert_same_rows, duck, records, store, stored
 
@@ -62,16 +63,13 @@ def test_no_damage_makes_decoding_fail_in_any_other_way():
 
 
 def test_library_is_decoded_and_unreadable_files_are_quarantined(spark, data_dir, tmp_path):
-    rows, unreadable = [], []
-    for path, content in visible(data_dir).items():
-        try:
-            rows += [(path, *note[:6]) for note in read_notes(content)]
-        except ValueError as error:
-            unreadable.append((path.split("/")[0], path, str(error)))
+    decoded = {path: midi.notes(content) for path, content in visible(data_dir).items()}
+    rows = [(path, *note) for path, notes in decoded.items() for note in notes or []]
+    unreadable = [(path.split("/")[0], path) for path, notes in decoded.items() if notes is None]
     assert rows and unreadable
     assert_same_rows(queries.midi_decode_notes(spark, data_dir), rows)
     jobs.decode_library(spark, MIDI_FILES.path_in(data_dir), str(tmp_path))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), unreadable)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("error"), unreadable)
 
 
 def test_export_holds_every_playable_note(spark, data_dir):
@@ -149,6 +147,10 @@ def test_each_theme_with_segments_gets_a_piece_of_three_steps(spark, supplied_di
     assert voices == {(t, step): v for t, v in (("sad", {0}), ("dance", {0, 1, 2})) for step in range(3)}
 
 
+def test_themes_without_two_segments_get_no_piece(spark, odd_dir):
+    assert_same_rows(queries.theme_music_generation(spark, odd_dir).select("theme").distinct(), [("sad",)])
+
+
 def test_a_piece_starts_as_one_segment_ends_as_the_other_and_mixes_them_between(spark, tmp_path):
     def drone(pitch: int) -> bytes:
         return midi_file(f"00 90{pitch:02x}40 60 80{pitch:02x}00 " * 64)

@@ -65,6 +65,15 @@ def test_classifier_beats_the_majority_class_on_held_out_posts(spark, supplied_d
     assert all(len(values) == 1 for values in chances.values())
 
 
+def test_classifiers_score_odd_posts_too(spark, odd_dir):
+    for query in (queries.post_classifier_small, queries.post_classifier_deep):
+        scored = query(spark, odd_dir).where("probability BETWEEN 0 AND 1")
+        assert_same_rows(scored.select("post_id", "split", "target"), labelled(odd_dir))
+    sizes = Counter(split for _, split, _ in labelled(odd_dir))
+    best = queries.post_classifier_comparison(spark, odd_dir).where("is_best")
+    assert_same_rows(best.select("split", "posts"), sizes.items())
+
+
 def test_history_covers_every_epoch_and_training_loss_falls(spark, data_dir):
     rows = records(queries.post_training_history(spark, data_dir))
     sizes = Counter(split for _, split, _ in labelled(data_dir))

@@ -38,7 +38,7 @@ def test_salting_spreads_hot_keys_of_either_side_without_adaptive_execution(spar
 
     numbers = spark.range(0, 60_000, 1, 32)
     earlier = numbers.selectExpr("if(id % 3 = 0, 3, id) AS id")
-    later = numbers.selectExpr("id", "if(id % 3 = 1, 4, id) AS previous")
+    later = numbers.selectExpr("id", "int(if(id % 3 = 1, 4, id)) AS previous")
     with session_settings(spark, NO_BROADCAST | SMALL_PARTITIONS | {"spark.sql.adaptive.enabled": "false"}):
         paired = rows_per_task(predecessor_join(earlier, later, "id", "previous", salted=True))
         kept = rows_per_task(semi_join(earlier, numbers))
