@@ -1,0 +1,39 @@
+"""Joins for corpora, where one key may hold a third of the rows and texts are too large to shuffle lightly."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewright.operators.joins import salt_hot_keys
+
+FILTER_WORDS = 2**19
+_BITS_PER_KEY = 3
+
+
+def salted_join(rows: DataFrame, partner: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join with the hot keys of ``rows`` dealt out to several tasks. ``rows`` is read twice, so store it first."""
+    keys = [on] if isinstance(on, str) else on
+    rows, partner = salt_hot_keys(rows, keys, partner, keys, "_salt")
+    return rows.join(partner, [*keys, "_salt"], how).drop("_salt")
+
+
+def with_possible_match(rows: DataFrame, keys: DataFrame, name: str, words: int = FILTER_WORDS) -> DataFrame:
+    """Flag, without shuffling ``rows``, those whose key may be in the one-column table ``keys``.
+
+    This is a blocked Bloom filter. It is broadcast as at most ``words`` 64-bit words however many keys there are;
+    more keys only flag more rows in vain. A row that has a match is always flagged.
+    """
+    (key,) = keys.columns
+    digest = F.xxhash64(key)
+    word = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % words
+    places = [F.shiftright(digest, 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places])
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    flagged = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    return flagged.withColumn(name, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)).drop("_word", "_bits")
+
+
+def possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Thin ``rows`` out ahead of an exact join with ``keys``, so that few rows without a match are shuffled."""
+    return with_possible_match(rows, keys, "_possible").where("_possible").drop("_possible")
