@@ -9,6 +9,7 @@ from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 Configuration = tuple[int, ...]
 
@@ -18,16 +19,19 @@ _STEPS_PER_LENGTH = 2
 _ROUNDED_SHARES = (1.0, 0.98, 0.95, 0.9, 0.8, 0.5)
 
 
-def plan_packing(demand: np.ndarray) -> Counter[Configuration]:
+def plan_packing(demand: np.ndarray, tolerance: float = 2e-4) -> Counter[Configuration]:
     """How many sequences of each configuration hold exactly ``demand[n]`` pieces of each length n from 1.
 
     The capacity is ``len(demand) - 1``. The fractional solution of each pass is rounded in a few ways, and the plan
-    with the fewest sequences wins.
+    with the fewest sequences wins. Passes stop once it is within ``tolerance`` of a packing without any gaps.
     """
     prices, plans = np.arange(len(demand), dtype=float), []
+    good_enough = math.ceil((1 + tolerance) * (demand @ prices) / prices[-1])
     for rate in _LEARNING_RATES:
         fractions, prices = cover_fractionally(demand, prices, rate)
         plans += [round_solution(fractions, demand, share) for share in _ROUNDED_SHARES]
+        if min(map(Counter.total, plans)) <= good_enough:
+            break
     return min(plans, key=Counter.total)
 
 
@@ -59,20 +63,26 @@ def cover_fractionally(
 def best_configuration(prices: np.ndarray) -> Configuration:
     """The most valuable multiset of lengths within the capacity: an unbounded knapsack, by dynamic programming.
 
-    Lengths are offered in ascending order, skipping those that shorter ones can replace at no loss.
+    A room's best filling is one piece, or the best fillings of two parts of the room. The parts can be chosen so
+    that the larger is a single piece or at most two thirds of the room, which lets a band of rooms be filled at once.
     """
-    capacity = len(prices) - 1
-    value, longest = np.zeros(capacity + 1), np.zeros(capacity + 1, int)
-    while length := int((prices > value * (1 + 1e-12)).argmax()):
-        before, span, worth = value.copy(), length, prices[length]
-        while span <= capacity:
-            np.maximum(value[span:], value[:-span] + worth, out=value[span:])
-            span, worth = 2 * span, 2 * worth
-        longest[value > before] = length
-    chosen, room = [], capacity
-    while longest[room]:
-        chosen.append(int(longest[room]))
-        room -= chosen[-1]
+    capacity, single = len(prices) - 1, np.maximum.accumulate(prices.astype(np.float32))
+    padded = np.concatenate([np.full(capacity, -np.inf, np.float32), single])
+    value, low = padded[capacity:], 2
+    while low <= 2 * capacity // 3:
+        high = min(3 * low // 2, 2 * capacity // 3 + 1)
+        larger_parts = sliding_window_view(padded[capacity + low - high // 2 : capacity + high - 1], high // 2)
+        value[low:high] = np.maximum(value[low:high], (larger_parts + value[high // 2 : 0 : -1].copy()).max(axis=1))
+        low = high
+    chosen, rooms = [], [capacity]
+    while rooms:
+        room = rooms.pop()
+        splits = value[1 : room // 2 + 1] + value[room - 1 :: -1][: room // 2]
+        if splits.max(initial=0) > single[room]:
+            part = int(splits.argmax()) + 1
+            rooms += [part, room - part]
+        elif single[room] > 0:
+            chosen.append(int(single[: room + 1].argmax()))
     return tuple(sorted(chosen, reverse=True))
 
 
