@@ -3,10 +3,12 @@
 import hashlib
 import json
 import os
+import re
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from importlib.metadata import version
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -15,16 +17,20 @@ from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tablewright.llm.batches import Fragments, raw_bytes
+from tablewright.llm.batches import Fragments, binary_array, raw_bytes
 
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED_WORD = 64
-_WORDS_PER_CALL = 4096
+_TEXTS_PER_CALL = 256
+_WORDS_PER_RUN = 64
+# A rare word that is a single token. If it turns up in the words themselves, they are encoded one by one.
+_MARKER = b" tofu"
 
 # A split pattern that keeps contractions, letters, single digits and punctuation, and drops all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # The bytes with which the UTF-8 form of a control or white space character can start.
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACED_WORD = re.compile(rb"[ \n][^\x00-\x20\xC2\xE1-\xE3]")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -60,24 +66,33 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as little-endian unsigned 32-bit numbers in one binary value."""
         if not self.word_by_word:
-            return pa.array(self._packed_ids(texts.cast(pa.large_binary()).to_pylist()), pa.large_binary())
+            return pa.array(self._one_by_one(texts.cast(pa.large_binary()).to_pylist()), pa.large_binary())
         data, bounds = raw_bytes(texts)
-        before_word = ((data[1:] == ord(" ")) | (data[1:] == ord("\n"))) & ~_MAY_OPEN_SPACE[np.roll(data, -1)[1:]]
-        before_word[bounds[bounds >= 2] - 2] = False
-        fragments = Fragments(data, bounds, before_word)
-        words = fragments.distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, words))
-        unknown = [at for at, found in enumerate(ids) if found is None]
-        for at, found in zip(unknown, self._packed_ids([words[at] for at in unknown])):
-            ids[at] = found
-            if len(self._remembered) < _REMEMBERED_WORDS and len(words[at]) <= _LONGEST_REMEMBERED_WORD:
-                self._remembered[words[at]] = found
+        fragments = Fragments(data, bounds, _safe_cuts(data, bounds))
+        words = fragments.distinct.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._remembered.get, words), object, len(words))
+        unknown = np.flatnonzero(np.equal(ids, None))
+        follows_space = np.array([bool(_SPACED_WORD.match(word)) for word in words[unknown]], bool)
+        for places, encode in ((unknown[follows_space], self._in_runs), (unknown[~follows_space], self._one_by_one)):
+            ids[places] = np.fromiter(encode(words[places].tolist()), object, len(places))
+        if len(self._remembered) < _REMEMBERED_WORDS:
+            self._remembered |= {words[at]: ids[at] for at in unknown if len(words[at]) <= _LONGEST_REMEMBERED_WORD}
         return fragments.replaced(pa.array(ids, pa.large_binary()))
 
-    def _packed_ids(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        calls = (decoded[start : start + _WORDS_PER_CALL] for start in range(0, len(texts), _WORDS_PER_CALL))
-        return [array("I", ids).tobytes() for call in calls for ids in self._ids(call)]
+    def _one_by_one(self, texts: list[bytes]) -> list[bytes]:
+        calls = batched((text.decode(errors="replace") for text in texts), _TEXTS_PER_CALL)
+        return [array("I", ids).tobytes() for call in calls for ids in self._ids(list(call))]
+
+    def _in_runs(self, words: list[bytes]) -> list[bytes]:
+        """Encode many words as one text with a marker after each, which saves the library's cost per text."""
+        marker = np.frombuffer(self._one_by_one([_MARKER])[0], np.uint32)
+        runs = [_MARKER.join([*run, b""]) for run in batched(words, _WORDS_PER_RUN)]
+        ids = np.frombuffer(b"".join(self._one_by_one(runs)), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, marker))
+        if len(marker) != 1 or len(ends) != len(words):
+            return self._one_by_one(words)
+        bounds = 4 * np.append(0, ends - np.arange(len(ends)))
+        return binary_array(np.delete(ids, ends), bounds).to_numpy(zero_copy_only=False).tolist()
 
 
 @dataclass(frozen=True)
@@ -109,8 +124,17 @@ class TokenizerFile:
         return encoder
 
 
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Cut before the space or line break that leads a word, and between an ASCII letter and a stop or comma."""
+    following = data[1:]
+    before_word = ((following == ord(" ")) | (following == ord("\n"))) & ~_MAY_OPEN_SPACE[np.roll(following, -1)]
+    before_word[bounds[bounds >= 2] - 2] = False
+    after_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+    return before_word | (after_letter & ((following == ord(".")) | (following == ord(","))))
+
+
 def _keeps_words_apart(definition: dict) -> bool:
-    """Whether cutting a text before the last white space character ahead of a word leaves its ids unchanged."""
+    """Whether cutting a text at the ``_safe_cuts`` leaves its ids unchanged."""
 
     def steps(part: str, members: str) -> list[dict]:
         return definition[part].get(members, [definition[part]]) if definition.get(part) else []
@@ -120,7 +144,7 @@ def _keeps_words_apart(definition: dict) -> bool:
         return step["type"] in ("NFC", "Lowercase") or collapses_space
 
     for token in definition.get("added_tokens", []):
-        if token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]:
+        if token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"]):
             return False
     normalizers = steps("normalizer", "normalizers")
     match steps("pre_tokenizer", "pretokenizers"):
