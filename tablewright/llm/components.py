@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.joins import salted_join
+from tablewright.operators.joins import salted_join
 from tablewright.workspace import checkpoint
 
 

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import quoted
 from tablewright.llm.columns import stow, text_of, unstow, with_fields
 from tablewright.llm.components import connected_components
-from tablewright.llm.joins import possible_matches, salted_join, with_possible_match
 from tablewright.llm.shingles import common_shingles, shingle_sets
-from tablewright.operators.joins import salt_hot_keys
+from tablewright.operators.joins import possible_matches, salt_hot_keys, salted_join, with_possible_match
 from tablewright.workspace import checkpoint
 
 _BITMAP_WORDS = 8

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import slices
 from tablewright.llm.columns import indexes, let, stow, text_of, unstow
-from tablewright.llm.joins import salted_join
 from tablewright.llm.perfect_hash import SCHEMA, CountTable, build_count_table
+from tablewright.operators.joins import salted_join
 from tablewright.workspace import checkpoint
 
 

@@ -18,9 +18,9 @@ from sentencepiece import SentencePieceProcessor
 from tablewright.functions.expressions import nested_literal
 from tablewright.llm.batches import Fragments, binary_array, raw_bytes, slices
 from tablewright.llm.columns import stow, text_of, unstow
-from tablewright.llm.joins import salted_join
 from tablewright.llm.piece_lattice import segment_words
 from tablewright.llm.piece_model import SPACE_MARK, PieceModel
+from tablewright.operators.joins import salted_join
 from tablewright.workspace import checkpoint
 
 MAX_WORD_BYTES = 960

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.batches import slices
 from tablewright.llm.columns import stow, text_of, unstow
-from tablewright.llm.joins import possible_matches, salted_join
 from tablewright.llm.tokenizer import TokenizerFile
+from tablewright.operators.joins import possible_matches, salted_join
 from tablewright.sources.folders import Location
 from tablewright.workspace import checkpoint
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import seeded_hash
 from tablewright.llm.columns import stow, text_of, unstow
-from tablewright.llm.joins import salted_join
+from tablewright.operators.joins import salted_join
 from tablewright.workspace import checkpoint
 
 _CLASSES = ("accepted", "rejected")
