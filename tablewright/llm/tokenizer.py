@@ -28,9 +28,9 @@ _MARKER = b" tofu"
 
 # A split pattern that keeps contractions, letters, single digits and punctuation, and drops all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-# The bytes with which the UTF-8 form of a control or white space character can start.
-_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
-_SPACED_WORD = re.compile(rb"[ \n][^\x00-\x20\xC2\xE1-\xE3]")
+# The bytes that can start an added token, or the UTF-8 form of a control or white space character.
+_MAY_OPEN_NO_WORD = np.isin(np.arange(256), [*range(0x21), ord("<"), 0xC2, 0xE1, 0xE2, 0xE3])
+_SPACED_WORD = re.compile(rb"[ \n][^\x00-\x20<\xC2\xE1-\xE3]")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -127,7 +127,7 @@ class TokenizerFile:
 def _safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Cut before the space or line break that leads a word, and between an ASCII letter and a stop or comma."""
     following = data[1:]
-    before_word = ((following == ord(" ")) | (following == ord("\n"))) & ~_MAY_OPEN_SPACE[np.roll(following, -1)]
+    before_word = ((following == ord(" ")) | (following == ord("\n"))) & ~_MAY_OPEN_NO_WORD[np.roll(following, -1)]
     before_word[bounds[bounds >= 2] - 2] = False
     after_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
     return before_word | (after_letter & ((following == ord(".")) | (following == ord(","))))
@@ -144,7 +144,8 @@ def _keeps_words_apart(definition: dict) -> bool:
         return step["type"] in ("NFC", "Lowercase") or collapses_space
 
     for token in definition.get("added_tokens", []):
-        if token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"]):
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        if looks_around or not re.fullmatch(r"<[^\s.,]*", token["content"]):
             return False
     normalizers = steps("normalizer", "normalizers")
     match steps("pre_tokenizer", "pretokenizers"):
