@@ -54,7 +54,9 @@ def stow(df: DataFrame, without: str | None = None, **working: Column) -> DataFr
 
 def unstow(df: DataFrame, *names: str, **computed: Column) -> DataFrame:
     """Bring the stowed columns back and add results, each in the place of an input column of its name."""
-    stowed = {name: F.col("row").getField(name) for name in df.schema["row"].dataType.names}
     results = {name: F.col(quoted(name)) for name in names} | computed
-    merged = {name.lower(): value.alias(name) for name, value in [*stowed.items(), *results.items()]}
-    return df.select(*merged.values())
+    # In a single projection, a restored column would hide a working column of its name from the results.
+    both = df.select("row", *[value.alias(f"result_{number}") for number, value in enumerate(results.values())])
+    columns = [(name, F.col("row").getField(name)) for name in df.schema["row"].dataType.names]
+    columns += [(name, F.col(f"result_{number}")) for number, name in enumerate(results)]
+    return both.select(*{name.lower(): value.alias(name) for name, value in columns}.values())
