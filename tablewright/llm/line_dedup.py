@@ -160,7 +160,7 @@ def _probe_at_shards(
     )
     probes = salted_join(checkpoint(probes), shards.select(F.col("shard").alias("home"), "replicas"), "home")
     probes = probes.withColumn("replica", F.pmod(F.xxhash64("digest", "line_no"), "replicas"))
-    replicas = shards.withColumn("replica", F.explode(indexes(F.col("replicas"))))
+    replicas = shards.withColumn("replica", F.explode(indexes(F.col("replicas")))).drop("replicas")
     meetings = probes.groupBy("home", "replica").cogroup(replicas.groupBy("shard", "replica"))
     common = meetings.applyInArrow(answer, "digest binary, line_no int")
     answers = common.groupBy("digest").agg(F.collect_list("line_no").alias("dropped"))
