@@ -24,6 +24,8 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_MARKS = frozenset(("article", "main", "articlebody"))
 # A class that starts with one of these describes its element's state, as in "has-sidebar".
 _STATE_WORDS = frozenset("category has is no tag with without".split())
+# Python refuses numbers of thousands of digits, and eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ def content_lines(html: str) -> list[Line]:
     certain. If the page marks an article with text, everything outside it is left out too.
     """
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     has_article = any(zone.article for _, zone in reader.lines)
     lines = [(Line(text, zone.article and zone.prose), zone) for text, zone in reader.lines if zone.article == has_article]
