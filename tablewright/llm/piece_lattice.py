@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import nested_literal
 from tablewright.llm.columns import let
-from tablewright.llm.piece_model import PieceModel
+from tablewright.llm.piece_model import POSITION_STEP, PieceModel
 from tablewright.sources.tables import small_table
 
 _UNKNOWN_PENALTY = 10.0
@@ -18,7 +18,7 @@ _AFTER_ALL_MERGES = 2**31 - 1
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the piece ``ids`` of each distinct ``word``, which must be shorter than ``MERGE_STRIDE`` and not empty.
+    """Add the piece ``ids`` of each distinct ``word``, which must be 1 to 1,023 characters long.
 
     If ``words`` is partitioned by word, the lattice is built, grouped and folded without a shuffle. The piece table
     is broadcast; its size is that of the vocabulary.
@@ -62,7 +62,8 @@ def _viterbi(edges: Column, length: Column, model: PieceModel) -> Column:
     def cost_after(path: Column, edge: Column) -> Column:
         if not model.is_bpe:
             return path.cost + edge.cost
-        merged = F.sort_array(F.concat(path.cost, F.transform(edge.cost, lambda merge: merge + edge.start)))
+        placed = F.transform(edge.cost, lambda merge: merge + edge.start * POSITION_STEP)
+        merged = F.sort_array(F.concat(path.cost, placed))
         return F.when(F.size(edge.cost) == 0, path.cost).otherwise(merged)
 
     def advance(best: Column, end: Column) -> Column:

@@ -9,8 +9,8 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 
 SPACE_MARK = "▁"
-# A merge is stored as its rank times this, plus the position in the word at which it happens.
-MERGE_STRIDE = 1024
+# A merge is a number that orders it by its rank, then by its position in a word of under 1,024 characters.
+RANK_STEP, POSITION_STEP = 2048, 2
 
 # Field numbers and values of the model file's public protocol buffer schema.
 _TRAINER_SPEC, _NORMALIZER_SPEC = 2, 3
@@ -84,21 +84,25 @@ class PieceModel:
         return separable
 
     def merges(self) -> dict[str, list[int]]:
-        """For each piece that BPE can build, the merges that build it from its characters."""
+        """For each piece that BPE can build, the merges that build it from its characters.
+
+        A merge that would have come earlier, had its parts existed, directly follows the one that completes them.
+        """
         scores = sorted({score for _, score in self.pieces.values()}, reverse=True)
         rank_of_score = {score: rank for rank, score in enumerate(scores)}
         ranks = {piece: rank_of_score[score] for piece, (_, score) in self.pieces.items()}
         found = {}
         for piece in self.pieces:
-            bounds, merges, latest = list(range(len(piece) + 1)), [], 0
+            bounds, merges, latest = list(range(len(piece) + 1)), [], -1
             while offers := [
                 (ranks[piece[start:end]], start, middle)
                 for start, middle, end in zip(bounds, bounds[1:], bounds[2:])
                 if piece[start:end] in ranks
             ]:
                 rank, start, middle = min(offers)
-                latest = max(latest, rank * MERGE_STRIDE + start)
-                merges.append(latest)
+                merge = rank * RANK_STEP + start * POSITION_STEP
+                merges.append(max(latest, merge) + (merge == latest))
+                latest = max(latest, merge)
                 bounds.remove(middle)
             if len(bounds) == 2:
                 found[piece] = merges
