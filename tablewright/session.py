@@ -1,6 +1,6 @@
 """Spark sessions and session-level helpers."""
 
-import os
+import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -27,19 +27,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "4g") -> SparkSession:
-    """A session for short runs on one machine, where compiling code and touching fresh memory are the main costs."""
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": (
-            "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
-        ),
-        "spark.buffer.pageSize": "1m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.unix.domain.socket.enabled": str(os.name == "posix"),
-    }
-    return build_session(f"local[{cores}]", settings)
+def ensure_checkpoint_folder(spark: SparkSession) -> str:
+    """Return the folder named by ``spark.checkpoint.dir``, and make sure that checkpoints go there.
+
+    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="tablewright-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 @contextmanager

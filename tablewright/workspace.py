@@ -1,31 +1,19 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
-import tempfile
 import uuid
 from functools import partial
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewright.session import run_together
+from tablewright.session import ensure_checkpoint_folder, run_together
 
 _CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder named by ``spark.checkpoint.dir``.
-
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        folder = tempfile.mkdtemp(prefix="tablewright-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    """The folder that all executors share."""
+    return ensure_checkpoint_folder(spark).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

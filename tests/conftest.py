@@ -1,8 +1,7 @@
 import pytest
 
-from tablewright.session import local_session
 from tests import odd_tables
-from tests.support import data_folder, store
+from tests.support import data_folder, local_session, store
 
 
 @pytest.fixture(scope="session")

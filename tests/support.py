@@ -7,15 +7,33 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.session import build_session
 from tablewright.sources.tables import Table
 
 
+def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "4g") -> SparkSession:
+    """A session for short runs on one machine, where compiling code and touching fresh memory are the main costs."""
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -Xmn384m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=256m"
+        ),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.unix.domain.socket.enabled": str(os.name == "posix"),
+    }
+    return build_session(f"local[{cores}]", settings)
+
+
 def data_folder(scale: str) -> str:
     """The folder of supplied tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
