@@ -84,7 +84,8 @@ def salt_hot_keys(
         return F.get(ways, F.array_position(nested_literal(list(hot), "array<int>"), key_digest).cast("int"))
 
     # Unlike a random number, this is the same when a task is repeated.
-    scatter = F.hash(F.spark_partition_id(), *map(quoted, rows.columns))
+    hashable = [quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    scatter = F.hash(F.spark_partition_id(), *hashable)
     every_salt = F.explode(F.sequence(F.lit(0), ways_for(partner_digest) - 1))
     return rows.withColumn(salt, F.pmod(scatter, ways_for(digest))), partner.withColumn(salt, every_salt)
 
