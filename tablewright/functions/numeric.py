@@ -69,3 +69,17 @@ def sign_label(value: ColumnOrName, positive: str, other: str, label_missing: bo
     value = nan_to_null(value)
     label = F.when(value > 0, positive)
     return label.otherwise(other) if label_missing else label.when(value <= 0, other)
+
+
+def spelt_integer(text: str) -> str:
+    """SQL for the bigint that a SQL text such as ``110.0`` or ``5E5`` spells exactly, or else null.
+
+    The digits decide, since a double would take ``1e-400`` for 0.
+    """
+    pattern = r"\A\s*[+-]?(?=\.?[0-9])([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\s*\z"
+    before, after, exponent = (f"regexp_extract({text}, r'{pattern}', {group})" for group in (1, 2, 3))
+    decimals = f"length(trim(TRAILING '0' FROM {before} || {after})) - length({before})"
+    return f"""CASE
+        WHEN {before} || {after} RLIKE '^0+$' THEN 0L
+        WHEN try_cast(ifnull(nullif({exponent}, ''), '0') AS smallint) >= {decimals}
+            THEN try_cast(try_cast({text} AS decimal(38, 0)) AS bigint) END"""

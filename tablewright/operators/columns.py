@@ -4,9 +4,12 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, NumericType, StructType
+from pyspark.sql.types import ArrayType, IntegralType, MapType, NumericType, StructType
 
 from tablewright.functions.expressions import ColumnOrName, column, quoted
+from tablewright.functions.numeric import spelt_integer
+
+ERRORS = "errors"
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -59,3 +62,20 @@ def stack_measures(
         for measure, values in measures.items()
     ]
     return df.select(*keep, F.inline(F.array(*rows)))
+
+
+def typed_cells(cells: DataFrame, schema: StructType) -> DataFrame:
+    """Cast text columns to their declared types. Whole numbers may be written like ``6.0`` or ``5E5``.
+
+    A value that does not fit becomes null, and ``errors`` lists such columns alphabetically, or is null.
+    """
+    values = []
+    for field in schema:
+        cell, kind = quoted(field.name), field.dataType.simpleString()
+        value = f"try_cast({cell} AS {kind})"
+        if isinstance(field.dataType, IntegralType):
+            value = f"coalesce({value}, try_cast({spelt_integer(cell)} AS {kind}))"
+        values.append(f"{value} AS {cell}")
+    failures = [F.when((F.col(quoted(n)) != "") & F.col("_typed")[n].isNull(), n) for n in sorted(schema.names)]
+    typed = with_column_once(cells, "_typed", F.expr(f"struct({', '.join(values)})"))
+    return typed.select("_typed.*", F.nullif(F.concat_ws(",", *failures), F.lit("")).alias(ERRORS))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import nested_literal, quoted
 from tablewright.functions.json import parse_object
+from tablewright.functions.numeric import spelt_integer
 from tablewright.operators.columns import with_column_once
 
 # The spellings of a flag that a record may use, in any case.
@@ -14,15 +15,23 @@ TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
 
-def conform_records(df: DataFrame, body: str, defaults: Mapping[str, str | int | bool]) -> DataFrame:
+def conform_records(
+    df: DataFrame, body: str, defaults: Mapping[str, str | int | bool], aliases: Mapping[str, str] | None = None
+) -> DataFrame:
     """Add ``is_valid``, ``errors`` and one typed column per field of the JSON object in ``body``.
 
-    A field's type is that of its default, which fills in for an absent key. Texts must be JSON
-    strings; integers and flags may also come as text. Anything else fails, an explicit null too.
-    ``errors`` lists the failed fields alphabetically, or names ``body`` if that is not one JSON
-    object. An invalid record has all its fields null.
+    A field's type is that of its default, which fills in for an absent key. ``aliases`` maps other keys
+    to fields; a field's own key wins. Texts must be JSON strings; integers and flags may also come as
+    text. Anything else fails, an explicit null too. ``errors`` lists the failed fields alphabetically,
+    or names ``body`` if that is not one JSON object. An invalid record has all its fields null.
     """
-    parsed = with_column_once(df, "_record", parse_object(body, dict.fromkeys(defaults, "string")))
+    fields_by_key = {name: name for name in defaults}
+    fields_by_key |= {key: name for key, name in (aliases or {}).items() if name in defaults and key not in defaults}
+    parsed = with_column_once(df, "_record", parse_object(body, dict.fromkeys(fields_by_key, "string")))
+    for key, name in fields_by_key.items():
+        if key != name:
+            record = F.col("_record")
+            parsed = parsed.withColumn("_record", record.withField(quoted(name), F.coalesce(record[name], record[key])))
     converted, values = _convert_fields(parsed, defaults)
     failed = [F.when(F.expr(f"{values[name]} IS NULL"), name) for name in sorted(defaults)]
     errors = F.when(F.isnull("_record"), body).otherwise(F.nullif(F.concat_ws(",", *failed), F.lit("")))
@@ -55,12 +64,9 @@ def _text(tagged: str) -> str:
 
 def _integer(tagged: str) -> str:
     """Digits with an optional sign, quoted or not, or any other spelling of a whole number, such as 7.0."""
-    token = f"substring_index({tagged}, '_', 1)"
-    exact = f"try_cast({token} AS decimal(38, 18))"
     return rf"""CASE
         WHEN {tagged} RLIKE r'\A(_[+-]?[0-9]+|-?[0-9]+_)\z' THEN try_cast(replace({tagged}, '_') AS bigint)
-        WHEN try_cast({token} AS double) = 0 THEN 0L
-        WHEN try_cast({token} AS double) % 1 = 0 AND {exact} % 1 = 0 THEN try_cast({exact} AS bigint) END"""
+        ELSE {spelt_integer(f"substring_index({tagged}, '_', 1)")} END"""
 
 
 def _flag(tagged: str) -> str:
@@ -69,4 +75,4 @@ def _flag(tagged: str) -> str:
         WHEN {tagged} IN ('true_', 'false_') THEN {tagged} = 'true_'
         WHEN {tagged} RLIKE r'(?i)\A_({"|".join(TRUE_WORDS)})\z' THEN true
         WHEN {tagged} RLIKE r'(?i)\A_({"|".join(FALSE_WORDS)})\z' THEN false
-        ELSE CASE try_cast(substring_index({tagged}, '_', 1) AS double) WHEN 1 THEN true WHEN 0 THEN false END END"""
+        ELSE try_element_at(map(1L, true, 0L, false), {spelt_integer(f"substring_index({tagged}, '_', 1)")}) END"""

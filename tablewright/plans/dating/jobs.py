@@ -4,26 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans.dating import study
 from tablewright.plans.dating.tables import EXPORT_ENCODING, SPEED_DATES, UNUSED
+from tablewright.sources.exports import CsvExport, Names
 from tablewright.sources.tables import read_source, write_table, write_tables
-from tablewright.sources.text_files import read_csv
 
 # Shorter headers that some exports use.
 HEADER_ALIASES = {"match": "is_match", "dec": "decision", "like": "liking", "from": "hometown"}
+EXPORT = CsvExport(SPEED_DATES, HEADER_ALIASES, EXPORT_ENCODING)
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read the declared columns of the wide Latin-1 CSV export."""
-    return read_csv(spark, path, SPEED_DATES.schema, EXPORT_ENCODING, aliases=HEADER_ALIASES)
-
-
-def ingest_export(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the CSV export, without the columns that the study does not use, to ``<output>/dates``."""
-    return write_table(read_export(spark, source).drop(*UNUSED), f"{output}/dates")
+def ingest_export(
+    spark: SparkSession, source: str, output: str, names: Names | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Write the Latin-1 CSV export's used columns to ``<output>/dates``, and count its ``rejected_values``."""
+    return EXPORT.adapted(names, line_breaks).ingest(spark, source, output, "dates", lambda rows: rows.drop(*UNUSED))
 
 
 def report_matches(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> DataFrame:
     """Write the match report, both correlation matrices and the decision factors; return the report."""
-    dates = read_source(spark, SPEED_DATES, source, source_format, csv=read_export).drop(*UNUSED)
+    dates = read_source(spark, SPEED_DATES, source, source_format, csv=EXPORT.read).drop(*UNUSED)
     tables = {
         "match_report": study.match_report(dates),
         "interest_correlations": study.interest_correlations(dates),

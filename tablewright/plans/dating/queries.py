@@ -14,7 +14,7 @@ def dating_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the dates as Latin-1 CSV and load the columns that the study uses."""
     folder = scratch_folder(spark, "dating-csv")
     write_csv(spread(SPEED_DATES.load(spark, data_dir)), f"{folder}/export", EXPORT_ENCODING)
-    return jobs.ingest_export(spark, f"{folder}/export", folder)
+    return jobs.ingest_export(spark, f"{folder}/export", folder).drop("errors")
 
 
 def dating_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:

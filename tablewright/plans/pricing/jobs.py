@@ -1,4 +1,8 @@
-"""Entry points for training the price model and for pricing with it."""
+"""Entry points for training the price model and for pricing with it.
+
+For CSV sources, ``names`` maps an export's own header names to those of the table. Turn ``line_breaks`` off
+if no field has any, so that a very large file is read by many tasks. Requests take the same ``names``.
+"""
 
 import time
 
@@ -10,34 +14,35 @@ from tablewright.operators.partitions import spread
 from tablewright.plans.pricing import requests, training
 from tablewright.plans.pricing.tables import CAR_PRICES, PRICE_REQUESTS
 from tablewright.session import run_together
+from tablewright.sources.exports import CsvExport, Names
 from tablewright.sources.tables import read_source, small_table, write_table, write_tables
-from tablewright.sources.text_files import read_csv
 from tablewright.workspace import checkpoint
 
 MODEL_NAME = "daily_price"
 RUN_SCHEMA = "seed int, test_share double, features int, training_seconds double, " + ", ".join(
     f"{split}_rows bigint, {split}_r2 double, {split}_rmse double, {split}_mae double" for split in ("train", "test")
 )
+EXPORT = CsvExport(CAR_PRICES, line_number="listing_id", ignore_case=False)
 
 
-def read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Read the CSV export of cars and their prices."""
-    return read_csv(spark, path, CAR_PRICES.schema, line_breaks=line_breaks, line_number="listing_id")
-
-
-def ingest_export(spark: SparkSession, source: str, output: str, line_breaks: bool = True) -> DataFrame:
-    """Write the CSV export as a typed table to ``<output>/car_prices``.
-
-    Turn ``line_breaks`` off if no field has any, so that a very large file is read by many tasks.
-    """
-    return write_table(read_export(spark, source, line_breaks), f"{output}/car_prices")
+def ingest_export(
+    spark: SparkSession, source: str, output: str, names: Names | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Write CSV exports of any layout as one typed table to ``<output>/car_prices``, and count ``rejected_values``."""
+    return EXPORT.adapted(names, line_breaks).ingest(spark, source, output)
 
 
 def build_features(
-    spark: SparkSession, source: str, output: str, seed: int = training.DEFAULT_SEED, source_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    seed: int = training.DEFAULT_SEED,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Write the cars' labelled feature vectors and the feature names; return the former."""
-    cars = training.split_cars(_read_cars(spark, source, source_format), seed)
+    cars = training.split_cars(_read(spark, source, source_format, names, line_breaks), seed)
     encoder = training.fit_encoder(cars)
     tables = {"features": training.feature_matrix(cars, encoder), "feature_names": encoder.feature_table(spark)}
     return write_tables(tables, output)["features"]
@@ -50,12 +55,14 @@ def train_and_register(
     name: str = MODEL_NAME,
     seed: int = training.DEFAULT_SEED,
     source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Train the price model, register it as the next version in ``<output>/<name>`` and return its errors.
 
     The listings that lack a number or the price go to ``<output>/set_aside``.
     """
-    listings = _read_cars(spark, source, source_format)
+    listings = _read(spark, source, source_format, names, line_breaks)
     cars = training.split_cars(listings, seed)
     started = time.monotonic()
     model = training.fit_price_model(cars)
@@ -85,17 +92,24 @@ def list_runs(spark: SparkSession, model: str) -> DataFrame:
 
 
 def price_fleet(
-    spark: SparkSession, source: str, model: str, output: str, version: int | None = None, source_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    model: str,
+    output: str,
+    version: int | None = None,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Write every listing's price under a registered model to ``<output>/fleet_prices``."""
     loaded = ModelRegistry(spark, model).load(version)
-    prices = training.price_listings(loaded, _read_cars(spark, source, source_format))
+    prices = training.price_listings(loaded, _read(spark, source, source_format, names, line_breaks))
     return write_table(prices, f"{output}/fleet_prices")
 
 
-def validate_requests(spark: SparkSession, source: str, output: str) -> DataFrame:
+def validate_requests(spark: SparkSession, source: str, output: str, names: Names | None = None) -> DataFrame:
     """Write each stored request once with typed fields, and the invalid ones to ``<output>/quarantine``."""
-    checked = checkpoint(requests.validate(spread(PRICE_REQUESTS.read(spark, source))).distinct())
+    checked = checkpoint(requests.validate(spread(PRICE_REQUESTS.read(spark, source)), names).distinct())
     tables = {"requests": checked.drop("body", "requested_at"), "quarantine": _quarantine(checked)}
     return write_tables(tables, output)["requests"]
 
@@ -107,6 +121,7 @@ def score_requests(
     output: str | None = None,
     record: str | None = None,
     version: int | None = None,
+    names: Names | None = None,
 ) -> DataFrame:
     """Price the requests stored at ``source`` into ``<output>/prices``, or one JSON ``record`` given directly.
 
@@ -116,14 +131,14 @@ def score_requests(
         raise ValueError("Give either a record, or a source and an output.")
     loaded = ModelRegistry(spark, model).load(version)
     if record is not None:
-        return small_table(spark, [(requests.price_car(spark, loaded, record),)], "prediction double")
-    answers = checkpoint(requests.answer(spread(PRICE_REQUESTS.read(spark, source)), loaded).distinct())
+        return small_table(spark, [(requests.price_car(spark, loaded, record, names),)], "prediction double")
+    answers = checkpoint(requests.answer(spread(PRICE_REQUESTS.read(spark, source)), loaded, names).distinct())
     prices = answers.where("prediction IS NOT NULL").select("request_id", "prediction", "unseen_fields")
     return write_tables({"prices": prices, "quarantine": _quarantine(answers)}, output)["prices"]
 
 
-def _read_cars(spark: SparkSession, source: str, source_format: str) -> DataFrame:
-    return read_source(spark, CAR_PRICES, source, source_format, csv=read_export)
+def _read(spark: SparkSession, source: str, source_format: str, names: Names | None, line_breaks: bool) -> DataFrame:
+    return read_source(spark, CAR_PRICES, source, source_format, csv=EXPORT.adapted(names, line_breaks).read)
 
 
 def _quarantine(checked: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def car_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cars as CSV and load them into a typed table."""
     folder = scratch_folder(spark, "car-csv")
     write_csv(spread(CAR_PRICES.load(spark, data_dir)), f"{folder}/export")
-    return jobs.ingest_export(spark, f"{folder}/export", folder)
+    return jobs.ingest_export(spark, f"{folder}/export", folder).drop("errors")
 
 
 def car_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,24 +9,27 @@ from pyspark.sql import functions as F
 from tablewright.ml.linear import LinearModel
 from tablewright.operators.records import conform_records
 from tablewright.plans.pricing.tables import DEFAULT_CAR
+from tablewright.sources.exports import Names
 from tablewright.sources.tables import small_table
 
 
-def validate(requests: DataFrame) -> DataFrame:
+def validate(requests: DataFrame, names: Names | None = None) -> DataFrame:
     """Type each request's car fields and fill defaults. Only invalid requests keep their ``body``."""
-    checked = conform_records(requests, "body", DEFAULT_CAR)
+    checked = conform_records(requests, "body", DEFAULT_CAR, names)
     return checked.withColumn("body", F.when(~F.col("is_valid"), F.col("body")))
 
 
-def answer(requests: DataFrame, model: LinearModel) -> DataFrame:
+def answer(requests: DataFrame, model: LinearModel, names: Names | None = None) -> DataFrame:
     """Give each request a ``prediction`` and its ``unseen_fields``, or else its ``errors``."""
-    return model.predict(validate(requests)).drop(*DEFAULT_CAR)
+    return model.predict(validate(requests, names)).drop(*DEFAULT_CAR)
 
 
-def price_car(spark: SparkSession, model: LinearModel, car: Mapping[str, object] | str) -> float | None:
+def price_car(
+    spark: SparkSession, model: LinearModel, car: Mapping[str, object] | str, names: Names | None = None
+) -> float | None:
     """Price one car, given as a mapping or as JSON text, by the same rules as a stored request."""
     body = car if isinstance(car, str) else json.dumps(dict(car))
-    reply = answer(small_table(spark, [(body,)], "body string"), model).first()
+    reply = answer(small_table(spark, [(body,)], "body string"), model, names).first()
     if not reply.is_valid:
         raise ValueError(f"Invalid request: {reply.errors}")
     return reply.prediction

@@ -10,13 +10,14 @@ from tablewright.workspace import checkpoint, checkpoint_all
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of rental workbooks, keeping repeated rows."""
-    return read_workbooks(spark, path, RENTALS.schema)
+    """Read a folder of rental workbooks, keeping repeated rows, with the ``errors`` of each."""
+    return read_workbooks(spark, path, RENTALS.schema, report_errors=True)
 
 
 def ingest_workbooks(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Merge a folder of overlapping workbooks into ``<output>/rentals``, one row per rental."""
-    return merge_new_rows(read_export(spark, source), f"{output}/rentals", "rental_id")
+    rentals = read_source(spark, RENTALS, source, "xlsx", xlsx=read_export)
+    return merge_new_rows(rentals, f"{output}/rentals", "rental_id")
 
 
 def report_delays(spark: SparkSession, source: str, output: str, source_format: str = "xlsx") -> DataFrame:

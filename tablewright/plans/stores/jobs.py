@@ -1,4 +1,8 @@
-"""Entry points of the weekly sales study."""
+"""Entry points of the weekly sales study.
+
+For CSV sources, ``names`` maps an export's own header names to those of the table. Turn ``line_breaks`` off
+if no field has any, so that a very large file is read by many tasks.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,32 +11,30 @@ from tablewright.functions.numeric import is_finite
 from tablewright.plans.stores.models import METHODS, SalesStudy
 from tablewright.plans.stores.preparation import EncodedLines, typed_lines
 from tablewright.plans.stores.tables import LABEL, NUMBERS, STORE_WEEKS
+from tablewright.sources.exports import CsvExport, Names
 from tablewright.sources.tables import read_source, write_table, write_tables
-from tablewright.sources.text_files import read_csv
-
-HEADER_ALIASES = {"Date": "week_date"}
-
-
-def read_export(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Read the sales CSV export, whose store numbers and flags are written like ``6.0``."""
-    return read_csv(
-        spark, path, STORE_WEEKS.schema, line_breaks=line_breaks, aliases=HEADER_ALIASES, line_number="row_id"
-    )
 
+EXPORT = CsvExport(STORE_WEEKS, names={"Date": "week_date"}, line_number="row_id")
 
-def ingest_export(spark: SparkSession, source: str, output: str, line_breaks: bool = True) -> DataFrame:
-    """Write the CSV export as a typed table to ``<output>/store_weeks``.
 
-    Turn ``line_breaks`` off if no field has any, so that a very large file is read by many tasks.
-    """
-    return write_table(typed_lines(read_export(spark, source, line_breaks)), f"{output}/store_weeks")
+def ingest_export(
+    spark: SparkSession, source: str, output: str, names: Names | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Write the CSV export as a typed table to ``<output>/store_weeks``, and count its ``rejected_values``."""
+    return EXPORT.adapted(names, line_breaks).ingest(spark, source, output, prepare=typed_lines)
 
 
 def build_features(
-    spark: SparkSession, source: str, output: str, seed: int = 0, source_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    seed: int = 0,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Write labelled feature vectors, the feature names and the rejected test lines; return the features."""
-    lines = EncodedLines(_read(spark, source, source_format), seed)
+    lines = EncodedLines(_read(spark, source, source_format, names, line_breaks), seed)
     features = lines.accepted.select(
         "row_id",
         "split",
@@ -48,19 +50,32 @@ def build_features(
 
 
 def tune_penalty(
-    spark: SparkSession, source: str, output: str, model: str = "ridge", seed: int = 0, source_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    model: str = "ridge",
+    seed: int = 0,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Search the ``ridge`` or ``lasso`` penalty; write the trials and the refitted weights, and return the trials."""
-    study = SalesStudy(_read(spark, source, source_format), seed)
+    study = SalesStudy(_read(spark, source, source_format, names, line_breaks), seed)
     tuned = study.tune(model)
     return write_tables({"trials": study.trials(tuned), "coefficients": study.coefficients([tuned])}, output)["trials"]
 
 
 def compare_models(
-    spark: SparkSession, source: str, output: str, seed: int = 0, source_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    output: str,
+    seed: int = 0,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Compare the plain, ridge and lasso models; write scores, weights, row counts and rejected lines."""
-    lines = _read(spark, source, source_format)
+    lines = _read(spark, source, source_format, names, line_breaks)
     study = SalesStudy(lines, seed)
     models = [study.tune(name) for name in METHODS]
     row_counts = lines.agg(F.count("*").alias("read"), F.count_if(is_finite(LABEL)).alias("labelled")).withColumns(
@@ -78,5 +93,5 @@ def compare_models(
     return write_tables(tables, output)["scores"]
 
 
-def _read(spark: SparkSession, source: str, source_format: str) -> DataFrame:
-    return read_source(spark, STORE_WEEKS, source, source_format, csv=read_export)
+def _read(spark: SparkSession, source: str, source_format: str, names: Names | None, line_breaks: bool) -> DataFrame:
+    return read_source(spark, STORE_WEEKS, source, source_format, csv=EXPORT.adapted(names, line_breaks).read)

@@ -18,7 +18,7 @@ def store_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the sales lines as CSV and load them into a typed table."""
     folder = scratch_folder(spark, "store-csv")
     write_csv(spread(STORE_WEEKS.load(spark, data_dir)), f"{folder}/export")
-    return jobs.ingest_export(spark, f"{folder}/export", folder)
+    return jobs.ingest_export(spark, f"{folder}/export", folder).drop("errors")
 
 
 def store_preview(spark: SparkSession, data_dir: str) -> DataFrame:

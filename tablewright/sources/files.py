@@ -4,11 +4,12 @@ Spark has no sink for single files, and its ``binaryFile`` source passes over na
 an underscore, so the tasks here use Arrow's file systems (local, HDFS, S3, GCS, Azure).
 """
 
+import os
 import posixpath
 import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -23,6 +24,7 @@ from tablewright.sources.tables import small_table
 from tablewright.workspace import checkpoint
 
 BLOCK_BYTES = 8 * 2**20
+_NAMES_PER_BATCH = 10_000
 
 
 class Folder:
@@ -53,11 +55,19 @@ class Folder:
                 stream.write(piece)
         self._files.move(draft, target)
 
-    def visible(self, kind: fs.FileType, subfolder: str | None = None) -> list[str]:
-        """Names of the files or folders in here, or in a subfolder, that do not start with a dot."""
-        selector = fs.FileSelector(self._resolve(subfolder) if subfolder else self._root, allow_not_found=True)
-        entries = self._files.get_file_info(selector)
-        return sorted(entry.base_name for entry in entries if entry.type == kind and entry.base_name[0] != ".")
+    def visible(self, kind: fs.FileType, subfolder: str | None = None) -> Iterator[str]:
+        """Names of the files or folders in here, or in a subfolder, that do not start with a dot, in no order.
+
+        A mounted folder is streamed. For other stores, Arrow only offers a folder's listing as a whole.
+        """
+        folder = self._resolve(subfolder) if subfolder else self._root
+        if isinstance(self._files, fs.LocalFileSystem) and os.path.isdir(folder):
+            is_wanted = os.DirEntry.is_file if kind == fs.FileType.File else os.DirEntry.is_dir
+            names = (entry.name for entry in os.scandir(folder) if is_wanted(entry))
+        else:
+            entries = self._files.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            names = (entry.base_name for entry in entries if entry.type == kind)
+        return (name for name in names if name[0] != ".")
 
     def _resolve(self, path: str) -> str:
         if any(piece in ("", ".", "..") for piece in path.split("/")):
@@ -91,8 +101,8 @@ def list_subfolder_files(spark: SparkSession, folder: str) -> DataFrame:
     def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for subfolder in batch["subfolder"].to_pylist():
-                paths = [f"{subfolder}/{name}" for name in source.visible(fs.FileType.File, subfolder)]
-                yield pa.record_batch({"path": pa.array(paths, pa.string())})
+                for names in batched(source.visible(fs.FileType.File, subfolder), _NAMES_PER_BATCH):
+                    yield pa.record_batch({"path": [f"{subfolder}/{name}" for name in names]})
 
     subfolders = small_table(spark, [(name,) for name in source.visible(fs.FileType.Directory)], "subfolder string")
     return subfolders.mapInArrow(list_files, "path string").repartition(spark.sparkContext.defaultParallelism, "path")

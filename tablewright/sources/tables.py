@@ -1,14 +1,17 @@
 """Declared tables, and Parquet as the format for everything that jobs hand to each other."""
 
+import warnings
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tablewright.operators.columns import ERRORS
 from tablewright.session import run_together
 from tablewright.sources.folders import Location
 from tablewright.workspace import scratch_folder
@@ -44,12 +47,22 @@ def read_source(
     """Read a job's input from Parquet, or from an export with the reader named after its format.
 
     An export is parsed once into Parquet, so that the job's later passes read only the columns they need.
+    If the reader reports ``errors``, a warning counts the values that became null.
     """
     if source_format == "parquet":
         return table.read(spark, path)
     if source_format not in readers:
         raise ValueError(f"Cannot read {table.name} from {source_format!r}; use one of {['parquet', *readers]}.")
-    return write_table(readers[source_format](spark, path), scratch_folder(spark, table.name))
+    parsed = write_table(readers[source_format](spark, path), scratch_folder(spark, table.name))
+    if ERRORS in parsed.columns and (rejected := dict(rejected_values(parsed).collect())):
+        warnings.warn(f"Values in {path} did not fit their column's type and count as missing: {rejected}")
+    return parsed.drop(ERRORS)
+
+
+def rejected_values(parsed: DataFrame) -> DataFrame:
+    """From the ``errors`` of a parsed export, the number of values ``rejected`` in each column that has any."""
+    names = parsed.select(F.explode(F.split(ERRORS, ",")).alias("column_name"))
+    return names.groupBy("column_name").agg(F.count("*").alias("rejected"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

@@ -1,13 +1,16 @@
 """CSV and JSON files."""
 
+import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tablewright.functions.expressions import quoted
-from tablewright.operators.columns import nested_as_json, without_nan
+from tablewright.operators.columns import ERRORS, nested_as_json, typed_cells, without_nan
 from tablewright.operators.ordering import with_rows_before
 from tablewright.sources.tables import replacing
 from tablewright.workspace import checkpoint
@@ -20,6 +23,7 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 ROWS_PER_CSV_FILE = 1_000_000
+_FILE_PIECE = "struct(_metadata.file_path, _metadata.file_block_start) AS _piece"
 
 
 def write_csv(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
@@ -40,41 +44,67 @@ def read_csv(
     line_breaks: bool = True,
     aliases: Mapping[str, str] | None = None,
     line_number: str | None = None,
+    optional: Sequence[str] = (),
+    ignore_case: bool = True,
+    report_errors: bool = False,
 ) -> DataFrame:
     """Read CSV files with a header. Empty fields, and values that do not fit their type, become null.
 
-    The declared columns are found by header name, ignoring case, among any others; ``aliases`` maps
-    further header names to declared ones. If the files lack the declared column ``line_number``, it
-    counts their rows from 1. Without a schema the types are inferred, at the price of an extra pass.
-    Turn ``line_breaks`` off if no field has any, which lets Spark split large files.
+    Each file's own header places the declared columns among any others; ``aliases`` maps further header
+    names, the empty one too, to declared ones. A file that lacks a column is refused, unless the column is
+    ``optional`` or is the ``line_number``, which then counts the rows of all files from 1. With
+    ``report_errors``, the column ``errors`` names each row's values that did not fit.
+
+    Without a schema the types are inferred, and all files must have the same header. Turn ``line_breaks``
+    off if no field has any, which lets Spark split large files.
     """
-    # Left unset, the last option defaults to NUL, which the parser then drops from quoted fields.
-    reader = spark.read.options(**CSV_DIALECT, encoding=encoding, multiLine=line_breaks, charToEscapeQuoteEscaping='"')
+
+    def reader() -> DataFrameReader:
+        # Left unset, the last option defaults to NUL, which the parser then drops from quoted fields.
+        options = {"encoding": encoding, "multiLine": line_breaks, "charToEscapeQuoteEscaping": '"'}
+        return spark.read.options(**CSV_DIALECT, **options)
+
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    declared = StructType.fromDDL(schema)
-    header = reader.csv(path).columns or declared.names
-    by_name = {(aliases or {}).get(title, title).lower(): title for title in header}
-    found = {by_name[field.name.lower()]: field for field in declared if field.name.lower() in by_name}
-    absent = [name for name in declared.names if name.lower() not in by_name]
-    if absent and absent != [line_number]:
-        raise ValueError(f"The CSV header in {path} lacks the columns {absent}.")
-    types = {title: field.dataType.simpleString() for title, field in found.items()}
-    in_file = ", ".join(f"{quoted(title)} {types.get(title, 'string')}" for title in header)
-    # Every file's header is checked, except that Spark cannot check one with an unnamed column.
-    has_unnamed = any(title == f"_c{position}" for position, title in enumerate(header))
-    rows = reader.option("enforceSchema", has_unnamed).schema(in_file).csv(path)
-    renamed = [f"{quoted(title)} AS {quoted(field.name)}" for title, field in found.items()]
-    if not absent:
-        return rows.selectExpr(*renamed)
-    return _with_line_number(rows, renamed, line_number).selectExpr(*map(quoted, declared.names))
-
-
-def _with_line_number(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Number a file scan's rows in the order of file names and of lines within each file."""
-    piece = "struct(_metadata.file_path, _metadata.file_block_start) AS _piece"
-    placed = checkpoint(rows.selectExpr(*columns, piece, "monotonically_increasing_id() AS _place"))
-    return with_rows_before(placed, [], "_piece", ["_place"], name).withColumn(name, F.col(name) + 1)
+        return reader().options(inferSchema=True, enforceSchema=False).csv(path)
+    declared, spelt = StructType.fromDDL(schema), str.lower if ignore_case else str
+    layouts, needs_numbers = [], False
+    for files in _files_by_header(spark, path):
+        # When it infers a multi-line header, Spark takes an escaped file name for a pattern a second time.
+        titles = reader().csv(files[0], multiLine=line_breaks and "\\" not in files[0]).columns
+        header = ["" if title == f"_c{at}" else title for at, title in enumerate(titles)]
+        places = {spelt((aliases or {}).get(title, title)): at for at, title in enumerate(header or declared.names)}
+        absent = [name for name in declared.names if spelt(name) not in places]
+        if lacking := [name for name in absent if name not in (line_number, *optional)]:
+            raise ValueError(f"The CSV header in {files[0]} lacks the columns {lacking}.")
+        needs_numbers |= line_number in absent
+        texts = reader().schema(", ".join(f"c{at} string" for at in range(len(header or declared)))).csv(files)
+        cells = {name: "string(NULL)" if name in absent else f"c{places[spelt(name)]}" for name in declared.names}
+        layouts.append(texts.selectExpr(*[f"{cell} AS {quoted(name)}" for name, cell in cells.items()], _FILE_PIECE))
+    rows = reduce(DataFrame.union, layouts)
+    typed = typed_cells(_with_line_number(rows, line_number) if needs_numbers else rows, declared)
+    return typed if report_errors else typed.drop(ERRORS)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files that are not empty, grouped by their first line; just ``path`` if they all agree."""
+    headers = (
+        spark.read.text(path)
+        .where("_metadata.file_block_start = 0 AND trim(value) != ''")
+        .selectExpr("_metadata.file_path", "xxhash64(value) AS line", "monotonically_increasing_id() AS place")
+        .groupBy("file_path")
+        .agg(F.min_by("line", "place").alias("header"))
+    )
+    groups = [files for _, files in headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).collect()]
+    if len(groups) < 2:
+        return [[path]]
+    return [[re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in files] for files in sorted(groups)]
+
+
+def _with_line_number(rows: DataFrame, name: str) -> DataFrame:
+    """Where the column ``name`` is empty, number rows in the order of file names and of lines within each file."""
+    placed = checkpoint(rows.withColumn("_place", F.monotonically_increasing_id()))
+    numbered = with_rows_before(placed, [], "_piece", ["_place"], "_before")
+    return numbered.withColumn(name, F.coalesce(quoted(name), (F.col("_before") + 1).cast("string")))
 
 
 def write_json(df: DataFrame, path: str) -> None:
@@ -82,6 +112,14 @@ def write_json(df: DataFrame, path: str) -> None:
     replacing(df, path).option("ignoreNullFields", "false").json(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: str | StructType, arrays: bool = False) -> DataFrame:
-    """Read JSON Lines files or, with ``arrays``, files that each hold one list of records."""
-    return spark.read.schema(schema).options(multiLine=arrays, mode="FAILFAST").json(path)
+def read_json(spark: SparkSession, path: str, schema: str, arrays: bool = False) -> DataFrame:
+    """Read JSON Lines files or, with ``arrays``, files that each hold one list of records. Broken files are refused."""
+    if not arrays:
+        return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    # Spark ignores whatever follows a file's first value, so the file is parsed as the first of two lists.
+    both = F.concat(F.lit("["), F.regexp_replace("value", r"\A\uFEFF", ""), F.lit(",[]]"))
+    strict = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
+    lists = F.explode(F.array(F.from_json(both, ArrayType(ArrayType(StructType.fromDDL(schema))), strict)))
+    files = spark.read.text(path, wholetext=True).select("_metadata.file_path", lists.alias("lists"))
+    refusal = F.raise_error(F.concat("file_path", F.lit(" does not hold exactly one JSON list.")))
+    return files.select(F.inline(F.when(F.size("lists") == 2, F.col("lists")[0]).otherwise(refusal)))

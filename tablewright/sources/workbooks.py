@@ -5,7 +5,8 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from functools import reduce
+from itertools import groupby, islice
 from xml.etree import ElementTree
 from xml.sax.saxutils import escape
 
@@ -13,16 +14,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tablewright.functions.expressions import quoted
-from tablewright.operators.columns import without_nan
-from tablewright.sources.files import write_files
+from tablewright.operators.columns import ERRORS, typed_cells, without_nan
+from tablewright.sources.files import read_files, write_files
+from tablewright.sources.folders import Location
+from tablewright.sources.tables import small_table
 
 ROWS_PER_WORKBOOK = 200_000
 ROWS_PER_BATCH = 10_000
 LARGEST_EXACT_NUMBER = 10**15 - 1
 _XML_BLOCK_BYTES = 16 * 2**10
+_ENDING = ".[xX][lL][sS][xX]"
 
 # Names fixed by the Office Open XML standard (ECMA-376).
 _SCHEMAS = "http://schemas.openxmlformats.org"
@@ -54,10 +58,13 @@ _NEEDS_ESCAPE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the first sheet of every workbook, finding the declared columns by their header names."""
-    fields = StructType.fromDDL(schema).fields
-    names = [field.name for field in fields]
+def read_workbooks(spark: SparkSession, path: str, schema: str, report_errors: bool = False) -> DataFrame:
+    """Read the first sheet of every workbook, finding the declared columns by their header names.
+
+    Values that do not fit their type become null; with ``report_errors``, the column ``errors`` names them.
+    """
+    declared = StructType.fromDDL(schema)
+    names = declared.names
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,9 +73,9 @@ def read_workbooks(spark: SparkSession, path: str, schema: str) -> DataFrame:
                 while block := list(islice(rows, ROWS_PER_BATCH)):
                     yield pa.record_batch([pa.array(cells, pa.string()) for cells in zip(*block)], names)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "[!~]*.[xX][lL][sS][xX]").load(path)
-    cells = files.select("path", "content").mapInArrow(read, ", ".join(f"{quoted(name)} string" for name in names))
-    return without_nan(cells.selectExpr(*[_typed(field) for field in fields]))
+    cells = _workbook_files(spark, path).mapInArrow(read, ", ".join(f"{quoted(name)} string" for name in names))
+    typed = without_nan(typed_cells(cells, declared))
+    return typed if report_errors else typed.drop(ERRORS)
 
 
 def write_workbooks(df: DataFrame, folder: str, rows_per_workbook: int = ROWS_PER_WORKBOOK) -> None:
@@ -84,13 +91,18 @@ def write_workbooks(df: DataFrame, folder: str, rows_per_workbook: int = ROWS_PE
     write_files(without_nan(df).mapInArrow(pack, "path string, content binary"), folder)
 
 
-def _typed(field: StructField) -> str:
-    """Cast a cell's text to its declared type. Whole numbers may be stored like ``6.0`` or ``5E5``."""
-    cell, kind = quoted(field.name), field.dataType.simpleString()
-    if not isinstance(field.dataType, IntegralType):
-        return f"try_cast({cell} AS {kind}) AS {cell}"
-    number = f"try_cast({cell} AS decimal(38, 18))"
-    return f"coalesce(try_cast({cell} AS {kind}), if({number} % 1 = 0, try_cast({number} AS {kind}), NULL)) AS {cell}"
+def _workbook_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``content`` of each workbook, also of those that Spark hides for a leading underscore."""
+    folder, pattern = posixpath.split(path) if Location(spark, path).is_file() else (path, f"_*{_ENDING}")
+    hidden = Location(spark, folder or ".").matching(pattern) if pattern.startswith("_") else []
+    scans = [
+        read_files(small_table(spark, [(posixpath.basename(file),) for file in files], "path string"), parent)
+        for parent, files in groupby(hidden, posixpath.dirname)
+    ]
+    if folder == path or not hidden:
+        visible = spark.read.format("binaryFile").option("pathGlobFilter", f"[!~_]*{_ENDING}").load(path)
+        scans.append(visible.select("path", "content"))
+    return reduce(DataFrame.union, scans)
 
 
 def _named_cells(content: bytes, names: Sequence[str], source: str) -> Iterator[list[str | None]]:

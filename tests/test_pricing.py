@@ -1,3 +1,4 @@
+import json
 import math
 from collections import defaultdict
 from types import SimpleNamespace
@@ -6,12 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright import cli
 from tablewright.ml.linear import SignatureError
 from tablewright.ml.registry import ModelRegistry
-from tablewright.plans.pricing import jobs, queries
+from tablewright.plans.pricing import jobs, queries, requests
 from tablewright.plans.pricing.requests import price_car
 from tablewright.plans.pricing.tables import CAR_PRICES, CATEGORIES, DEFAULT_CAR, LABEL, NUMBERS, PRICE_REQUESTS
 from tablewright.sources.folders import Location
+from tablewright.sources.tables import small_table
 from tablewright.sources.text_files import write_csv
 from tests.brute_force import regression
 from tests.brute_force.requests import validate
@@ -181,3 +184,25 @@ def test_a_stopped_run_registers_nothing_and_versions_stay_loadable(spark, odd_d
     train(3)
     assert_same_rows(jobs.list_runs(spark, f"{tmp_path}/m").select("model_version", "seed"), [(1, 1), (2, 3)])
     assert registry.load(1).to_json() == first != registry.load().to_json()
+
+
+def test_a_number_is_whole_only_if_its_digits_say_so(spark):
+    numbers = {"1e-400": None, "1.00000000000000000000001": None, "0e-400": 0, "-0.0": 0, "10e-1": 1, "0.01E2": 1}
+    bodies = [(number, field, f'{{"{field}": {number}}}') for number in numbers for field in ("mileage", "has_gps")]
+    checked = requests.validate(small_table(spark, bodies, "number string, field string, body string"))
+    values = checked.selectExpr("number", "if(field = 'mileage', mileage, bigint(has_gps)) AS value")
+    assert_same_rows(values, [*numbers.items()] * 2)
+
+
+def test_training_and_scoring_take_the_same_name_mapping(spark, supplied_dir, tmp_path):
+    names, cars = {"remote_unlock": "has_connect"}, CAR_PRICES.load(spark, supplied_dir)
+    write_csv(cars.withColumnRenamed("has_connect", "remote_unlock"), f"{tmp_path}/export")
+    with pytest.raises(ValueError, match="has_connect"):
+        jobs.train_and_register(spark, f"{tmp_path}/export", str(tmp_path))
+    paths = ["--source", f"{tmp_path}/export", "--output", str(tmp_path)]
+    cli.main(["pricing-train", *paths, "--names", json.dumps(names), "--no-line-breaks"])
+
+    def price(record: str) -> float:
+        return jobs.score_requests(spark, f"{tmp_path}/{jobs.MODEL_NAME}", record=record, names=names).first()[0]
+
+    assert price('{"remote_unlock": false}') == price('{"has_connect": false}') != price("{}")

@@ -63,6 +63,36 @@ def test_foreign_csv_is_read_by_header_and_numbered_across_files(spark, tmp_path
         read_csv(spark, str(tmp_path), schema)
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_each_csv_file_is_read_by_its_own_header_and_misfits_are_named(spark, tmp_path, line_breaks):
+    (tmp_path / "a [1].csv").write_text(",power,mileage,label\n0,110,50000,1.0\n1,1e-400,5E5,1.5\n")
+    (tmp_path / "b%20é.csv").write_text(",label,mileage,other,power\n2,0.0,70000,x,90\n3,,many,x,\n")
+    schema = "id int, mileage bigint, power bigint, label int"
+    table = read_csv(spark, str(tmp_path), schema, line_breaks=line_breaks, aliases={"": "id"}, report_errors=True)
+    expected = [(0, 50_000, 110, 1, None), (1, 500_000, None, None, "label,power"), (2, 70_000, 90, 0, None)]
+    assert_same_rows(table, [*expected, (3, None, None, None, "mileage")])
+    with pytest.warns(UserWarning, match="'mileage': 1"):
+        read_source(spark, Table("cars", schema), str(tmp_path), "csv", csv=lambda *_: table)
+    (tmp_path / "c.csv").write_text(",label,mileage\n4,0,1\n")
+    with pytest.raises(ValueError, match="c.csv lacks the columns .*power"):
+        read_csv(spark, str(tmp_path), schema, aliases={"": "id"})
+
+
+@pytest.mark.parametrize("text", ['[{"a": 1}', '[{"a": 1}] x', '[{"a": 1}]]', '{"a": 1}\n{"a": 2}', "[] []"])
+def test_a_broken_json_array_is_refused(spark, tmp_path, text):
+    # Corrupted on purpose.
+    (tmp_path / "feed.json").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD|exactly one JSON list"):
+        read_json(spark, str(tmp_path), "a int", arrays=True).collect()
+
+
+def test_workbooks_with_a_leading_underscore_are_read(spark, tmp_path):
+    write_workbooks(spark.range(0, 20, 1, 2), str(tmp_path))
+    next(tmp_path.glob("*.xlsx")).rename(tmp_path / "_may.xlsx")
+    assert_same_rows(read_workbooks(spark, str(tmp_path), "id bigint"), [(i,) for i in range(20)])
+    assert [read_workbooks(spark, str(file), "id bigint").count() for file in tmp_path.glob("*.xlsx")] == [10, 10]
+
+
 def test_json_files_may_hold_one_list_of_records(spark, tmp_path):
     (tmp_path / "feed.json").write_text(json.dumps([{"a": 1, "other": "x"}, {}], indent=2))
     assert_same_rows(read_json(spark, str(tmp_path), "a int", arrays=True), [(1,), (None,)])
