@@ -1,58 +1,75 @@
-"""Training text classifiers across a cluster by iterative parameter mixing (McDonald et al., 2010).
+"""Text classifiers on MLlib's multilayer perceptron.
 
-The examples are shuffled into shards once. An epoch is one Spark job: every shard runs mini-batches
-from the shared weights, and a tree reduction averages the results. Only weights travel, and a lost
-task is repeated from the checkpointed shards with the same random numbers.
-
-MLlib's perceptron is no substitute: it has no embedding layer, dropout or per-epoch validation,
-and its sigmoid layers barely learn at the depth needed here.
+The average of a sequence's embeddings is a linear layer over each id's share of the sequence, so the perceptron's
+first layer is the embedding table. An epoch is one step of MLlib's gradient descent over all training examples.
+No setting depends on the size of the data or of the cluster.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.hashing import seeded_hash
-from tablewright.ml.metrics import PROBABILITY_MARGIN
-from tablewright.ml.network import Adam, Bags, Network
-from tablewright.operators.sampling import TRAIN
+from tablewright.ml.metrics import binary_metrics
+from tablewright.operators.sampling import TRAIN, shuffled_batches
+from tablewright.session import run_together
 from tablewright.workspace import checkpoint
 
 VALIDATION = "validation"
-SPLITS = (TRAIN, VALIDATION)
-MIN_SHARD_ROWS = 1024
-MAX_SHARD_IDS = 4_000_000
-_SCORING_ROWS = 128
-_MERGE_FAN_IN = 64
 
-# What shards add up, per network: the score sums of each split, and under "weights" the row-weighted weights.
-Totals = dict[tuple[str, str], np.ndarray]
+# Inputs are scaled to this root mean square, except ids whose own is below a tenth of that of all words together.
+_INPUT_SIZE = 12.0
+_RARE_SHARE = 0.1
+_EXAMPLES_PER_TASK = 20_000
+_MIN_EXAMPLES_PER_TASK = 1000
 
 
 @dataclass(frozen=True)
-class Schedule:
-    """How to train.
+class Network:
+    """Averaged embeddings of ``vocabulary_size`` ids, then sigmoid layers of the ``hidden`` widths."""
 
-    ``learning_rate`` and ``shards`` default to what suits the data and the cluster; fix ``shards`` to
-    get the same weights on any cluster. With several ``epochs_per_merge``, shards train that long on
-    their own (Stich, 2019): this saves jobs and traffic, but the history has only the merged epochs.
-    """
+    hidden: tuple[int, ...]
+    vocabulary_size: int
+    embedding_width: int = 64
+
+    @property
+    def layers(self) -> list[int]:
+        """All widths, from the input to the two classes."""
+        return [self.vocabulary_size, self.embedding_width, *self.hidden, 2]
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Zero embeddings, and orthogonal layers that undo a sigmoid's offset of 1/2 and slope of 1/4.
+
+        With these, signals neither fade nor grow from layer to layer, so one step size suits any depth.
+        """
+        chance, parts = np.random.default_rng(seed), [np.zeros((self.vocabulary_size + 1) * self.embedding_width)]
+        for inputs, outputs in pairwise(self.layers[1:]):
+            left, _, right = np.linalg.svd(chance.normal(size=(inputs, outputs)), full_matrices=False)
+            matrix = 4 * left @ right
+            parts += [matrix.ravel(), -matrix.sum(axis=0) / 2]
+        return np.concatenate(parts)
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How to train."""
 
     epochs: int = 50
     batch_size: int = 64
-    learning_rate: float | None = None
-    shards: int | None = None
+    learning_rate: float = 0.005
     seed: int = 0
-    epochs_per_merge: int = 1
 
 
 class EpochScore(NamedTuple):
@@ -62,155 +79,92 @@ class EpochScore(NamedTuple):
     epoch: int
     split: str
     rows: int
-    positives: int
     loss: float
     accuracy: float
 
 
-@dataclass(frozen=True)
-class Classifier:
-    """A network with trained weights."""
-
-    network: Network
-    weights: np.ndarray
-
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add the ``probability`` of class 1 and the ``predicted`` class, from unpadded ``ids``."""
-        network, weights = self.network, self.weights.astype(np.float64)
-
-        @F.arrow_udf("double")
-        def probability(sequences: pa.Array) -> pa.Array:
-            parts = [sequences.slice(start, _SCORING_ROWS) for start in range(0, len(sequences) + 1, _SCORING_ROWS)]
-            # Rounding hides the last bits, which can depend on a row's place in its batch.
-            return pa.array(np.concatenate([network.probabilities(weights, Bags.of(part)) for part in parts]).round(9))
-
-        scored = df.withColumn("probability", probability("ids"))
-        return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+def predict(classifier: PipelineModel, sequences: DataFrame) -> DataFrame:
+    """Add the ``probability`` of class 1 and the ``predicted`` class to rows with padded ``token_ids``."""
+    probability = vector_to_array("chances")[1]
+    predicted = (probability > 0.5).cast("int").alias("predicted")
+    return classifier.transform(sequences).select(*sequences.columns, probability.alias("probability"), predicted)
 
 
 def train_classifiers(
-    examples: DataFrame, key: str, label: str, networks: Mapping[str, Network], schedule: Schedule
-) -> tuple[dict[str, Classifier], list[EpochScore]]:
-    """Train networks side by side on rows with ``ids``, a 0/1 label and a ``split``; also return their history.
-
-    Validation rows are only ever scored.
-    """
-    context = examples.sparkSession.sparkContext
-    rows, training_rows, ids = examples.selectExpr(
-        "count(*)", f"count_if(split = '{TRAIN}')", "ifnull(sum(size(ids) + 1), 0)"
-    ).first()
-    shard_count = schedule.shards or max(
-        2, min(context.defaultParallelism, rows // MIN_SHARD_ROWS), math.ceil(ids / MAX_SHARD_IDS)
-    )
-    rate = schedule.learning_rate or _suitable_rate(training_rows / shard_count / schedule.batch_size)
-    weights = {name: network.initial_weights(schedule.seed) for name, network in networks.items()}
-    # Each job scores the weights that it is given and then trains on, so the last one only scores.
-    epochs_done = [*range(0, schedule.epochs, schedule.epochs_per_merge), schedule.epochs] if rows else []
-    shards, history = _shards(examples, key, label, shard_count, schedule.seed), []
-    try:
-        for done in epochs_done:
-            shared = context.broadcast(weights)
-            work = partial(_run_shard, networks=networks, weights=shared, done=done, rate=rate, schedule=schedule)
-            totals = _tree_sum(shards.mapPartitionsWithIndex(work))
-            shared.destroy()
-            history += _epoch_scores(totals, networks, done)
-            if training_rows and done < schedule.epochs:
-                weights = {name: totals[name, "weights"] / training_rows for name in networks}
-    finally:
-        shards.unpersist()
-    return {name: Classifier(networks[name], weights[name]) for name in networks}, history
-
-
-def _suitable_rate(steps_per_epoch: float) -> float:
-    """Averaging does not add up the shards' steps, so short shards need larger ones."""
-    return min(max(4e-3 / max(steps_per_epoch, 1), 1e-4), 2e-3)
-
-
-def _shards(examples: DataFrame, key: str, label: str, count: int, seed: int) -> RDD:
-    """Shuffle the examples into partitions of Arrow batches, cached so that epochs decode no rows."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
-            yield pa.record_batch({"batch": [packed]})
-
-    packed = (
-        examples.repartition(count, seeded_hash(seed, "shard", key))
-        .sortWithinPartitions(key)
-        .select("ids", F.col(label).alias("label"), (F.col("split") == TRAIN).alias("is_training"))
-        .mapInArrow(pack, "batch binary")
-    )
-    batches = checkpoint(packed).rdd.map(lambda row: pa.ipc.open_stream(row.batch).read_next_batch())
-    return batches.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def _run_shard(
-    shard: int,
-    batches: Iterable[pa.RecordBatch],
+    examples: DataFrame,
+    key: str,
+    label: str,
     networks: Mapping[str, Network],
-    weights: Broadcast,
-    done: int,
-    rate: float,
     schedule: Schedule,
-) -> Iterator[Totals]:
-    """One shard's score sums for the incoming weights, and its trained weights times its training rows."""
-    totals = {(name, split): np.zeros(4) for name in networks for split in SPLITS}
-    incoming, batches = weights.value, list(batches)
-    optimizers = {name: Adam(incoming[name], rate) for name in networks}
-    dropouts = {name: np.random.default_rng([schedule.seed, done, shard, 1]) for name in networks}
-    shuffle = np.random.default_rng([schedule.seed, done, shard, 2])
-
-    def visit(split: str, score: bool, train: bool) -> int:
-        rows = 0
-        for bags, labels in _mini_batches(batches, split, schedule.batch_size, shuffle):
-            rows += len(labels)
-            for name, network in networks.items():
-                if score:
-                    totals[name, split] += _score_sums(network.probabilities(incoming[name], bags), labels == 1)
-                if train:
-                    optimizers[name].step(network.gradient(optimizers[name].weights, bags, labels, dropouts[name]))
-        return rows
-
-    training_rows = visit(TRAIN, score=done > 0, train=done < schedule.epochs)
-    for _ in range(1, min(schedule.epochs_per_merge, schedule.epochs - done)):
-        visit(TRAIN, score=False, train=True)
-    if done > 0:
-        visit(VALIDATION, score=True, train=False)
-    yield totals | {(name, "weights"): optimizer.weights * training_rows for name, optimizer in optimizers.items()}
-
-
-def _mini_batches(
-    batches: list[pa.RecordBatch], split: str, size: int, shuffle: np.random.Generator
-) -> Iterator[tuple[Bags, np.ndarray]]:
-    if not batches:
-        return
-    examples = pa.concat_batches(batches)
-    in_split = examples["is_training"].to_numpy(zero_copy_only=False) == (split == TRAIN)
-    examples = examples.take(shuffle.permutation(np.flatnonzero(in_split)))
-    sequences, labels = examples["ids"], examples["label"].to_numpy()
-    for start in range(0, len(labels), size):
-        yield Bags.of(sequences.slice(start, size)), labels[start : start + size]
-
-
-def _score_sums(chances: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
-    """Rows, rows of class 1, summed cross-entropy and correct predictions."""
-    likelihood = np.where(is_positive, chances, 1 - chances).clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
-    is_right = (chances > 0.5) == is_positive
-    return np.array([len(chances), is_positive.sum(), -np.log(likelihood).sum(), is_right.sum()])
-
-
-def _epoch_scores(totals: Totals, names: Iterable[str], epoch: int) -> Iterator[EpochScore]:
-    for name, split in product(names, SPLITS):
-        rows, positives, loss, right = totals[name, split].tolist()
-        if rows:
-            yield EpochScore(name, epoch, split, int(rows), int(positives), loss / rows, right / rows)
-
-
-def _tree_sum(parts: RDD) -> Totals:
-    """Add up dictionaries of arrays, in several levels once there are too many for one place."""
-
-    def add(left: Totals, right: Totals) -> Totals:
-        return {key: left.get(key, 0) + right.get(key, 0) for key in left | right}
-
-    depth = math.ceil(math.log(parts.getNumPartitions(), _MERGE_FAN_IN))
-    return parts.treeReduce(add, depth) if depth > 1 else parts.reduce(add)
+    scored_epochs: Sequence[int] = (),
+    tasks: int | None = None,
+) -> tuple[dict[str, PipelineModel], list[EpochScore]]:
+    """Train networks side by side on rows with padded ``token_ids``, a 0/1 label and a ``split``.
+
+    Also returns the scores of both splits after each of the ``scored_epochs``; validation rows are only ever scored.
+    The number of ``tasks`` changes the speed, and the weights by no more than rounding. Without training rows, the
+    classifiers give every text a probability of one half.
+    """
+    spark, is_training = examples.sparkSession, F.col("split") == TRAIN
+    (vocabulary_size,) = {network.vocabulary_size for network in networks.values()}
+    featurizer, training_rows = _fit_featurizer(examples.where(is_training), vocabulary_size)
+    features = checkpoint(featurizer.transform(examples).select(key, "split", label, "features"))
+    if training_rows:
+        # Whole batches go to the tasks, so MLlib forms the same blocks however many tasks there are.
+        busy = min(spark.sparkContext.defaultParallelism, math.ceil(training_rows / _MIN_EXAMPLES_PER_TASK))
+        tasks = tasks or max(busy, training_rows // _EXAMPLES_PER_TASK)
+        batches = shuffled_batches(features.where(is_training), [], key, schedule.batch_size, schedule.seed)
+        training = checkpoint(batches.repartition(tasks, "batch_no").sortWithinPartitions("batch_no", "slot"))
+    else:
+        undecided = spark.range(0, 2, 1, 1).selectExpr(f"id AS {label}", "array(0) AS token_ids")
+        training = featurizer.transform(undecided)
+
+    def train(name: str) -> tuple[PipelineModel, list[EpochScore]]:
+        one_epoch = MultilayerPerceptronClassifier(
+            layers=networks[name].layers,
+            solver="gd",
+            maxIter=1,
+            stepSize=schedule.learning_rate,
+            blockSize=schedule.batch_size,
+            labelCol=label,
+            probabilityCol="chances",
+        )
+        one_epoch.setInitialWeights(Vectors.dense(networks[name].initial_weights(schedule.seed)))
+        history = []
+        for epoch in range(1, schedule.epochs + 1):
+            if training_rows or epoch == 1:
+                perceptron = one_epoch.fit(training)
+                _continue_from(one_epoch, perceptron)
+            if epoch in scored_epochs:
+                scores = binary_metrics(predict(PipelineModel([perceptron]), features), label, ["split"])
+                history += [EpochScore(name, epoch, *score) for score in sorted(scores.collect())]
+        return PipelineModel([*featurizer.stages, perceptron]), history
+
+    trained = run_together(spark, *[partial(train, name) for name in networks])
+    return {name: model for name, (model, _) in zip(networks, trained)}, [s for _, scores in trained for s in scores]
+
+
+def _continue_from(estimator: MultilayerPerceptronClassifier, model: MultilayerPerceptronClassificationModel) -> None:
+    """Start the next fit from a model's weights. Passing them through Python would take as long as an epoch."""
+    estimator.clear(estimator.initialWeights)
+    estimator._java_obj.setInitialWeights(model._java_obj.weights())
+
+
+def _fit_featurizer(training: DataFrame, vocabulary_size: int) -> tuple[PipelineModel, int]:
+    """The stages from ids to their scaled shares, and the number of training rows.
+
+    Scaling an input only changes the unit of its embedding. It lets rare words learn as fast as the padding.
+    """
+    ids = [str(number) for number in range(vocabulary_size)]
+    stages = [
+        SQLTransformer(statement="SELECT *, CAST(token_ids AS array<string>) AS id_texts FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary(ids, "id_texts", "id_counts"),
+        Normalizer(p=1.0, inputCol="id_counts", outputCol="id_shares"),
+    ]
+    shares = PipelineModel(stages).transform(training)
+    rows, scales = training.count(), np.ones(vocabulary_size)
+    if rows:
+        sizes = shares.agg(Summarizer.normL2(F.col("id_shares"))).first()[0].toArray() / math.sqrt(rows)
+        scales = _INPUT_SIZE / np.maximum(sizes, _RARE_SHARE * np.linalg.norm(sizes[1:]) or 1.0)
+    scaling = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="id_shares", outputCol="features")
+    return PipelineModel([*stages, scaling]), rows

@@ -83,10 +83,8 @@ def encode(texts: DataFrame, text: str, vocabulary: DataFrame) -> DataFrame:
 
 
 def padded(ids: str, length: int) -> Column:
-    """Append padding up to ``length``; a longer sequence keeps its last ``length`` ids."""
-    surplus = F.size(ids) - length
-    kept = F.slice(ids, F.greatest(surplus, F.lit(0)) + 1, length)
-    return F.concat(kept, F.array_repeat(F.lit(PADDING_ID), -surplus))
+    """Append padding up to ``length``; a longer sequence stays whole."""
+    return F.concat(ids, F.array_repeat(F.lit(PADDING_ID), length - F.size(ids)))
 
 
 def _looked_up(text: str, dictionary: DataFrame, is_text: bool) -> Column:

@@ -6,25 +6,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.ml.classifier import Schedule
+from tablewright.ml.classifier import Schedule, predict
 from tablewright.ml.metrics import binary_metrics
 from tablewright.operators import tokens
 from tablewright.operators.distributions import density_curve
+from tablewright.operators.sampling import TRAIN
 from tablewright.plans.posts import exploration, models, preparation
 from tablewright.plans.posts.tables import IS_LABELLED, SHORT_POSTS, WORD_LEXICON
+from tablewright.sources.exports import CsvExport, Names
 from tablewright.sources.tables import read_source, write_table, write_tables
-from tablewright.sources.text_files import read_csv
 from tablewright.workspace import scratch_folder
 
+EXPORT = CsvExport(SHORT_POSTS, names={"id": "post_id"}, line_number="post_id", optional=("target",))
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read posts from CSV files whose texts may hold quotes and line breaks."""
-    return read_csv(spark, path, SHORT_POSTS.schema, aliases={"id": "post_id"}, line_number="post_id")
 
-
-def ingest_export(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Write the CSV export as a typed table to ``<output>/short_posts``."""
-    return write_table(read_export(spark, source), f"{output}/short_posts")
+def ingest_export(
+    spark: SparkSession, source: str, output: str, names: Names | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Write the CSV export as a typed table to ``<output>/short_posts``, and count its ``rejected_values``."""
+    return EXPORT.adapted(names, line_breaks).ingest(spark, source, output)
 
 
 def chart_word_lengths(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> DataFrame:
@@ -49,7 +49,7 @@ def encode_posts(
 ) -> tuple[DataFrame, DataFrame]:
     """Return the vocabulary and each post's unpadded ``ids``, both held in shared scratch storage."""
     folder = scratch_folder(spark, "encoded-posts")
-    texts = _lemma_texts(spark, source, lexicon, source_format)
+    texts = write_table(_lemma_texts(spark, source, lexicon, source_format), f"{folder}/lemmas")
     vocabulary = _store_vocabulary(texts, folder)
     return vocabulary, write_table(tokens.encode(texts, "lemma_text", vocabulary), f"{folder}/sequences")
 
@@ -90,22 +90,40 @@ def compare_classifiers(
     lexicon: str,
     output: str,
     epochs: int = Schedule.epochs,
+    history_step: int = 10,
     seed: int = 0,
     source_format: str = "csv",
 ) -> DataFrame:
-    """Train both classifiers; write their ``comparison``, ``history``, ``models`` and ``vocabulary``."""
+    """Train and store both classifiers, and write their ``comparison`` and ``history``.
+
+    The history scores both splits every ``history_step`` epochs and after the last.
+    """
     vocabulary, sequences = encode_posts(spark, source, lexicon, source_format)
-    examples = preparation.labelled_examples(sequences)
-    classifiers, history = models.train(examples, list(models.NETWORKS), Schedule(epochs, seed=seed))
-    tables = {
-        "comparison": models.comparison_table(spark, history),
-        "history": models.history_table(spark, history),
-        "models": models.model_table(spark, classifiers),
-        "vocabulary": vocabulary,
-    }
+    length = preparation.longest_sequence(sequences)
+    examples, scored_epochs = preparation.labelled_examples(sequences, length), range(epochs, 0, -history_step)
+    classifiers, history = models.train(examples, list(models.NETWORKS), Schedule(epochs, seed=seed), scored_epochs)
+    models.store_classifiers(classifiers, vocabulary, length, output)
+    tables = {"comparison": models.comparison_table(examples, history), "history": models.history_table(spark, history)}
     return write_tables(tables, output)["comparison"]
 
 
+def fit_classifier(
+    spark: SparkSession,
+    source: str,
+    lexicon: str,
+    output: str,
+    model: str = "small",
+    epochs: int = Schedule.epochs,
+    source_format: str = "csv",
+) -> DataFrame:
+    """Fit a vocabulary, a padded length and one classifier to all labelled posts, and store them in ``output``."""
+    vocabulary, sequences = encode_posts(spark, source, lexicon, source_format)
+    length = preparation.longest_sequence(sequences)
+    examples = preparation.labelled_examples(sequences, length).withColumn("split", F.lit(TRAIN))
+    classifiers, _ = models.train(examples, [model], Schedule(epochs))
+    return models.store_classifiers(classifiers, vocabulary, length, output)
+
+
 def classify_posts(
     spark: SparkSession,
     source: str,
@@ -115,20 +133,20 @@ def classify_posts(
     model: str = "small",
     source_format: str = "csv",
 ) -> DataFrame:
-    """Score posts into ``<output>/predictions`` with a model from the output folder of ``compare_classifiers``.
+    """Score posts into ``<output>/predictions`` with a classifier stored in ``trained``; nothing is fitted again.
 
-    Loss and accuracy on those of the posts that have a label go to ``<output>/metrics``.
+    The posts need no labels. Loss and accuracy on those that have one go to ``<output>/metrics``.
     """
-    classifier = models.stored_classifier(spark.read.parquet(f"{trained}/models"), model)
-    vocabulary = spark.read.parquet(f"{trained}/vocabulary")
-    sequences = tokens.encode(_lemma_texts(spark, source, lexicon, source_format), "lemma_text", vocabulary)
-    predictions = write_table(classifier.predict(sequences).drop("ids"), f"{output}/predictions")
+    classifier, vocabulary, length = models.load_classifier(spark, trained, model)
+    encoded = tokens.encode(_lemma_texts(spark, source, lexicon, source_format), "lemma_text", vocabulary)
+    sequences = encoded.withColumns({"known_tokens": F.size("ids"), "token_ids": tokens.padded("ids", length)})
+    predictions = write_table(predict(classifier, sequences.drop("ids")), f"{output}/predictions")
     write_table(binary_metrics(predictions.where(IS_LABELLED), "target", []), f"{output}/metrics")
     return predictions
 
 
 def _read(spark: SparkSession, source: str, source_format: str) -> DataFrame:
-    return read_source(spark, SHORT_POSTS, source, source_format, csv=read_export)
+    return read_source(spark, SHORT_POSTS, source, source_format, csv=EXPORT.read)
 
 
 def _lemma_texts(spark: SparkSession, source: str, lexicon: str, source_format: str) -> DataFrame:

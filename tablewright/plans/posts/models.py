@@ -1,76 +1,66 @@
 """The two disaster classifiers, the tables that compare them, and their stored form."""
 
+import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import astuple
+from functools import partial
 
-import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.ml.classifier import VALIDATION, Classifier, EpochScore, Schedule, train_classifiers
-from tablewright.ml.network import Network
+from tablewright.ml.classifier import VALIDATION, EpochScore, Network, Schedule, train_classifiers
 from tablewright.plans.posts.preparation import VOCABULARY_SIZE
-from tablewright.sources.tables import small_table
+from tablewright.session import run_together
+from tablewright.sources.tables import small_table, write_tables
 
 NETWORKS = {
     "small": Network(hidden=(32, 16), vocabulary_size=VOCABULARY_SIZE),
-    "deep": Network(hidden=(256, 128, 64, 32, 16), dropout=0.25, vocabulary_size=VOCABULARY_SIZE),
+    "deep": Network(hidden=(256, 128, 64, 32, 16), vocabulary_size=VOCABULARY_SIZE),
 }
 HISTORY_SCHEMA = "model string, epoch int, split string, posts bigint, loss double, accuracy double"
 COMPARISON_SCHEMA = (
     "model string, split string, posts bigint, majority_share double, loss double, accuracy double, is_best boolean"
 )
-MODEL_SCHEMA = (
-    "model string, hidden array<int>, dropout double, vocabulary_size int, embedding_width int, weights binary"
-)
+MODEL_SCHEMA = "model string, padded_length int, folder string"
 
 
 def train(
-    examples: DataFrame, names: Sequence[str], schedule: Schedule
-) -> tuple[dict[str, Classifier], list[EpochScore]]:
-    """Train the named networks on the same split, in the same passes over the data."""
-    return train_classifiers(examples, "post_id", "target", {name: NETWORKS[name] for name in names}, schedule)
+    examples: DataFrame, names: Sequence[str], schedule: Schedule = Schedule(), scored_epochs: Sequence[int] = ()
+) -> tuple[dict[str, PipelineModel], list[EpochScore]]:
+    """Train the named networks on the same split."""
+    networks = {name: NETWORKS[name] for name in names}
+    return train_classifiers(examples, "post_id", "target", networks, schedule, scored_epochs)
 
 
 def history_table(spark: SparkSession, history: Sequence[EpochScore]) -> DataFrame:
     """Loss and accuracy per model, epoch and split."""
-    rows = [(score.model, score.epoch, score.split, score.rows, score.loss, score.accuracy) for score in history]
-    return small_table(spark, rows, HISTORY_SCHEMA)
+    return small_table(spark, history, HISTORY_SCHEMA)
 
 
-def comparison_table(spark: SparkSession, history: Sequence[EpochScore]) -> DataFrame:
+def comparison_table(examples: DataFrame, history: Sequence[EpochScore]) -> DataFrame:
     """The last epoch's scores beside the majority baseline, marking the lowest validation loss."""
+    larger_class = F.greatest(F.count_if(F.col("target") == 1), F.count_if(F.col("target") == 0))
+    majority = dict(examples.groupBy("split").agg(larger_class / F.count("*")).collect())
     final = [score for score in history if score.epoch == history[-1].epoch]
     validated = [score for score in final if score.split == VALIDATION]
     best = min(validated, key=lambda score: score.loss) if validated else next(iter(final), None)
-    rows = [
-        (
-            score.model,
-            score.split,
-            score.rows,
-            max(score.positives, score.rows - score.positives) / score.rows,
-            score.loss,
-            score.accuracy,
-            score.model == best.model,
-        )
-        for score in final
-    ]
-    return small_table(spark, rows, COMPARISON_SCHEMA)
+    rows = [(s.model, s.split, s.rows, majority[s.split], s.loss, s.accuracy, s.model == best.model) for s in final]
+    return small_table(examples.sparkSession, rows, COMPARISON_SCHEMA)
 
 
-def model_table(spark: SparkSession, classifiers: Mapping[str, Classifier]) -> DataFrame:
-    """One row per classifier, with its shape and its weights as little-endian 32-bit floats."""
-    rows = [
-        (name, *astuple(classifier.network), classifier.weights.astype("<f4").tobytes())
-        for name, classifier in classifiers.items()
-    ]
-    return small_table(spark, rows, MODEL_SCHEMA)
+def store_classifiers(
+    classifiers: Mapping[str, PipelineModel], vocabulary: DataFrame, padded_length: int, output: str
+) -> DataFrame:
+    """Save each classifier to a new folder, then write the ``vocabulary`` and the table ``models`` that names them."""
+    spark, run = vocabulary.sparkSession, f"pipelines/{uuid.uuid4().hex}"
+    run_together(spark, *[partial(model.save, f"{output}/{run}/{name}") for name, model in classifiers.items()])
+    listing = small_table(spark, [(name, padded_length, f"{run}/{name}") for name in classifiers], MODEL_SCHEMA)
+    return write_tables({"models": listing, "vocabulary": vocabulary}, output)["models"]
 
 
-def stored_classifier(models: DataFrame, name: str) -> Classifier:
-    """Rebuild a classifier from its row of a ``model_table``."""
-    row = models.where(F.col("model") == name).first()
+def load_classifier(spark: SparkSession, trained: str, name: str) -> tuple[PipelineModel, DataFrame, int]:
+    """A stored classifier with its vocabulary and padded length."""
+    row = spark.read.parquet(f"{trained}/models").where(F.col("model") == name).first()
     if row is None:
         raise LookupError(f"No stored classifier is called {name!r}.")
-    network = Network(tuple(row.hidden), row.dropout, row.vocabulary_size, row.embedding_width)
-    return Classifier(network, np.frombuffer(row.weights, "<f4"))
+    return PipelineModel.load(f"{trained}/{row.folder}"), spark.read.parquet(f"{trained}/vocabulary"), row.padded_length

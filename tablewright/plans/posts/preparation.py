@@ -29,13 +29,18 @@ def longest_sequence(sequences: DataFrame) -> int:
     return sequences.selectExpr("ifnull(max(size(ids)), 0)").first()[0]
 
 
-def labelled_examples(sequences: DataFrame) -> DataFrame:
-    """The encoded posts with a target of 0 or 1, and their side of the 70/30 ``split``."""
-    return with_split(sequences.where(IS_LABELLED), "post_id", VALIDATION_SHARE, SPLIT_SEED, held_out=VALIDATION)
+def split_posts(posts: DataFrame) -> DataFrame:
+    """The posts with a target of 0 or 1, and their side of the 70/30 ``split``."""
+    return with_split(posts.where(IS_LABELLED), "post_id", VALIDATION_SHARE, SPLIT_SEED, held_out=VALIDATION)
+
+
+def labelled_examples(sequences: DataFrame, length: int) -> DataFrame:
+    """The labelled ones of encoded posts, split, with their ``token_ids`` padded to ``length``."""
+    return split_posts(sequences).select("post_id", "split", "target", tokens.padded("ids", length).alias("token_ids"))
 
 
 def training_batches(sequences: DataFrame, length: int, batch_size: int, seed: int) -> DataFrame:
     """Each split's padded sequences and labels, shuffled and cut into numbered batches."""
-    batched = shuffled_batches(labelled_examples(sequences), ["split"], "post_id", batch_size, seed)
+    batched = shuffled_batches(split_posts(sequences), ["split"], "post_id", batch_size, seed)
     padded = tokens.padded("ids", length).alias("token_ids")
     return batched.select("post_id", "split", "batch_no", "slot", "target", padded)

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.text import spaced
-from tablewright.ml.classifier import Schedule
+from tablewright.ml.classifier import Schedule, predict
 from tablewright.operators.counts import value_counts
 from tablewright.operators.frequent import frequent_values
 from tablewright.operators.partitions import spread
 from tablewright.operators.profile import describe
+from tablewright.operators.sampling import TRAIN
 from tablewright.operators.tokens import tokens_of
 from tablewright.plans.posts import exploration, jobs, models, preparation
 from tablewright.plans.posts.tables import SHORT_POSTS, WORD_LEXICON
+from tablewright.sources.tables import write_tables
 from tablewright.sources.text_files import write_csv
 from tablewright.workspace import scratch_folder
 
@@ -23,20 +25,20 @@ def _inputs(data_dir: str) -> dict[str, str]:
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     _, sequences = jobs.encode_posts(spark, **_inputs(data_dir))
-    return preparation.labelled_examples(sequences)
+    return preparation.labelled_examples(sequences, preparation.longest_sequence(sequences))
 
 
 def _train_and_score(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
     examples = _examples(spark, data_dir)
-    classifiers, _ = models.train(examples, [model], Schedule(epochs_per_merge=5))
-    return classifiers[model].predict(examples).select("post_id", "split", "target", "probability", "predicted")
+    classifiers, _ = models.train(examples, [model])
+    return predict(classifiers[model], examples).select("post_id", "split", "target", "probability", "predicted")
 
 
 def post_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the posts as CSV and load them into a typed table."""
     folder = scratch_folder(spark, "post-csv")
     write_csv(spread(SHORT_POSTS.load(spark, data_dir)), f"{folder}/export")
-    return jobs.ingest_export(spark, f"{folder}/export", folder)
+    return jobs.ingest_export(spark, f"{folder}/export", folder).drop("errors")
 
 
 def post_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,16 +113,28 @@ def post_classifier_small(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_classifier_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the classifier with five hidden layers and dropout, and score every labelled post."""
+    """Train the classifier with five hidden layers and score every labelled post."""
     return _train_and_score(spark, data_dir, "deep")
 
 
 def post_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and accuracy of both classifiers after each epoch, to see overfitting."""
-    _, history = models.train(_examples(spark, data_dir), list(models.NETWORKS), Schedule())
+    every_epoch = range(1, Schedule.epochs + 1)
+    _, history = models.train(_examples(spark, data_dir), list(models.NETWORKS), scored_epochs=every_epoch)
     return models.history_table(spark, history)
 
 
 def post_classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both classifiers, trained from the raw posts and compared on loss and accuracy."""
     return jobs.compare_classifiers(spark, output=scratch_folder(spark, "post-classifiers"), **_inputs(data_dir))
+
+
+def post_stored_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a classifier that was fitted to the training posts alone, load it again and score all other posts."""
+    posts, folder = SHORT_POSTS.load(spark, data_dir), scratch_folder(spark, "stored-classifier")
+    seen = preparation.split_posts(posts).where(F.col("split") == TRAIN).dropna(subset="text").drop("split")
+    parts = write_tables({"seen": seen, "unseen": posts.join(seen, "post_id", "left_anti")}, folder)
+    common = {"lexicon": WORD_LEXICON.path_in(data_dir), "output": folder, "source_format": "parquet"}
+    jobs.fit_classifier(spark, f"{folder}/seen", **common)
+    scores = jobs.classify_posts(spark, f"{folder}/unseen", trained=folder, **common)
+    return scores.withColumn("token_ids", spaced("token_ids")).where(F.lit(not parts["seen"].isEmpty()))

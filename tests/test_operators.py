@@ -144,9 +144,9 @@ def test_lemmas_and_ids_are_the_same_for_small_and_large_dictionaries(spark, set
         assert_same_rows(encoded, [(1, [1, 1]), (2, []), (3, [])])
 
 
-def test_padding_appends_zeros_or_keeps_the_last_ids(spark):
+def test_padding_appends_zeros_and_never_drops_an_id(spark):
     table = small_table(spark, [([],), ([4],), ([4, 5, 6],)], "ids array<int>")
-    assert_same_rows(table.select(tokens.padded("ids", 2)), [([0, 0],), ([4, 0],), ([5, 6],)])
+    assert_same_rows(table.select(tokens.padded("ids", 2)), [([0, 0],), ([4, 0],), ([4, 5, 6],)])
 
 
 def test_broadcast_check_measures_the_data(spark):

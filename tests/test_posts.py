@@ -1,11 +1,9 @@
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from tablewright.ml.classifier import Schedule
-from tablewright.ml.network import Bags, Network
+from tablewright.ml.classifier import Schedule, predict, train_classifiers
 from tablewright.plans.posts import jobs, models, queries, sql
 from tablewright.plans.posts.tables import SHORT_POSTS, WORD_LEXICON
 from tablewright.sources.tables import small_table
@@ -13,6 +11,8 @@ from tablewright.sources.text_files import write_csv
 from tests.brute_force.regression import ticket
 from tests.support import assert_same_rows, duck, records, store, stored
 
+EXAMPLE_SCHEMA = "post_id bigint, token_ids array<int>, split string, target int"
+
 
 def labelled(data_dir) -> list[tuple]:
     return [
@@ -104,33 +104,38 @@ def test_comparison_from_csv_equals_scoring_with_the_stored_models(spark, suppli
     assert_same_rows(comparison, expected, 1e-4)
 
 
-def test_weights_depend_on_neither_validation_labels_nor_input_order(spark):
-    def weights(validation_label, order):
-        rows = [(i, [1 + i % 2, 3], "train", i % 2) for i in range(200)]
-        rows += [(i, [1], "validation", validation_label) for i in range(200, 260)]
-        examples = small_table(spark, rows[::order], "post_id bigint, ids array<int>, split string, target int")
-        return models.train(examples, ["deep"], Schedule(epochs=2))[0]["deep"].weights
+def test_weights_depend_on_neither_validation_labels_nor_input_order_nor_the_number_of_tasks(spark):
+    def weights(validation_label, order, tasks):
+        rows = [(i, [1 + i % 2, 3 + i % 7], "train", i % 2) for i in range(500)]
+        rows += [(i, [1, 0], "validation", validation_label) for i in range(500, 560)]
+        examples, networks = small_table(spark, rows[::order], EXAMPLE_SCHEMA), {"deep": models.NETWORKS["deep"]}
+        trained, _ = train_classifiers(examples, "post_id", "target", networks, Schedule(epochs=3), tasks=tasks)
+        return trained["deep"].stages[-1].weights.toArray()
 
-    assert np.array_equal(weights(0, 1), weights(1, -1))
+    assert np.abs(weights(0, 1, tasks=1) - weights(1, -1, tasks=28)).max() < 1e-12
 
 
-def test_more_shards_than_one_merge_takes_still_cover_every_row(spark):
-    examples = spark.range(100).selectExpr("id AS post_id", "array(1) AS ids", "'train' AS split", "1 AS target")
-    _, history = models.train(examples, ["small"], Schedule(epochs=3, shards=70, epochs_per_merge=2))
-    assert [(score.epoch, score.rows) for score in history] == [(2, 100), (3, 100)]
+def test_embeddings_are_averaged_over_the_padded_sequence(spark):
+    rows = [(i, [1, 1 - i % 2], "train", i % 2) for i in range(128)]
+    examples = small_table(spark, rows, EXAMPLE_SCHEMA)
+    trained, history = models.train(examples, ["small"], Schedule(epochs=3), scored_epochs=[2, 3])
+    assert predict(trained["small"], examples).where("predicted != target").isEmpty()
+    assert [(score.epoch, score.rows) for score in history] == [(2, 128), (3, 128)]
     assert history[1].loss < history[0].loss
 
 
-@pytest.mark.parametrize("dropout", [0.0, 0.25])
-def test_gradient_equals_finite_differences(dropout):
-    network = Network(hidden=(5, 4), dropout=dropout, vocabulary_size=6, embedding_width=3)
-    bags, labels = Bags.of(pa.array([[1, 2, 2], [], [5], [3, 1]], pa.list_(pa.int32()))), np.array([1, 0, 0, 1])
-    weights = np.random.default_rng(0).normal(size=network.initial_weights(0).shape)
-
-    def loss(candidate):
-        p = network.probabilities(candidate, bags, np.random.default_rng(1))
-        return -np.log(np.where(labels, p, 1 - p)).mean()
-
-    nudges = np.eye(len(weights)) * 1e-6
-    numeric = [(loss(weights + nudge) - loss(weights - nudge)) / 2e-6 for nudge in nudges]
-    assert network.gradient(weights, bags, labels, np.random.default_rng(1)) == pytest.approx(numeric, abs=1e-5)
+def test_a_stored_classifier_scores_unseen_posts_with_the_vocabulary_of_its_training_posts(spark, data_dir):
+    seen = {post_id for post_id, split, _ in labelled(data_dir) if split == "train"}
+    words = {row[0]: row[1].split(" ") for row in sorted(duck(data_dir).sql(sql.POST_LEMMAS).fetchall())}
+    uses = Counter(word for post_id in sorted(seen) for word in words[post_id] if word)
+    word_ids = {word: str(number) for number, (word, _) in enumerate(uses.most_common(999), 1)}
+    ids = {post_id: [word_ids[word] for word in own if word in word_ids] for post_id, own in words.items()}
+    length = max(len(ids[post_id]) for post_id in seen)
+    targets = {post["post_id"]: post["target"] for post in stored(SHORT_POSTS, data_dir)}
+    expected = [(i, targets[i], len(own), " ".join(own + ["0"] * (length - len(own)))) for i, own in ids.items()]
+
+    rows = records(queries.post_stored_classifier_scoring(spark, data_dir))
+    assert_same_rows([list(row.values())[:4] for row in rows], [row for row in expected if row[0] not in seen])
+    assert len({(row["token_ids"], row["probability"]) for row in rows}) == len({row["token_ids"] for row in rows})
+    if len(targets) >= 2000:
+        assert np.mean([row["predicted"] == row["target"] for row in rows if row["target"] in (0, 1)]) > 0.8
