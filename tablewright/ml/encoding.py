@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.expressions import nested_literal, quoted
 from tablewright.sources.tables import small_table
 
-MAX_LEVELS = 100_000
+_LEVELS_TO_SCAN = 256
 
 Level = str | bool | int | float | None
 _LEVEL_READERS = {"string": str, "boolean": lambda text: text == "true", "double": float, "float": float}
@@ -73,8 +73,13 @@ class Encoder:
     training_rows: int
 
     @classmethod
-    def fit(cls, train: DataFrame, inputs: Sequence[str], categorical: Sequence[str], label: str) -> "Encoder":
-        """Learn levels and scales from training rows whose numbers and label are all present."""
+    def fit(
+        cls, train: DataFrame, inputs: Sequence[str], categorical: Sequence[str], label: str, max_levels: int = 100_000
+    ) -> "Encoder":
+        """Learn levels and scales from training rows whose numbers and label are all present.
+
+        Levels become part of the model, so more than ``max_levels`` in all are refused.
+        """
         names, types = [*inputs, label], dict(train.dtypes)
         cells = [
             f"struct({index} AS input, string({quoted(name)}) AS level, 0D AS x)"
@@ -90,11 +95,11 @@ class Encoder:
                 F.expr("if(min(x) = max(x), min(x), avg(x)) AS mean"),
                 F.expr("if(min(x) = max(x), 1D, stddev_pop(x)) AS scale"),
             )
-            .limit(MAX_LEVELS + 1)
+            .limit(max_levels + 1)
             .collect()
         )
-        if len(summary) > MAX_LEVELS:
-            raise ValueError(f"{list(categorical)} have over {MAX_LEVELS} levels; one of them is probably an id.")
+        if len(summary) > max_levels:
+            raise ValueError(f"{list(categorical)} have over {max_levels} levels; one of them is probably an id.")
         codes = []
         for index, name in enumerate(names):
             rows = [row for row in summary if row.input == index]
@@ -187,4 +192,10 @@ def _sorted_levels(texts: Sequence[str | None], sql_type: str) -> list[Level]:
 def _level_rank(code: ColumnCode) -> str:
     """SQL for a value's place among the levels, from 1; 0 if it is none of them."""
     name, rank_of_missing = quoted(code.name), len(code.levels) if None in code.levels else 0
-    return f"ifnull(array_position(_levels.{name}, {name}), {rank_of_missing}) AS {quoted(f'_{code.name}_rank')}"
+    levels, rank = f"_levels.{name}", f"array_position(_levels.{name}, {name})"
+    if len(code.levels) > _LEVELS_TO_SCAN:
+        strides = ", ".join(str(2**bit) for bit in reversed(range(len(code.levels).bit_length())))
+        advance = f"(_n, _step) -> if(get({levels}, _n + _step - 1) <= {name}, _n + _step, _n)"
+        confirm = f"_n -> CASE WHEN get({levels}, _n - 1) = {name} THEN _n WHEN {name} IS NOT NULL THEN 0 END"
+        rank = f"aggregate(array({strides}), 0, {advance}, {confirm})"
+    return f"ifnull({rank}, {rank_of_missing}) AS {quoted(f'_{code.name}_rank')}"

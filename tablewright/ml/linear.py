@@ -1,27 +1,27 @@
 """Linear regression from sufficient statistics.
 
-One scan adds up the products of features and label, per fold if wanted. These sums are as small as
-the model, and they determine the plain, ridge and lasso fit on any set of folds as well as each
-fit's error on any other. A ten-fold search over four penalties thus costs one scan, not eighty.
+One scan adds up the products of features and label, per fold if wanted. Only a row's non-zero features are
+multiplied, so its cost does not grow with the number of levels. The sums determine the plain, ridge
+and lasso fit on any set of folds as well as each fit's error on any other. A ten-fold search over
+four penalties thus costs one scan, not eighty. Only a fit itself forms a matrix of the model's width squared.
 """
 
 import json
 from collections import defaultdict
-from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import asdict, dataclass
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import nested_literal, quoted
 from tablewright.ml.encoding import ColumnCode, Encoder
 
-MAX_FEATURES = 4096
-_BLOCK_CELLS = 2**21
 _NOISE = 1e-12
+_SOLID_PIVOT = 1e-3
 _LASSO_SWEEPS = 10_000
 
 
@@ -34,26 +34,31 @@ class Fit(NamedTuple):
 
 @dataclass(frozen=True)
 class Moments:
-    """Sums over some rows of all pairwise products of ``(features..., label - label_shift, 1)``."""
+    """Sums over some rows of all pairwise products of ``(features..., label - label_shift, 1)``.
 
+    They form a symmetric matrix of the given ``size``, held as the ``sums`` at the cells ``(i, j)``, which may repeat.
+    """
+
+    size: int
+    i: np.ndarray
+    j: np.ndarray
     sums: np.ndarray
     label_shift: float
 
     def __add__(self, other: "Moments") -> "Moments":
-        return Moments(self.sums + other.sums, self.label_shift)
+        cells = [np.concatenate([getattr(self, part), getattr(other, part)]) for part in ("i", "j", "sums")]
+        return Moments(self.size, *cells, self.label_shift)
 
     @property
     def rows(self) -> int:
         """Number of rows summed."""
-        return round(self.sums[-1, -1])
+        return round(self._line(-1)[-1])
 
     def least_squares(self) -> Fit:
         """The plain fit; among equally good ones, that with the smallest sum of squared coefficients."""
         correlations, target, norms, varying = self._standardized()
-        values, vectors = np.linalg.eigh(correlations)
-        solid = values > _NOISE * len(values)
-        weights = vectors[:, solid] @ (vectors[:, solid].T @ target / values[solid]) / norms
-        free, _ = np.linalg.qr(vectors[:, ~solid] / norms[:, None])
+        solution, redundant = _solve(correlations, target)
+        weights, (free, _) = solution / norms, np.linalg.qr(redundant / norms[:, None])
         return self._fit(varying, weights - free @ (free.T @ weights))
 
     def ridge(self, alpha: float) -> Fit:
@@ -78,28 +83,32 @@ class Moments:
     def squared_error(self, fit: Fit) -> float:
         """A fit's sum of squared errors on these rows."""
         residual = np.concatenate([-fit.coefficients, [1.0, self.label_shift - fit.intercept]])
-        return max(float(residual @ self.sums @ residual), 0.0)
+        return max(float(self.sums @ (residual[self.i] * residual[self.j])), 0.0)
 
     def r2(self, fit: Fit) -> float | None:
         """The share of the label's variance on these rows that a fit explains; None if it has none."""
-        spread = float(self._centred()[-1, -1])
-        return 1 - self.squared_error(fit) / spread if spread > _NOISE * self.sums[-2, -2] else None
+        squares, total = self._line(-2)[-2:].tolist()
+        spread = squares - total * total / max(self.rows, 1)
+        return 1 - self.squared_error(fit) / spread if spread > _NOISE * squares else None
 
-    def _centred(self) -> np.ndarray:
-        totals = self.sums[-1, :-1]
-        return self.sums[:-1, :-1] - np.outer(totals, totals / max(self.rows, 1))
+    def _line(self, number: int) -> np.ndarray:
+        own = self.i == number % self.size
+        return np.bincount(self.j[own], self.sums[own], self.size).astype(float)
 
     def _standardized(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The normal equations of the varying features at unit norm, so that rare levels are not lost."""
-        centred = self._centred()
-        varying = np.flatnonzero(centred.diagonal()[:-1] > _NOISE * self.sums.diagonal()[:-2])
-        norms = np.sqrt(centred.diagonal()[varying])
-        return centred[np.ix_(varying, varying)] / np.outer(norms, norms), centred[varying, -1] / norms, norms, varying
+        matrix, totals = np.zeros((self.size, self.size)), self._line(-1)
+        np.add.at(matrix, (self.i, self.j), self.sums)
+        noise = _NOISE * matrix.diagonal()[:-2]
+        matrix -= np.outer(totals, totals / max(self.rows, 1))
+        varying = np.flatnonzero(matrix.diagonal()[:-2] > noise)
+        norms = np.sqrt(matrix.diagonal()[varying])
+        return matrix[np.ix_(varying, varying)] / norms / norms[:, None], matrix[varying, -2] / norms, norms, varying
 
     def _fit(self, varying: np.ndarray, weights: np.ndarray) -> Fit:
-        coefficients = np.zeros(len(self.sums) - 2)
+        coefficients = np.zeros(self.size - 2)
         coefficients[varying] = weights
-        means = self.sums[-1, :-1] / max(self.rows, 1)
+        means = self._line(-1)[:-1] / max(self.rows, 1)
         return Fit(coefficients, float(self.label_shift + means[-1] - means[:-1] @ coefficients))
 
 
@@ -108,44 +117,30 @@ def gather_moments(encoded: DataFrame, encoder: Encoder, group: str = "0") -> di
 
     Looking up a group without rows gives empty moments.
     """
-    if encoder.width > MAX_FEATURES:
-        raise ValueError(f"{encoder.width} features are more than the {MAX_FEATURES} that a direct fit supports.")
-    size, slots = encoder.width + 2, encoder.slot_columns
-    numbers = {**encoder.scaled_columns, "_label": size - 2}
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(lambda: np.zeros((size, size)))
-        for batch in batches:
-            for start in range(0, batch.num_rows, _BLOCK_CELLS // size):
-                part = batch.slice(start, _BLOCK_CELLS // size)
-                block = np.zeros((part.num_rows, size))
-                block[:, -1] = 1.0
-                for name, position in numbers.items():
-                    block[:, position] = part[name].to_numpy()
-                for name in slots:
-                    block[np.arange(part.num_rows), part[name].fill_null(-1).to_numpy()] = 1.0
-                groups = part["_group"].to_numpy()
-                for number in np.unique(groups):
-                    rows = block[groups == number]
-                    sums[number] += rows.T @ rows
-        for number, matrix in sums.items():
-            i, j = np.nonzero(np.triu(matrix))
-            yield pa.record_batch({"group": np.full(len(i), number), "i": i, "j": j, "total": matrix[i, j]})
-
-    label = f"{quoted(encoder.label.name)} - {encoder.label.mean!r}D AS _label"
+    size, shift = encoder.width + 2, encoder.label.mean
+    entries = [(slot, quoted(name)) for name, slot in encoder.scaled_columns.items()]
+    entries += [(quoted(name), "1D") for name in encoder.slot_columns]
+    entries += [(size - 2, f"{quoted(encoder.label.name)} - {shift!r}D"), (size - 1, "1D")]
+    slots, values = (f"array({', '.join(map(str, part))})" for part in zip(*entries))
+    pairs = [{"a": a, "b": b} for a, b in combinations_with_replacement(range(len(entries)), 2)]
     cells = (
-        encoded.selectExpr(f"bigint({group}) AS _group", label, *map(quoted, [*encoder.scaled_columns, *slots]))
-        .mapInArrow(add_up, "group bigint, i bigint, j bigint, total double")
-        .groupBy("group", "i", "j")
-        .agg(F.sum("total"))
+        encoded.selectExpr(f"inline(array(struct(bigint({group}) AS part, {slots} AS slots, {values} AS numbers)))")
+        .select("*", F.inline(nested_literal(pairs, "array<struct<a: int, b: int>>")))
+        .selectExpr("part", "slots[a] AS i", "slots[b] AS j", "numbers[a] * numbers[b] AS product")
+        .where("i IS NOT NULL AND j IS NOT NULL")
+        .groupBy("part", "i", "j")
+        .agg(F.sum("product"))
         .toArrow()
     )
-    groups, i, j, totals = (values.to_numpy() for values in cells.columns)
-    moments = defaultdict(lambda: Moments(np.zeros((size, size)), encoder.label.mean))
-    for number in np.unique(groups).tolist():
-        own, sums = groups == number, moments[number].sums
-        sums[i[own], j[own]] = sums[j[own], i[own]] = totals[own]
-    return moments
+    groups, i, j, sums = (column.to_numpy() for column in cells.columns)
+
+    def moments_of(own: np.ndarray) -> Moments:
+        mirrored = own & (i != j)
+        upper = Moments(size, i[own], j[own], sums[own], shift)
+        return upper + Moments(size, j[mirrored], i[mirrored], sums[mirrored], shift)
+
+    found = {number: moments_of(groups == number) for number in np.unique(groups).tolist()}
+    return defaultdict(lambda: moments_of(np.zeros(len(groups), bool)), found)
 
 
 class SignatureError(ValueError):
@@ -210,11 +205,21 @@ class LinearModel:
             raise SignatureError("The input does not fit the model: " + "; ".join(misfits))
 
 
+def _solve(correlations: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shortest solution of normal equations, and a basis of the directions in which features are redundant."""
+    with suppress(np.linalg.LinAlgError):
+        if np.linalg.cholesky(correlations).diagonal().min(initial=1.0) > _SOLID_PIVOT:
+            return np.linalg.solve(correlations, target), np.zeros((len(target), 0))
+    values, vectors = np.linalg.eigh(correlations)
+    solid = values > _NOISE * len(values)
+    return vectors[:, solid] @ (vectors[:, solid].T @ target / values[solid]), vectors[:, ~solid]
+
+
 def _coordinate_descent(correlations: np.ndarray, target: np.ndarray, penalty: float) -> np.ndarray:
     """The lasso on unit-norm features by covariance updates (Friedman, Hastie and Tibshirani, 2010).
 
-    Sweeps soon settle the weights' signs but converge slowly after that, so each is followed by an
-    exact solution for the features that are in.
+    Sweeps soon settle the weights' signs but converge slowly after that, so a sweep that changes
+    no sign is followed by an exact solution for the features that are in.
     """
     weights = np.zeros(len(target))
     tolerance = 1e-11 * np.abs(target).max(initial=penalty)
@@ -225,7 +230,8 @@ def _coordinate_descent(correlations: np.ndarray, target: np.ndarray, penalty: f
             weights[j] = free - min(max(free, -penalty), penalty)
         if np.abs(weights - before).max(initial=0.0) <= tolerance:
             return np.where(np.abs(weights) > tolerance, weights, 0.0)
-        _settle_active(correlations, target, penalty, weights)
+        if np.array_equal(np.sign(weights), np.sign(before)):
+            _settle_active(correlations, target, penalty, weights)
     raise ArithmeticError(f"The lasso did not converge in {_LASSO_SWEEPS} sweeps.")
 
 
@@ -233,13 +239,11 @@ def _settle_active(correlations: np.ndarray, target: np.ndarray, penalty: float,
     """Move the non-zero weights to their minimum, in place, dropping each one that reaches zero on the way."""
     while len(active := np.flatnonzero(weights)):
         block, current = correlations[np.ix_(active, active)], weights[active]
-        values, vectors = np.linalg.eigh(block)
-        solid = values > _NOISE * len(values)
+        to_minimum, redundant = _solve(block, target[active] - penalty * np.sign(current) - block @ current)
         # Among redundant features, weight can be shifted without changing the fit until one of them is out.
-        step, reach = -vectors[:, ~solid] @ (vectors[:, ~solid].T @ np.sign(current)), np.inf
+        step, reach = -redundant @ (redundant.T @ np.sign(current)), np.inf
         if np.abs(step).max() < 1e-9:
-            slope = target[active] - penalty * np.sign(current) - block @ current
-            step, reach = vectors[:, solid] @ (vectors[:, solid].T @ slope / values[solid]), 1.0
+            step, reach = to_minimum, 1.0
         to_zero = np.divide(-current, step, out=np.full(len(step), np.inf), where=current * step < 0)
         weights[active] += min(to_zero.min(), reach) * step
         if to_zero.min() > reach:

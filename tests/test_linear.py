@@ -3,14 +3,16 @@
 import numpy as np
 import pytest
 
-from tablewright.ml.linear import Moments
+from tablewright.ml.encoding import Encoder
+from tablewright.ml.linear import LinearModel, Moments, gather_moments
 from tablewright.ml.selection import cross_validate, search_penalty
 from tests.brute_force import regression
 
 
 def moments_of(x: np.ndarray, y: np.ndarray, shift: float = 990.0) -> Moments:
     rows = np.column_stack([x, y - shift, np.ones(len(y))])
-    return Moments(rows.T @ rows, shift)
+    sums = rows.T @ rows
+    return Moments(len(sums), *sums.nonzero(), sums[sums != 0], shift)
 
 
 def awkward_problem(seed: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,3 +51,17 @@ def test_r2_is_undefined_for_a_constant_fold_or_without_other_folds():
 
 def test_the_smallest_penalty_wins_if_nothing_can_be_scored():
     assert search_penalty({}, Moments.lasso, [1.0, 0.1, 0.5])[1].alpha == 0.1
+
+
+def test_five_thousand_stores_are_fitted_from_sparse_sums(spark):
+    lines = spark.range(20_000).selectExpr("id % 5000 AS store", "double(hash(id) % 100) AS x")
+    lines = lines.selectExpr("*", "3 * x + store % 17 AS sales")
+    encoder = Encoder.fit(lines, ["x", "store"], ["store"], "sales")
+    moments = gather_moments(encoder.transform(lines), encoder)[0]
+    assert len(moments.sums) < 10 * encoder.width
+    model = LinearModel(encoder, moments.ridge(1e-9))
+    assert model.predict(lines).where("abs(prediction - sales) < 1e-3 AND unseen_fields = 0").count() == 20_000
+    strangers = spark.sql("SELECT explode(array(-1L, 5000L, NULL)) AS store, 0D AS x")
+    assert [row.unseen_fields for row in model.predict(strangers).collect()] == [1, 1, 1]
+    with pytest.raises(ValueError, match="over 100 levels"):
+        Encoder.fit(lines, ["store"], ["store"], "sales", max_levels=100)
