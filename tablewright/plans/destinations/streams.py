@@ -20,6 +20,7 @@ PAGE_SCHEMA = (
     "cards array<struct<name: string, url: string, score_text: string, description: string>>"
 )
 DETAIL_SCHEMA = "url string, fetched_at timestamp_ntz, fetch_id bigint, position string"
+LINK_SCHEMA = "url string, location string, page_no int"
 
 
 def track_weather(spark: SparkSession, responses: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -37,10 +38,12 @@ def track_hotel_feed(
 
     A newer fetch can change or remove cards, and a detail page can come long before or after its
     card, which a stream-stream join cannot express. So the latest fetch of every page is kept, parsed,
-    in two tables, and each batch rebuilds the feed rows of just the result pages that it touches.
+    in two tables, and each batch rebuilds the feed rows of just the result pages that it touches. A
+    third table tells which result pages have shown a link, so that every lookup goes by a table's own key.
     """
     pages = ChangeTable(spark, f"{output}/result_pages", PAGE_SCHEMA, PAGE_KEY)
     details = ChangeTable(spark, f"{output}/detail_pages", DETAIL_SCHEMA, ["url"])
+    links = ChangeTable(spark, f"{output}/links", LINK_SCHEMA, ["url"], append_only=True)
     feed = ChangeTable(spark, f"{output}/feed", FEED_SCHEMA, PAGE_KEY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -52,12 +55,16 @@ def track_hotel_feed(
             lambda: pages.merge_newer(arrived.where("url IS NULL"), PAGE_RECENCY, batch_id),
             lambda: details.merge_newer(arrived.where("url IS NOT NULL"), DETAIL_RECENCY, batch_id),
         )
-        relinked = feed.matching(new_details.select("url"), batch_id).select(*PAGE_KEY)
+        relinked = links.matching(new_details, batch_id).select(*PAGE_KEY)
         older_pages = pages.matching(relinked.join(new_pages, PAGE_KEY, "left_anti"), batch_id)
         cards = crawl.card_rows(new_pages.unionByName(older_pages), keep_empty_pages=True)
         older_details = details.matching(cards.select("url").distinct().join(new_details, "url", "left_anti"), batch_id)
         rows = crawl.feed_rows(cards, crawl.coordinates(new_details.unionByName(older_details)))
-        feed.merge(rows.withColumn(DELETED, F.isnull("card_no")), batch_id)
+        run_together(
+            spark,
+            lambda: feed.merge(rows.withColumn(DELETED, F.isnull("card_no")), batch_id),
+            lambda: links.merge(crawl.card_rows(new_pages).dropna(subset="url"), batch_id),
+        )
 
     results = crawl.parse_result_pages(read_stream(spark, SEARCH_PAGES, search_pages, pace, spread=True))
     positions = crawl.parse_detail_pages(read_stream(spark, HOTEL_PAGES, hotel_pages, pace))

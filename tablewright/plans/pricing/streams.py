@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tablewright.ml.registry import ModelRegistry
 from tablewright.plans.pricing.requests import answer
 from tablewright.plans.pricing.tables import PRICE_REQUESTS
+from tablewright.sources.exports import Names
 from tablewright.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_batches
-from tablewright.streaming.tables import ChangeTable, read_batches, write_batch
+from tablewright.streaming.tables import ChangeTable
 
 ANSWER_SCHEMA = "request_id bigint, is_valid boolean, errors string, prediction double"
 DAILY_SCHEMA = "request_day date, requests bigint, rejected bigint, priced bigint, price_high double, price_low double"
@@ -17,28 +18,28 @@ DAILY_SCHEMA = "request_day date, requests bigint, rejected bigint, priced bigin
 _PRICE_SPLIT = 2**20
 
 
-def answer_requests(spark: SparkSession, source: str, model: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
+def answer_requests(
+    spark: SparkSession, source: str, model: str, output: str, pace: Pace = CATCH_UP, names: Names | None = None
+) -> DataFrame:
     """Add one answer per request, a price or its errors, to ``<output>/answers``.
 
     ``model`` is the folder of a registered model; its newest version is loaded when the stream starts.
     """
-    answers = f"{output}/answers"
-    replies = _replies(spark, source, model, pace).select("request_id", "is_valid", "errors", "prediction")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(spark, batch, answers, batch_id)
-
-    run_batches(first_arrivals(replies, "request_id"), handle, f"{output}/checkpoint", pace, large_state=True)
-    return read_batches(spark, answers, ANSWER_SCHEMA)
+    answers = ChangeTable(spark, f"{output}/answers", ANSWER_SCHEMA, ["request_id"], append_only=True)
+    replies = _replies(spark, source, model, pace, names).select(*answers.columns)
+    run_batches(first_arrivals(replies, "request_id"), answers.merge, f"{output}/checkpoint", pace, large_state=True)
+    return answers.read()
 
 
-def track_daily_requests(spark: SparkSession, source: str, model: str, output: str, pace: Pace = CATCH_UP) -> DataFrame:
+def track_daily_requests(
+    spark: SparkSession, source: str, model: str, output: str, pace: Pace = CATCH_UP, names: Names | None = None
+) -> DataFrame:
     """Keep each day's requests, rejections and mean price current in ``<output>/daily``.
 
     Days are never closed, so a request counts on its own day however late it comes.
     """
     daily = ChangeTable(spark, f"{output}/daily", DAILY_SCHEMA, ["request_day"])
-    replies = _replies(spark, source, model, pace).select(
+    replies = _replies(spark, source, model, pace, names).select(
         "request_id", F.to_date("requested_at").alias("request_day"), "is_valid", "prediction"
     )
 
@@ -60,5 +61,6 @@ def track_daily_requests(spark: SparkSession, source: str, model: str, output: s
     )
 
 
-def _replies(spark: SparkSession, source: str, model: str, pace: Pace) -> DataFrame:
-    return answer(read_stream(spark, PRICE_REQUESTS, source, pace, spread=True), ModelRegistry(spark, model).load())
+def _replies(spark: SparkSession, source: str, model: str, pace: Pace, names: Names | None) -> DataFrame:
+    requests = read_stream(spark, PRICE_REQUESTS, source, pace, spread=True)
+    return answer(requests, ModelRegistry(spark, model).load(), names)

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import predecessor_join
+from tablewright.operators.joins import salted_join
 from tablewright.plans.rentals.delays import checkin_figures
 from tablewright.plans.rentals.tables import CANCELED, RENTALS, tidy
-from tablewright.streaming.runner import CATCH_UP, Pace, read_stream, run_batches
-from tablewright.streaming.tables import ChangeTable, land, read_batches, write_batch
+from tablewright.session import run_together
+from tablewright.streaming.runner import CATCH_UP, Pace, first_arrivals, read_stream, run_batches
+from tablewright.streaming.tables import ChangeTable, land
 
 FIGURES_SCHEMA = (
     "checkin_type string, row_count bigint, canceled bigint, with_delay bigint, late bigint, mean_delay double"
 )
-SEEN_SCHEMA = "rental_id bigint, car_id bigint, delay double, previous_id bigint, gap double"
+RETURN_SCHEMA = "rental_id bigint, delay double"
+CANCELLATION_SCHEMA = "rental_id bigint, car_id bigint, previous_id bigint, gap double"
 REPORT_SCHEMA = "rental_id bigint, car_id bigint, prev_rental_id bigint, prev_delay double, gap_minutes double"
 
 
@@ -28,33 +30,37 @@ def report_late_cancellations(spark: SparkSession, source: str, output: str, pac
     """Add each cancellation that follows a late return to ``<output>/late_cancellations``, once.
 
     The two rentals may arrive in either order and any time apart, so no watermark can end the wait.
-    The rentals seen so far are therefore kept in a narrow table rather than in join state, where
-    all successors of one rental would pile up in one partition. A pair is reported by the batch
-    that first brings the later of its two rentals.
+    Late returns and cancellations are therefore kept in two narrow tables, each bucketed by the join key,
+    rather than in join state, where all successors of one rental would pile up in one partition. A pair
+    is reported by the batch that first brings the later of its two rentals.
     """
-    seen = ChangeTable(spark, f"{output}/seen", SEEN_SCHEMA)
-    reports = f"{output}/late_cancellations"
+    returns = ChangeTable(spark, f"{output}/late_returns", RETURN_SCHEMA, ["rental_id"], append_only=True)
+    waiting = ChangeTable(spark, f"{output}/cancellations", CANCELLATION_SCHEMA, ["previous_id"], append_only=True)
+    reports = ChangeTable(spark, f"{output}/late_cancellations", REPORT_SCHEMA, ["rental_id"], append_only=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = land(spark, batch.distinct(), f"{output}/arrived")
-        repeats = seen.matching(arrived.select("rental_id"), batch_id)
-        new = seen.merge(arrived.join(repeats, "rental_id", "left_anti"), batch_id)
-        returned = seen.matching(new.selectExpr("previous_id AS rental_id"), batch_id)
-        waiting = seen.matching(new.where("delay > 0").selectExpr("rental_id AS previous_id"), batch_id)
-        found = _late_cancellations(new.unionByName(returned), new).unionByName(_late_cancellations(new, waiting))
-        write_batch(spark, found, reports, batch_id)
+        arrived = land(spark, batch, f"{output}/arrived")
+        late, canceled = run_together(
+            spark,
+            lambda: returns.merge(arrived.where("delay > 0"), batch_id),
+            lambda: waiting.merge(arrived.where("previous_id IS NOT NULL"), batch_id),
+        )
+        returned_before = returns.matching(canceled.selectExpr("previous_id AS rental_id"), batch_id)
+        canceled_before = waiting.matching(late.selectExpr("rental_id AS previous_id"), batch_id)
+        found = _late_cancellations(late.unionByName(returned_before), canceled)
+        reports.merge(found.unionByName(_late_cancellations(late, canceled_before)), batch_id)
 
     relevant = (
         tidy(read_stream(spark, RENTALS, source, pace))
         .withColumn("previous_id", F.when(F.col("state") == CANCELED, F.col("previous_id")))
         .where("delay > 0 OR previous_id IS NOT NULL")
-        .select(*seen.columns)
+        .select(*waiting.columns, "delay")
     )
-    run_batches(relevant, handle, f"{output}/checkpoint", pace)
-    return read_batches(spark, reports, REPORT_SCHEMA)
+    run_batches(first_arrivals(relevant, "rental_id"), handle, f"{output}/checkpoint", pace, large_state=True)
+    return reports.read()
 
 
 def _late_cancellations(returns: DataFrame, cancellations: DataFrame) -> DataFrame:
-    pairs = predecessor_join(returns.where("delay > 0"), cancellations, "rental_id", "previous_id")
-    report = pairs.select("next_rental_id", "next_car_id", "prev_rental_id", "prev_delay", "next_gap")
+    pairs = salted_join(cancellations, returns.withColumnRenamed("rental_id", "previous_id"), "previous_id")
+    report = pairs.select("rental_id", "car_id", "previous_id", "delay", "gap")
     return report.toDF("rental_id", "car_id", "prev_rental_id", "prev_delay", "gap_minutes")

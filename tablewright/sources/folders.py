@@ -33,6 +33,10 @@ class Location:
         """Create this folder and its parents, if they are not there yet."""
         self._files.mkdirs(self._path)
 
+    def remove(self) -> None:
+        """Delete this file or folder. It is only for what the caller itself has just made."""
+        self._files.delete(self._path, True)
+
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()

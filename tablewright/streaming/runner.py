@@ -1,11 +1,12 @@
 """Reading growing folders as streams, and running a stream batch by batch."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewright.session import session_settings
 from tablewright.sources.folders import Location
@@ -30,7 +31,7 @@ class Pace:
 
     Without an ``interval`` such as ``"1 minute"`` it works off what has arrived and stops. Batches
     are bounded by ``files_per_batch``, or else by a size that suits the cluster. ``state_partitions``
-    is fixed at the first start and defaults to the number of cores.
+    is fixed at the first start and defaults to the session's shuffle partitions.
     """
 
     interval: str | None = None
@@ -74,7 +75,7 @@ def run_batches(
     A batch that was cut short comes again under the same number, so ``handle`` must be idempotent.
     """
     spark = stream.sparkSession
-    settings = {"spark.sql.shuffle.partitions": str(pace.state_partitions or spark.sparkContext.defaultParallelism)}
+    settings = {"spark.sql.shuffle.partitions": str(pace.state_partitions)} if pace.state_partitions else {}
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     with session_settings(spark, settings | (LARGE_STATE_SETTINGS if large_state else {})):
@@ -88,17 +89,12 @@ def run_batches(
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Pass on each key once, in the batch where it first arrives, however late its copies follow.
 
-    Unlike ``dropDuplicates`` on a stream this is an aggregation, so a flood of copies is reduced in
-    each task before the shuffle. ``current_timestamp`` is fixed per batch, also when one is repeated.
+    The state holds nothing but the keys. ``dropDuplicates`` on a stream does not reduce rows before its shuffle,
+    so each task first drops the copies that it sees itself.
     """
-    values = [name for name in stream.columns if name != key]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(
-            (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"),
-            *[F.first(name).alias(name) for name in values],
-        )
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates([key])

@@ -1,22 +1,27 @@
 """Parquet tables that streams keep current.
 
-Each batch writes a folder of its own and never touches an earlier one. Repeating a batch therefore
-changes nothing, and a stop at any moment leaves the last complete state readable.
+Each batch writes a new folder, then a small file that lists the folders which make up the table. Repeating a batch
+therefore changes nothing, and a stop at any moment leaves the last complete state readable.
 """
 
-import re
+import json
+import posixpath
+import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators.joins import prefixed, semi_join
 from tablewright.sources.folders import Location
 from tablewright.sources.tables import replacing, small_table
+from tablewright.workspace import checkpoint
 
 DELETED = "_deleted"
-MAX_CHANGE_FOLDERS = 200
+BUCKET_BYTES = 32 * 2**20
+_UNMERGED_PARTS = 4
 
 
 def land(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
@@ -25,96 +30,126 @@ def land(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     The copy has a known size and belongs to ``spark`` rather than to the stream's own session, so
     joins with it are planned adaptively.
     """
-    replacing(rows, folder).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    replacing(rows, folder).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def write_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Write a batch's part of an append-only table, and return the written copy."""
-    return land(spark, rows, f"{path}/batch={batch_id}")
+class Part(NamedTuple):
+    """A folder with the changes of one or more consecutive batches, cut into a power of two of ``buckets``."""
 
-
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read the completely written batches of an append-only table."""
-    return _read_folders(spark, path, _complete_batches(spark, path), schema).drop("batch")
+    folder: str
+    size: int
+    buckets: int = 1
 
 
 class ChangeTable:
-    """A table that is its last snapshot with the changes of later batches applied.
+    """A table that is the changes of all its batches applied in order.
+
+    A batch that mentions a key replaces all rows of that key, and a row marked ``_deleted`` replaces them by
+    nothing; with ``append_only``, batches only add rows. Every batch of a stream must be merged, if only empty.
 
-    A batch that mentions a key replaces all rows of that key; a row marked ``_deleted`` replaces
-    them by nothing. Without keys, batches only add rows. A new snapshot is written once the changes
-    outweigh the last one, so the cost of writing stays in proportion to what arrives. Folders older
-    than the last two snapshots are never read again and may be expired.
+    Newer parts are compacted once they outweigh the one before, so the number of parts grows with the logarithm of
+    the history. Compacted parts are cut into buckets by key, and a lookup reads only the buckets of its keys. A run
+    removes the parts that it wrote and no longer needs; those of earlier runs that the last two versions do not list
+    may be expired from outside.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = ()):
-        self.spark, self.keys = spark, list(keys)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], append_only: bool = False):
+        self.spark, self.keys, self.append_only = spark, list(keys), append_only
         self.columns = StructType.fromDDL(schema).names
-        self._stored_schema = f"{schema}, {DELETED} boolean"
-        self._snapshots, self._changes = f"{path}/snapshots", f"{path}/changes"
+        self._stored_schema = f"{schema}, {DELETED} boolean, _batch bigint"
+        self._root, self._written_here = Location(spark, path), set()
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from just before a given batch."""
-        return self._apply(*self._parts(before))
+        if before is None:
+            versions = self._root.matching("versions/[0-9]*")
+            before = max((int(posixpath.basename(version)) for version in versions), default=-1) + 1
+        return self._live(self._resolve([[self._path(part)] for part in self._parts(before)]))
 
     def matching(self, values: DataFrame, before: int) -> DataFrame:
-        """The rows from before a batch whose columns match a row of ``values``; the rest is at most scanned."""
-        snapshot, changes = self._parts(before)
-        rows = self._apply(snapshot, changes)
-        return semi_join(rows, values) if snapshot else rows
+        """The rows from before a batch whose keys are in ``values``."""
+        parts, values, touched = self._parts(before), values.select(*self.keys).dropna(), []
+        most = max((part.buckets for part in parts), default=0)
+        if most > 1:
+            values = checkpoint(values)
+            touched = [bucket for (bucket,) in values.select(self._bucket(most)).distinct().collect()]
+        rows = self._live(self._resolve([self._bucket_paths(part, touched) for part in parts]))
+        return semi_join(rows, values) if parts else rows
 
     def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store one batch of inserts, updates and deletes; return the inserted and updated rows as written."""
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        rows = rows.select(*self.columns, deleted.alias(DELETED))
-        snapshot, changes = self._parts(batch_id)
-        if not snapshot:
-            return write_batch(self.spark, rows.where(~F.col(DELETED)).drop(DELETED), self._snapshots, batch_id)
-        written = write_batch(self.spark, rows, self._changes, batch_id)
-        changes.append(batch_id)
-        outweighed = self._size(self._changes, changes) >= self._size(self._snapshots, snapshot)
-        if outweighed or len(changes) >= MAX_CHANGE_FOLDERS:
-            write_batch(self.spark, self._apply(snapshot, changes), self._snapshots, batch_id)
-        return written.where(~F.col(DELETED)).drop(DELETED)
+        rows = rows.select(*self.columns, deleted.alias(DELETED), F.lit(batch_id).cast("bigint").alias("_batch"))
+        folder, earlier = self._new_folder(batch_id), self._parts(batch_id)
+        land(self.spark, rows, (self._root / folder).path)
+        if not self._version(batch_id).exists():
+            parts = [*self._compacted(earlier, batch_id), Part(folder, (self._root / folder).size())]
+            self._version(batch_id).publish_text(json.dumps(parts))
+        current = self._parts(batch_id + 1)
+        for unused in self._written_here - {part.folder for part in earlier + current}:
+            (self._root / unused).remove()
+            self._written_here.remove(unused)
+        return self._live(self._scan([self._path(current[-1])]))
 
     def merge_newer(self, rows: DataFrame, order: Sequence[str], batch_id: int) -> DataFrame:
         """``merge`` only the rows whose key is not yet stored with the same or greater ``order`` values."""
-        rivals = self.matching(rows.select(*self.keys), batch_id)
+        rivals = self.matching(rows, batch_id)
         stored = prefixed(rivals.select(*self.keys, F.struct(*order).alias("order")), "_stored_")
         same_key = [F.col(key) == F.col(f"_stored_{key}") for key in self.keys]
         newer = rows.join(stored, [*same_key, F.struct(*order) <= F.col("_stored_order")], "left_anti")
         return self.merge(newer, batch_id)
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The batch of the last snapshot, if any, and those of the changes after it."""
-        snapshot = _complete_batches(self.spark, self._snapshots, before)[-1:]
-        changes = _complete_batches(self.spark, self._changes, before) if snapshot else []
-        return snapshot, [batch for batch in changes if batch > snapshot[0]]
-
-    def _apply(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        rows = _read_folders(self.spark, self._snapshots, snapshot, self._stored_schema)
-        if changes:
-            changed = _read_folders(self.spark, self._changes, changes, self._stored_schema)
-            if self.keys:
-                rows = rows.join(changed.select(*self.keys), self.keys, "left_anti")
-                last_mention = F.max("batch").over(Window.partitionBy(*self.keys))
-                changed = changed.withColumn("_last", last_mention).where("batch = _last").drop("_last")
-            rows = rows.unionByName(changed.where(~F.col(DELETED)))
-        return rows.select(*self.columns)
-
-    def _size(self, path: str, batches: list[int]) -> int:
-        return sum(Location(self.spark, f"{path}/batch={batch}").size() for batch in batches)
-
-
-def _complete_batches(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
-    markers = Location(spark, path).matching("batch=*/_SUCCESS")
-    batches = sorted(int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
-    return [batch for batch in batches if before is None or batch < before]
-
-
-def _read_folders(spark: SparkSession, path: str, batches: list[int], schema: str) -> DataFrame:
-    schema = f"{schema}, batch bigint"
-    if not batches:
-        return small_table(spark, [], schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*[f"{path}/batch={batch}" for batch in batches])
+    def _compacted(self, parts: list[Part], batch_id: int) -> list[Part]:
+        """The same content, with the outweighed parts rewritten as one if they are many or too large for a bucket."""
+        sizes = [part.size for part in parts]
+        first = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(parts) - 1)
+        buckets = 2 ** (sum(sizes[first:]) // BUCKET_BYTES).bit_length()
+        if len(parts) - first < _UNMERGED_PARTS and buckets == 1:
+            return parts
+        rows = self._resolve([[self._path(part)] for part in parts[first:]])
+        rows = rows.where(~F.col(DELETED) | F.lit(first > 0)).withColumn("_bucket", self._bucket(buckets))
+        folder = self._new_folder(batch_id)
+        rows.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet((self._root / folder).path)
+        return [*parts[:first], Part(folder, (self._root / folder).size(), buckets)]
+
+    def _resolve(self, paths_by_part: list[list[str]]) -> DataFrame:
+        """The rows of each key's last mention. The oldest and largest part is only filtered, never sorted."""
+        oldest, *newer = paths_by_part or [[]]
+        rows, changed = self._scan(oldest), self._scan([path for paths in newer for path in paths])
+        if newer and not self.append_only:
+            rows = rows.join(changed.select(*self.keys), self.keys, "left_anti")
+            last_mention = F.max("_batch").over(Window.partitionBy(*self.keys))
+            changed = changed.withColumn("_last", last_mention).where("_batch = _last").drop("_last")
+        return rows.unionByName(changed)
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(DELETED)).select(*self.columns)
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_table(self.spark, [], self._stored_schema)
+        return self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True).parquet(*paths)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets))
+
+    def _bucket_paths(self, part: Part, touched: list[int]) -> list[str]:
+        if part.buckets == 1:
+            return [self._path(part)]
+        wanted = {f"_bucket={bucket % part.buckets}" for bucket in touched}
+        return [place.path for name in wanted if (place := self._root / part.folder / name).exists()]
+
+    def _parts(self, before: int) -> list[Part]:
+        return [Part(*fields) for fields in json.loads(self._version(before - 1).read_text())] if before else []
+
+    def _version(self, batch_id: int) -> Location:
+        return self._root / f"versions/{batch_id}"
+
+    def _path(self, part: Part) -> str:
+        return (self._root / part.folder).path
+
+    def _new_folder(self, batch_id: int) -> str:
+        folder = f"parts/{uuid.uuid4().hex}-batch-{batch_id}"
+        self._written_here.add(folder)
+        return folder

@@ -2,6 +2,8 @@
 
 import random
 from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +16,10 @@ from tablewright.plans.pricing.streams import answer_requests, track_daily_reque
 from tablewright.plans.pricing.tables import CAR_PRICES, PRICE_REQUESTS
 from tablewright.plans.rentals.streams import report_late_cancellations, track_figures
 from tablewright.plans.rentals.tables import RENTALS
+from tablewright.session import session_settings
 from tablewright.sources.tables import small_table
 from tablewright.streaming import tables
-from tablewright.streaming.runner import Pace
+from tablewright.streaming.runner import Pace, read_stream, run_batches
 from tablewright.streaming.tables import ChangeTable
 from tests.odd_tables import at, card, map_link
 from tests.support import assert_same_rows, store, stored
@@ -51,18 +54,18 @@ def test_stream_survives_disorder_a_crash_and_replays(spark, odd_dir, tmp_path,
             for part in parts:
                 store(table, rows[part % PARTS :: PARTS], f"{folder}/{part}.parquet")
 
-    def crash_after_writing(session, rows, folder):
-        written = land(session, rows, folder)
-        if folder.endswith("batch=2"):
+    def crash_after_writing(table, rows, batch_id):
+        written = merge(table, rows, batch_id)
+        if batch_id == 2:
             raise InterruptedError
         return written
 
     deliver(0, 1)
     run()
     deliver(2, 3)
-    land = tables.land
+    merge = ChangeTable.merge
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(tables, "land", crash_after_writing)
+        patch.setattr(ChangeTable, "merge", crash_after_writing)
         run()
     if ignores_replays:
         deliver(4)
@@ -85,7 +88,7 @@ def test_feed_rows_are_inserted_updated_and_deleted(spark, tmp_path):
     assert arrive(4, [two_cards]) == []
 
 
-def test_change_table_reads_the_same_across_snapshots_and_repeated_batches(spark, tmp_path):
+def test_change_table_reads_the_same_across_compactions_and_repeated_batches(spark, tmp_path):
     table = ChangeTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
     table.merge(spark.range(0, 600, 1, 1).selectExpr("id", "xxhash64(id) AS value"), 0)
     expected = dict(table.read().collect())
@@ -97,4 +100,26 @@ def test_change_table_reads_the_same_across_snapshots_and_repeated_batches(spark
         expected |= {batch: -batch, 1000 + batch: 0}
         del expected[batch - 1]
     assert_same_rows(table.read(), expected.items())
-    assert 1 < len(list((tmp_path / "snapshots").iterdir())) < 5
+    assert 1 < len(list((tmp_path / "parts").iterdir())) < 7
+
+
+@pytest.mark.parametrize("append_only", [False, True])
+def test_a_small_lookup_reads_a_small_part_of_a_large_history(spark, tmp_path, monkeypatch, append_only):
+    def bytes_read(df):
+        return sum(Path(urlparse(file).path).stat().st_size for file in df.inputFiles())
+
+    monkeypatch.setattr(tables, "BUCKET_BYTES", 50_000)
+    table = ChangeTable(spark, str(tmp_path), "id bigint, value string", ["id"], append_only)
+    for batch, (first, end) in enumerate([(0, 50_000), (50_000, 70_000), (70_000, 70_010)]):
+        table.merge(spark.range(first, end, 1, 2).selectExpr("id", "md5(string(id)) AS value"), batch)
+    wanted = [(7,), (60_000,), (70_005,)]
+    found = table.matching(small_table(spark, [*wanted, (None,)], "id bigint"), before=3)
+    assert_same_rows(found.select("id"), wanted)
+    assert table.read().count() == 70_010 and bytes_read(found) < bytes_read(table.read()) / 8
+
+
+def test_state_is_partitioned_as_the_session_says(spark, odd_dir, tmp_path):
+    counts = read_stream(spark, RENTALS, RENTALS.path_in(odd_dir)).groupBy("car_id").count()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+        run_batches(counts, lambda batch, _: batch.collect(), str(tmp_path))
+    assert len(list((tmp_path / "state" / "0").glob("[0-9]*"))) == 13
