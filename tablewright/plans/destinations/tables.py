@@ -15,3 +15,6 @@ FEED_SCHEMA = (
     "location string, page_no int, card_no int, name string, url string, score double, description string, "
     "lat double, lon double"
 )
+
+# A crawler's own feed does not say where a card stood, and holds the score as the page shows it.
+ARRAY_FEED_SCHEMA = "location string, name string, url string, score string, description string, lat double, lon double"
