@@ -1,9 +1,9 @@
-"""A new piece for every theme that moves from one drawn segment to another.
+"""A new piece for a theme that moves from one drawn segment to another.
 
 There is no pretrained model. A segment's vector is its piano roll: one entry per voice, sixteenth
 and pitch. The two rolls are interpolated spherically, and each step is played by sampling, for every
-voice and sixteenth, one of the pitches or the rest that the two segments have there. Pitches that the
-theme's whole library favours are likelier, and the temperature sets how freely the choice is made.
+voice and sixteenth, the whole chord or the rest that one of the two segments has there. The
+temperature sets how freely the choice is made. The first and last step are the segments themselves.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,120 +11,52 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import seeded_uniform
 from tablewright.functions.vectors import angle, spherical_weight
-from tablewright.operators.sampling import draw_without_replacement
 from tablewright.plans.music import segments
 from tablewright.plans.music.tables import (
-    BAR_SECONDS,
-    BASS,
-    DRUMS,
     INTERPOLATION_STEPS,
     MELODY,
+    SIXTEENTH_SECONDS,
     SONG,
     SONGS_PER_DRAW,
     TRIO_THEME,
-    TRIO_TRACKS,
 )
-from tablewright.sources.midi import DRUM_CHANNEL
 from tablewright.workspace import checkpoint
 
-BEATS_PER_BAR = 4
-SIXTEENTH_SECONDS = BAR_SECONDS / 16
 
+def draw_end_points(rolls: DataFrame, draws: DataFrame, seed: int) -> DataFrame:
+    """The notes of two segments per theme, from the first three consecutive ``draws`` of files that hold two."""
+    seq_id = F.xxhash64("path").alias("seq_id")
+    distinct = checkpoint(segments.distinct_notes(rolls.select("*", seq_id)))
+    songs = draws.select("theme", seq_id, F.expr(f"(draw_no - 1) div {SONGS_PER_DRAW} AS attempt")).distinct()
+    offered = segments.unique_segments(distinct).join(songs, list(SONG)).repartition("theme")
+    offered = offered.withColumn("choices", F.count("*").over(Window.partitionBy("theme", "attempt")))
+    pool = offered.where("choices > 1").withColumn("first", F.min("attempt").over(Window.partitionBy("theme")))
+    pairs = segments.draw_pairs(pool.where("attempt = first").select(*segments.SEGMENT), seed)
+    return segments.segment_notes(segments.end_points(pairs), distinct)
 
-def arrange(decoded: DataFrame) -> DataFrame:
-    """Turn decoded files into songs at one common tempo, with a track for each role.
 
-    The percussion channel holds the drums. Of the other instruments, the highest on average plays
-    the melody and the lowest the bass; the rest get tracks of their own.
-    """
-    notes = decoded.withColumn("seq_id", F.xxhash64("path"))
-    instrument = [*SONG, "track_no", "channel"]
-    is_drums = F.col("channel") == DRUM_CHANNEL
-    downwards = Window.partitionBy(*SONG, is_drums).orderBy(F.desc("register"), "track_no", "channel")
-    place = F.row_number().over(downwards)
-    role = (
-        F.when(is_drums, DRUMS)
-        .when(place == 1, MELODY)
-        .when(F.lead("register").over(downwards).isNull(), BASS)
-        .otherwise(place + len(TRIO_TRACKS) - 2)
-    )
-    roles = notes.groupBy(*instrument).agg(F.avg("pitch").alias("register")).select(*instrument, role.alias("track"))
-    beat_seconds = BAR_SECONDS / BEATS_PER_BAR
-    return (
-        notes.where(~is_drums | (F.col("theme") == TRIO_THEME))
-        .join(roles, instrument)
-        .select(
-            *SONG,
-            "track",
-            (F.col("start_beat") * beat_seconds).alias("start_sec"),
-            (F.col("end_beat") * beat_seconds).alias("end_sec"),
-            "pitch",
-            "velocity",
-        )
-    )
-
-
-def compose(songs: DataFrame, seed: int = 0, steps: int = INTERPOLATION_STEPS) -> DataFrame:
-    """The notes of one new piece, 32 seconds per step, for each theme with at least two segments.
-
-    Songs are drawn among those that have a segment, so a library of mostly short files still gives a piece.
-    """
-    distinct = checkpoint(segments.distinct_notes(songs))
-    library = checkpoint(segments.unique_segments(distinct).select(*segments.SEGMENT))
-    drawn = draw_without_replacement(library.select(*SONG).distinct(), ["theme"], ["seq_id"], SONGS_PER_DRAW, seed)
-    pairs = segments.draw_pairs(library.join(drawn, list(SONG), "left_semi"), seed)
-    ends = checkpoint(segments.end_points(pairs))
-    notes = segments.segment_notes(ends, segments.notes_of(distinct, ends))
-    return blend(_with_voice(notes), pitch_preferences(_with_voice(distinct)), steps, seed)
-
-
-def pitch_preferences(notes: DataFrame) -> DataFrame:
-    """Per theme and voice, how much more often each pitch is played than the typical one, as a logarithm."""
-    counts = notes.groupBy("theme", "voice", "pitch").agg(F.count("*").alias("n"))
-    typical = "sum(n * ln(n)) OVER (PARTITION BY theme, voice) / sum(n) OVER (PARTITION BY theme, voice)"
-    return counts.selectExpr("theme", "voice", "pitch", f"ln(n) - {typical} AS preference")
-
-
-def blend(end_notes: DataFrame, preferences: DataFrame, steps: int, seed: int) -> DataFrame:
-    """Play the steps from each theme's ``end_point`` 0 to its ``end_point`` 1, one after the other."""
+def blend(end_notes: DataFrame, seed: int, steps: int = INTERPOLATION_STEPS) -> DataFrame:
+    """Play the steps from each theme's ``end_point`` 0 to its ``end_point`` 1, for 32 seconds each."""
+    # A trio keeps its three voices; any single track counts as a melody.
+    voice = F.when(F.col("theme") == TRIO_THEME, F.col("track")).otherwise(MELODY)
     sound = F.struct("pitch", "velocity", (F.col("end_sec") - F.col("start_sec")).alias("seconds"))
-    cell = ["theme", "voice", "sixteenth"]
-    # A voice plays one note at a time, so a chord is reduced to its top note.
-    rolls = (
-        end_notes.withColumn("sixteenth", F.floor(F.col("start_sec") / SIXTEENTH_SECONDS))
-        .groupBy(*cell)
-        .agg(*[F.max(F.when(F.col("end_point") == end, sound)).alias(name) for end, name in enumerate("ab")])
-    )
-    products = ("a.pitch = b.pitch", "a IS NOT NULL", "b IS NOT NULL")
-    between = angle(*[F.expr(f"count_if({both}) OVER (PARTITION BY theme)") for both in products])
+    chords = [F.collect_list(F.when(F.col("end_point") == end, sound)).alias(name) for end, name in enumerate("ab")]
+    cell = ["theme", "track", "start_sec"]
+    rolls = end_notes.withColumn("track", voice).repartition("theme").groupBy(*cell).agg(*chords)
+
+    products = ("array_intersect(a.pitch, b.pitch)", "a", "b")
+    between = angle(*[F.expr(f"sum(size({notes})) OVER (PARTITION BY theme)") for notes in products])
     progress = F.col("step_no") / (steps - 1)
-    options = [
-        F.struct(F.col(name).alias("sound"), spherical_weight(share, "angle").alias("weight"))
-        for name, share in (("a", 1 - progress), ("b", progress))
-    ]
-    # The greatest log weight plus Gumbel noise is a draw from the softmax of the log weights.
-    noise = -F.log(-F.log(seeded_uniform(seed, "blend", *cell, "step_no", "option")))
-    appeal = (F.log("weight") + F.coalesce("preference", F.lit(0.0)) / 2) / F.col("temperature") + noise
+    first, second = (F.pow(spherical_weight(w, "angle"), 1 / F.col("temperature")) for w in (1 - progress, progress))
+    takes_first = seeded_uniform(seed, "blend", *cell, "step_no") * (first + second) < first
     played = (
         rolls.select("*", between.alias("angle"), segments.temperature(seed))
         .withColumn("step_no", F.explode(F.lit(list(range(steps)))))
-        .select(*cell, "step_no", "temperature", F.posexplode(F.array(*options)).alias("option", "choice"))
-        .select("*", "choice.*", "choice.sound.pitch")
-        .where("weight > 0")
-        .join(preferences, ["theme", "voice", "pitch"], "left")
-        .groupBy(*cell, "step_no", "temperature")
-        .agg(F.max_by("sound", appeal).alias("sound"))
-        .where("sound IS NOT NULL")
-        .withColumn("start_sec", F.col("sixteenth") * SIXTEENTH_SECONDS)
+        .select(*cell, "step_no", "temperature", F.inline(F.when(takes_first, F.col("a")).otherwise(F.col("b"))))
     )
-    next_start = F.lead("start_sec").over(Window.partitionBy("theme", "voice", "step_no").orderBy("sixteenth"))
-    length = F.greatest("sound.seconds", F.lit(SIXTEENTH_SECONDS))
-    timed = played.withColumn("end_sec", F.least(F.col("start_sec") + length, next_start))
-    return segments.in_slots(timed, "step_no").selectExpr(
-        "theme", "step_no", "voice AS track", "sound.pitch", "sound.velocity", "start_sec", "end_sec", "temperature"
+    same_key = Window.partitionBy("theme", "track", "pitch", "step_no").orderBy("start_sec")
+    length = F.greatest("seconds", F.lit(SIXTEENTH_SECONDS))
+    timed = played.withColumn("end_sec", F.least(F.col("start_sec") + length, F.lead("start_sec").over(same_key)))
+    return segments.in_slots(timed, "step_no").select(
+        "theme", "step_no", "track", "pitch", "velocity", "start_sec", "end_sec", "temperature"
     )
-
-
-def _with_voice(notes: DataFrame) -> DataFrame:
-    """A trio keeps its three voices; any single track counts as a melody."""
-    return notes.withColumn("voice", F.when(F.col("theme") == TRIO_THEME, F.col("track")).otherwise(MELODY))

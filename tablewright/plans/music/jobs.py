@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import semi_join
 from tablewright.operators.partitions import spread
 from tablewright.plans.music import composition, library, segments
-from tablewright.plans.music.tables import MIDI_FILES, SONG_NOTES
+from tablewright.plans.music.tables import MIDI_FILES, SONG_NOTES, SONGS_PER_DRAW
 from tablewright.sources.files import list_subfolder_files, read_files, write_files
 from tablewright.sources.tables import write_table, write_tables
 from tablewright.workspace import checkpoint
@@ -27,6 +28,12 @@ def decode_library(spark: SparkSession, files: str, output: str) -> DataFrame:
     return write_tables(tables, output)["notes"]
 
 
+def build_piano_rolls(spark: SparkSession, files: str, output: str) -> DataFrame:
+    """Write the files' melody, bass and drums on a grid of sixteenths to ``<output>/piano_rolls``, by theme."""
+    notes = library.decoded_notes(library.decode_files(spread(MIDI_FILES.read(spark, files), "path")))
+    return write_table(library.piano_rolls(notes), f"{output}/piano_rolls", partition_by=["theme"])
+
+
 def build_segments(spark: SparkSession, notes: str, output: str) -> DataFrame:
     """Write each song's distinct segments with their notes to ``<output>/segments``, one folder per theme."""
     distinct = checkpoint(segments.distinct_notes(SONG_NOTES.read(spark, notes)))
@@ -55,9 +62,19 @@ def export_songs(spark: SparkSession, notes: str, output: str) -> DataFrame:
     return library.measure_song_files(written, output)
 
 
-def generate_music(spark: SparkSession, files: str, output: str, seed: int = 0) -> DataFrame:
-    """Compose a piece per theme; write its notes to ``<output>/pieces`` and its file to ``<output>/midi``."""
-    songs = composition.arrange(decode_library(spark, files, output))
-    pieces = write_table(composition.compose(songs, seed), f"{output}/pieces")
+def generate_music(
+    spark: SparkSession, files: str, output: str, theme: str | None = None, seed: int = 0, attempts: int = 6
+) -> DataFrame:
+    """Compose a piece for one theme or for each; write ``<output>/pieces``, ``end_points`` and the ``midi`` files.
+
+    Three files are drawn with replacement, and only drawn files are decoded. If they do not hold two
+    segments, three others are drawn, up to ``attempts`` times; after that the theme gets no piece.
+    """
+    visible = library.visible_files(MIDI_FILES.read(spark, files))
+    chosen = visible if theme is None else visible.where(F.col("path").startswith(f"{theme}/"))
+    draws = checkpoint(library.sample_files(chosen, seed, attempts * SONGS_PER_DRAW))
+    rolls = library.piano_rolls(library.decoded_notes(library.decode_files(semi_join(chosen, draws.select("path")))))
+    ends = write_table(composition.draw_end_points(rolls, draws, seed), f"{output}/end_points")
+    pieces = write_table(composition.blend(ends, seed), f"{output}/pieces")
     write_files(library.song_files(pieces.withColumn("seq_id", F.lit(seed))), f"{output}/midi")
     return pieces

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.sampling import draw_with_replacement
-from tablewright.plans.music.tables import DRUMS, SONG, SONGS_PER_DRAW
+from tablewright.plans.music.tables import BASS, DRUMS, MELODY, SIXTEENTH_SECONDS, SONG, SONGS_PER_DRAW
 from tablewright.sources import midi
 from tablewright.sources.files import map_files
 
 LONGEST_SONG_SECONDS = 86_400
+# The first and last General MIDI program of the bass family, counted from 0.
+BASS_PROGRAMS = (32, 39)
 
 
 def in_theme_folders(files: DataFrame) -> DataFrame:
@@ -24,9 +26,9 @@ def visible_files(files: DataFrame) -> DataFrame:
     )
 
 
-def sample_files(files: DataFrame, seed: int = 0) -> DataFrame:
-    """Three draws with replacement from each theme's visible files. Contents are not read."""
-    return draw_with_replacement(visible_files(files), ["theme"], "path", SONGS_PER_DRAW, seed)
+def sample_files(files: DataFrame, seed: int = 0, draws: int = SONGS_PER_DRAW) -> DataFrame:
+    """Numbered draws with replacement from each theme's visible files. Contents are not read."""
+    return draw_with_replacement(visible_files(files), ["theme"], "path", draws, seed)
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -40,6 +42,19 @@ def decoded_notes(decoded: DataFrame) -> DataFrame:
     return decoded.where("pitch IS NOT NULL").drop("error")
 
 
+def piano_rolls(notes: DataFrame) -> DataFrame:
+    """Put decoded notes on a grid of sixteenths at one common tempo, in a ``track`` for melody, bass or drums.
+
+    Notes of one track, start and pitch fall together; chords and simultaneous drums stay whole.
+    """
+    is_drums, is_bass = F.col("channel") == midi.DRUM_CHANNEL, F.col("program").between(*BASS_PROGRAMS)
+    track = F.when(is_drums, DRUMS).when(is_bass, BASS).otherwise(MELODY)
+    start = F.col("start_sixteenth") * SIXTEENTH_SECONDS
+    end = F.greatest("end_sixteenth", F.col("start_sixteenth") + 1) * SIXTEENTH_SECONDS
+    cells = notes.groupBy("theme", "path", track.alias("track"), start.alias("start_sec"), "pitch")
+    return cells.agg(F.max(end).alias("end_sec"), F.max("velocity").alias("velocity"))
+
+
 def song_files(notes: DataFrame) -> DataFrame:
     """The ``path`` and the pieces of ``content`` of one MIDI file per song that has playable notes."""
     playable = notes.select(*SONG, "track", "start_sec", "end_sec", "pitch", "velocity").where(

@@ -24,7 +24,12 @@ def midi_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def midi_decode_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timed notes of all readable files in the library."""
     notes = jobs.decode_library(spark, MIDI_FILES.path_in(data_dir), scratch_folder(spark, "midi-notes"))
-    return notes.drop("theme", "start_beat", "end_beat")
+    return notes.drop("theme", "start_sixteenth", "end_sixteenth", "program")
+
+
+def midi_piano_rolls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The library's notes on one grid of sixteenths, sorted into melody, bass and drums."""
+    return jobs.build_piano_rolls(spark, MIDI_FILES.path_in(data_dir), scratch_folder(spark, "piano-rolls"))
 
 
 def theme_file_sample(spark: SparkSession, data_dir: str) -> DataFrame:

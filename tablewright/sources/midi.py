@@ -27,12 +27,14 @@ _FILES_AT_ONCE = 32
 
 _NOTE = pa.struct(
     [(name, pa.int32()) for name in ("track_no", "channel", "pitch", "velocity")]
-    + [(name, pa.float64()) for name in ("start_sec", "end_sec", "start_beat", "end_beat")]
+    + [(name, pa.float64()) for name in ("start_sec", "end_sec")]
+    + [("start_sixteenth", pa.int64()), ("end_sixteenth", pa.int64()), ("program", pa.int32())]
 )
 _DECODED = pa.struct([("notes", pa.list_(_NOTE)), ("error", pa.string())])
 TALLY_SCHEMA = "tracks int, note_count bigint, pitch_sum bigint, velocity_sum bigint, size_bytes bigint"
 
-# (track_no, tick, channel, pitch, velocity), with velocity 0 for a release; or (track_no, tick, None, None, tempo).
+# (track_no, tick, channel, pitch, velocity), with velocity 0 for a release;
+# or (track_no, tick, channel, None, program); or (track_no, tick, None, None, tempo).
 Event = tuple[int, int, int | None, int | None, int]
 # Stands in for a missing byte; it is valid neither as a status nor as data.
 _NO_BYTE = 0xF4
@@ -64,8 +66,8 @@ def tally(blocks: Iterable[bytes]) -> dict[str, int]:
         sizes.append(len(block))
         return block
 
-    for track_no, _, channel, pitch, velocity in _read_file(chain.from_iterable(map(measured, blocks)))[1]:
-        if velocity and channel is not None:
+    for track_no, _, _, pitch, velocity in _read_file(chain.from_iterable(map(measured, blocks)))[1]:
+        if velocity and pitch is not None:
             tracks.add(track_no)
             notes, pitches, velocities = notes + 1, pitches + pitch, velocities + velocity
     counts = {"tracks": len(tracks), "note_count": notes, "pitch_sum": pitches, "velocity_sum": velocities}
@@ -73,27 +75,35 @@ def tally(blocks: Iterable[bytes]) -> dict[str, int]:
 
 
 def read_notes(data: bytes) -> list[tuple]:
-    """A file's notes. A release ends all open notes of its track, channel and pitch; unended notes are dropped."""
+    """A file's notes. A release ends all open notes of its track, channel and pitch; unended notes are dropped.
+
+    Times are given in seconds, and in sixteenths rounded half up. A note has the program last set in its own track.
+    """
     resolution, events = _read_file(iter(data))
     ticks, tempos, elapsed = [0], [DEFAULT_MICROSECONDS_PER_QUARTER], [0]
-    sounding, ended = defaultdict(list), []
+    sounding, programs, ended = defaultdict(list), defaultdict(int), []
     for track_no, tick, channel, pitch, value in events:
         if channel is None:
             if track_no == 0:
                 elapsed.append(elapsed[-1] + (tick - ticks[-1]) * tempos[-1])
                 ticks.append(tick)
                 tempos.append(value)
+        elif pitch is None:
+            programs[track_no, channel] = value
         elif value:
-            sounding[track_no, channel, pitch].append((value, tick))
+            sounding[track_no, channel, pitch].append((value, tick, programs[track_no, channel]))
         else:
-            for velocity, start in sounding.pop((track_no, channel, pitch), ()):
-                ended.append(((track_no, channel, pitch, velocity), start, tick))
+            for velocity, start, program in sounding.pop((track_no, channel, pitch), ()):
+                ended.append(((track_no, channel, pitch, velocity), (start, tick), program))
+
+    def sixteenths(tick: int) -> int:
+        return (8 * tick + resolution) // (2 * resolution)
 
     def seconds(tick: int) -> float:
         span = bisect_right(ticks, tick) - 1
         return (elapsed[span] + (tick - ticks[span]) * tempos[span]) / (resolution * 1_000_000)
 
-    timed = [(*note, seconds(start), seconds(end), start / resolution, end / resolution) for note, start, end in ended]
+    timed = [(*note, *map(seconds, span), *map(sixteenths, span), program) for note, span, program in ended]
     return [note for note in timed if note[4] < note[5]]
 
 
@@ -134,6 +144,8 @@ def _read_track(data: Iterator[int], track_no: int) -> Iterator[Event]:
             raise ValueError("bad or missing data byte")
         if kind <= NOTE_ON:
             yield track_no, tick, running & 0x0F, first, second if kind == NOTE_ON else 0
+        elif kind == PROGRAM_CHANGE:
+            yield track_no, tick, running & 0x0F, None, first
 
 
 def _read_quantity(byte: int, data: Iterator[int]) -> int:

@@ -72,6 +72,17 @@ def test_library_is_decoded_and_unreadable_files_are_quarantined(spark, data_dir
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine").drop("error"), unreadable)
 
 
+def test_piano_rolls_put_every_note_on_the_grid_of_its_track(spark, data_dir):
+    cells = defaultdict(list)
+    for path, content in visible(data_dir).items():
+        for _, channel, pitch, velocity, *span, program in midi.notes(content, in_quarters=True) or []:
+            start, end = ((8 * quarters + 1) // 2 / 8 for quarters in span)
+            track = 2 if channel == 9 else int(32 <= program <= 39)
+            cells[path.split("/")[0], path, track, start, pitch].append((max(end, start + 0.125), velocity))
+    expected = [(*cell, *map(max, zip(*notes))) for cell, notes in cells.items()]
+    assert_same_rows(queries.midi_piano_rolls(spark, data_dir), expected)
+
+
 def test_export_holds_every_playable_note(spark, data_dir):
     expected = duck(data_dir).sql(
         """SELECT theme, seq_id, count(DISTINCT track), count(*), sum(pitch), sum(velocity)
@@ -163,3 +174,17 @@ def test_a_piece_starts_as_one_segment_ends_as_the_other_and_mixes_them_between(
     written = read_notes((tmp_path / "midi" / "sad" / "4.mid").read_bytes())
     assert len(written) == len(piece) and max(note[5] for note in written) == 96
     assert_same_rows(jobs.generate_music(spark, files, str(tmp_path), seed=4), piece)
+
+
+def test_the_end_steps_of_a_chosen_theme_keep_chords_and_simultaneous_drums(spark, tmp_path):
+    def song(root: int) -> tuple[bytes, set]:
+        voices = {0: (0, root, root + 4), 1: (1, root - 24, root - 12), 2: (9, 36, 42)}
+        beat = "00 9{0}{1:02x}40 00 9{0}{2:02x}40 60 8{0}{1:02x}00 00 8{0}{2:02x}00 ".format
+        content = midi_file(*["00 c121 " + beat(*voice) * 64 for voice in voices.values()])
+        return content, {(track, n / 2, pitch) for track in voices for pitch in voices[track][1:] for n in range(64)}
+
+    (low, low_notes), (high, high_notes) = song(60), song(67)
+    rows = [(f"{theme}/{name}", data) for theme in ("dance", "sad") for name, data in (("a", low), ("b", high))]
+    piece = records(jobs.generate_music(spark, store(MIDI_FILES, rows, tmp_path / "f.parquet"), str(tmp_path), "dance"))
+    ends = [{(r["track"], r["start_sec"] % 32, r["pitch"]) for r in piece if r["step_no"] == step} for step in (0, 2)]
+    assert ends in ([low_notes, high_notes], [high_notes, low_notes]) and {row["theme"] for row in piece} == {"dance"}
