@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,7 @@ from tablewright.plans.rentals import streams as rental_streams
 from tablewright.plans.stores import jobs as stores
 from tablewright.session import build_session
 from tablewright.sources.database import Database
+from tablewright.sources.exports import Names
 from tablewright.sources.tables import write_table
 from tablewright.streaming.runner import Pace
 
@@ -39,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "query": run_query,
     "destinations-weather": destinations.build_city_weather,
     "destinations-feed": destinations.build_feed,
+    "destinations-ingest": destinations.ingest_array_feed,
     "destinations-publish": destinations.publish_destinations,
     "destinations-warehouse": destinations.load_warehouse,
     "destinations-recommend": destinations.recommend,
@@ -56,6 +58,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "posts-sequences": posts.build_sequences,
     "posts-batches": posts.build_batches,
     "posts-train": posts.compare_classifiers,
+    "posts-fit": posts.fit_classifier,
     "posts-classify": posts.classify_posts,
     "rentals-ingest": rentals.ingest_workbooks,
     "rentals-report": rentals.report_delays,
@@ -73,6 +76,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "pricing-daily-stream": pricing_streams.track_daily_requests,
     "music-scan": music.scan_library,
     "music-decode": music.decode_library,
+    "music-rolls": music.build_piano_rolls,
     "music-segments": music.build_segments,
     "music-pairs": music.draw_segment_pairs,
     "music-export": music.export_songs,
@@ -80,27 +84,28 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser(prog="tablewright", description="Run a job or a named query on Spark.")
     parser.add_argument("--master", help="Spark master URL; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    commands.add_parser("queries", help="List the named queries.")
-    for name, job in JOBS.items():
+    if "query" in jobs:
+        commands.add_parser("queries", help="List the named queries.")
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=_summary(job).replace("%", "%%"), description=description)
         _add_options(command, list(inspect.signature(job).parameters.values())[1:])
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
     """Run a subcommand and show the first rows of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     if options["command"] == "queries":
         for name, query in named_queries().items():
             print(f"{name:38} {_summary(query)}")
         return
-    job = JOBS[options["command"]]
+    job = jobs[options["command"]]
     parameters = list(inspect.signature(job).parameters.values())[1:]
     spark = build_session(options["master"])
     job(spark, **{parameter.name: _value(parameter, options) for parameter in parameters}).show(truncate=40)
@@ -120,6 +125,8 @@ def _add_options(command: argparse.ArgumentParser, parameters: Sequence[inspect.
         else:
             kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
             reading = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+            if kind == Names:
+                reading = {"type": json.loads, "metavar": "JSON_OBJECT"}
             if parameter.default is parameter.empty:
                 reading["required"] = True
             else:
