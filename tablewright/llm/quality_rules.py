@@ -1,5 +1,7 @@
 """Quality filtering by two fixed rules and a learned decision list, applied as Spark expressions in one scan."""
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,15 +26,29 @@ RATIOS = {
 _WINDOW = 3
 
 
+@dataclass(frozen=True)
+class BaseRules:
+    """A text fails with too few words, or with too many of them in three-word windows that it repeats."""
+
+    min_words: int = 50
+    max_repeat_percent: int = 50
+
+    def failed(self) -> Column:
+        """The verdict, from the columns of the ``COUNTS``."""
+        words = F.col("n_words")
+        return (words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * words)
+
+
 def fit_quality_rules(
     docs: DataFrame,
     labels: DataFrame,
     label_column: str = "quality",
+    base: BaseRules = BaseRules(),
     max_examples: int = 20_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DecisionList:
-    """Learn rules that reject documents like those labelled 0.
+    """Learn rules that reject documents like those labelled 0, among those that pass the ``base`` rules.
 
     Spark measures at most ``max_examples`` labelled documents, and the rules are searched in that table of numbers.
     A third of it is held out for pruning, with copies of a text on the same side. Without examples of both
@@ -40,25 +56,23 @@ def fit_quality_rules(
     """
     sample = labelled_sample(docs, labels, [label_column], max_examples, id_column, text_column)
     held_out = F.pmod(seeded_hash(0, "prune", "text"), F.lit(3)) == 0
-    rows = _with_statistics(sample).select(F.col("labels")[0] == 0, held_out, *RATIOS).collect()
+    rows = _with_statistics(sample).where(~base.failed()).select(F.col("labels")[0] == 0, held_out, *RATIOS).collect()
     bad, held_out, *values = np.array(rows, float).reshape(-1, 2 + len(RATIOS)).T
     return learn_decision_list(dict(zip(RATIOS, values)), bad > 0, held_out > 0)
 
 
 def judge_quality(
-    docs: DataFrame, rules: DecisionList, min_words: int = 50, max_repeat_percent: int = 50, text_column: str = "text"
+    docs: DataFrame, rules: DecisionList, base: BaseRules = BaseRules(), text_column: str = "text"
 ) -> DataFrame:
     """Add each document's ``COUNTS``, ``base_failed``, the learned ``rule`` that rejects it (or null) and ``kept``.
 
-    A document fails the base rules with fewer than ``min_words`` words, or if more than ``max_repeat_percent`` of
-    them lie in three-word windows that it repeats. It is kept if it passes these and no learned rule fits.
+    A document is kept if it passes the ``base`` rules and no learned rule fits.
 
     Each row is judged alone on its whole text, so repeated rows get the same verdict and an empty table gives an
     empty one. Null and empty texts count zero throughout and fail. Input columns stay unless a result has their name.
     """
     measured = _with_statistics(stow(docs, text=text_of(text_column)))
-    words, rule = F.col("n_words"), rules.first_match()
-    failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
+    failed, rule = base.failed(), rules.first_match()
     return unstow(measured, *COUNTS, base_failed=failed, rule=rule, kept=~failed & rule.isNull())
 
 
