@@ -34,6 +34,5 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_leaf", "node"))
-    return ends.groupBy("node").agg(F.max("is_leaf").alias("leaf"), F.count("*").alias("degree")).where(
-        "leaf = 1 AND degree > 1"
-    ).isEmpty()
+    nodes = ends.groupBy("node").agg(F.max("is_leaf").alias("is_leaf"), F.count("*").alias("degree"))
+    return nodes.where("is_leaf = 1 AND degree > 1").isEmpty()

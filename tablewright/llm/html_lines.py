@@ -54,11 +54,12 @@ def content_lines(html: str) -> list[Line]:
     certain. If the page marks an article with text, everything outside it is left out too.
     """
     reader = _LineReader()
-    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
+    # Like browsers, take a marked section for a comment; the parser would raise on a malformed one.
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     reader.close()
     has_article = any(zone.article for _, zone in reader.lines)
-    lines = [(Line(text, zone.article and zone.prose), zone) for text, zone in reader.lines if zone.article == has_article]
-    return [line for line, zone in lines if line.certain or not zone.link]
+    zoned = [(text, zone, zone.article and zone.prose) for text, zone in reader.lines if zone.article == has_article]
+    return [Line(text, certain) for text, zone, certain in zoned if certain or not zone.link]
 
 
 class _LineReader(HTMLParser):

@@ -114,8 +114,8 @@ class _PrefixJoin:
 
     def __init__(self, docs: DataFrame, similarity: Similarity, id_column: str, text_column: str):
         self.similarity = similarity
-        text = text_of(text_column)
-        self.texts = docs.select(F.col(quoted(id_column)).alias("id"), text.alias("text"), _digest(text).alias("digest"))
+        texts = docs.select(F.col(quoted(id_column)).alias("id"), text_of(text_column).alias("text"))
+        self.texts = texts.withColumn("digest", _digest(F.col("text")))
         self.rows = checkpoint(_with_prefixes(self.texts, similarity))
         self.entries = checkpoint(_bucket_entries(self.rows))
         distinct_texts = self.rows.select("group", "digest", "bitmap").dropDuplicates(["digest"])
@@ -161,11 +161,11 @@ class _PrefixJoin:
         # The smaller of two linked sets holds their first shared shingle early enough to link with its own size.
         size = F.col("one.size")
         early, in_main = self.similarity.reached(size - F.col("one.position"), size, size), F.col("in_main")
-        sides = [
-            salted_join(cells.where(probing), cells.where(probed).select("shingle", F.col("one").alias("other")), "shingle")
-            for probing, probed in ((F.lit(True), early & ~in_main), (early & in_main, ~in_main))
-        ]
-        pairs = sides[0].union(sides[1]).where((F.col("one.root") != F.col("other.root")) & self._may_link())
+        others = cells.where(early & ~in_main), cells.where(~in_main)
+        early_outsiders, outsiders = (side.select("shingle", F.col("one").alias("other")) for side in others)
+        pairs = salted_join(cells, early_outsiders, "shingle")
+        pairs = pairs.union(salted_join(cells.where(early & in_main), outsiders, "shingle"))
+        pairs = pairs.where((F.col("one.root") != F.col("other.root")) & self._may_link())
         ends = [F.struct(f"{side}.group", f"{side}.root") for side in ("one", "other")]
         pairs = checkpoint(pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct())
         for side, name in (("one", "left"), ("other", "right")):
@@ -198,7 +198,8 @@ class _PrefixJoin:
         pairs, lefts = salt_hot_keys(pairs, ["left"], sets.toDF("left", "left_set"), ["left"], "left_salt")
         pairs, rights = salt_hot_keys(pairs, ["right"], sets.toDF("right", "right_set"), ["right"], "right_salt")
         both = pairs.join(lefts, ["left", "left_salt"]).join(rights, ["right", "right_salt"])
-        parts = {"overlap": F.array_intersect("left_set", "right_set"), "left_size": "left_set", "right_size": "right_set"}
+        shared = F.array_intersect("left_set", "right_set")
+        parts = {"overlap": shared, "left_size": "left_set", "right_size": "right_set"}
         sizes = with_fields(both, F.struct(*[F.size(part).cast("bigint").alias(name) for name, part in parts.items()]))
         overlap, left_size, right_size = map(F.col, ("overlap", "left_size", "right_size"))
         linked = sizes.where(self.similarity.reached(overlap, left_size, right_size))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import slices
-from tablewright.llm.columns import indexes, let, stow, text_of, unstow
+from tablewright.llm.columns import indexes, let, stow, text_of, unstow, with_fields
 from tablewright.llm.perfect_hash import SCHEMA, CountTable, build_count_table
 from tablewright.operators.joins import salted_join
 from tablewright.workspace import checkpoint
@@ -135,7 +135,7 @@ def _probe_in_place(rows: DataFrame, text: Column, index: LineIndex, min_documen
         for batch in batches:
             yield pa.concat_arrays([common_lines(texts, tables) for texts in slices(batch)])
 
-    return rows.withColumn("dropped", probe(text))
+    return with_fields(rows, F.struct(probe(text).alias("dropped")))
 
 
 def _probe_at_shards(

@@ -17,8 +17,8 @@ def with_neighbours(df: DataFrame, order: Sequence[str], value: str) -> DataFram
     """Add ``previous`` and ``next``: the column ``value`` of the rows before and after, the first following the last.
 
     The order is cut into ranges, and each range is lent the nearest rows of the two beside it, so the result does
-    not depend on the cuts. Nulls sort first and ties are ordered by a hash of ``value``. Two extra passes read
-    the ``order`` columns only.
+    not depend on the cuts. Nulls sort first and ties are ordered by a hash of ``value``. The extra passes that
+    find the ranges read the ``order`` columns only.
     """
     keyed = df.withColumn("_key", F.struct(*order))
     key, block = F.col("_key"), F.col("_block")
@@ -27,7 +27,8 @@ def with_neighbours(df: DataFrame, order: Sequence[str], value: str) -> DataFram
         return nested_literal([row.asDict() for row in keys], f"array<{keyed.schema['_key'].dataType.simpleString()}>")
 
     draws = _DRAWS_PER_BLOCK * min(block_count(df), MAX_RANGE_BLOCKS)
-    (drawn,) = keyed.select(key).orderBy(F.xxhash64(key)).limit(draws).agg(F.sort_array(F.collect_set(key))).first()
+    is_drawn = F.pmod(F.xxhash64(key), F.lit(df.count() // draws + 1)) == 0
+    (drawn,) = keyed.where(is_drawn).agg(F.sort_array(F.collect_set(key))).first()
     cuts = drawn[_DRAWS_PER_BLOCK::_DRAWS_PER_BLOCK]
     blocked = keyed.withColumn("_block", count_leading(literal(cuts), lambda cut: cut <= key))
     ends = sorted(blocked.groupBy(block).agg(F.min(key).alias("low"), F.max(key).alias("high")).collect())

@@ -22,7 +22,9 @@ from tablewright.operators.partitions import block_count
 from tablewright.sources.tables import small_table
 from tablewright.workspace import checkpoint
 
-_PLACES = "place_length bigint, first_rank bigint, end_rank bigint, copies bigint, first_sequence bigint, first_offset bigint"
+_PLACES = (
+    "place_length bigint, first_rank bigint, end_rank bigint, copies bigint, first_sequence bigint, first_offset bigint"
+)
 
 
 def tokenize_into_pieces(

@@ -87,11 +87,11 @@ def best_configuration(prices: np.ndarray) -> Configuration:
 
 
 def round_solution(fractions: dict[Configuration, float], demand: np.ndarray, share: float) -> Counter[Configuration]:
-    """Round down the fullest configurations, up to ``share`` of the solution, and place the other pieces by best fit."""
+    """Round down the fullest configurations, up to ``share`` of the solution, and place the rest by best fit."""
     waiting, plan, budget = demand.copy(), Counter(), share * sum(fractions.values())
     for configuration in sorted(fractions, key=sum, reverse=True):
-        copies = Counter(configuration)
-        count = min(math.floor(min(fractions[configuration], budget) + 1e-6), *(waiting[n] // k for n, k in copies.items()))
+        available = min(waiting[length] // copies for length, copies in Counter(configuration).items())
+        count = min(math.floor(min(fractions[configuration], budget) + 1e-6), available)
         budget -= fractions[configuration]
         if count > 0:
             plan[configuration] = int(count)

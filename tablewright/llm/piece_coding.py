@@ -17,6 +17,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tablewright.functions.expressions import nested_literal
 from tablewright.llm.batches import Fragments, binary_array, raw_bytes, slices
+from tablewright.llm.budget import uses_cutoff
 from tablewright.llm.columns import stow, text_of, unstow
 from tablewright.llm.piece_lattice import segment_words
 from tablewright.llm.piece_model import SPACE_MARK, PieceModel
@@ -48,7 +49,7 @@ def encode_pieces(
     cutter = _WordCutter(model)
     rows = stow(docs, text=cutter.prepare(text_of(text_column)))
     lexicon = checkpoint(segment_words(_distinct_words(rows, cutter), model))
-    too_rare = _uses_beyond_budget(lexicon, max_broadcast_bytes)
+    too_rare = uses_cutoff(lexicon, max_broadcast_bytes, size=12 + 4 * F.size("ids"))
     common = _broadcast_lexicon(lexicon.where(F.col("uses") > too_rare))
 
     @F.arrow_udf("array<string>")
@@ -134,16 +135,6 @@ def _distinct_words(rows: DataFrame, cutter: _WordCutter) -> DataFrame:
     return words.repartition(max(words.count() // _WORDS_PER_TASK, cores), "word")
 
 
-def _uses_beyond_budget(lexicon: DataFrame, budget: int) -> int:
-    """The greatest number of uses whose words no longer fit the budget beside all more used ones, or 0 if all fit."""
-    bands = lexicon.groupBy(F.floor(4 * F.log2("uses"))).agg(F.max("uses"), F.sum(12 + 4 * F.size("ids")))
-    for _, uses, size in sorted(bands.collect(), reverse=True):
-        budget -= size
-        if budget < 0:
-            return uses
-    return 0
-
-
 def _broadcast_lexicon(lexicon: DataFrame) -> Broadcast:
     keys, ids = lexicon.select(F.xxhash64("word"), "ids").toArrow().columns
     return lexicon.sparkSession.sparkContext.broadcast(_lexicon_arrays(keys.combine_chunks(), ids.combine_chunks()))

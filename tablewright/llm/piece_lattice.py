@@ -68,10 +68,12 @@ def _viterbi(edges: Column, length: Column, model: PieceModel) -> Column:
 
     def advance(best: Column, end: Column) -> Column:
         def arrival(edge: Column) -> Column:
-            return F.struct(cost_after(best[edge.start], edge).alias("cost"), edge.start.alias("start"), edge.id.alias("id"))
+            cost = cost_after(best[edge.start], edge)
+            return F.struct(cost.alias("cost"), edge.start.alias("start"), edge.id.alias("id"))
 
         def path(winner: Column) -> Column:
-            return F.struct(winner.cost.alias("cost"), F.concat(best[winner.start].ids, F.array(winner.id)).alias("ids"))
+            ids = F.concat(best[winner.start].ids, F.array(winner.id))
+            return F.struct(winner.cost.alias("cost"), ids.alias("ids"))
 
         winner = F.array_min(F.transform(F.filter(edges, lambda edge: edge.end == end), arrival))
         return F.concat(best, F.transform(F.array(winner), path))

@@ -57,7 +57,7 @@ def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     model = PieceModel.read(tokenizer_path(recipes.PIECE_MODEL))
     round_trip = decode_pieces(F.col("ids"), model) == text_of("text")
     encoded = encode_pieces(_texts(spark, data_dir), model)
-    return encoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), round_trip.alias("round_trip"))
+    return encoded.withColumns({"n_tokens": F.size("ids").cast("bigint"), "round_trip": round_trip}).drop("text")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, counted through a new cache, and whether it exceeds 512 tokens."""
     tokenizer = TokenizerFile.read(tokenizer_path(recipes.COUNTING_TOKENIZER))
     counted = count_tokens(_texts(spark, data_dir), tokenizer, scratch_folder(spark, "token-counts"))
-    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > recipes.TOKEN_LIMIT).alias("over_limit"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > recipes.TOKEN_LIMIT).drop("cached")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import slices
+from tablewright.llm.budget import uses_cutoff
 from tablewright.llm.perfect_hash import mix
+from tablewright.workspace import checkpoint
 
 _COUNTING_BYTES = 24 * 2**20
 
@@ -57,6 +59,6 @@ def common_shingles(texts: DataFrame, width: int, max_shingles: int) -> tuple[np
                 yield pa.record_batch({"shingle": repeated, "uses": further_uses + 1})
 
     met = texts.mapInArrow(repeated_in_batch, "shingle bigint, uses bigint")
-    counted = met.groupBy("shingle").agg(F.sum("uses").alias("uses"))
-    top = counted.orderBy(F.desc("uses"), "shingle").limit(max_shingles).toArrow().sort_by("shingle")
+    counted = checkpoint(met.groupBy("shingle").agg(F.sum("uses").alias("uses")))
+    top = counted.where(F.col("uses") > uses_cutoff(counted, max_shingles)).toArrow().sort_by("shingle")
     return top["shingle"].to_numpy(), top["uses"].to_numpy()

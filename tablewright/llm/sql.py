@@ -47,16 +47,18 @@ FROM judged GROUP BY doc_id
 """
 
 NEAR_DUPLICATE_CLASSES = f"""
-WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWERED.format("text")}, '{_WORD}+') AS words FROM documents),
-placed AS (SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+WITH RECURSIVE
+texts AS (SELECT doc_id, regexp_extract_all({_LOWERED.format("text")}, '{_WORD}+') AS words FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
 shingles AS (
     SELECT DISTINCT doc_id, list(word) OVER five AS shingle FROM placed
     WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY place <= greatest(total - 4, 1)
+    QUALIFY place <= greatest(n - 4, 1)
 ),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
-    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle) GROUP BY a.doc_id, other, a.size, b.size
+    SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, other, a.size, b.size
     HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
 ),
 reached AS (

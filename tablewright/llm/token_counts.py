@@ -43,8 +43,9 @@ def count_tokens(
     cache = Location(docs.sparkSession, cache_path) / f"tokenizer={tokenizer.version_digest()}"
     cache.make_folder()
     reader = docs.sparkSession.read.schema(_CACHE_SCHEMA).option("recursiveFileLookup", True)
-    stored = reader.parquet(cache.path).dropDuplicates(["digest"])
-    known = checkpoint(rows.select("digest").distinct().join(stored, "digest", "left"))
+    digests = rows.select("digest").distinct()
+    stored = possible_matches(reader.parquet(cache.path), digests).dropDuplicates(["digest"])
+    known = checkpoint(digests.join(stored, "digest", "left"))
     misses = known.where(F.isnull("n_tokens")).select("digest")
     counts = known.dropna().withColumn("cached", F.lit(True))
     if not misses.isEmpty():

@@ -99,11 +99,9 @@ def fit_toxicity_chain(
     links, earlier = [], []
     for number, category in enumerate(categories):
         rows = checkpoint(rows)
+        fit = partial(_fit_link, category, rows, width=len(vocabulary), earlier=earlier, penalty=penalty)
         own = [model for model in models if model[0] == number]
-        fits = [
-            partial(_fit_link, category, rows, _label(*model), [place[t] for t in chosen[model]], len(place), earlier, penalty)
-            for model in own
-        ]
+        fits = [partial(fit, _label(*model), [place[term] for term in chosen[model]]) for model in own]
         final, *by_fold = run_together(docs.sparkSession, *fits)
         links.append(final)
         if by_fold:
@@ -134,7 +132,8 @@ def _terms(text: Column) -> Column:
     """A text's distinct words and runs of symbols, and the words' first letters as stems that suit any language."""
 
     def with_stems(tokens: Column) -> Column:
-        return F.array_union(tokens, F.transform(tokens, lambda token: F.concat(token.substr(1, _STEM_LENGTH), F.lit(" "))))
+        stems = F.transform(tokens, lambda token: F.concat(token.substr(1, _STEM_LENGTH), F.lit(" ")))
+        return F.array_union(tokens, stems)
 
     return let(F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0)), with_stems)
 

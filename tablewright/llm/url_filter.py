@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import seeded_hash
+from tablewright.llm.budget import uses_cutoff
 from tablewright.llm.columns import stow, text_of, unstow
 from tablewright.operators.joins import salted_join
 from tablewright.workspace import checkpoint
@@ -31,6 +32,12 @@ class UrlRule:
     host: str
     path: str = "/"
 
+    @classmethod
+    def parse(cls, text: str, allow: bool) -> "UrlRule":
+        """Read a rule written like ``example.org/docs/``."""
+        host, slash, path = text.partition("/")
+        return cls(allow, host, slash + path)
+
     def __str__(self) -> str:
         return self.host + self.path
 
@@ -64,7 +71,8 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule], url_column: str
     for rule in sorted(rules, key=lambda rule: (-len(str(rule)), rule.allow, str(rule))):
         fits = ((host == rule.host) | host.endswith("." + rule.host)) & path.startswith(rule.path)
         match = match.when(fits, F.struct(F.lit(str(rule)).alias("rule"), F.lit(rule.allow).alias("allowed")))
-    return unstow(stow(pages, **host_and_path(text_of(url_column))), "host", "path", rule=match.rule, allowed=match.allowed)
+    parsed = stow(pages, **host_and_path(text_of(url_column)))
+    return unstow(parsed, "host", "path", rule=match.rule, allowed=match.allowed)
 
 
 def fit_url_model(
@@ -123,14 +131,16 @@ def _address(url_column: str) -> Column:
 def _grams(order: int) -> Column:
     """One row for each character of ``address``, and for its end, with the ``order`` characters before it."""
     padded = F.concat(F.lit(_START * order), "address", F.lit(_END))
-    whole_character = r"(?![\uDC00-\uDFFF])"
-    return F.explode(F.regexp_extract_all(padded, F.lit(f"(?s){whole_character}(?=(.{{{order + 1}}}))"), 1)).alias("gram")
+    # After an empty match, Java moves on by half of a surrogate pair, where no gram may start.
+    pattern = rf"(?s)(?![\uDC00-\uDFFF])(?=(.{{{order + 1}}}))"
+    return F.explode(F.regexp_extract_all(padded, F.lit(pattern), 1)).alias("gram")
 
 
 def _by_context(grams: DataFrame, order: int) -> DataFrame:
     """Repeat each gram for every length of ``context`` before its last character, the ``symbol``."""
     contexts = F.array(*[F.substring("gram", order + 1 - depth, depth) for depth in range(order + 1)])
-    return grams.select("*", F.posexplode(contexts).alias("depth", "context"), F.substring("gram", -1, 1).alias("symbol"))
+    symbol = F.substring("gram", -1, 1).alias("symbol")
+    return grams.select("*", F.posexplode(contexts).alias("depth", "context"), symbol)
 
 
 def _count(labelled: DataFrame, order: int, min_context_count: int) -> DataFrame:
@@ -167,11 +177,11 @@ def _log_ratios(grams: DataFrame, model: UrlModel) -> DataFrame:
 
 
 def _scores(rows: DataFrame, model: UrlModel) -> DataFrame:
-    """Score each distinct ``address``. A fixed number of the most used grams is broadcast, so none left is hot."""
+    """Score each distinct ``address``. A bounded number of the most used grams is broadcast, so none left is hot."""
     addresses = rows.select("address").distinct().withColumn("key", F.unhex(F.md5("address")))
-    uses = addresses.select("key", _grams(model.order))
-    ratios = checkpoint(_log_ratios(checkpoint(uses.groupBy("gram").count()), model))
-    common = F.broadcast(ratios.orderBy(F.desc("count"), "gram").limit(_BROADCAST_GRAMS))
-    rated = uses.join(common, "gram").unionByName(uses.join(common, "gram", "left_anti").join(ratios, "gram"))
+    grams = addresses.select("key", _grams(model.order))
+    ratios = checkpoint(_log_ratios(checkpoint(grams.groupBy("gram").agg(F.count("*").alias("uses"))), model))
+    common = F.broadcast(ratios.where(F.col("uses") > uses_cutoff(ratios, _BROADCAST_GRAMS)))
+    rated = grams.join(common, "gram").unionByName(grams.join(common, "gram", "left_anti").join(ratios, "gram"))
     scores = rated.groupBy("key").agg(F.avg("log_ratio").cast("double").alias("score"))
     return addresses.join(scores, "key").drop("key")
