@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names.
+
+Every row counts as a document, even if its id is null or the row is repeated, and texts of any length are read
+whole. A null text counts as empty: the first stage drops it, and any later one would keep it. Of rows that tie for a
+group's smallest id, one stays. An empty table passes through all stages and gives no sequences.
 """
 
 from collections.abc import Callable
@@ -10,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm import recipes
-from tablewright.llm.columns import stow, unstow
+from tablewright.llm.columns import WHITE_SPACE, stow, unstow
 from tablewright.llm.jaccard_join import drop_near_duplicates
 from tablewright.llm.line_dedup import drop_common_lines
 from tablewright.llm.tables import DOCUMENTS, LABELS, load_spread
@@ -29,8 +33,9 @@ def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the lines that ten or more documents hold, and measure the texts anew. Every document stays."""
-    return unstow(drop_common_lines(_stowed(docs)), "text", n_chars=F.length("text").cast("bigint"))
+    """Delete the lines that ten or more documents hold. Only a document that thereby loses its last word goes."""
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(f"[^{WHITE_SPACE}]")
+    return unstow(drop_common_lines(_stowed(docs)).where(~emptied), "text", n_chars=F.length("text").cast("bigint"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
