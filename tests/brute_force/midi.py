@@ -33,8 +33,8 @@ def events(chunk: bytes) -> list[tuple[int, int, bytes]]:
     return found
 
 
-def notes(content: bytes) -> list[tuple] | None:
-    """A file's notes, or None if it is foreign or cut."""
+def notes(content: bytes, in_quarters: bool = False) -> list[tuple] | None:
+    """A file's notes, or None if it is foreign or cut. Those timed ``in_quarters`` also have their program."""
     reader, tracks = Reader(content), []
     try:
         if reader.exactly(8) != b"MThd\0\0\0\6":
@@ -55,9 +55,14 @@ def notes(content: bytes) -> list[tuple] | None:
 
     found = []
     for number, track in enumerate(tracks):
-        keys = [(tick, s & 15, data[0], data[1] * (s >= 0x90)) for tick, s, data in track if s < 0xA0]
+        keys = [(tick, s & 15, d[0], d[1] * (s >= 0x90)) if s < 0xA0 else (tick, None, 0, 0) for tick, s, d in track]
         for place, (start, channel, pitch, velocity) in enumerate(keys):
             releases = (key[0] for key in keys[place:] if key[1:] == (channel, pitch, 0))
             if velocity and (end := next(releases, start)) > start:
-                found.append((number, channel, pitch, velocity, seconds(start), seconds(end)))
+                programs = (data[0] for _, status, data in reversed(track[:place]) if status == 0xC0 + channel)
+                if in_quarters:
+                    timing = (Fraction(start, resolution), Fraction(end, resolution), next(programs, 0))
+                else:
+                    timing = (seconds(start), seconds(end))
+                found.append((number, channel, pitch, velocity, *timing))
     return found
