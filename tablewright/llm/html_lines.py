@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
+from operator import attrgetter
 
 # Elements that have no content, that stay inside a line, that are running text, and that a reader never sees.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -15,15 +16,17 @@ _PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p p
 _UNSEEN = frozenset("button canvas iframe noscript object script select style svg template textarea title".split())
 
 # Elements, roles, and words in classes or ids that mark page furniture, and those that mark the article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup promo "
     "related replies share sidebar social sponsor sponsored subscribe".split()
 )
-_ARTICLE_MARKS = frozenset(("article", "main", "articlebody"))
-# A class that starts with one of these describes its element's state, as in "has-sidebar".
-_STATE_WORDS = frozenset("category has is no tag with without".split())
+_ARTICLE_MARKS = frozenset(("article", "articlebody"))
+# A class with one of these words describes its element's state, as in "has-sidebar" or "comments-open".
+_STATE_WORDS = frozenset("category closed has is layout no open tag with without".split())
+# A marked article with less than this share of the text around it is taken for a teaser.
+_MIN_ARTICLE_SHARE = 0.15
 # Python refuses numbers of thousands of digits, and eight already lie beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -34,6 +37,8 @@ class Zone:
 
     unseen: bool = False
     furniture: bool = False
+    form: bool = False
+    main: bool = False
     article: bool = False
     prose: bool = False
     link: bool = False
@@ -51,15 +56,22 @@ def content_lines(html: str) -> list[Line]:
     """The lines that markup alone does not rule out, in page order.
 
     Unseen elements and marked furniture are left out, and so are lines that are nothing but links unless they are
-    certain. If the page marks an article with text, everything outside it is left out too.
+    certain. If the page marks a main part or an article, everything outside it is left out too.
     """
     reader = _LineReader()
     # Like browsers, take a marked section for a comment; the parser would raise on a malformed one.
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
     reader.close()
-    has_article = any(zone.article for _, zone in reader.lines)
-    zoned = [(text, zone, zone.article and zone.prose) for text, zone in reader.lines if zone.article == has_article]
-    return [Line(text, certain) for text, zone, certain in zoned if certain or not zone.link]
+    lines = [(text, zone) for text, zone in reader.lines if _is_certain(zone) or not zone.link]
+    for is_marked in (attrgetter("main"), attrgetter("article")):
+        marked = [(text, zone) for text, zone in lines if is_marked(zone)]
+        if sum(len(text) for text, _ in marked) >= _MIN_ARTICLE_SHARE * sum(len(text) for text, _ in lines):
+            lines = marked
+    return [Line(text, _is_certain(zone)) for text, zone in lines]
+
+
+def _is_certain(zone: Zone) -> bool:
+    return zone.prose and (zone.main or zone.article)
 
 
 class _LineReader(HTMLParser):
@@ -92,7 +104,7 @@ class _LineReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         zone = self._stack[-1][1]
-        if not (zone.unseen or zone.furniture):
+        if not (zone.unseen or zone.furniture or zone.form):
             self._parts.append((data, zone))
 
     def close(self) -> None:
@@ -117,13 +129,17 @@ def _zone_inside(outer: Zone, tag: str, attributes: dict[str, str | None]) -> Zo
     if tag in _UNSEEN or "hidden" in attributes or "display:none" in style:
         return replace(outer, unseen=True)
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower().split()
-    words = {word for name in names if (parts := re.split("[-_]", name))[0] not in _STATE_WORDS for word in parts}
-    is_title_block = tag == "header" and outer.article
+    words = {word for name in names if _STATE_WORDS.isdisjoint(parts := re.split("[-_]", name)) for word in parts}
     marks = {tag, attributes.get("role"), (attributes.get("itemprop") or "").lower()}
+    is_main, is_article = "main" in marks, not marks.isdisjoint(_ARTICLE_MARKS)
+    # Inside an article, a header holds its title and a further article is a reader's comment.
+    by_tag = tag == "article" if outer.article and tag in ("header", "article") else tag in _FURNITURE_TAGS
     return Zone(
-        furniture=(tag in _FURNITURE_TAGS and not is_title_block)
-        or (tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)),
-        article=outer.article or not marks.isdisjoint(_ARTICLE_MARKS),
+        furniture=by_tag or not (tag in ("html", "body") or is_main or words.isdisjoint(_FURNITURE_WORDS)),
+        # Some sites wrap the whole page in a form.
+        form=tag == "form" or (outer.form and not is_main and not is_article),
+        main=outer.main or is_main,
+        article=outer.article or is_article,
         prose=tag in _PROSE or (outer.prose and tag in _INLINE),
         link=tag == "a" or (outer.link and tag in _INLINE),
     )

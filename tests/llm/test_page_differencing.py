@@ -77,6 +77,9 @@ def test_odd_pages(spark):
         ("<div><a>Home</a> | <a>About</a></div><div>See <a>this</a></div>", ["See this"]),
         ("<p>out</p><article><header><h1>T</h1></header><p><a>in</a></p><p class=ad>a<p>b</article>", ["T", "in", "b"]),
         ("<ul><li class=promo>p<li>x</ul></div></span>y", ["x", "y"]),
+        ("<form>Search<main><p>x</main>Send</form>", ["x"]),
+        ("<main><p>m</p><article class=comments-open><p>x<article><p>reply</article></article></main>", ["x"]),
+        ("<article><p>t</article><div>The real story</div>", ["t", "The real story"]),
     ],
 )
 def test_what_markup_rules_out(markup, lines):
