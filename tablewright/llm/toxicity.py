@@ -176,14 +176,16 @@ def _fit_link(
     category: str, rows: DataFrame, label: Column, terms: list[int], width: int, earlier: list[str], penalty: float
 ) -> Link:
     rows = rows.withColumn("label", label).dropna(subset="label")
-    size, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    summary = rows.agg(F.count("*"), F.count_if(F.col("label") == 1), *map(F.var_pop, earlier))
+    size, positives, *spreads = summary.first()
     weights = [0.0] * (width + len(earlier))
-    used = [*sorted(terms), *range(width, len(weights))]
+    # An almost constant probability tells nothing, and MLlib's internal scaling of it would stall the optimizer.
+    used = sorted(terms) + [at for at, spread in enumerate(spreads, width) if size and size * spread >= 1]
     if not used or positives in (0, size):
         return Link(category, weights, math.log((positives + 1e-3) / (size - positives + 1)))
     rows = VectorAssembler(inputCols=["vector", *earlier], outputCol="inputs").transform(rows)
     rows = VectorSlicer(inputCol="inputs", outputCol="features", indices=used).transform(rows)
-    model = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=40, tol=1e-4).fit(rows)
+    model = LogisticRegression(regParam=penalty / size, standardization=False, maxIter=40).fit(rows)
     for at, weight in zip(used, model.coefficients.toArray().tolist()):
         weights[at] = weight
     return Link(category, weights, model.intercept)

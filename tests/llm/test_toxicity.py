@@ -47,6 +47,15 @@ def test_later_links_do_not_trust_what_an_earlier_one_only_memorized(spark):
     assert max(first.weights) > 1 and second.weights[-1] < 1
 
 
+def test_a_category_that_cannot_be_learned_does_not_spoil_the_next(spark):
+    rows = [(*row[:2], int(row[0] % 150 == 0), *row[3:]) for row in comments(0, 1500)]
+    examples = small_table(spark, rows, SCHEMA)
+    chain = fit_toxicity_chain(examples, examples, CATEGORIES[:2], terms_per_model=10)
+    assert chain.links[1].weights[-1] == 0
+    scored = score_toxicity(examples.select("doc_id", "text"), chain)
+    assert_same_rows(scored.select("doc_id", "threat"), [(row[0], row[3]) for row in rows])
+
+
 def test_held_out_toxic_documents_are_caught_and_clean_ones_left_alone(spark):
     docs, labels = load_spread(spark, DOCUMENTS, data_folder("sf0.1")), LABELS.load(spark, data_folder("sf0.1"))
     seen = F.col("doc_id") % 4 > 0
