@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 2 * 2**20
+# Both the JVM and the Python worker hold several copies of a batch outside the heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,10 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
+from tablewright.llm.batches import SMALL_BATCHES
 from tablewright.llm.columns import stow, text_of, unstow, with_fields
 from tablewright.llm.components import connected_components
 from tablewright.llm.shingles import common_shingles, shingle_sets
 from tablewright.operators.joins import possible_matches, salt_hot_keys, salted_join, with_possible_match
+from tablewright.session import session_settings
 from tablewright.workspace import checkpoint
 
 _BITMAP_WORDS = 8
@@ -116,7 +118,8 @@ class _PrefixJoin:
         self.similarity = similarity
         texts = docs.select(F.col(quoted(id_column)).alias("id"), text_of(text_column).alias("text"))
         self.texts = texts.withColumn("digest", _digest(F.col("text")))
-        self.rows = checkpoint(_with_prefixes(self.texts, similarity))
+        with session_settings(docs.sparkSession, SMALL_BATCHES):
+            self.rows = checkpoint(_with_prefixes(self.texts, similarity))
         self.entries = checkpoint(_bucket_entries(self.rows))
         distinct_texts = self.rows.select("group", "digest", "bitmap").dropDuplicates(["digest"])
         self.members = checkpoint(distinct_texts.join(self.entries.select("group").distinct(), "group"))
@@ -194,7 +197,8 @@ class _PrefixJoin:
 
         wanted = pairs.select(F.explode(F.array("left", "right")).alias("digest")).distinct()
         texts = possible_matches(self.texts.drop("id"), wanted).dropDuplicates(["digest"]).join(wanted, "digest")
-        sets = checkpoint(texts.select("digest", shingles("text")))
+        with session_settings(pairs.sparkSession, SMALL_BATCHES):
+            sets = checkpoint(texts.select("digest", shingles("text")))
         pairs, lefts = salt_hot_keys(pairs, ["left"], sets.toDF("left", "left_set"), ["left"], "left_salt")
         pairs, rights = salt_hot_keys(pairs, ["right"], sets.toDF("right", "right_set"), ["right"], "right_salt")
         both = pairs.join(lefts, ["left", "left_salt"]).join(rights, ["right", "right_salt"])
@@ -217,14 +221,13 @@ def _entry(*more: str) -> Column:
 def _with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each text by its set's ``size``, count of ``rare`` shingles, ``prefix``, ``bitmap`` and ``group``."""
     width, ratio = similarity.width, similarity.ratio
-    order = texts.sparkSession.sparkContext.broadcast(
-        common_shingles(texts.select("text"), width, similarity.ordered_shingles)
-    )
+    # A last entry that is used nowhere gives every search a place to end.
+    ends = zip(common_shingles(texts.select("text"), width, similarity.ordered_shingles), (np.iinfo(np.int64).max, 0))
+    order = texts.sparkSession.sparkContext.broadcast([np.append(values, last) for values, last in ends])
 
     @F.arrow_udf("size bigint, rare bigint, prefix array<bigint>, bitmap array<bigint>")
     def describe(batch: pa.Array) -> pa.Array:
         common, uses = order.value
-        common, uses = np.append(common, np.iinfo(np.int64).max), np.append(uses, 0)
         sizes, rare, prefixes, bitmaps = [], [], [], []
         for shingles in shingle_sets(batch, width):
             places = common.searchsorted(shingles)

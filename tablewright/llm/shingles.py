@@ -14,7 +14,7 @@ from tablewright.llm.budget import uses_cutoff
 from tablewright.llm.perfect_hash import mix
 from tablewright.workspace import checkpoint
 
-_COUNTING_BYTES = 24 * 2**20
+_SHINGLES_PER_WINDOW = 2_500_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -46,19 +46,27 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 def common_shingles(texts: DataFrame, width: int, max_shingles: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``max_shingles`` of the most shared shingles of a column ``text``, sorted, and about how common each is.
 
-    All texts are read, but only shingles that meet twice in a batch are summed up. That leaves out the bulk of
-    unique shingles and cannot miss a really common one.
+    All texts are read, but only shingles that meet twice in a window of a few million are summed up. That leaves out
+    the bulk of unique shingles and cannot miss a really common one.
     """
 
-    def repeated_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated(window: list[np.ndarray]) -> pa.RecordBatch:
+        shingles = np.concatenate(window)
+        shingles.sort()
+        twice, further_uses = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
+        return pa.record_batch({"shingle": twice, "uses": further_uses + 1})
+
+    def repeated_by_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window = []
         for batch in batches:
-            for some in slices(batch["text"], _COUNTING_BYTES):
-                shingles = np.concatenate(list(shingle_sets(some.unique(), width)))
-                shingles.sort()
-                repeated, further_uses = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
-                yield pa.record_batch({"shingle": repeated, "uses": further_uses + 1})
+            window.append(np.concatenate(list(shingle_sets(batch["text"].unique(), width))))
+            if sum(map(len, window)) >= _SHINGLES_PER_WINDOW:
+                yield repeated(window)
+                window = []
+        if window:
+            yield repeated(window)
 
-    met = texts.mapInArrow(repeated_in_batch, "shingle bigint, uses bigint")
+    met = texts.mapInArrow(repeated_by_window, "shingle bigint, uses bigint")
     counted = checkpoint(met.groupBy("shingle").agg(F.sum("uses").alias("uses")))
     top = counted.where(F.col("uses") > uses_cutoff(counted, max_shingles)).toArrow().sort_by("shingle")
     return top["shingle"].to_numpy(), top["uses"].to_numpy()
