@@ -86,8 +86,9 @@ class ChangeTable:
         if not self._version(batch_id).exists():
             parts = [*self._compacted(earlier, batch_id), Part(folder, (self._root / folder).size())]
             self._version(batch_id).publish_text(json.dumps(parts))
-        current = self._parts(batch_id + 1)
-        for unused in self._written_here - {part.folder for part in earlier + current}:
+            self._written_here.add(f"versions/{batch_id}")
+        current, last_versions = self._parts(batch_id + 1), {f"versions/{batch_id - 1}", f"versions/{batch_id}"}
+        for unused in self._written_here - {part.folder for part in earlier + current} - last_versions:
             (self._root / unused).remove()
             self._written_here.remove(unused)
         return self._live(self._scan([self._path(current[-1])]))
