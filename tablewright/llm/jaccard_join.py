@@ -8,7 +8,6 @@ Identical texts are one node from the start. Shingles are compared as 64-bit has
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 

@@ -13,10 +13,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 Configuration = tuple[int, ...]
 
-# Each pass starts from the prices of the one before: large steps find their level, and small ones leave no slack.
+# Later passes take smaller steps, and start with higher prices for the lengths that the pass before placed last.
 _LEARNING_RATES = (0.3, 0.03, 0.003)
 _STEPS_PER_LENGTH = 2
-_ROUNDED_SHARES = (1.0, 0.98, 0.95, 0.9, 0.8, 0.5)
+_ROUNDED_SHARES = (1.0, 0.98, 0.95, 0.9, 0.8, 0.5, 0.25, 0.1)
 
 
 def plan_packing(demand: np.ndarray, tolerance: float = 2e-4) -> Counter[Configuration]:
