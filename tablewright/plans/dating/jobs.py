@@ -19,9 +19,17 @@ def ingest_export(
     return EXPORT.adapted(names, line_breaks).ingest(spark, source, output, "dates", lambda rows: rows.drop(*UNUSED))
 
 
-def report_matches(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> DataFrame:
+def report_matches(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
     """Write the match report, both correlation matrices and the decision factors; return the report."""
-    dates = read_source(spark, SPEED_DATES, source, source_format, csv=EXPORT.read).drop(*UNUSED)
+    export = EXPORT.adapted(names, line_breaks)
+    dates = read_source(spark, SPEED_DATES, source, source_format, csv=export.read).drop(*UNUSED)
     tables = {
         "match_report": study.match_report(dates),
         "interest_correlations": study.interest_correlations(dates),

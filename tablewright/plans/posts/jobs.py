@@ -1,6 +1,7 @@
 """Entry points for preparing posts, training the classifiers and applying them.
 
-``lexicon`` is always the path of a Parquet table of words, lemmas and stop word flags.
+``lexicon`` is always the path of a Parquet table of words, lemmas and stop word flags. For CSV sources,
+``names`` maps an export's own header names to those of the table, and ``line_breaks`` says whether texts have any.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +28,16 @@ def ingest_export(
     return EXPORT.adapted(names, line_breaks).ingest(spark, source, output)
 
 
-def chart_word_lengths(spark: SparkSession, source: str, output: str, source_format: str = "csv") -> DataFrame:
+def chart_word_lengths(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
+) -> DataFrame:
     """Write each class's histogram and smooth curve of mean word lengths; return the curves."""
-    counts = exploration.word_length_counts(_read(spark, source, source_format))
+    counts = exploration.word_length_counts(_read(spark, source, source_format, names, line_breaks))
     tables = {
         "word_length_histogram": exploration.word_length_histogram(counts),
         "word_length_density": density_curve(counts, "word_length", ["target"]),
@@ -38,27 +46,44 @@ def chart_word_lengths(spark: SparkSession, source: str, output: str, source_for
 
 
 def build_vocabulary(
-    spark: SparkSession, source: str, lexicon: str, output: str, source_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    lexicon: str,
+    output: str,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Write the most used lemmas of all posts, labelled or not, with their ids to ``<output>/vocabulary``."""
-    return _store_vocabulary(_lemma_texts(spark, source, lexicon, source_format), output)
+    return _store_vocabulary(_lemma_texts(spark, source, lexicon, source_format, names, line_breaks), output)
 
 
 def encode_posts(
-    spark: SparkSession, source: str, lexicon: str, source_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    lexicon: str,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> tuple[DataFrame, DataFrame]:
     """Return the vocabulary and each post's unpadded ``ids``, both held in shared scratch storage."""
     folder = scratch_folder(spark, "encoded-posts")
-    texts = write_table(_lemma_texts(spark, source, lexicon, source_format), f"{folder}/lemmas")
+    texts = write_table(_lemma_texts(spark, source, lexicon, source_format, names, line_breaks), f"{folder}/lemmas")
     vocabulary = _store_vocabulary(texts, folder)
     return vocabulary, write_table(tokens.encode(texts, "lemma_text", vocabulary), f"{folder}/sequences")
 
 
 def build_sequences(
-    spark: SparkSession, source: str, lexicon: str, output: str, source_format: str = "csv"
+    spark: SparkSession,
+    source: str,
+    lexicon: str,
+    output: str,
+    source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Write every post's padded ids to ``<output>/sequences``, and the vocabulary with the padded length."""
-    vocabulary, sequences = encode_posts(spark, source, lexicon, source_format)
+    vocabulary, sequences = encode_posts(spark, source, lexicon, source_format, names, line_breaks)
     length = preparation.longest_sequence(sequences)
     padded_length = F.lit(length).alias("padded_length")
     token_ids = tokens.padded("ids", length).alias("token_ids")
@@ -77,9 +102,11 @@ def build_batches(
     batch_size: int = 64,
     seed: int = 0,
     source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Write shuffled batches of padded sequences and labels to ``<output>/batches``, one folder per split."""
-    _, sequences = encode_posts(spark, source, lexicon, source_format)
+    _, sequences = encode_posts(spark, source, lexicon, source_format, names, line_breaks)
     batches = preparation.training_batches(sequences, preparation.longest_sequence(sequences), batch_size, seed)
     return write_table(batches.sortWithinPartitions("split", "batch_no", "slot"), f"{output}/batches", ["split"])
 
@@ -93,12 +120,14 @@ def compare_classifiers(
     history_step: int = 10,
     seed: int = 0,
     source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Train and store both classifiers, and write their ``comparison`` and ``history``.
 
     The history scores both splits every ``history_step`` epochs and after the last.
     """
-    vocabulary, sequences = encode_posts(spark, source, lexicon, source_format)
+    vocabulary, sequences = encode_posts(spark, source, lexicon, source_format, names, line_breaks)
     length = preparation.longest_sequence(sequences)
     examples, scored_epochs = preparation.labelled_examples(sequences, length), range(epochs, 0, -history_step)
     classifiers, history = models.train(examples, list(models.NETWORKS), Schedule(epochs, seed=seed), scored_epochs)
@@ -115,9 +144,11 @@ def fit_classifier(
     model: str = "small",
     epochs: int = Schedule.epochs,
     source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Fit a vocabulary, a padded length and one classifier to all labelled posts, and store them in ``output``."""
-    vocabulary, sequences = encode_posts(spark, source, lexicon, source_format)
+    vocabulary, sequences = encode_posts(spark, source, lexicon, source_format, names, line_breaks)
     length = preparation.longest_sequence(sequences)
     examples = preparation.labelled_examples(sequences, length).withColumn("split", F.lit(TRAIN))
     classifiers, _ = models.train(examples, [model], Schedule(epochs))
@@ -132,26 +163,32 @@ def classify_posts(
     output: str,
     model: str = "small",
     source_format: str = "csv",
+    names: Names | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Score posts into ``<output>/predictions`` with a classifier stored in ``trained``; nothing is fitted again.
 
     The posts need no labels. Loss and accuracy on those that have one go to ``<output>/metrics``.
     """
     classifier, vocabulary, length = models.load_classifier(spark, trained, model)
-    encoded = tokens.encode(_lemma_texts(spark, source, lexicon, source_format), "lemma_text", vocabulary)
+    texts = _lemma_texts(spark, source, lexicon, source_format, names, line_breaks)
+    encoded = tokens.encode(texts, "lemma_text", vocabulary)
     sequences = encoded.withColumns({"known_tokens": F.size("ids"), "token_ids": tokens.padded("ids", length)})
     predictions = write_table(predict(classifier, sequences.drop("ids")), f"{output}/predictions")
     write_table(binary_metrics(predictions.where(IS_LABELLED), "target", []), f"{output}/metrics")
     return predictions
 
 
-def _read(spark: SparkSession, source: str, source_format: str) -> DataFrame:
-    return read_source(spark, SHORT_POSTS, source, source_format, csv=EXPORT.read)
+def _read(spark: SparkSession, source: str, source_format: str, names: Names | None, line_breaks: bool) -> DataFrame:
+    return read_source(spark, SHORT_POSTS, source, source_format, csv=EXPORT.adapted(names, line_breaks).read)
 
 
-def _lemma_texts(spark: SparkSession, source: str, lexicon: str, source_format: str) -> DataFrame:
-    posts = preparation.lemmatized_posts(_read(spark, source, source_format), WORD_LEXICON.read(spark, lexicon))
-    return posts.select("post_id", "target", "lemma_text")
+def _lemma_texts(
+    spark: SparkSession, source: str, lexicon: str, source_format: str, names: Names | None, line_breaks: bool
+) -> DataFrame:
+    posts = _read(spark, source, source_format, names, line_breaks)
+    lemmatized = preparation.lemmatized_posts(posts, WORD_LEXICON.read(spark, lexicon))
+    return lemmatized.select("post_id", "target", "lemma_text")
 
 
 def _store_vocabulary(texts: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tablewright.plans.stores.models import METHODS, SalesStudy
 from tablewright.plans.stores.preparation import EncodedLines, typed_lines
 from tablewright.plans.stores.tables import LABEL, NUMBERS, STORE_WEEKS
 from tablewright.sources.exports import CsvExport, Names
-from tablewright.sources.tables import read_source, write_table, write_tables
+from tablewright.sources.tables import read_source, write_tables
 
 EXPORT = CsvExport(STORE_WEEKS, names={"Date": "week_date"}, line_number="row_id")
 
