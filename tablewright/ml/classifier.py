@@ -85,7 +85,8 @@ class EpochScore(NamedTuple):
 
 def predict(classifier: PipelineModel, sequences: DataFrame) -> DataFrame:
     """Add the ``probability`` of class 1 and the ``predicted`` class to rows with padded ``token_ids``."""
-    probability = vector_to_array("chances")[1]
+    # Rounding hides the last bits, which can depend on how the JVM has compiled a sum.
+    probability = F.round(vector_to_array("chances")[1], 9)
     predicted = (probability > 0.5).cast("int").alias("predicted")
     return classifier.transform(sequences).select(*sequences.columns, probability.alias("probability"), predicted)
 
@@ -109,6 +110,7 @@ def train_classifiers(
     (vocabulary_size,) = {network.vocabulary_size for network in networks.values()}
     featurizer, training_rows = _fit_featurizer(examples.where(is_training), vocabulary_size)
     features = checkpoint(featurizer.transform(examples).select(key, "split", label, "features"))
+    scored_epochs = () if features.isEmpty() else scored_epochs
     if training_rows:
         # Whole batches go to the tasks, so MLlib forms the same blocks however many tasks there are.
         busy = min(spark.sparkContext.defaultParallelism, math.ceil(training_rows / _MIN_EXAMPLES_PER_TASK))
