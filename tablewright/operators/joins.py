@@ -14,7 +14,7 @@ from tablewright.workspace import checkpoint
 
 _FIELD_BYTES = 12
 _HOT_KEY_QUANTILES = 256
-FILTER_WORDS = 2**19
+FILTER_WORDS_SETTING, _DEFAULT_FILTER_WORDS = "spark.tablewright.bloomFilterWords", 2**19
 _BITS_PER_KEY = 3
 
 
@@ -90,12 +90,14 @@ def salt_hot_keys(
     return rows.withColumn(salt, F.pmod(scatter, ways_for(digest))), partner.withColumn(salt, every_salt)
 
 
-def with_possible_match(rows: DataFrame, keys: DataFrame, name: str, words: int = FILTER_WORDS) -> DataFrame:
+def with_possible_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Flag, without shuffling ``rows``, those whose key may be in the one-column table ``keys``.
 
-    This is a blocked Bloom filter. It is broadcast as at most ``words`` 64-bit words however many keys there are;
-    more keys only flag more rows in vain. A row that has a match is always flagged.
+    This is a blocked Bloom filter. However many keys there are, it is broadcast as at most as many 64-bit words as
+    ``FILTER_WORDS_SETTING`` says; beyond some eight keys a word, it flags ever more rows in vain. A row that has a
+    match is always flagged.
     """
+    words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(_DEFAULT_FILTER_WORDS)))
     (key,) = keys.columns
     digest = F.xxhash64(key)
     word = F.shiftrightunsigned(digest, 6 * _BITS_PER_KEY) % words

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.catalog import checking_sql, named_queries
-from tablewright.operators.joins import lookup_join, predecessor_join, semi_join
+from tablewright.operators.joins import FILTER_WORDS_SETTING, lookup_join, possible_matches, predecessor_join, semi_join
 from tablewright.plans.pricing.requests import validate
 from tablewright.plans.pricing.tables import PRICE_REQUESTS
 from tablewright.plans.rentals.pairs import pair_counts
@@ -45,6 +45,13 @@ def test_salting_spreads_hot_keys_of_either_side_without_adaptive_execution(spar
     assert sum(paired) == sum(kept) == 60_000 and max(*paired, *kept) < 6000
 
 
+@pytest.mark.parametrize(("words", "most"), [(1, 100_000), (1000, 1200)])
+def test_a_bloom_filter_of_any_size_keeps_every_match(spark, words, most):
+    with session_settings(spark, {FILTER_WORDS_SETTING: str(words)}):
+        passed = {row.id for row in possible_matches(spark.range(100_000), spark.range(0, 100_000, 100)).collect()}
+    assert passed >= set(range(0, 100_000, 100)) and len(passed) <= most
+
+
 def test_ten_billion_pairs_are_counted_without_being_formed(spark):
     rentals = spark.range(200_000).selectExpr(
         "if(id % 2 = 0, 0, id) AS rental_id",
