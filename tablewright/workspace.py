@@ -1,5 +1,6 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
+import gc
 import uuid
 from functools import partial
 from weakref import WeakSet
@@ -38,3 +39,9 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     spark = tables[0].sparkSession
     shared_folder(spark)
     return run_together(spark, *[partial(checkpoint, df) for df in tables])
+
+
+def release_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark clean up after the finished phases of a long job now, instead of at its next garbage collection."""
+    gc.collect()
+    spark._jvm.System.gc()
