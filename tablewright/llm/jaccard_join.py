@@ -23,7 +23,7 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.shingles import common_shingles, shingle_sets
 from tablewright.operators.joins import possible_matches, salt_hot_keys, salted_join, with_possible_match
 from tablewright.session import session_settings
-from tablewright.workspace import checkpoint
+from tablewright.workspace import checkpoint, release_finished_shuffles
 
 _BITMAP_WORDS = 8
 
@@ -132,6 +132,7 @@ class _PrefixJoin:
         first = connected_components(self._links(self._pivot_pairs()).drop("jaccard"))
         further = self._links(self._pairs_across(self._members_with_root(first))).drop("jaccard")
         roots = connected_components(first.union(further)).toDF("digest", "root")
+        release_finished_shuffles(roots.sparkSession)
         rooted = salted_join(self.rows.select("id", "size", "digest"), roots, "digest", "left")
         return checkpoint(rooted.withColumn("root", F.coalesce("root", "digest")))
 
@@ -186,6 +187,7 @@ class _PrefixJoin:
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Verify pairs of digests on their whole sets, which are made again for just these texts."""
         pairs = checkpoint(pairs.where("left != right"))
+        release_finished_shuffles(pairs.sparkSession)
         if pairs.isEmpty():
             return pairs.withColumn("jaccard", F.lit(1.0))
         width = self.similarity.width
