@@ -25,8 +25,8 @@ from tablewright.workspace import checkpoint
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+|[^\s\p{L}\p{N}\p{M}]+"
 _STEM_LENGTH = 4
-# The G statistic that a term unrelated to the label exceeds once in a thousand times.
-_MIN_EVIDENCE = 10.83
+# The G statistic that a term unrelated to the label exceeds once in a hundred times.
+_MIN_EVIDENCE = 6.63
 _EXAMPLES_PER_TASK = 20_000
 
 
