@@ -13,10 +13,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import slices
+from tablewright.llm.batches import SMALL_BATCHES, slices
 from tablewright.llm.columns import indexes, let, stow, text_of, unstow, with_fields
 from tablewright.llm.perfect_hash import SCHEMA, CountTable, build_count_table
 from tablewright.operators.joins import salted_join
+from tablewright.session import session_settings
 from tablewright.workspace import checkpoint
 
 
@@ -48,7 +49,8 @@ def build_line_index(docs: DataFrame, keys_per_shard: int = 250_000, text_column
         return pa.Table.from_pylist([{"shard": shard[0].as_py(), "uses": counts.sum(), **fields}])
 
     keys = docs.select(text_of(text_column).alias("text")).mapInArrow(keys_once_per_text, "high bigint, low bigint")
-    counted = checkpoint(keys.groupBy("high", "low").count())
+    with session_settings(docs.sparkSession, SMALL_BATCHES):
+        counted = checkpoint(keys.groupBy("high", "low").count())
     shard_count = counted.count() // keys_per_shard + 1
     by_shard = counted.withColumn("shard", F.pmod("high", F.lit(shard_count))).groupBy("shard")
     shards = checkpoint(by_shard.applyInArrow(build_shard, f"shard bigint, uses bigint, {SCHEMA}"))

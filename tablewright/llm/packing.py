@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
-from tablewright.llm.batches import binary_array, raw_bytes, slices
+from tablewright.llm.batches import SMALL_BATCHES, binary_array, raw_bytes, slices
 from tablewright.llm.columns import stow, text_of, unstow
 from tablewright.llm.packing_plan import Configuration, plan_packing
 from tablewright.llm.tokenizer import TokenizerFile
 from tablewright.operators.ordering import with_rows_before
 from tablewright.operators.partitions import block_count
+from tablewright.session import session_settings
 from tablewright.sources.tables import small_table
 from tablewright.workspace import checkpoint
 
@@ -75,7 +76,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, length_column: str = "l
     stay, unless a result has their name.
     """
     rows = stow(pieces, size=F.col(quoted(length_column)).cast("bigint"))
-    rows = checkpoint(rows.withColumn("draw", F.xxhash64(F.to_json("row"))))
+    with session_settings(pieces.sparkSession, SMALL_BATCHES):
+        rows = checkpoint(rows.withColumn("draw", F.xxhash64(F.to_json("row"))))
     size, rank = F.col("size"), F.col("rank")
 
     demand = np.zeros(capacity + 2, np.int64)

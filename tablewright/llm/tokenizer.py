@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from tablewright.llm.batches import Fragments, binary_array, raw_bytes
 
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 250_000
 _LONGEST_REMEMBERED_WORD = 64
 _TEXTS_PER_CALL = 256
 _WORDS_PER_RUN = 64
