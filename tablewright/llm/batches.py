@@ -32,6 +32,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield texts[start:end]
 
 
+def release_free_memory() -> None:
+    """Hand back what the allocators hoard, which an idle Python worker would keep through all later stages."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class Fragments:
     """Texts cut into fragments, so that work per fragment is done once for each ``distinct`` one.
 

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import slices
+from tablewright.llm.batches import release_free_memory, slices
 from tablewright.llm.budget import uses_cutoff
 from tablewright.llm.perfect_hash import mix
 from tablewright.workspace import checkpoint
@@ -41,6 +41,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             own = np.sort(shingles[start : start + max(count - width + 1, min(count, 1))].view(np.int64))
             yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
             start += count + width
+    release_free_memory()
 
 
 def common_shingles(texts: DataFrame, width: int, max_shingles: int) -> tuple[np.ndarray, np.ndarray]:
