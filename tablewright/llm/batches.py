@@ -5,12 +5,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 * 2**20
 # Both the JVM and the Python worker hold several copies of a batch outside the heap.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Make small batches the session's default, for a result that its caller runs later. A value already set stays."""
+    for key, value in SMALL_BATCHES.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary array without nulls, end to end, and where each value starts and ends."""
     values = values.cast(pa.large_binary())

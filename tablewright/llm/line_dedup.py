@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.batches import SMALL_BATCHES, slices
+from tablewright.llm.batches import SMALL_BATCHES, prefer_small_batches, release_free_memory, slices
 from tablewright.llm.columns import indexes, let, stow, text_of, unstow, with_fields
 from tablewright.llm.perfect_hash import SCHEMA, CountTable, build_count_table
 from tablewright.operators.joins import salted_join
@@ -75,7 +75,10 @@ def drop_common_lines(
     Blank lines always stay. A null or empty text is one empty line and comes back empty, as does a text that loses
     all its lines. Texts of any length are read whole. Repeated rows each count as a document and all stay. An
     empty table gives an empty one. Other input columns stay, null or not, unless a result has their name.
+
+    Unless the session limits the bytes of an Arrow batch itself, it gets a small limit, which stays set.
     """
+    prefer_small_batches(docs.sparkSession)
     index = index or build_line_index(docs, text_column=text_column)
     rows = stow(docs.withColumn(text_column, text_of(text_column)))
     text, dropped = F.col("row").getField(text_column), F.col("dropped")
@@ -136,6 +139,7 @@ def _probe_in_place(rows: DataFrame, text: Column, index: LineIndex, min_documen
         tables = {shard["shard"]: _count_table(shard) for shard in shards.value}
         for batch in batches:
             yield pa.concat_arrays([common_lines(texts, tables) for texts in slices(batch)])
+        release_free_memory()
 
     return with_fields(rows, F.struct(probe(text).alias("dropped")))
 

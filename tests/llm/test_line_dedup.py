@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 
 from tablewright.llm import queries, sql
+from tablewright.llm.batches import SMALL_BATCHES
 from tablewright.llm.line_dedup import build_line_index, drop_common_lines
 from tablewright.llm.perfect_hash import CountTable, build_count_table
 from tablewright.llm.tables import DOCUMENTS
+from tablewright.session import session_settings
 from tests.llm.corpus import ODD_ROWS, assert_columns_survive, documents, mixtures, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, duck, final_plan, records
 
@@ -57,6 +59,16 @@ def test_documents_are_neither_shuffled_nor_joined(spark, supplied_dir):
     assert "Exchange" not in plan and "Join" not in plan and plan.count("probe(") == 1
 
 
+def test_probing_runs_in_small_batches_unless_the_session_has_its_own_limit(spark):
+    ((setting, small),) = SMALL_BATCHES.items()
+    with session_settings(spark, {setting: "12345678"}):
+        drop_common_lines(documents(spark, [(1, "line")]))
+        assert spark.conf.get(setting) == "12345678"
+        spark.conf.unset(setting)
+        drop_common_lines(documents(spark, [(1, "line")]))
+        assert spark.conf.get(setting) == small
+
+
 @pytest.mark.parametrize("size", [1, 2, 65, 50_000])
 def test_hash_is_minimal_and_perfect_and_counts_are_exact(size):
     chance = np.random.default_rng(size)
