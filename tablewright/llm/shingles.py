@@ -15,6 +15,8 @@ from tablewright.llm.perfect_hash import mix
 from tablewright.workspace import checkpoint
 
 _SHINGLES_PER_WINDOW = 2_500_000
+# Shingling takes some thirty bytes of working memory per byte of text.
+_BYTES_AT_ONCE = 2**19
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -22,7 +24,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
     A text of fewer than ``width`` words is one shingle, and a text without words has none.
     """
-    for some in slices(texts):
+    for some in slices(texts, _BYTES_AT_ONCE):
         pieces = pc.ascii_split_whitespace(pc.ascii_lower(some))
         is_word = pc.not_equal(pieces.flatten(), "")
         text_of_word = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
