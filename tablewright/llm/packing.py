@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
-from tablewright.llm.batches import SMALL_BATCHES, binary_array, raw_bytes, slices
+from tablewright.llm.batches import SMALL_BATCHES, binary_array, raw_bytes, release_free_memory, slices
 from tablewright.llm.columns import stow, text_of, unstow
 from tablewright.llm.packing_plan import Configuration, plan_packing
 from tablewright.llm.tokenizer import TokenizerFile
@@ -61,6 +61,7 @@ def tokenize_into_pieces(
             for texts in slices(batch["text"]):
                 yield pieces_of(batch["id"][done:], texts)
                 done += len(texts)
+        release_free_memory()
 
     texts = docs.select(F.col(quoted(id_column)).alias("id"), text_of(text_column).alias("text"))
     schema = f"id {dict(texts.dtypes)['id']}, piece int, start bigint, length bigint, ids binary"
