@@ -5,6 +5,7 @@ import uuid
 from functools import partial
 from weakref import WeakSet
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.session import ensure_checkpoint_folder, run_together
@@ -45,3 +46,24 @@ def release_finished_shuffles(spark: SparkSession) -> None:
     """Let Spark clean up after the finished phases of a long job now, instead of at its next garbage collection."""
     gc.collect()
     spark._jvm.System.gc()
+    trim_native_memory(spark)
+
+
+def trim_native_memory(spark: SparkSession) -> bool:
+    """Have the submitting JVM hand freed native memory back to the system, and tell whether it is able to.
+
+    Compiling Spark's planner leaves over 100 MB with the C allocator, which count against a container's
+    limit. This does once what ``-XX:TrimNativeHeapInterval`` does periodically, for sessions started without it.
+    """
+    jvm = spark._jvm
+    # The management server's own class is closed to Py4J, so its method is called through the public interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServerConnection").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, invoke.getParameterCount())
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    try:
+        invoke.invoke(jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer(), arguments)
+    except Py4JJavaError:
+        return False
+    return True

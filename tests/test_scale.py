@@ -1,5 +1,6 @@
 """Properties of the plans that matter on a large cluster."""
 
+import platform
 import re
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from tablewright.plans.pricing.requests import validate
 from tablewright.plans.pricing.tables import PRICE_REQUESTS
 from tablewright.plans.rentals.pairs import pair_counts
 from tablewright.session import session_settings
-from tablewright.workspace import checkpoint, scratch_folder, shared_folder
+from tablewright.workspace import checkpoint, scratch_folder, shared_folder, trim_native_memory
 from tests.support import assert_matches_sql, assert_same_rows, duck, final_plan
 
 QUERIES = named_queries()
@@ -118,6 +119,10 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert checkpoint(saved) is saved and saved.count() == 3
 
 
+def test_native_memory_is_trimmed_where_the_allocator_allows_it(spark):
+    assert trim_native_memory(spark) or platform.libc_ver()[0] != "glibc"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
