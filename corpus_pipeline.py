@@ -9,6 +9,7 @@ group's smallest id, one stays. An empty table passes through all stages and giv
 """
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,36 +20,54 @@ from tablewright.llm.jaccard_join import drop_near_duplicates
 from tablewright.llm.line_dedup import drop_common_lines
 from tablewright.llm.tables import DOCUMENTS, LABELS, load_spread
 from tablewright.sources.tables import write_table
-from tablewright.workspace import scratch_folder
+from tablewright.workspace import scratch_folder, trim_native_memory
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _starts_lean(stage: Stage) -> Stage:
+    """Let a stage begin by handing back the memory that earlier stages left with the submitting JVM."""
+
+    @wraps(stage)
+    def trim_and_apply(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        trim_native_memory(spark)
+        return stage(spark, docs, sf_dir)
+
+    return trim_and_apply
+
+
+@_starts_lean
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the base rules or the rules learned from the labels reject."""
     return unstow(recipes.with_quality_verdicts(_stowed(docs), LABELS.load(spark, sf_dir)).where("kept"))
 
 
+@_starts_lean
 def keep_non_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier chain, fitted to the labelled ones among them, finds toxic."""
     return unstow(recipes.with_toxicity_verdicts(_stowed(docs), LABELS.load(spark, sf_dir)).where("NOT toxic"))
 
 
+@_starts_lean
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the lines that ten or more documents hold. Only a document that thereby loses its last word goes."""
     emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(f"[^{WHITE_SPACE}]")
     return unstow(drop_common_lines(_stowed(docs)).where(~emptied), "text", n_chars=F.length("text").cast("bigint"))
 
 
+@_starts_lean
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of exact or near copies, keep the document with the smallest id."""
     return drop_near_duplicates(docs)
 
 
+@_starts_lean
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and give each piece its place in a training sequence."""
     return recipes.packing_manifest(docs)
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality_rules", keep_good_quality),
     ("toxicity", keep_non_toxic),
     ("line_dedup", remove_common_lines),

@@ -23,7 +23,7 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.shingles import common_shingles, shingle_sets
 from tablewright.operators.joins import possible_matches, salt_hot_keys, salted_join, with_possible_match
 from tablewright.session import session_settings
-from tablewright.workspace import checkpoint, release_finished_shuffles
+from tablewright.workspace import checkpoint, release_finished_shuffles, trim_native_memory
 
 _BITMAP_WORDS = 8
 
@@ -122,6 +122,7 @@ class _PrefixJoin:
         self.entries = checkpoint(_bucket_entries(self.rows))
         distinct_texts = self.rows.select("group", "digest", "bitmap").dropDuplicates(["digest"])
         self.members = checkpoint(distinct_texts.join(self.entries.select("group").distinct(), "group"))
+        trim_native_memory(docs.sparkSession)
 
     def classes(self) -> DataFrame:
         """Each document's ``id``, ``size`` and ``digest``, and the ``root`` digest that its component shares.
@@ -130,6 +131,7 @@ class _PrefixJoin:
         which joins up whole families of near copies. Then only pairs from different components remain to be tried.
         """
         first = connected_components(self._links(self._pivot_pairs()).drop("jaccard"))
+        release_finished_shuffles(first.sparkSession)
         further = self._links(self._pairs_across(self._members_with_root(first))).drop("jaccard")
         roots = connected_components(first.union(further)).toDF("digest", "root")
         release_finished_shuffles(roots.sparkSession)

@@ -21,7 +21,7 @@ from tablewright.llm.columns import let, stow, text_of, unstow, with_fields
 from tablewright.llm.labelled import labelled_sample
 from tablewright.session import run_together
 from tablewright.sources.folders import Location
-from tablewright.workspace import checkpoint
+from tablewright.workspace import checkpoint, release_finished_shuffles
 
 _TOKEN = r"[\p{L}\p{N}\p{M}]+|[^\s\p{L}\p{N}\p{M}]+"
 _STEM_LENGTH = 4
@@ -99,6 +99,7 @@ def fit_toxicity_chain(
     links, earlier = [], []
     for number, category in enumerate(categories):
         rows = checkpoint(rows)
+        release_finished_shuffles(docs.sparkSession)
         fit = partial(_fit_link, category, rows, width=len(vocabulary), earlier=earlier, penalty=penalty)
         own = [model for model in models if model[0] == number]
         fits = [partial(fit, _label(*model), [place[term] for term in chosen[model]]) for model in own]
