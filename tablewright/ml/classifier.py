@@ -1,30 +1,32 @@
-"""Text classifiers on MLlib's multilayer perceptron.
+"""Text classifiers in the form of MLlib's multilayer perceptron.
 
 The average of a sequence's embeddings is a linear layer over each id's share of the sequence, so the perceptron's
-first layer is the embedding table. An epoch is one step of MLlib's gradient descent over all training examples.
-No setting depends on the size of the data or of the cluster.
+first layer is the embedding table. An epoch is one step of gradient descent over all training examples: tasks sum
+the gradients of their blocks, and Spark adds these sums up. No setting depends on the size of the data or of the
+cluster.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import RDD
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml.metrics import binary_metrics
+from tablewright.ml.perceptron import BLOCK_ROWS, Layers, add_gradient, layers_of, probabilities, sparse_rows
 from tablewright.operators.sampling import TRAIN, shuffled_batches
-from tablewright.session import run_together
 from tablewright.workspace import checkpoint
 
 VALIDATION = "validation"
@@ -32,8 +34,10 @@ VALIDATION = "validation"
 # Inputs are scaled to this root mean square, except ids whose own is below a tenth of that of all words together.
 _INPUT_SIZE = 12.0
 _RARE_SHARE = 0.1
-_EXAMPLES_PER_TASK = 20_000
-_MIN_EXAMPLES_PER_TASK = 1000
+# Every task returns a whole gradient in every epoch, so it should have much more than that to read.
+_EXAMPLES_PER_TASK = 500_000
+_MIN_EXAMPLES_PER_TASK = 4000
+_EPOCHS_SCORED_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -85,10 +89,11 @@ class EpochScore(NamedTuple):
 
 def predict(classifier: PipelineModel, sequences: DataFrame) -> DataFrame:
     """Add the ``probability`` of class 1 and the ``predicted`` class to rows with padded ``token_ids``."""
-    # Rounding hides the last bits, which can depend on how the JVM has compiled a sum.
-    probability = F.round(vector_to_array("chances")[1], 9)
-    predicted = (probability > 0.5).cast("int").alias("predicted")
-    return classifier.transform(sequences).select(*sequences.columns, probability.alias("probability"), predicted)
+    *featurizer, perceptron = classifier.stages
+    layers = layers_of(perceptron.weights.toArray(), perceptron.getLayers())
+    probability = F.round(_chances(sequences.sparkSession, [layers], row_by_row=True)[0], 9)
+    scored = PipelineModel(featurizer).transform(sequences).select(*sequences.columns, probability.alias("probability"))
+    return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
 def train_classifiers(
@@ -109,47 +114,123 @@ def train_classifiers(
     spark, is_training = examples.sparkSession, F.col("split") == TRAIN
     (vocabulary_size,) = {network.vocabulary_size for network in networks.values()}
     featurizer, training_rows = _fit_featurizer(examples.where(is_training), vocabulary_size)
-    features = checkpoint(featurizer.transform(examples).select(key, "split", label, "features"))
-    scored_epochs = () if features.isEmpty() else scored_epochs
+    needed = examples if scored_epochs else examples.where(is_training)
+    features = checkpoint(featurizer.transform(needed).select(key, "split", label, "features"))
     if training_rows:
-        # Whole batches go to the tasks, so MLlib forms the same blocks however many tasks there are.
-        busy = min(spark.sparkContext.defaultParallelism, math.ceil(training_rows / _MIN_EXAMPLES_PER_TASK))
-        tasks = tasks or max(busy, training_rows // _EXAMPLES_PER_TASK)
         batches = shuffled_batches(features.where(is_training), [], key, schedule.batch_size, schedule.seed)
-        training = checkpoint(batches.repartition(tasks, "batch_no").sortWithinPartitions("batch_no", "slot"))
-    else:
-        undecided = spark.range(0, 2, 1, 1).selectExpr(f"id AS {label}", "array(0) AS token_ids")
-        training = featurizer.transform(undecided)
-
-    def train(name: str) -> tuple[PipelineModel, list[EpochScore]]:
-        one_epoch = MultilayerPerceptronClassifier(
-            layers=networks[name].layers,
-            solver="gd",
-            maxIter=1,
-            stepSize=schedule.learning_rate,
-            blockSize=schedule.batch_size,
-            labelCol=label,
-            probabilityCol="chances",
-        )
-        one_epoch.setInitialWeights(Vectors.dense(networks[name].initial_weights(schedule.seed)))
-        history = []
+        tasks = tasks or _task_count(spark, training_rows)
+        blocks = _stored_blocks(batches, label, schedule.batch_size, vocabulary_size, tasks)
+    widths = {name: network.layers for name, network in networks.items()}
+    weights = {name: network.initial_weights(schedule.seed) for name, network in networks.items()}
+
+    def run_epochs() -> Iterator[tuple[int, dict[str, Layers]]]:
         for epoch in range(1, schedule.epochs + 1):
-            if training_rows or epoch == 1:
-                perceptron = one_epoch.fit(training)
-                _continue_from(one_epoch, perceptron)
+            if training_rows:
+                for name, gradient in _summed_gradients(blocks, weights, widths).items():
+                    weights[name] -= schedule.learning_rate * gradient / math.ceil(training_rows / schedule.batch_size)
             if epoch in scored_epochs:
-                scores = binary_metrics(predict(PipelineModel([perceptron]), features), label, ["split"])
-                history += [EpochScore(name, epoch, *score) for score in sorted(scores.collect())]
-        return PipelineModel([*featurizer.stages, perceptron]), history
-
-    trained = run_together(spark, *[partial(train, name) for name in networks])
-    return {name: model for name, (model, _) in zip(networks, trained)}, [s for _, scores in trained for s in scores]
-
-
-def _continue_from(estimator: MultilayerPerceptronClassifier, model: MultilayerPerceptronClassificationModel) -> None:
-    """Start the next fit from a model's weights. Passing them through Python would take as long as an epoch."""
-    estimator.clear(estimator.initialWeights)
-    estimator._java_obj.setInitialWeights(model._java_obj.weights())
+                yield epoch, _in_single_precision(weights, widths)
+
+    history = []
+    for some_epochs in batched(run_epochs(), _EPOCHS_SCORED_AT_ONCE):
+        history += _scores(features, label, dict(some_epochs))
+    classifiers = {name: _as_pipeline(spark, featurizer, weights[name], widths[name], label) for name in networks}
+    return classifiers, [score for name in networks for score in sorted(history) if score.model == name]
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    """Whole waves of tasks, since every epoch waits for its last one."""
+    cores = spark.sparkContext.defaultParallelism
+    return min(cores * math.ceil(rows / (cores * _EXAMPLES_PER_TASK)), math.ceil(rows / _MIN_EXAMPLES_PER_TASK))
+
+
+def _stored_blocks(batches: DataFrame, label: str, batch_size: int, vocabulary_size: int, tasks: int) -> RDD:
+    """Pack consecutive batches once for all epochs. The blocks are the same however many tasks they are dealt to."""
+
+    def pack(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("batch_no", "ascending"), ("slot", "ascending")])
+        counts, ids, values = _entries(block["vector"].combine_chunks(), np.float32)
+        rows, by_id = np.repeat(np.arange(len(block)), counts), ids.argsort(kind="stable")
+        transposed = sparse_rows(np.bincount(ids, minlength=vocabulary_size), rows[by_id], values[by_id])
+        _, batch, sizes = np.unique(block["batch_no"].to_numpy(), return_inverse=True, return_counts=True)
+        arrays = sparse_rows(counts, ids, values), transposed, block["label"].to_numpy(), 1 / sizes[batch]
+        return pa.table({"block": block["block"][:1], "arrays": [pickle.dumps(arrays)]})
+
+    number = F.expr(f"int(batch_no div {math.ceil(BLOCK_ROWS / batch_size)}) AS block")
+    vector = F.unwrap_udt("features").alias("vector")
+    numbered = batches.select(number, "batch_no", "slot", F.col(label).alias("label"), vector)
+    packed = numbered.groupBy("block").applyInArrow(pack, "block int, arrays binary")
+    return checkpoint(packed.repartitionById(tasks, F.col("block") % tasks)).rdd
+
+
+def _summed_gradients(
+    blocks: RDD, weights: Mapping[str, np.ndarray], widths: Mapping[str, list[int]]
+) -> dict[str, np.ndarray]:
+    """Each network's sum of the mean gradients of all batches, from one pass over the blocks."""
+    shared = blocks.context.broadcast(_in_single_precision(weights, widths))
+    sizes = {name: len(flat) for name, flat in weights.items()}
+
+    def summed(rows: Iterator[Row]) -> Iterator[dict[str, np.ndarray]]:
+        totals = {name: np.zeros(size) for name, size in sizes.items()}
+        sums = {name: layers_of(total, widths[name]) for name, total in totals.items()}
+        for row in rows:
+            block = pickle.loads(row.arrays)
+            for name, layers in shared.value.items():
+                add_gradient(sums[name], layers, *block)
+        yield totals
+
+    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), 32)))
+    try:
+        return blocks.mapPartitions(summed).treeReduce(lambda a, b: {name: a[name] + b[name] for name in a}, depth)
+    finally:
+        shared.destroy()
+
+
+def _scores(features: DataFrame, label: str, epochs: Mapping[int, Mapping[str, Layers]]) -> list[EpochScore]:
+    """Score every split with the networks of several epochs in one pass."""
+    states = [(name, epoch) for epoch, networks in epochs.items() for name in networks]
+    chances = _chances(features.sparkSession, [epochs[epoch][name] for name, epoch in states])
+    scored = features.select("split", label, F.posexplode_outer(chances).alias("state", "probability"))
+    metrics = binary_metrics(scored, label, ["state", "split"])
+    return [EpochScore(*states[state], *score) for state, *score in metrics.collect()]
+
+
+def _chances(spark: SparkSession, networks: Sequence[Layers], row_by_row: bool = False) -> Column:
+    """For the column ``features``, an array of each network's chance of class 1."""
+    shared, precision = spark.sparkContext.broadcast(networks), networks[0][0][0].dtype
+
+    @F.arrow_udf("array<double>")
+    def chances(vectors: pa.Array) -> pa.Array:
+        found = np.empty((len(vectors), len(shared.value)))
+        for start in range(0, len(vectors), BLOCK_ROWS):
+            inputs = sparse_rows(*_entries(vectors[start : start + BLOCK_ROWS], precision))
+            for place, layers in enumerate(shared.value):
+                found[start : start + BLOCK_ROWS, place] = probabilities(layers, inputs, row_by_row)
+        return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], found.ravel())
+
+    return chances(F.unwrap_udt("features"))
+
+
+def _entries(vectors: pa.StructArray, precision: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many entries each sparse vector has, and all their ids and values."""
+    ids, values = vectors.field("indices"), vectors.field("values")
+    return ids.value_lengths().to_numpy(), ids.flatten().to_numpy(), values.flatten().to_numpy().astype(precision)
+
+
+def _in_single_precision(weights: Mapping[str, np.ndarray], widths: Mapping[str, list[int]]) -> dict[str, Layers]:
+    """Blocks are multiplied twice as fast this way. Sums over blocks, and the weights themselves, stay double."""
+    return {name: layers_of(flat.astype(np.float32), widths[name]) for name, flat in weights.items()}
+
+
+def _as_pipeline(
+    spark: SparkSession, featurizer: PipelineModel, weights: np.ndarray, widths: list[int], label: str
+) -> PipelineModel:
+    """A plain MLlib pipeline with these weights. A fit of no steps is MLlib's only public way to take them over."""
+    no_steps = MultilayerPerceptronClassifier(
+        layers=widths, solver="gd", maxIter=0, labelCol=label, probabilityCol="chances"
+    ).setInitialWeights(Vectors.dense(weights))
+    both_classes = spark.range(0, 2, 1, 1).selectExpr(f"id AS {label}", "array(0) AS token_ids")
+    return PipelineModel([*featurizer.stages, no_steps.fit(featurizer.transform(both_classes))])
 
 
 def _fit_featurizer(training: DataFrame, vocabulary_size: int) -> tuple[PipelineModel, int]:
