@@ -44,3 +44,16 @@ def test_training_takes_the_steps_of_mllib(spark):
 
 def test_an_epoch_is_one_pass(spark):
     assert jobs_of(spark, ["deep"], 11) - jobs_of(spark, ["deep"], 1) in range(8, 13)
+
+
+def test_scoring_equals_mllib_without_its_dense_product_whatever_else_is_scored(spark, monkeypatch):
+    examples = examples_of(spark, 1200)
+    model = models.train(examples, ["small"], classifier.Schedule(epochs=2))[0]["small"]
+    expected = {row.post_id: row.chances[1] for row in model.transform(examples).select("post_id", "chances").collect()}
+    monkeypatch.setattr(model.stages[-1], "transform", None)
+    together, alone = (
+        dict(classifier.predict(model, rows).select("post_id", "probability").collect())
+        for rows in (examples.coalesce(1), examples.where("post_id = 7"))
+    )
+    assert max(abs(together[post_id] - chance) for post_id, chance in expected.items()) < 1e-9
+    assert alone == {7: together[7]}
