@@ -57,3 +57,7 @@ def test_scoring_equals_mllib_without_its_dense_product_whatever_else_is_scored(
     )
     assert max(abs(together[post_id] - chance) for post_id, chance in expected.items()) < 1e-9
     assert alone == {7: together[7]}
+
+
+def test_a_second_network_shares_the_passes_of_the_first(spark):
+    assert jobs_of(spark, ["small", "deep"], 10) - jobs_of(spark, ["small"], 10) < 10
