@@ -61,3 +61,7 @@ def test_scoring_equals_mllib_without_its_dense_product_whatever_else_is_scored(
 
 def test_a_second_network_shares_the_passes_of_the_first(spark):
     assert jobs_of(spark, ["small", "deep"], 10) - jobs_of(spark, ["small"], 10) < 10
+
+
+def test_ten_epochs_are_scored_in_one_pass(spark):
+    assert jobs_of(spark, ["small"], 10, range(1, 11)) - jobs_of(spark, ["small"], 10, [10]) < 3
