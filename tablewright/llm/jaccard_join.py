@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.expressions import quoted
 from tablewright.llm.batches import SMALL_BATCHES
-from tablewright.llm.columns import stow, text_of, unstow, with_fields
+from tablewright.llm.columns import stow, text_of, unstow
 from tablewright.llm.components import connected_components
 from tablewright.llm.shingles import common_shingles, shingle_sets
 from tablewright.operators.joins import possible_matches, salt_hot_keys, salted_join, with_possible_match
 from tablewright.session import session_settings
-from tablewright.workspace import checkpoint, release_finished_shuffles, trim_native_memory
+from tablewright.workspace import checkpoint, release_finished_shuffles
 
 _BITMAP_WORDS = 8
 
@@ -122,7 +122,7 @@ class _PrefixJoin:
         self.entries = checkpoint(_bucket_entries(self.rows))
         distinct_texts = self.rows.select("group", "digest", "bitmap").dropDuplicates(["digest"])
         self.members = checkpoint(distinct_texts.join(self.entries.select("group").distinct(), "group"))
-        trim_native_memory(docs.sparkSession)
+        release_finished_shuffles(docs.sparkSession)
 
     def classes(self) -> DataFrame:
         """Each document's ``id``, ``size`` and ``digest``, and the ``root`` digest that its component shares.
@@ -187,27 +187,24 @@ class _PrefixJoin:
         return self.similarity.reached(most_shared, one["size"], other["size"])
 
     def _links(self, pairs: DataFrame) -> DataFrame:
-        """Verify pairs of digests on their whole sets, which are made again for just these texts."""
+        """Verify pairs of digests on their whole sets.
+
+        Hashed shingles take more room than their text and do not compress. So a text travels as it is, only for the
+        side that it is on, and its set is made again where the pair meets.
+        """
         pairs = checkpoint(pairs.where("left != right"))
         release_finished_shuffles(pairs.sparkSession)
         if pairs.isEmpty():
             return pairs.withColumn("jaccard", F.lit(1.0))
-        width = self.similarity.width
-
-        @F.arrow_udf("array<bigint>")
-        def shingles(texts: pa.Array) -> pa.Array:
-            return pa.array(list(shingle_sets(texts, width)), pa.list_(pa.int64()))
-
-        wanted = pairs.select(F.explode(F.array("left", "right")).alias("digest")).distinct()
-        texts = possible_matches(self.texts.drop("id"), wanted).dropDuplicates(["digest"]).join(wanted, "digest")
+        texts = {}
+        for side in ("left", "right"):
+            named = self.texts.select(F.col("digest").alias(side), F.col("text").alias(f"{side}_text"))
+            wanted = possible_matches(named, pairs.select(side)).dropDuplicates([side])
+            pairs, texts[side] = salt_hot_keys(pairs, [side], wanted, [side], f"{side}_salt")
+        both = pairs.join(texts["left"], ["left", "left_salt"]).join(texts["right"], ["right", "right_salt"])
+        compared = both.select("left", "right", _set_sizes(self.similarity.width).alias("sizes"))
         with session_settings(pairs.sparkSession, SMALL_BATCHES):
-            sets = checkpoint(texts.select("digest", shingles("text")))
-        pairs, lefts = salt_hot_keys(pairs, ["left"], sets.toDF("left", "left_set"), ["left"], "left_salt")
-        pairs, rights = salt_hot_keys(pairs, ["right"], sets.toDF("right", "right_set"), ["right"], "right_salt")
-        both = pairs.join(lefts, ["left", "left_salt"]).join(rights, ["right", "right_salt"])
-        shared = F.array_intersect("left_set", "right_set")
-        parts = {"overlap": shared, "left_size": "left_set", "right_size": "right_set"}
-        sizes = with_fields(both, F.struct(*[F.size(part).cast("bigint").alias(name) for name, part in parts.items()]))
+            sizes = checkpoint(compared.select("left", "right", "sizes.*"))
         overlap, left_size, right_size = map(F.col, ("overlap", "left_size", "right_size"))
         linked = sizes.where(self.similarity.reached(overlap, left_size, right_size))
         return linked.select("left", "right", (overlap / (left_size + right_size - overlap)).alias("jaccard"))
@@ -221,6 +218,20 @@ def _entry(*more: str) -> Column:
     return F.struct("group", "size", "position", "bitmap", *more)
 
 
+def _set_sizes(width: int) -> Column:
+    """How many shingles ``left_text`` and ``right_text`` share, and how many each has."""
+
+    @F.arrow_udf("overlap bigint, left_size bigint, right_size bigint")
+    def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        texts = pa.concat_arrays([lefts, rights]).dictionary_encode()
+        sets = list(shingle_sets(texts.dictionary, width))
+        pairs = [(sets[left], sets[right]) for left, right in texts.indices.to_numpy().reshape(2, -1).T]
+        sizes = [(len(np.intersect1d(one, other, assume_unique=True)), len(one), len(other)) for one, other in pairs]
+        return pa.array(sizes, pa.struct(dict.fromkeys(("overlap", "left_size", "right_size"), pa.int64())))
+
+    return compare("left_text", "right_text")
+
+
 def _with_prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace each text by its set's ``size``, count of ``rare`` shingles, ``prefix``, ``bitmap`` and ``group``."""
     width, ratio = similarity.width, similarity.ratio
@@ -255,7 +266,8 @@ def _bucket_entries(rows: DataFrame) -> DataFrame:
     A group has its members' bitmap if they all have the same, and else none.
     """
     placed = rows.select("*", F.posexplode("prefix").alias("position", "shingle")).drop("prefix")
-    repeated = placed.groupBy("shingle").count().where("count > 1").select("shingle")
+    repeated = checkpoint(placed.groupBy("shingle").count().where("count > 1").select("shingle"))
+    release_finished_shuffles(rows.sparkSession)
     members = possible_matches(placed, repeated).withColumn("member", F.xxhash64("digest"))
     buckets = members.select("shingle", "member", "position").distinct().groupBy("shingle")
     buckets = buckets.agg(

@@ -74,6 +74,19 @@ def test_odd_rows_ties_and_a_hot_group(spark):
     assert_columns_survive(kept)
 
 
+def test_joining_near_copies_shuffles_less_than_three_times_their_sets(spark):
+    def shuffled_bytes() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    texts = [prose(seed, 5000) + ending for seed in range(40) for ending in ("", " more")]
+    before = shuffled_bytes()
+    found = records(near_duplicate_components(documents(spark, enumerate(texts)), Similarity(threshold=0.99)))
+    assert {row["doc_id"]: row["component_id"] for row in found} == {i: i - i % 2 for i in range(80)}
+    assert shuffled_bytes() - before < 3 * 8 * sum(row["n_shingles"] for row in found)
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_components, drop_near_duplicates, similar_pairs])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, [])).count() == 0
