@@ -5,12 +5,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from tablewright.operators.joins import fits_broadcast
 from tablewright.operators.ordering import top_ranked
+from tablewright.workspace import checkpoint
 
 PADDING_ID = 0
+_TEXTS_PER_BLOCK = 2**14
 
 
 def tokens_of(text: str) -> Column:
@@ -25,26 +27,23 @@ def translate_tokens(df: DataFrame, text: str, dictionary: DataFrame) -> DataFra
     otherwise it is an array without them. A token whose translation is null is dropped.
     ``kept_tokens`` and ``dropped_tokens`` count the outcome.
 
-    A dictionary that fits a broadcast is sent to the tasks, so the texts are never shuffled. A larger
-    one is joined to the exploded tokens; the other columns must then tell the rows apart.
+    A dictionary that fits a broadcast is sent to the tasks, so the texts are never shuffled. Of a
+    larger one, each block of texts meets just the entries for its own distinct tokens.
     """
     others = [name for name in df.columns if name != text]
     is_text = dictionary.schema["translation"].dataType == StringType()
     if fits_broadcast(dictionary):
         return df.select(*others, _looked_up(text, dictionary, is_text).alias("_result")).select(*others, "_result.*")
-    entries = dictionary.selectExpr("token AS _token", "struct(translation) AS _entry")
-    value = F.expr("if(_entry IS NULL, _token, _entry.translation)" if is_text else "_entry.translation")
-    in_order = F.sort_array(F.collect_list(F.when(value.isNotNull(), F.struct("_position", value.alias("value")))))
-    return (
-        df.select(*others, F.posexplode_outer(tokens_of(text)).alias("_position", "_token"))
-        .join(entries, "_token", "left")
-        .groupBy(*others)
-        .agg(
-            (F.array_join(in_order["value"], " ") if is_text else in_order["value"]).alias("translated"),
-            F.count(value).cast("int").alias("kept_tokens"),
-            (F.count("_token") - F.count(value)).cast("int").alias("dropped_tokens"),
-        )
-    )
+
+    def translate(block: pa.Table, entries: pa.Table) -> pa.Table:
+        result = _translated(block[text].combine_chunks(), entries, is_text)
+        return pa.table([*block.select(others).columns, *result.flatten()], [*others, *result.type.names])
+
+    blocks = checkpoint(df.withColumn("_block", F.expr(f"monotonically_increasing_id() div {_TEXTS_PER_BLOCK}")))
+    used = blocks.select(F.col("_block").alias("_user"), F.explode_outer(tokens_of(text)).alias("token")).distinct()
+    fields = [*df.drop(text).schema, *StructType.fromDDL(_result_schema(dictionary, is_text))]
+    paired = blocks.groupBy("_block").cogroup(used.join(dictionary, "token").groupBy("_user"))
+    return paired.applyInArrow(translate, StructType(fields))
 
 
 def lemmatize(texts: DataFrame, text: str, lexicon: DataFrame) -> DataFrame:
@@ -90,21 +89,29 @@ def padded(ids: str, length: int) -> Column:
 def _looked_up(text: str, dictionary: DataFrame, is_text: bool) -> Column:
     """Spark searches a map literal entry by entry, so the hash lookup is done by Arrow, a batch at a time."""
     shared = dictionary.sparkSession.sparkContext.broadcast(dictionary.toArrow())
-    result_type = "string" if is_text else f"array<{dict(dictionary.dtypes)['translation']}>"
 
-    @F.arrow_udf(f"translated {result_type}, kept_tokens int, dropped_tokens int")
+    @F.arrow_udf(_result_schema(dictionary, is_text))
     def translate(texts: pa.Array) -> pa.Array:
-        pieces = pc.split_pattern(texts, " ")
-        is_token = pc.not_equal(pieces.flatten(), "")
-        tokens, rows = pieces.flatten().filter(is_token), pc.list_parent_indices(pieces).filter(is_token)
-        entries = pc.index_in(tokens, shared.value["token"].combine_chunks())
-        values = shared.value["translation"].combine_chunks().take(entries)
-        if is_text:
-            values = pc.if_else(entries.is_null(), tokens, values)
-        total = np.bincount(rows, minlength=len(texts)).astype(np.int32)
-        kept = np.bincount(rows.filter(values.is_valid()), minlength=len(texts)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(np.append(0, kept.cumsum()).astype(np.int32), values.drop_null())
-        columns = [pc.binary_join(lists, " ") if is_text else lists, kept, total - kept]
-        return pa.StructArray.from_arrays(columns, ["translated", "kept_tokens", "dropped_tokens"])
+        return _translated(texts, shared.value, is_text)
 
     return translate(text)
+
+
+def _result_schema(dictionary: DataFrame, is_text: bool) -> str:
+    result_type = "string" if is_text else f"array<{dict(dictionary.dtypes)['translation']}>"
+    return f"translated {result_type}, kept_tokens int, dropped_tokens int"
+
+
+def _translated(texts: pa.Array, dictionary: pa.Table, is_text: bool) -> pa.StructArray:
+    pieces = pc.split_pattern(texts, " ")
+    is_token = pc.not_equal(pieces.flatten(), "")
+    tokens, rows = pieces.flatten().filter(is_token), pc.list_parent_indices(pieces).filter(is_token)
+    entries = pc.index_in(tokens, dictionary["token"].combine_chunks())
+    values = dictionary["translation"].combine_chunks().take(entries)
+    if is_text:
+        values = pc.if_else(entries.is_null(), tokens, values)
+    total = np.bincount(rows, minlength=len(texts)).astype(np.int32)
+    kept = np.bincount(rows.filter(values.is_valid()), minlength=len(texts)).astype(np.int32)
+    lists = pa.ListArray.from_arrays(np.append(0, kept.cumsum()).astype(np.int32), values.drop_null())
+    columns = [pc.binary_join(lists, " ") if is_text else lists, kept, total - kept]
+    return pa.StructArray.from_arrays(columns, ["translated", "kept_tokens", "dropped_tokens"])
