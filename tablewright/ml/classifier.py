@@ -15,17 +15,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer, SQLTransformer
 from pyspark.ml.linalg import Vectors
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml.metrics import binary_metrics
 from tablewright.ml.perceptron import BLOCK_ROWS, Layers, add_gradient, layers_of, probabilities, sparse_rows
+from tablewright.ml.shares import id_shares, root_mean_square_shares, unpadded
 from tablewright.operators.sampling import TRAIN, shuffled_batches
 from tablewright.workspace import checkpoint
 
@@ -89,10 +89,10 @@ class EpochScore(NamedTuple):
 
 def predict(classifier: PipelineModel, sequences: DataFrame) -> DataFrame:
     """Add the ``probability`` of class 1 and the ``predicted`` class to rows with padded ``token_ids``."""
-    *featurizer, perceptron = classifier.stages
-    layers = layers_of(perceptron.weights.toArray(), perceptron.getLayers())
-    probability = F.round(_chances(sequences.sparkSession, [layers], row_by_row=True)[0], 9)
-    scored = PipelineModel(featurizer).transform(sequences).select(*sequences.columns, probability.alias("probability"))
+    *_, scaling, perceptron = classifier.stages
+    layers, scales = layers_of(perceptron.weights.toArray(), perceptron.getLayers()), scaling.getScalingVec().toArray()
+    chances = _chances(sequences.sparkSession, unpadded("token_ids"), scales, [layers], row_by_row=True)
+    scored = sequences.select("*", F.round(chances[0], 9).alias("probability"))
     return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
@@ -113,13 +113,13 @@ def train_classifiers(
     """
     spark, is_training = examples.sparkSession, F.col("split") == TRAIN
     (vocabulary_size,) = {network.vocabulary_size for network in networks.values()}
-    featurizer, training_rows = _fit_featurizer(examples.where(is_training), vocabulary_size)
     needed = examples if scored_epochs else examples.where(is_training)
-    features = checkpoint(featurizer.transform(needed).select(key, "split", label, "features"))
+    sequences = checkpoint(needed.select(key, "split", label, unpadded("token_ids").alias("sequence")))
+    scales, training_rows = _fit_scales(sequences.where(is_training), vocabulary_size)
+    blocks = spark.sparkContext.emptyRDD()
     if training_rows:
-        batches = shuffled_batches(features.where(is_training), [], key, schedule.batch_size, schedule.seed)
-        tasks = tasks or _task_count(spark, training_rows)
-        blocks = _stored_blocks(batches, label, schedule.batch_size, vocabulary_size, tasks)
+        batches = shuffled_batches(sequences.where(is_training), [], key, schedule.batch_size, schedule.seed)
+        blocks = _stored_blocks(batches, label, schedule.batch_size, scales, tasks or _task_count(spark, training_rows))
     widths = {name: network.layers for name, network in networks.items()}
     weights = {name: network.initial_weights(schedule.seed) for name, network in networks.items()}
 
@@ -132,9 +132,12 @@ def train_classifiers(
                 yield epoch, _in_single_precision(weights, widths)
 
     history = []
-    for some_epochs in batched(run_epochs(), _EPOCHS_SCORED_AT_ONCE):
-        history += _scores(features, label, dict(some_epochs))
-    classifiers = {name: _as_pipeline(spark, featurizer, weights[name], widths[name], label) for name in networks}
+    try:
+        for some_epochs in batched(run_epochs(), _EPOCHS_SCORED_AT_ONCE):
+            history += _scores(sequences, label, scales, dict(some_epochs))
+    finally:
+        blocks.unpersist()
+    classifiers = {name: _as_pipeline(spark, scales, weights[name], widths[name], label) for name in networks}
     return classifiers, [score for name in networks for score in sorted(history) if score.model == name]
 
 
@@ -144,23 +147,27 @@ def _task_count(spark: SparkSession, rows: int) -> int:
     return min(cores * math.ceil(rows / (cores * _EXAMPLES_PER_TASK)), math.ceil(rows / _MIN_EXAMPLES_PER_TASK))
 
 
-def _stored_blocks(batches: DataFrame, label: str, batch_size: int, vocabulary_size: int, tasks: int) -> RDD:
-    """Pack consecutive batches once for all epochs. The blocks are the same however many tasks they are dealt to."""
+def _stored_blocks(batches: DataFrame, label: str, batch_size: int, scales: np.ndarray, tasks: int) -> RDD:
+    """Pack consecutive batches once for all epochs. The blocks are the same however many tasks they are dealt to.
+
+    Executors cache their blocks, and read the checkpoint again only to replace lost ones.
+    """
 
     def pack(block: pa.Table) -> pa.Table:
         block = block.sort_by([("batch_no", "ascending"), ("slot", "ascending")])
-        counts, ids, values = _entries(block["vector"].combine_chunks(), np.float32)
+        counts, ids, shares = id_shares(block["sequence"].combine_chunks(), len(scales))
+        values = (shares * scales[ids]).astype(np.float32)
         rows, by_id = np.repeat(np.arange(len(block)), counts), ids.argsort(kind="stable")
-        transposed = sparse_rows(np.bincount(ids, minlength=vocabulary_size), rows[by_id], values[by_id])
+        transposed = sparse_rows(np.bincount(ids, minlength=len(scales)), rows[by_id], values[by_id])
         _, batch, sizes = np.unique(block["batch_no"].to_numpy(), return_inverse=True, return_counts=True)
         arrays = sparse_rows(counts, ids, values), transposed, block["label"].to_numpy(), 1 / sizes[batch]
         return pa.table({"block": block["block"][:1], "arrays": [pickle.dumps(arrays)]})
 
     number = F.expr(f"int(batch_no div {math.ceil(BLOCK_ROWS / batch_size)}) AS block")
-    vector = F.unwrap_udt("features").alias("vector")
-    numbered = batches.select(number, "batch_no", "slot", F.col(label).alias("label"), vector)
+    numbered = batches.select(number, "batch_no", "slot", F.col(label).alias("label"), "sequence")
     packed = numbered.groupBy("block").applyInArrow(pack, "block int, arrays binary")
-    return checkpoint(packed.repartitionById(tasks, F.col("block") % tasks)).rdd
+    stored = checkpoint(packed.repartitionById(tasks, F.col("block") % tasks))
+    return stored.rdd.map(lambda row: pickle.loads(row.arrays)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
 def _summed_gradients(
@@ -170,11 +177,10 @@ def _summed_gradients(
     shared = blocks.context.broadcast(_in_single_precision(weights, widths))
     sizes = {name: len(flat) for name, flat in weights.items()}
 
-    def summed(rows: Iterator[Row]) -> Iterator[dict[str, np.ndarray]]:
+    def summed(own: Iterator[tuple]) -> Iterator[dict[str, np.ndarray]]:
         totals = {name: np.zeros(size) for name, size in sizes.items()}
         sums = {name: layers_of(total, widths[name]) for name, total in totals.items()}
-        for row in rows:
-            block = pickle.loads(row.arrays)
+        for block in own:
             for name, layers in shared.value.items():
                 add_gradient(sums[name], layers, *block)
         yield totals
@@ -186,35 +192,35 @@ def _summed_gradients(
         shared.destroy()
 
 
-def _scores(features: DataFrame, label: str, epochs: Mapping[int, Mapping[str, Layers]]) -> list[EpochScore]:
+def _scores(
+    sequences: DataFrame, label: str, scales: np.ndarray, epochs: Mapping[int, Mapping[str, Layers]]
+) -> list[EpochScore]:
     """Score every split with the networks of several epochs in one pass."""
     states = [(name, epoch) for epoch, networks in epochs.items() for name in networks]
-    chances = _chances(features.sparkSession, [epochs[epoch][name] for name, epoch in states])
-    scored = features.select("split", label, F.posexplode_outer(chances).alias("state", "probability"))
+    networks = [epochs[epoch][name] for name, epoch in states]
+    chances = _chances(sequences.sparkSession, F.col("sequence"), scales, networks)
+    scored = sequences.select("split", label, F.posexplode_outer(chances).alias("state", "probability"))
     metrics = binary_metrics(scored, label, ["state", "split"])
     return [EpochScore(*states[state], *score) for state, *score in metrics.collect()]
 
 
-def _chances(spark: SparkSession, networks: Sequence[Layers], row_by_row: bool = False) -> Column:
-    """For the column ``features``, an array of each network's chance of class 1."""
+def _chances(
+    spark: SparkSession, sequence: Column, scales: np.ndarray, networks: Sequence[Layers], row_by_row: bool = False
+) -> Column:
+    """For an unpadded sequence, an array of each network's chance of class 1."""
     shared, precision = spark.sparkContext.broadcast(networks), networks[0][0][0].dtype
 
     @F.arrow_udf("array<double>")
-    def chances(vectors: pa.Array) -> pa.Array:
-        found = np.empty((len(vectors), len(shared.value)))
-        for start in range(0, len(vectors), BLOCK_ROWS):
-            inputs = sparse_rows(*_entries(vectors[start : start + BLOCK_ROWS], precision))
+    def chances(sequences: pa.Array) -> pa.Array:
+        found = np.empty((len(sequences), len(shared.value)))
+        for start in range(0, len(sequences), BLOCK_ROWS):
+            counts, ids, shares = id_shares(sequences[start : start + BLOCK_ROWS], len(scales))
+            inputs = sparse_rows(counts, ids, (shares * scales[ids]).astype(precision))
             for place, layers in enumerate(shared.value):
                 found[start : start + BLOCK_ROWS, place] = probabilities(layers, inputs, row_by_row)
         return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], found.ravel())
 
-    return chances(F.unwrap_udt("features"))
-
-
-def _entries(vectors: pa.StructArray, precision: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """How many entries each sparse vector has, and all their ids and values."""
-    ids, values = vectors.field("indices"), vectors.field("values")
-    return ids.value_lengths().to_numpy(), ids.flatten().to_numpy(), values.flatten().to_numpy().astype(precision)
+    return chances(sequence)
 
 
 def _in_single_precision(weights: Mapping[str, np.ndarray], widths: Mapping[str, list[int]]) -> dict[str, Layers]:
@@ -223,31 +229,28 @@ def _in_single_precision(weights: Mapping[str, np.ndarray], widths: Mapping[str,
 
 
 def _as_pipeline(
-    spark: SparkSession, featurizer: PipelineModel, weights: np.ndarray, widths: list[int], label: str
+    spark: SparkSession, scales: np.ndarray, weights: np.ndarray, widths: list[int], label: str
 ) -> PipelineModel:
     """A plain MLlib pipeline with these weights. A fit of no steps is MLlib's only public way to take them over."""
+    stages = [
+        SQLTransformer(statement="SELECT *, CAST(token_ids AS array<string>) AS id_texts FROM __THIS__"),
+        CountVectorizerModel.from_vocabulary([str(number) for number in range(len(scales))], "id_texts", "id_counts"),
+        Normalizer(p=1.0, inputCol="id_counts", outputCol="id_shares"),
+        ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="id_shares", outputCol="features"),
+    ]
     no_steps = MultilayerPerceptronClassifier(
         layers=widths, solver="gd", maxIter=0, labelCol=label, probabilityCol="chances"
     ).setInitialWeights(Vectors.dense(weights))
     both_classes = spark.range(0, 2, 1, 1).selectExpr(f"id AS {label}", "array(0) AS token_ids")
-    return PipelineModel([*featurizer.stages, no_steps.fit(featurizer.transform(both_classes))])
+    return PipelineModel([*stages, no_steps.fit(PipelineModel(stages).transform(both_classes))])
 
 
-def _fit_featurizer(training: DataFrame, vocabulary_size: int) -> tuple[PipelineModel, int]:
-    """The stages from ids to their scaled shares, and the number of training rows.
+def _fit_scales(training: DataFrame, vocabulary_size: int) -> tuple[np.ndarray, int]:
+    """The factor for each id's share of a sequence, and the number of training rows.
 
     Scaling an input only changes the unit of its embedding. It lets rare words learn as fast as the padding.
     """
-    ids = [str(number) for number in range(vocabulary_size)]
-    stages = [
-        SQLTransformer(statement="SELECT *, CAST(token_ids AS array<string>) AS id_texts FROM __THIS__"),
-        CountVectorizerModel.from_vocabulary(ids, "id_texts", "id_counts"),
-        Normalizer(p=1.0, inputCol="id_counts", outputCol="id_shares"),
-    ]
-    shares = PipelineModel(stages).transform(training)
-    rows, scales = training.count(), np.ones(vocabulary_size)
-    if rows:
-        sizes = shares.agg(Summarizer.normL2(F.col("id_shares"))).first()[0].toArray() / math.sqrt(rows)
-        scales = _INPUT_SIZE / np.maximum(sizes, _RARE_SHARE * np.linalg.norm(sizes[1:]) or 1.0)
-    scaling = ElementwiseProduct(scalingVec=Vectors.dense(scales), inputCol="id_shares", outputCol="features")
-    return PipelineModel([*stages, scaling]), rows
+    sizes, rows = root_mean_square_shares(training, "sequence", vocabulary_size)
+    if not rows:
+        return np.ones(vocabulary_size), 0
+    return _INPUT_SIZE / np.maximum(sizes, _RARE_SHARE * np.linalg.norm(sizes[1:]) or 1.0), rows

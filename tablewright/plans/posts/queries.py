@@ -13,7 +13,7 @@ from tablewright.operators.sampling import TRAIN
 from tablewright.operators.tokens import tokens_of
 from tablewright.plans.posts import exploration, jobs, models, preparation
 from tablewright.plans.posts.tables import SHORT_POSTS, WORD_LEXICON
-from tablewright.sources.tables import write_tables
+from tablewright.sources.tables import write_table
 from tablewright.sources.text_files import write_csv
 from tablewright.workspace import scratch_folder
 
@@ -133,8 +133,9 @@ def post_stored_classifier_scoring(spark: SparkSession, data_dir: str) -> DataFr
     """Store a classifier that was fitted to the training posts alone, load it again and score all other posts."""
     posts, folder = SHORT_POSTS.load(spark, data_dir), scratch_folder(spark, "stored-classifier")
     seen = preparation.split_posts(posts).where(F.col("split") == TRAIN).dropna(subset="text").drop("split")
-    parts = write_tables({"seen": seen, "unseen": posts.join(seen, "post_id", "left_anti")}, folder)
+    seen = write_table(seen, f"{folder}/seen")
+    write_table(posts.join(seen, "post_id", "left_anti"), f"{folder}/unseen")
     common = {"lexicon": WORD_LEXICON.path_in(data_dir), "output": folder, "source_format": "parquet"}
     jobs.fit_classifier(spark, f"{folder}/seen", **common)
     scores = jobs.classify_posts(spark, f"{folder}/unseen", trained=folder, **common)
-    return scores.withColumn("token_ids", spaced("token_ids")).where(F.lit(not parts["seen"].isEmpty()))
+    return scores.withColumn("token_ids", spaced("token_ids")).where(F.lit(not seen.isEmpty()))

@@ -5,6 +5,7 @@ import uuid
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import Vectors
 
 from tablewright.ml import classifier
@@ -65,3 +66,21 @@ def test_a_second_network_shares_the_passes_of_the_first(spark):
 
 def test_ten_epochs_are_scored_in_one_pass(spark):
     assert jobs_of(spark, ["small"], 10, range(1, 11)) - jobs_of(spark, ["small"], 10, [10]) < 3
+
+
+def test_ids_are_counted_as_the_stored_pipeline_does_without_turning_them_into_texts(spark, monkeypatch):
+    rows = [(500, [0, 0, 0], "train", 0), (501, [7, 0, 7, None, 1000, -3, 999], "train", 1), (502, [4000], "train", 1)]
+    examples = examples_of(spark).union(small_table(spark, rows, examples_of(spark).schema))
+    counted, transform = [], CountVectorizerModel.transform
+
+    def counting(model, df):
+        counted.append(df.count())
+        return transform(model, df)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(CountVectorizerModel, "transform", counting)
+        model = models.train(examples, ["small"], classifier.Schedule(epochs=2))[0]["small"]
+        found = dict(classifier.predict(model, examples).select("post_id", "probability").collect())
+    assert sum(counted) <= 2
+    expected = model.transform(examples).select("post_id", "chances").collect()
+    assert max(abs(found[post_id] - chances[1]) for post_id, chances in expected) < 1e-9
