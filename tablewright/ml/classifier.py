@@ -8,9 +8,10 @@ cluster.
 
 import math
 import pickle
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.ml.metrics import binary_metrics
+from tablewright.ml.metrics import binary_sums
 from tablewright.ml.perceptron import BLOCK_ROWS, Layers, add_gradient, layers_of, probabilities, sparse_rows
 from tablewright.ml.shares import id_shares, root_mean_square_shares, unpadded
 from tablewright.operators.sampling import TRAIN, shuffled_batches
@@ -37,7 +38,6 @@ _RARE_SHARE = 0.1
 # Every task returns a whole gradient in every epoch, so it should have much more than that to read.
 _EXAMPLES_PER_TASK = 500_000
 _MIN_EXAMPLES_PER_TASK = 4000
-_EPOCHS_SCORED_AT_ONCE = 10
 
 
 @dataclass(frozen=True)
@@ -91,8 +91,7 @@ def predict(classifier: PipelineModel, sequences: DataFrame) -> DataFrame:
     """Add the ``probability`` of class 1 and the ``predicted`` class to rows with padded ``token_ids``."""
     *_, scaling, perceptron = classifier.stages
     layers, scales = layers_of(perceptron.weights.toArray(), perceptron.getLayers()), scaling.getScalingVec().toArray()
-    chances = _chances(sequences.sparkSession, unpadded("token_ids"), scales, [layers], row_by_row=True)
-    scored = sequences.select("*", F.round(chances[0], 9).alias("probability"))
+    scored = sequences.select("*", F.round(_chance(sequences.sparkSession, scales, layers), 9).alias("probability"))
     return scored.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
 
 
@@ -116,25 +115,21 @@ def train_classifiers(
     needed = examples if scored_epochs else examples.where(is_training)
     sequences = checkpoint(needed.select(key, "split", label, unpadded("token_ids").alias("sequence")))
     scales, training_rows = _fit_scales(sequences.where(is_training), vocabulary_size)
-    blocks = spark.sparkContext.emptyRDD()
-    if training_rows:
-        batches = shuffled_batches(sequences.where(is_training), [], key, schedule.batch_size, schedule.seed)
-        blocks = _stored_blocks(batches, label, schedule.batch_size, scales, tasks or _task_count(spark, training_rows))
     widths = {name: network.layers for name, network in networks.items()}
     weights = {name: network.initial_weights(schedule.seed) for name, network in networks.items()}
-
-    def run_epochs() -> Iterator[tuple[int, dict[str, Layers]]]:
-        for epoch in range(1, schedule.epochs + 1):
-            if training_rows:
-                for name, gradient in _summed_gradients(blocks, weights, widths).items():
-                    weights[name] -= schedule.learning_rate * gradient / math.ceil(training_rows / schedule.batch_size)
-            if epoch in scored_epochs:
-                yield epoch, _in_single_precision(weights, widths)
+    batches = shuffled_batches(sequences, ["split"], key, schedule.batch_size, schedule.seed)
+    blocks = _stored_blocks(batches, label, schedule.batch_size, scales, tasks or _task_count(spark, sequences.count()))
 
     history = []
     try:
-        for some_epochs in batched(run_epochs(), _EPOCHS_SCORED_AT_ONCE):
-            history += _scores(sequences, label, scales, dict(some_epochs))
+        # An epoch starts from the weights that the one before left, so its pass also scores that one.
+        for done in range(schedule.epochs + 1):
+            learn, score = training_rows > 0 and done < schedule.epochs, done > 0 and done in scored_epochs
+            gradients, scores = _run_pass(blocks, weights, widths, learn, score) if learn or score else ({}, {})
+            for (name, split), (rows, loss, right) in scores.items():
+                history.append(EpochScore(name, done, split, int(rows), float(loss / rows), float(right / rows)))
+            for name, gradient in gradients.items():
+                weights[name] -= schedule.learning_rate * gradient / math.ceil(training_rows / schedule.batch_size)
     finally:
         blocks.unpersist()
     classifiers = {name: _as_pipeline(spark, scales, weights[name], widths[name], label) for name in networks}
@@ -143,7 +138,7 @@ def train_classifiers(
 
 def _task_count(spark: SparkSession, rows: int) -> int:
     """Whole waves of tasks, since every epoch waits for its last one."""
-    cores = spark.sparkContext.defaultParallelism
+    cores, rows = spark.sparkContext.defaultParallelism, max(rows, 1)
     return min(cores * math.ceil(rows / (cores * _EXAMPLES_PER_TASK)), math.ceil(rows / _MIN_EXAMPLES_PER_TASK))
 
 
@@ -157,70 +152,70 @@ def _stored_blocks(batches: DataFrame, label: str, batch_size: int, scales: np.n
         block = block.sort_by([("batch_no", "ascending"), ("slot", "ascending")])
         counts, ids, shares = id_shares(block["sequence"].combine_chunks(), len(scales))
         values = (shares * scales[ids]).astype(np.float32)
-        rows, by_id = np.repeat(np.arange(len(block)), counts), ids.argsort(kind="stable")
-        transposed = sparse_rows(np.bincount(ids, minlength=len(scales)), rows[by_id], values[by_id])
-        _, batch, sizes = np.unique(block["batch_no"].to_numpy(), return_inverse=True, return_counts=True)
-        arrays = sparse_rows(counts, ids, values), transposed, block["label"].to_numpy(), 1 / sizes[batch]
+        split, for_learning = block["split"][0].as_py(), None
+        if split == TRAIN:
+            rows, by_id = np.repeat(np.arange(len(block)), counts), ids.argsort(kind="stable")
+            transposed = sparse_rows(np.bincount(ids, minlength=len(scales)), rows[by_id], values[by_id])
+            _, batch, sizes = np.unique(block["batch_no"].to_numpy(), return_inverse=True, return_counts=True)
+            for_learning = transposed, 1 / sizes[batch]
+        arrays = split, sparse_rows(counts, ids, values), block["label"].to_numpy(), for_learning
         return pa.table({"block": block["block"][:1], "arrays": [pickle.dumps(arrays)]})
 
     number = F.expr(f"int(batch_no div {math.ceil(BLOCK_ROWS / batch_size)}) AS block")
-    numbered = batches.select(number, "batch_no", "slot", F.col(label).alias("label"), "sequence")
-    packed = numbered.groupBy("block").applyInArrow(pack, "block int, arrays binary")
+    numbered = batches.select("split", number, "batch_no", "slot", F.col(label).alias("label"), "sequence")
+    packed = numbered.groupBy("split", "block").applyInArrow(pack, "block int, arrays binary")
     stored = checkpoint(packed.repartitionById(tasks, F.col("block") % tasks))
     return stored.rdd.map(lambda row: pickle.loads(row.arrays)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _summed_gradients(
-    blocks: RDD, weights: Mapping[str, np.ndarray], widths: Mapping[str, list[int]]
-) -> dict[str, np.ndarray]:
-    """Each network's sum of the mean gradients of all batches, from one pass over the blocks."""
+def _run_pass(
+    blocks: RDD, weights: Mapping[str, np.ndarray], widths: Mapping[str, list[int]], learn: bool, score: bool
+) -> list[dict]:
+    """One pass over the blocks, for gradients and for scores; either is empty if it is not asked for.
+
+    To ``learn``, each network gets the sum of the mean gradients of all training batches. To ``score``, each pair of
+    network and split gets the ``binary_sums`` of all its rows.
+    """
     shared = blocks.context.broadcast(_in_single_precision(weights, widths))
-    sizes = {name: len(flat) for name, flat in weights.items()}
+    sizes = {name: len(flat) for name, flat in weights.items() if learn}
 
-    def summed(own: Iterator[tuple]) -> Iterator[dict[str, np.ndarray]]:
-        totals = {name: np.zeros(size) for name, size in sizes.items()}
-        sums = {name: layers_of(total, widths[name]) for name, total in totals.items()}
-        for block in own:
+    def summed(own: Iterator[tuple]) -> Iterator[list[dict]]:
+        gradients, scores = {name: np.zeros(size) for name, size in sizes.items()}, defaultdict(float)
+        sums = {name: layers_of(gradient, widths[name]) for name, gradient in gradients.items()}
+        for split, inputs, labels, for_learning in own:
             for name, layers in shared.value.items():
-                add_gradient(sums[name], layers, *block)
-        yield totals
-
-    depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), 32)))
+                if learn and for_learning:
+                    chances = add_gradient(sums[name], layers, inputs, labels, *for_learning)
+                elif score:
+                    chances = probabilities(layers, inputs)
+                if score:
+                    scores[name, split] += binary_sums(chances, labels)
+        yield [gradients, scores]
+
+    def merged(one: list[dict], other: list[dict]) -> list[dict]:
+        return [{key: a.get(key, 0) + b.get(key, 0) for key in a | b} for a, b in zip(one, other)]
+
+    depth = max(1, math.ceil(math.log(max(blocks.getNumPartitions(), 1), 32)))
     try:
-        return blocks.mapPartitions(summed).treeReduce(lambda a, b: {name: a[name] + b[name] for name in a}, depth)
+        return blocks.mapPartitions(summed).treeAggregate([{}, {}], merged, merged, depth)
     finally:
         shared.destroy()
 
 
-def _scores(
-    sequences: DataFrame, label: str, scales: np.ndarray, epochs: Mapping[int, Mapping[str, Layers]]
-) -> list[EpochScore]:
-    """Score every split with the networks of several epochs in one pass."""
-    states = [(name, epoch) for epoch, networks in epochs.items() for name in networks]
-    networks = [epochs[epoch][name] for name, epoch in states]
-    chances = _chances(sequences.sparkSession, F.col("sequence"), scales, networks)
-    scored = sequences.select("split", label, F.posexplode_outer(chances).alias("state", "probability"))
-    metrics = binary_metrics(scored, label, ["state", "split"])
-    return [EpochScore(*states[state], *score) for state, *score in metrics.collect()]
-
-
-def _chances(
-    spark: SparkSession, sequence: Column, scales: np.ndarray, networks: Sequence[Layers], row_by_row: bool = False
-) -> Column:
-    """For an unpadded sequence, an array of each network's chance of class 1."""
-    shared, precision = spark.sparkContext.broadcast(networks), networks[0][0][0].dtype
+def _chance(spark: SparkSession, scales: np.ndarray, layers: Layers) -> Column:
+    """For the column ``token_ids``, the network's chance of class 1."""
+    shared = spark.sparkContext.broadcast(layers)
 
-    @F.arrow_udf("array<double>")
-    def chances(sequences: pa.Array) -> pa.Array:
-        found = np.empty((len(sequences), len(shared.value)))
+    @F.arrow_udf("double")
+    def chance(sequences: pa.Array) -> pa.Array:
+        found = np.empty(len(sequences))
         for start in range(0, len(sequences), BLOCK_ROWS):
             counts, ids, shares = id_shares(sequences[start : start + BLOCK_ROWS], len(scales))
-            inputs = sparse_rows(counts, ids, (shares * scales[ids]).astype(precision))
-            for place, layers in enumerate(shared.value):
-                found[start : start + BLOCK_ROWS, place] = probabilities(layers, inputs, row_by_row)
-        return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1], found.ravel())
+            inputs = sparse_rows(counts, ids, shares * scales[ids])
+            found[start : start + BLOCK_ROWS] = probabilities(shared.value, inputs, row_by_row=True)
+        return pa.array(found)
 
-    return chances(sequence)
+    return chance(unpadded("token_ids"))
 
 
 def _in_single_precision(weights: Mapping[str, np.ndarray], widths: Mapping[str, list[int]]) -> dict[str, Layers]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +31,10 @@ def binary_metrics(scored: DataFrame, label: str, by: Sequence[str]) -> DataFram
         F.avg(-F.log(clipped)).alias("loss"),
         F.avg(((probability > 0.5) == is_positive).cast("int")).alias("accuracy"),
     )
+
+
+def binary_sums(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """One block's part of ``binary_metrics``: its rows, their summed cross-entropy, and how many are right."""
+    is_positive = labels == 1
+    clipped = np.where(is_positive, probabilities, 1 - probabilities).clip(PROBABILITY_MARGIN, 1 - PROBABILITY_MARGIN)
+    return np.array([len(labels), -np.log(clipped).sum(), np.count_nonzero((probabilities > 0.5) == is_positive)])

@@ -39,9 +39,9 @@ def probabilities(layers: Layers, inputs: SparseRows, row_by_row: bool = False)
 
 
 def add_gradient(
-    sums: Layers, layers: Layers, inputs: SparseRows, transposed: SparseRows, labels: np.ndarray, shares: np.ndarray
-) -> None:
-    """Add to ``sums`` the gradient of the rows' cross-entropy, each row counting with its share."""
+    sums: Layers, layers: Layers, inputs: SparseRows, labels: np.ndarray, transposed: SparseRows, shares: np.ndarray
+) -> np.ndarray:
+    """Add to ``sums`` the gradient of the rows' cross-entropy, each counting with its share; return their chances."""
     outputs, chances = _forward(layers, inputs)
     errors = np.outer((chances - labels) * shares, [-1, 1]).astype(outputs[0].dtype)
     ones = np.ones(len(labels), errors.dtype)
@@ -54,6 +54,7 @@ def add_gradient(
     matrix_sum, bias_sum = sums[0]
     matrix_sum += _product(transposed, errors)
     bias_sum += ones @ errors
+    return chances
 
 
 def _forward(layers: Layers, inputs: SparseRows, row_by_row: bool = False) -> tuple[list[np.ndarray], np.ndarray]:

@@ -9,9 +9,11 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import Vectors
 
 from tablewright.ml import classifier
+from tablewright.ml.metrics import binary_metrics
 from tablewright.operators.sampling import shuffled_batches
 from tablewright.plans.posts import models
 from tablewright.sources.tables import small_table
+from tests.support import assert_same_rows
 
 
 def examples_of(spark, count=200):
@@ -84,3 +86,23 @@ def test_ids_are_counted_as_the_stored_pipeline_does_without_turning_them_into_t
     assert sum(counted) <= 2
     expected = model.transform(examples).select("post_id", "chances").collect()
     assert max(abs(found[post_id] - chances[1]) for post_id, chances in expected) < 1e-9
+
+
+def test_scoring_every_epoch_takes_no_more_passes_than_scoring_the_last(spark):
+    assert jobs_of(spark, ["small"], 21, range(1, 22)) - jobs_of(spark, ["small"], 21, [21]) < 2
+
+
+def test_history_holds_the_metrics_of_the_weights_after_each_epoch(spark):
+    examples, expected = examples_of(spark, 4500), []
+    for epochs in (1, 2):
+        trained, history = models.train(examples, ["small"], classifier.Schedule(epochs), [1, 2])
+        metrics = binary_metrics(classifier.predict(trained["small"], examples), "target", ["split"])
+        expected += [("small", epochs, *row) for row in metrics.collect()]
+    assert_same_rows(history, expected, 1e-6)
+
+
+def test_validation_rows_alone_are_scored_by_an_untrained_network(spark):
+    examples = examples_of(spark).where("split = 'validation'")
+    _, history = models.train(examples, ["small"], classifier.Schedule(epochs=2), [1, 2])
+    expected = [("small", epoch, "validation", 50, float(np.log(2))) for epoch in (1, 2)]
+    assert_same_rows([score[:5] for score in history], expected, 1e-6)
