@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.ml.metrics import binary_sums
-from tablewright.ml.perceptron import BLOCK_ROWS, Layers, add_gradient, layers_of, probabilities, sparse_rows
+from tablewright.ml.perceptron import BLOCK_ROWS, Layers, Perceptron, layers_of, sparse_rows, to_sigmoid_gradient
 from tablewright.ml.shares import id_shares, root_mean_square_shares, unpadded
 from tablewright.operators.sampling import TRAIN, shuffled_batches
 from tablewright.workspace import checkpoint
@@ -183,13 +183,15 @@ def _run_pass(
         gradients, scores = {name: np.zeros(size) for name, size in sizes.items()}, defaultdict(float)
         sums = {name: layers_of(gradient, widths[name]) for name, gradient in gradients.items()}
         for split, inputs, labels, for_learning in own:
-            for name, layers in shared.value.items():
+            for name, network in shared.value.items():
                 if learn and for_learning:
-                    chances = add_gradient(sums[name], layers, inputs, labels, *for_learning)
+                    chances = network.add_gradient(sums[name], inputs, labels, *for_learning)
                 elif score:
-                    chances = probabilities(layers, inputs)
+                    chances = network.probabilities(inputs)
                 if score:
                     scores[name, split] += binary_sums(chances, labels)
+        for layers in sums.values():
+            to_sigmoid_gradient(layers)
         yield [gradients, scores]
 
     def merged(one: list[dict], other: list[dict]) -> list[dict]:
@@ -204,7 +206,7 @@ def _run_pass(
 
 def _chance(spark: SparkSession, scales: np.ndarray, layers: Layers) -> Column:
     """For the column ``token_ids``, the network's chance of class 1."""
-    shared = spark.sparkContext.broadcast(layers)
+    shared = spark.sparkContext.broadcast(Perceptron(layers))
 
     @F.arrow_udf("double")
     def chance(sequences: pa.Array) -> pa.Array:
@@ -212,15 +214,15 @@ def _chance(spark: SparkSession, scales: np.ndarray, layers: Layers) -> Column:
         for start in range(0, len(sequences), BLOCK_ROWS):
             counts, ids, shares = id_shares(sequences[start : start + BLOCK_ROWS], len(scales))
             inputs = sparse_rows(counts, ids, shares * scales[ids])
-            found[start : start + BLOCK_ROWS] = probabilities(shared.value, inputs, row_by_row=True)
+            found[start : start + BLOCK_ROWS] = shared.value.probabilities(inputs, row_by_row=True)
         return pa.array(found)
 
     return chance(unpadded("token_ids"))
 
 
-def _in_single_precision(weights: Mapping[str, np.ndarray], widths: Mapping[str, list[int]]) -> dict[str, Layers]:
+def _in_single_precision(weights: Mapping[str, np.ndarray], widths: Mapping[str, list[int]]) -> dict[str, Perceptron]:
     """Blocks are multiplied twice as fast this way. Sums over blocks, and the weights themselves, stay double."""
-    return {name: layers_of(flat.astype(np.float32), widths[name]) for name, flat in weights.items()}
+    return {name: Perceptron(layers_of(flat, widths[name]), np.float32) for name, flat in weights.items()}
 
 
 def _as_pipeline(

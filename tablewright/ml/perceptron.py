@@ -33,39 +33,70 @@ def sparse_rows(counts: np.ndarray, columns: np.ndarray, values: np.ndarray) ->
     return len(counts), bands
 
 
-def probabilities(layers: Layers, inputs: SparseRows, row_by_row: bool = False) -> np.ndarray:
-    """Each row's chance of class 1. ``row_by_row`` is slower, but no bit of it depends on the other rows."""
-    return _forward(layers, inputs, row_by_row)[1].ravel()
-
-
-def add_gradient(
-    sums: Layers, layers: Layers, inputs: SparseRows, labels: np.ndarray, transposed: SparseRows, shares: np.ndarray
-) -> np.ndarray:
-    """Add to ``sums`` the gradient of the rows' cross-entropy, each counting with its share; return their chances."""
-    outputs, chances = _forward(layers, inputs)
-    errors = np.outer((chances - labels) * shares, [-1, 1]).astype(outputs[0].dtype)
-    ones = np.ones(len(labels), errors.dtype)
-    for (matrix, _), (matrix_sum, bias_sum), output in zip(layers[:0:-1], sums[:0:-1], outputs[::-1]):
-        matrix_sum += output.T @ errors
+class Perceptron:
+    """A sigmoid network, multiplied in the given ``precision`` as the tanh network that has the same outputs.
+
+    A sigmoid is ``(1 + tanh(x / 2)) / 2``. With the halves and the offset moved into the weights, an activation is
+    one sweep over a layer's outputs instead of four. These outputs take the same memory for block after block.
+    """
+
+    def __init__(self, layers: Layers, precision: type = np.float64):
+        (matrix, bias), *later = layers
+        halved = [(matrix / 2, bias / 2), *[(matrix / 4, bias / 2 + matrix.sum(axis=0) / 4) for matrix, bias in later]]
+        self._layers = [(matrix.astype(precision), bias.astype(precision)) for matrix, bias in halved]
+        self._buffers: dict[int, np.ndarray] = {}
+
+    def probabilities(self, inputs: SparseRows, row_by_row: bool = False) -> np.ndarray:
+        """Each row's chance of class 1. ``row_by_row`` is slower, but no bit of it depends on the other rows."""
+        return self._forward(inputs, row_by_row)[1].ravel()
+
+    def add_gradient(
+        self, sums: Layers, inputs: SparseRows, labels: np.ndarray, transposed: SparseRows, shares: np.ndarray
+    ) -> np.ndarray:
+        """Add to ``sums`` the gradient of the rows' cross-entropy, each counting with its share; return their chances.
+
+        The gradient is that of the tanh network until ``to_sigmoid_gradient`` is applied to the finished sums.
+        """
+        outputs, chances = self._forward(inputs)
+        errors = np.outer((chances - labels) * shares, [-2, 2]).astype(outputs[0].dtype)
+        ones = np.ones(len(labels), errors.dtype)
+        for number in range(len(outputs), 0, -1):
+            (matrix_sum, bias_sum), output = sums[number], outputs[number - 1]
+            matrix_sum += output.T @ errors
+            bias_sum += ones @ errors
+            errors = self._multiply(errors, self._layers[number][0].T, buffer=-number)
+            errors *= np.subtract(1, np.square(output, out=output), out=output)
+        matrix_sum, bias_sum = sums[0]
+        matrix_sum += _product(transposed, errors)
         bias_sum += ones @ errors
-        errors = errors @ matrix.T
-        errors *= output
-        errors *= np.subtract(1, output, out=output)
-    matrix_sum, bias_sum = sums[0]
-    matrix_sum += _product(transposed, errors)
-    bias_sum += ones @ errors
-    return chances
-
-
-def _forward(layers: Layers, inputs: SparseRows, row_by_row: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
-    """The outputs of all sigmoid layers, and the chances of class 1."""
-    signal, outputs = _product(inputs, layers[0][0]) + layers[0][1], []
-    signal = signal[:, None] if row_by_row else signal
-    for matrix, bias in layers[1:]:
-        outputs.append(_sigmoid_in_place(signal))
-        signal = signal @ matrix
-        signal += bias
-    return outputs, _sigmoid_in_place(signal[..., 1].astype(np.float64) - signal[..., 0])
+        return chances
+
+    def _forward(self, inputs: SparseRows, row_by_row: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
+        """The outputs of all tanh layers, and the chances of class 1."""
+        signal, outputs = _product(inputs, self._layers[0][0]), []
+        signal += self._layers[0][1]
+        signal = signal[:, None] if row_by_row else signal
+        for number, (matrix, bias) in enumerate(self._layers[1:], 1):
+            outputs.append(np.tanh(signal, out=signal))
+            signal = self._multiply(signal, matrix, buffer=number)
+            signal += bias
+        return outputs, (1 + np.tanh(signal[..., 1].astype(np.float64) - signal[..., 0])) / 2
+
+    def _multiply(self, rows: np.ndarray, matrix: np.ndarray, buffer: int) -> np.ndarray:
+        shape = (*rows.shape[:-1], matrix.shape[1])
+        if buffer not in self._buffers or self._buffers[buffer].shape != shape:
+            self._buffers[buffer] = np.empty(shape, matrix.dtype)
+        return np.matmul(rows, matrix, out=self._buffers[buffer])
+
+
+def to_sigmoid_gradient(sums: Layers) -> None:
+    """Turn a gradient by the tanh network's weights into that by the sigmoid network's, in place."""
+    sums[0][0][:] /= 2
+    for matrix, bias in sums[1:]:
+        matrix += bias
+        matrix /= 4
+    for _, bias in sums:
+        bias /= 2
 
 
 def _product(sparse: SparseRows, dense: np.ndarray) -> np.ndarray:
@@ -74,12 +105,3 @@ def _product(sparse: SparseRows, dense: np.ndarray) -> np.ndarray:
     for rows, columns, values in bands:
         result[rows] = (values[:, None] @ dense.take(columns, axis=0))[:, 0]
     return result
-
-
-def _sigmoid_in_place(signal: np.ndarray) -> np.ndarray:
-    """By way of tanh, which cannot overflow."""
-    signal *= 0.5
-    np.tanh(signal, out=signal)
-    signal += 1
-    signal *= 0.5
-    return signal

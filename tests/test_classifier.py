@@ -1,5 +1,6 @@
 """The classifier's arithmetic, and how many passes it makes. All examples are made up for these tests."""
 
+import tracemalloc
 import uuid
 
 import numpy as np
@@ -8,7 +9,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.linalg import Vectors
 
-from tablewright.ml import classifier
+from tablewright.ml import classifier, perceptron
 from tablewright.ml.metrics import binary_metrics
 from tablewright.operators.sampling import shuffled_batches
 from tablewright.plans.posts import models
@@ -106,3 +107,22 @@ def test_validation_rows_alone_are_scored_by_an_untrained_network(spark):
     _, history = models.train(examples, ["small"], classifier.Schedule(epochs=2), [1, 2])
     expected = [("small", epoch, "validation", 50, float(np.log(2))) for epoch in (1, 2)]
     assert_same_rows([score[:5] for score in history], expected, 1e-6)
+
+
+def test_further_blocks_reuse_the_memory_of_the_first_and_add_the_same_gradient():
+    network, rows, chance = models.NETWORKS["deep"], 1000, np.random.default_rng(0)
+    weights = network.initial_weights(0)
+    weights += chance.normal(scale=0.1, size=len(weights))
+    model = perceptron.Perceptron(perceptron.layers_of(weights, network.layers), np.float32)
+    diagonal = perceptron.sparse_rows(np.ones(rows, int), np.arange(rows), np.ones(rows, np.float32))
+    block, total = (diagonal, np.arange(rows) % 2, diagonal, np.ones(rows)), np.zeros(len(weights))
+    model.add_gradient(perceptron.layers_of(total, network.layers), *block)
+    once = total.copy()
+    tracemalloc.start()
+    try:
+        model.add_gradient(perceptron.layers_of(total, network.layers), *block)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * rows * sum(network.layers[1:]) / 2
+    assert once.any() and np.array_equal(total, 2 * once)
