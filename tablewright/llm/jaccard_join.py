@@ -23,7 +23,7 @@ from tablewright.llm.components import connected_components
 from tablewright.llm.shingles import common_shingles, shingle_sets
 from tablewright.operators.joins import possible_matches, salt_hot_keys, salted_join, with_possible_match
 from tablewright.session import session_settings
-from tablewright.workspace import checkpoint, release_finished_shuffles
+from tablewright.workspace import checkpoint_and_release, release_finished_shuffles
 
 _BITMAP_WORDS = 8
 
@@ -79,11 +79,11 @@ def drop_near_duplicates(
     """
     members = _PrefixJoin(docs, similarity, id_column, text_column).classes().where("size > 0")
     crowded = members.groupBy("root").count().where("count > 1").select("root")
-    roots = checkpoint(salted_join(members, crowded, "root").select("digest", "root").distinct())
+    roots = checkpoint_and_release(salted_join(members, crowded, "root").select("digest", "root").distinct())
     rank = F.struct(F.isnull(quoted(id_column)), quoted(id_column), _digest(text_of(text_column)))
     rows = stow(docs, digest=_digest(text_of(text_column)), rank=rank)
     rows = with_possible_match(rows, roots.select("digest"), "suspect")
-    suspects = checkpoint(salted_join(rows.where("suspect"), roots, "digest", "left"))
+    suspects = checkpoint_and_release(salted_join(rows.where("suspect"), roots, "digest", "left"))
     chosen = suspects.dropna(subset="root").groupBy("root").agg(F.min_by("row", "rank").alias("row"))
     alone = rows.where("NOT suspect").select("row").union(suspects.where(F.isnull("root")).select("row"))
     return unstow(alone.union(chosen.select("row")))
@@ -101,7 +101,7 @@ def similar_pairs(
     links = join.all_links()
     for side in ("left", "right"):
         names = join.rows.groupBy(F.col("digest").alias(side)).agg(F.min("id").alias(f"{side}_id"))
-        links = salted_join(checkpoint(links), names, side)
+        links = salted_join(checkpoint_and_release(links), names, side)
     ids = F.sort_array(F.array("left_id", "right_id"))
     return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard")
 
@@ -118,10 +118,12 @@ class _PrefixJoin:
         texts = docs.select(F.col(quoted(id_column)).alias("id"), text_of(text_column).alias("text"))
         self.texts = texts.withColumn("digest", _digest(F.col("text")))
         with session_settings(docs.sparkSession, SMALL_BATCHES):
-            self.rows = checkpoint(_with_prefixes(self.texts, similarity))
-        self.entries = checkpoint(_bucket_entries(self.rows))
-        distinct_texts = self.rows.select("group", "digest", "bitmap").dropDuplicates(["digest"])
-        self.members = checkpoint(distinct_texts.join(self.entries.select("group").distinct(), "group"))
+            described = checkpoint_and_release(_with_prefixes(self.texts, similarity))
+        self.entries = checkpoint_and_release(_bucket_entries(described))
+        # The prefixes are most of what is stored, and nothing needs them from here on.
+        self.rows = checkpoint_and_release(described.select("id", "size", "digest"))
+        distinct_texts = described.select("group", "digest", "bitmap").dropDuplicates(["digest"])
+        self.members = checkpoint_and_release(distinct_texts.join(self.entries.select("group").distinct(), "group"))
         release_finished_shuffles(docs.sparkSession)
 
     def classes(self) -> DataFrame:
@@ -135,8 +137,8 @@ class _PrefixJoin:
         further = self._links(self._pairs_across(self._members_with_root(first))).drop("jaccard")
         roots = connected_components(first.union(further)).toDF("digest", "root")
         release_finished_shuffles(roots.sparkSession)
-        rooted = salted_join(self.rows.select("id", "size", "digest"), roots, "digest", "left")
-        return checkpoint(rooted.withColumn("root", F.coalesce("root", "digest")))
+        rooted = salted_join(self.rows, roots, "digest", "left")
+        return checkpoint_and_release(rooted.withColumn("root", F.coalesce("root", "digest")))
 
     def all_links(self) -> DataFrame:
         """All linked pairs of digests, ``left`` and ``right``, with their ``jaccard``."""
@@ -144,7 +146,7 @@ class _PrefixJoin:
 
     def _members_with_root(self, components: DataFrame) -> DataFrame:
         rooted = self.members.join(components.toDF("digest", "root"), "digest", "left")
-        return checkpoint(rooted.withColumn("root", F.coalesce("root", "digest")))
+        return checkpoint_and_release(rooted.withColumn("root", F.coalesce("root", "digest")))
 
     def _pivot_pairs(self) -> DataFrame:
         """Pair one text of each bucket's most typical group, that with the fewest rare shingles, with all the rest."""
@@ -152,7 +154,7 @@ class _PrefixJoin:
         groups = salted_join(self.entries.select("shingle", _entry().alias("one")), pivots, "shingle")
         groups = groups.where(self._may_link()).select("one.group", F.col("other.group").alias("pivot"))
         spokesmen = self.members.groupBy(F.col("group").alias("pivot")).agg(F.min("digest").alias("right"))
-        groups = salted_join(checkpoint(groups.distinct()), spokesmen, "pivot")
+        groups = salted_join(checkpoint_and_release(groups.distinct()), spokesmen, "pivot")
         return salted_join(self.members, groups, "group").select(F.col("digest").alias("left"), "right")
 
     def _pairs_across(self, members: DataFrame) -> DataFrame:
@@ -161,7 +163,8 @@ class _PrefixJoin:
         shares = cells.groupBy("shingle", "root").count().groupBy("shingle")
         mixed = shares.agg(F.max(F.struct("count", "root")).root.alias("main"), F.count("*").alias("roots"))
         cells = salted_join(cells, mixed.where("roots > 1"), "shingle")
-        cells = checkpoint(cells.select("shingle", _entry("root").alias("one"), F.expr("root = main AS in_main")))
+        cells = cells.select("shingle", _entry("root").alias("one"), F.expr("root = main AS in_main"))
+        cells = checkpoint_and_release(cells)
 
         # The smaller of two linked sets holds their first shared shingle early enough to link with its own size.
         size = F.col("one.size")
@@ -172,7 +175,8 @@ class _PrefixJoin:
         pairs = pairs.union(salted_join(cells.where(early & in_main), outsiders, "shingle"))
         pairs = pairs.where((F.col("one.root") != F.col("other.root")) & self._may_link())
         ends = [F.struct(f"{side}.group", f"{side}.root") for side in ("one", "other")]
-        pairs = checkpoint(pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct())
+        pairs = pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other"))
+        pairs = checkpoint_and_release(pairs.distinct())
         for side, name in (("one", "left"), ("other", "right")):
             pairs = pairs.join(members.select(F.struct("group", "root").alias(side), F.col("digest").alias(name)), side)
         return pairs.select("left", "right")
@@ -192,7 +196,7 @@ class _PrefixJoin:
         Hashed shingles take more room than their text and do not compress. So a text travels as it is, only for the
         side that it is on, and its set is made again where the pair meets.
         """
-        pairs = checkpoint(pairs.where("left != right"))
+        pairs = checkpoint_and_release(pairs.where("left != right"))
         release_finished_shuffles(pairs.sparkSession)
         if pairs.isEmpty():
             return pairs.withColumn("jaccard", F.lit(1.0))
@@ -204,7 +208,7 @@ class _PrefixJoin:
         both = pairs.join(texts["left"], ["left", "left_salt"]).join(texts["right"], ["right", "right_salt"])
         compared = both.select("left", "right", _set_sizes(self.similarity.width).alias("sizes"))
         with session_settings(pairs.sparkSession, SMALL_BATCHES):
-            sizes = checkpoint(compared.select("left", "right", "sizes.*"))
+            sizes = checkpoint_and_release(compared.select("left", "right", "sizes.*"))
         overlap, left_size, right_size = map(F.col, ("overlap", "left_size", "right_size"))
         linked = sizes.where(self.similarity.reached(overlap, left_size, right_size))
         return linked.select("left", "right", (overlap / (left_size + right_size - overlap)).alias("jaccard"))
@@ -266,7 +270,7 @@ def _bucket_entries(rows: DataFrame) -> DataFrame:
     A group has its members' bitmap if they all have the same, and else none.
     """
     placed = rows.select("*", F.posexplode("prefix").alias("position", "shingle")).drop("prefix")
-    repeated = checkpoint(placed.groupBy("shingle").count().where("count > 1").select("shingle"))
+    repeated = checkpoint_and_release(placed.groupBy("shingle").count().where("count > 1").select("shingle"))
     release_finished_shuffles(rows.sparkSession)
     members = possible_matches(placed, repeated).withColumn("member", F.xxhash64("digest"))
     buckets = members.select("shingle", "member", "position").distinct().groupBy("shingle")
@@ -275,7 +279,7 @@ def _bucket_entries(rows: DataFrame) -> DataFrame:
         F.min("position").alias("position"),
     )
     earliest = buckets.where("roster.texts > 1").groupBy("roster").agg(F.min_by("shingle", "position").alias("shingle"))
-    kept = checkpoint(earliest.select("shingle"))
+    kept = checkpoint_and_release(earliest.select("shingle"))
     entries = possible_matches(placed, kept).groupBy("shingle", "group", "size", "position").agg(
         F.min("rare").alias("rare"), F.when(F.min("bitmap") == F.max("bitmap"), F.min("bitmap")).alias("bitmap")
     )

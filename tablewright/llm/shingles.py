@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.llm.batches import release_free_memory, slices
 from tablewright.llm.budget import uses_cutoff
 from tablewright.llm.perfect_hash import mix
-from tablewright.workspace import checkpoint
+from tablewright.workspace import checkpoint_and_release
 
 _SHINGLES_PER_WINDOW = 2_500_000
 # Shingling takes some thirty bytes of working memory per byte of text.
@@ -70,6 +70,6 @@ def common_shingles(texts: DataFrame, width: int, max_shingles: int) -> tuple[np
             yield repeated(window)
 
     met = texts.mapInArrow(repeated_by_window, "shingle bigint, uses bigint")
-    counted = checkpoint(met.groupBy("shingle").agg(F.sum("uses").alias("uses")))
+    counted = checkpoint_and_release(met.groupBy("shingle").agg(F.sum("uses").alias("uses")))
     top = counted.where(F.col("uses") > uses_cutoff(counted, max_shingles)).toArrow().sort_by("shingle")
     return top["shingle"].to_numpy(), top["uses"].to_numpy()

@@ -35,6 +35,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df
 
 
+def checkpoint_and_release(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` and have Spark drop the shuffles that led to it at once. Only the result may be used after.
+
+    Otherwise their files stay until both Python and the JVM have collected every reference to the plan. Those
+    that only fed a broadcast still wait for that.
+    """
+    stored = checkpoint(df)
+    df.rdd.cleanShuffleDependencies(blocking=True)
+    return stored
+
+
 def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     """Checkpoint several independent tables at once."""
     spark = tables[0].sparkSession

@@ -1,11 +1,13 @@
 import random
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from tablewright.llm import queries, sql
 from tablewright.llm.components import connected_components
 from tablewright.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_components, similar_pairs
+from tablewright.session import session_settings
 from tablewright.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, assert_columns_survive, documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, duck, records
@@ -87,6 +89,25 @@ def test_joining_near_copies_shuffles_less_than_three_times_their_sets(spark):
     assert shuffled_bytes() - before < 3 * 8 * sum(row["n_shingles"] for row in found)
 
 
+def test_finished_steps_leave_no_shuffle_files_even_if_their_plans_are_never_collected(spark, monkeypatch):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    def remembering(df):
+        plans.append(df)
+        return checkpoint(df)
+
+    texts = [prose(seed, 5000) + ending for seed in range(40) for ending in ("", " more")]
+    docs = documents(spark, enumerate(texts))
+    plans, checkpoint, before = [], type(docs).checkpoint, shuffle_files()
+    monkeypatch.setattr(type(docs), "checkpoint", remembering)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        components = near_duplicate_components(docs, Similarity(threshold=0.99, ordered_shingles=0))
+    assert sum(path.stat().st_size for path in shuffle_files() - before) < sum(map(len, texts)) / 10
+    assert {row["doc_id"]: row["component_id"] for row in records(components)} == {i: i - i % 2 for i in range(80)}
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_components, drop_near_duplicates, similar_pairs])
 def test_empty_table(spark, operator):
     assert operator(documents(spark, [])).count() == 0
